@@ -40,12 +40,12 @@ class Prompts:
     judge: str | None = _JUDGE
 
     @classmethod
-    def from_table(cls, prompt_texts: DataFrame) -> "Prompts":
-        """Take the instructions from a table with one row per `task`. A task that it lacks gets None."""
+    def from_table(cls, prompt_texts: DataFrame, fallback: "Prompts | None" = None) -> "Prompts":
+        """Read a table with one row per `task`. A task that it lacks gets the fallback's text, or none."""
         tasks = [field.name for field in fields(cls)]
         wanted = prompt_texts.filter(F.col("task").isin(tasks)).select("task", "instruction")
         found = dict(wanted.take(len(tasks)))
-        return cls(*map(found.get, tasks))
+        return cls(*(found.get(task, getattr(fallback, task, None)) for task in tasks))
 
 
 DEFAULT_PROMPTS = Prompts()

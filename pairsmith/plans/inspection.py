@@ -27,7 +27,8 @@ def audit_files(spark: SparkSession, *paths: str) -> JobResult:
     records = split_texts(spark.createDataFrame(no_texts, "path string, file_path string, file_text string"))
     if present := [path for path in paths if path not in absent]:
         records = records.unionByName(split_files(spark, present, pass_over_errors=True).drop("file_id"))
-    return finish("audit_files", audit.audit_records(records, ["path", "file_path"]), not_found=sorted(absent))
+    findings = audit.audit_records(records, ["path", "file_path"]).orderBy("path", "file_path", "metric", "item")
+    return finish("audit_files", findings, not_found=sorted(absent))
 
 
 def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) -> JobResult:

@@ -17,12 +17,13 @@ from pairsmith.schemas import JUDGED_COLUMNS
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.tsv_records import RECORD_COLUMNS, split_files, split_texts
 
-# Spark's defaults would trim values, escape quotes with a backslash and write '' as two quotes.
+# Spark's defaults would trim values, give backslash and NUL a meaning, and write '' as two quotes.
 _DIALECT = {
     "sep": "\t",
     "lineSep": "\n",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
