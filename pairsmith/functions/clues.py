@@ -9,40 +9,48 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions.once import let
 
-_WORD = r"[\p{L}\p{M}]+|[0-9]+"
+_WORD = r"[\p{L}\p{M}]++|[0-9]++|,"
 # English and German words of negation.
-_NEGATION = r"(?iU)\b(?:not|no|never|none|cannot|without|nicht|nichts|nie|niemals|kein\w*|ohne)\b|n['’]t\b"
-
-
-def _tagged(tag: str, words: Column) -> Column:
-    return F.transform(words, lambda word: F.concat(F.lit(f"{tag}:"), F.lower(word)))
-
-
-def _level(tag: str, amount: Column, highest: int) -> Column:
-    """One token for an amount, with all beyond `highest` in either direction counted alike."""
-    return F.concat(F.lit(f"{tag}="), F.greatest(F.lit(-highest), F.least(F.lit(highest), amount)).cast("string"))
-
-
-def _how_many(words: Column, pattern: str) -> Column:
-    return F.size(F.filter(words, lambda word: word.rlike(pattern)))
+_NEGATIONS = (
+    "not no never none cannot without nicht nichts nie niemals kein keine keinem keinen keiner keines ohne"
+).split()
 
 
 def difference_clues(original: str, rendering: str) -> Column:
     """The tokens for the two named text columns. Each carries the name of `rendering`."""
 
-    def change_in(pattern: str) -> Column:
-        return F.regexp_count(rendering, F.lit(pattern)) - F.regexp_count(original, F.lit(pattern))
+    def token(kind: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{rendering} {kind} "), value.cast("string"))
+
+    def level(kind: str, amount: Column, highest: int) -> Column:
+        """One token for an amount, with all beyond `highest` in either direction counted alike."""
+        return token(kind, F.greatest(F.lit(-highest), F.least(F.lit(highest), amount)))
+
+    def unmatched(kind: str, words: Column) -> Column:
+        """A token for each word that only one text has, and tokens that count its numbers and capitals."""
+        spaced = F.concat(F.lit(" "), F.array_join(words, " "))
+        numbers, capitals = (F.regexp_count(spaced, F.lit(f" {first}")) for first in ("[0-9]", r"\p{Lu}"))
+        return F.concat(
+            F.transform(words, lambda word: token(kind, word)),
+            F.array(level(f"{kind} numbers", numbers, 2)),
+            F.array_repeat(token(kind, F.lit("a capital")), F.least(F.lit(8), capitals)),
+        )
 
     def clues(words: Column) -> Column:
-        lost, added = F.array_except(words[0], words[1]), F.array_except(words[1], words[0])
-        levels = F.array(
-            _level("numbers_lost", _how_many(lost, "^[0-9]"), 2),
-            _level("numbers_added", _how_many(added, "^[0-9]"), 2),
-            _level("negations", change_in(_NEGATION), 2),
-            _level("commas", change_in(","), 2),
-            _level("length", F.size(words[1]) - F.size(words[0]), 6),
+        before, after = words[0], words[1]
+
+        def change_in(*counted: str) -> Column:
+            old, new = (F.size(F.filter(side, lambda word: word.isin(*counted))) for side in (before, after))
+            return new - old
+
+        return F.concat(
+            let(F.array_except(before, after), lambda lost: unmatched("lost", lost)),
+            let(F.array_except(after, before), lambda added: unmatched("added", added)),
+            F.array(
+                level("negations", change_in(*_NEGATIONS), 2),
+                level("commas", change_in(","), 2),
+                level("length", F.size(after) - F.size(before), 6),
+            ),
         )
-        names_lost = F.array_repeat(F.lit("name_lost"), F.least(F.lit(6), _how_many(lost, r"^\p{Lu}")))
-        return _tagged(rendering, F.concat(levels, names_lost, _tagged("lost", lost), _tagged("added", added)))
 
     return let(F.array(*(F.regexp_extract_all(text, F.lit(_WORD), 0) for text in (original, rendering))), clues)

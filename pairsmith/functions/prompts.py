@@ -56,49 +56,35 @@ def _text(*parts: Column | str | None) -> Column:
     return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
-def message(role: str, *content: Column | str | None) -> Column:
+def _message(role: str, *content: Column | str | None) -> Column:
     """A chat message whose content is the given literal strings and columns, one after another."""
     return F.struct(F.lit(role).alias("role"), _text(*content).alias("content"))
 
 
-def chat_request(messages: Column, rows: Column) -> Column:
-    """A request: its messages and, for models that take no prompts, the values that they were made of."""
-    return F.struct(messages.alias("messages"), rows.alias("rows"))
+def injection_messages(rows: Column, instruction: str | None) -> Column:
+    """One system message, then a user message for each struct of `src_en`, `mt_de` and `target_err`."""
 
+    def user_message(row: Column) -> Column:
+        return _message(
+            "user",
+            _text("Source (EN): ", row["src_en"], "\n"),
+            _text("German (DE): ", row["mt_de"], "\n"),
+            _text("Inject error type: ", row["target_err"]),
+        )
 
-def injection_message(pair: Column) -> Column:
-    """The user message for a struct of `src_en`, `mt_de` and `target_err`."""
-    return message(
-        "user",
-        _text("Source (EN): ", pair["src_en"], "\n"),
-        _text("German (DE): ", pair["mt_de"], "\n"),
-        _text("Inject error type: ", pair["target_err"]),
-    )
-
-
-def injection_request(pairs: Column, prompts: Prompts) -> Column:
-    """One system message, then a user message for each struct in the array `pairs`."""
-    messages = F.concat(F.array(message("system", prompts.inject)), F.transform(pairs, injection_message))
-    return chat_request(messages, pairs)
+    return F.concat(F.array(_message("system", instruction)), F.transform(rows, user_message))
 
 
-def backtranslation_message(prompts: Prompts) -> Column:
-    """Shows the German only: a model that saw the source would repair the error on the way back."""
-    return message("user", prompts.backtranslate, "\n\nDE: ", F.col("mt_de"))
+def backtranslation_messages(rows: Column, instruction: str | None) -> Column:
+    """One message with one row's German: a model that saw the source would repair the error on the way back."""
+    return F.array(_message("user", instruction, "\n\nDE: ", rows[0]["mt_de"]))
 
 
-def judge_message(prompts: Prompts) -> Column:
-    """Shows the three texts, followed by the rubric."""
-    return message(
-        "user",
-        _text("Source (src_en): ", F.col("src_en"), "\n"),
-        _text("Translation (mt_de): ", F.col("mt_de"), "\n"),
-        _text("Back-translation (bt_en): ", F.col("bt_en"), "\n\n"),
-        prompts.judge,
+def judge_messages(rows: Column, instruction: str | None) -> Column:
+    """One message with one row's three texts, followed by the rubric."""
+    texts = (
+        _text("Source (src_en): ", rows[0]["src_en"], "\n"),
+        _text("Translation (mt_de): ", rows[0]["mt_de"], "\n"),
+        _text("Back-translation (bt_en): ", rows[0]["bt_en"], "\n\n"),
     )
-
-
-def single_request(user_message: Column, *shown: str) -> Column:
-    """The request for one message made of the columns `shown`; null if the message has no content."""
-    request = chat_request(F.array(user_message), F.array(F.struct(*shown)))
-    return F.when(user_message["content"].isNotNull(), request)
+    return F.array(_message("user", *texts, instruction))

@@ -33,10 +33,12 @@ class LiveModel:
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. The answer also has the `request_key`. Only the request ever leaves the JVM."""
         partitions = self.partitions or requests.sparkSession.sparkContext.defaultParallelism
+        request = F.col("request")
+        content = F.struct(task.messages(request).alias("messages"), request.alias("rows"))
         return (
             requests.repartition(partitions, "row_id")
             .withColumn("_key", request_key(task, self.namespace))
-            .withColumn("answer", self._calls(task)("_key", F.to_json("request")))
+            .withColumn("answer", self._calls(task)("_key", F.to_json(content)))
             .withColumn("answer", F.col("answer").withField("request_key", F.col("_key")))
             .drop("request", "_key")
         )
@@ -50,8 +52,8 @@ class LiveModel:
         def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             client = connect()
 
-            def answer_one(key: str | None, request: str | None) -> dict:
-                if request is None:
+            def answer_one(key: str | None, request: str) -> dict:
+                if key is None:
                     return {"status": "skipped", "attempts": 0}
                 return send(client, Request(key, *settings, **json.loads(request)), retry)
 

@@ -1,5 +1,6 @@
 """What a job needs from a model."""
 
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +21,18 @@ class Model(Protocol):
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """Replace the column `request` by `answer`, keeping every row and every other column.
 
-        `row_id` identifies a request. An answer has the number of `attempts`, a `response` that is
-        null unless it succeeded, and a `status`: 'ok', 'bad_request', 'exhausted', 'skipped' for a null
-        request, or 'pending' if the model stopped before it had an answer.
+        `row_id` identifies a request, and `Task` describes its form.
+        An answer has the number of `attempts`, a `response` that is null unless it succeeded, and a
+        `status`: 'ok', 'bad_request', 'exhausted', 'skipped' for a null request, or 'pending' if the
+        model stopped before it had an answer.
         """
         ...
 
 
 def request_key(task: Task, namespace: str = "") -> Column:
     """A key that is the same whenever this row makes this request, and differs between rows and passes."""
-    identity = [F.lit(namespace), F.lit(repr(task)), F.col("row_id").cast("string"), F.to_json("request")]
-    return F.when(F.isnotnull("request"), F.sha2(F.concat_ws("\n", *identity), 256))
+    setting = sha256(repr((namespace, task)).encode()).hexdigest()
+    return F.sha2(F.concat(F.lit(setting), F.col("row_id").cast("string"), F.to_json("request")), 256)
 
 
 def no_answer(status: str) -> Column:

@@ -7,13 +7,7 @@ action calls the model once per row and task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.functions.prompts import (
-    DEFAULT_PROMPTS,
-    Prompts,
-    backtranslation_message,
-    judge_message,
-    single_request,
-)
+from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.ratings import rating_columns, response_ratings
 from pairsmith.functions.responses import response_text
 from pairsmith.functions.text import all_present, is_missing
@@ -22,32 +16,35 @@ from pairsmith.schemas import RATINGS
 from pairsmith.tasks import BACKTRANSLATE, JUDGE, Task
 
 
-def _rendered(rows: DataFrame, chat_message: Column, task: Task) -> DataFrame:
-    return rows.filter(chat_message["content"].isNotNull()).select(
+def _rendered(rows: DataFrame, task: Task) -> DataFrame:
+    return rows.filter(all_present(*task.shown) & F.lit(task.instruction is not None)).select(
         "row_id",
-        chat_message["role"].alias("role"),
-        chat_message["content"].alias("content"),
+        F.inline(task.messages(task.row_request())),
         F.lit(task.temperature).alias("temperature"),
         F.lit(task.max_output_tokens).alias("max_output_tokens"),
     )
 
 
-def backtranslation_messages(rows: DataFrame, prompts: Prompts) -> DataFrame:
-    """What `back_translate` would send for each row, with the settings."""
-    return _rendered(rows, backtranslation_message(prompts), BACKTRANSLATE)
+def backtranslation_requests(rows: DataFrame, prompts: Prompts) -> DataFrame:
+    """What `back_translate` would send for each row, with the settings; nothing without an instruction."""
+    return _rendered(rows, BACKTRANSLATE.with_instruction(prompts.backtranslate))
 
 
-def judge_messages(rows: DataFrame, prompts: Prompts) -> DataFrame:
-    """What `judge_translations` would send for each row, with the settings."""
-    return _rendered(rows, judge_message(prompts), JUDGE)
+def judge_requests(rows: DataFrame, prompts: Prompts) -> DataFrame:
+    """What `judge_translations` would send for each row, with the settings; nothing without a rubric."""
+    return _rendered(rows, JUDGE.with_instruction(prompts.judge))
+
+
+def ask_per_row(rows: DataFrame, model: Model, task: Task, only: Column | bool = True) -> DataFrame:
+    """Add the `answer` to one request per row. Rows with a null value, or outside `only`, are skipped."""
+    return model.answer(rows.withColumn("request", F.when(F.lit(only), task.row_request())), task)
 
 
 def back_translate(
     rows: DataFrame, model: Model, prompts: Prompts = DEFAULT_PROMPTS, only: Column | bool = True
 ) -> DataFrame:
     """Add `bt_en` ('' unless it succeeded), `bt_call`, and a `status` of 'ok', 'failed' or 'skipped'."""
-    request = F.when(F.lit(only), single_request(backtranslation_message(prompts), "mt_de"))
-    answered = model.answer(rows.withColumn("request", request), BACKTRANSLATE)
+    answered = ask_per_row(rows, model, BACKTRANSLATE.with_instruction(prompts.backtranslate), only)
     status = F.col("answer.status")
     added = {
         "bt_en": response_text("answer.response")["text"],
@@ -64,8 +61,7 @@ def judge_translations(
 
     A reply that cannot be parsed is not asked for again: at temperature 0 it would be the same.
     """
-    request = F.when(F.lit(only), single_request(judge_message(prompts), "src_en", "mt_de", "bt_en"))
-    answered = model.answer(rows.withColumn("request", request), JUDGE)
+    answered = ask_per_row(rows, model, JUDGE.with_instruction(prompts.judge), only)
     scores = F.col("_scores")
     replied = F.when(scores.isNull(), "unparsed").otherwise("rated")
     added = {

@@ -45,10 +45,10 @@ def assign_batches(
 
 
 def gather_batches(rows: DataFrame, columns: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """One row per batch: its first `row_id`, and in row order its `row_ids` and its `members`' columns."""
+    """One row per batch: its first `row_id`, its `row_ids`, and its rows' `columns` as the `request`."""
     member = F.struct(*columns)
     if size == 1:
-        return rows.select("row_id", F.array("row_id").alias("row_ids"), F.array(member).alias("members"))
+        return rows.select("row_id", F.array("row_id").alias("row_ids"), F.array(member).alias("request"))
     in_order = F.sort_array(F.collect_list(F.struct("slot", member.alias("member"))))
     return (
         assign_batches(rows, size)
@@ -56,7 +56,7 @@ def gather_batches(rows: DataFrame, columns: Sequence[str], size: int = BATCH_SI
         .agg(
             F.min("row_id").alias("row_id"),
             F.sort_array(F.collect_list("row_id")).alias("row_ids"),
-            in_order["member"].alias("members"),
+            in_order["member"].alias("request"),
         )
         .drop("file_id", "batch_no")
     )

@@ -7,7 +7,7 @@ twice or handing it to a repair, as the jobs in `pairsmith.plans` do.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts, injection_message, injection_request, message
+from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.responses import assistant_texts
 from pairsmith.functions.text import all_present, is_blank, strip
 from pairsmith.inference.model import Model
@@ -16,17 +16,16 @@ from pairsmith.operators.columns import filter_blank, filter_filled
 from pairsmith.tasks import INJECT, REINJECT, Task
 
 INJECTED = "mt_de_injected"
-_SHOWN = ("src_en", "mt_de", "target_err")
 
 
 def is_sendable() -> Column:
     """True for rows that have all three values of a request. Blank ones are sent as they are."""
-    return all_present(*_SHOWN)
+    return all_present(*INJECT.shown)
 
 
 def injection_batches(rows: DataFrame, rows_per_request: int = BATCH_SIZE) -> DataFrame:
     """The batches of the rows that can be sent. The same rows always give the same batches."""
-    return gather_batches(rows.filter(is_sendable()), _SHOWN, rows_per_request)
+    return gather_batches(rows.filter(is_sendable()), INJECT.shown, rows_per_request)
 
 
 def rewrites(
@@ -37,10 +36,8 @@ def rewrites(
     task: Task = INJECT,
 ) -> DataFrame:
     """Per row that can be sent: `row_id`, `mt_de_injected` ('' on failure), and how its `call` went."""
-    requests = injection_batches(rows, rows_per_request).select(
-        "row_id", "row_ids", injection_request(F.col("members"), prompts).alias("request")
-    )
-    answered = model.answer(requests, task).withColumn("call", F.col("answer").dropFields("response"))
+    answered = model.answer(injection_batches(rows, rows_per_request), task.with_instruction(prompts.inject))
+    answered = answered.withColumn("call", F.col("answer").dropFields("response"))
     return align_outputs(answered, assistant_texts("answer.response"), INJECTED, "call")
 
 
@@ -85,22 +82,23 @@ def repair_worklist(rows: DataFrame, rows_per_request: int = BATCH_SIZE) -> Data
     return batched.withColumns(places).drop("sendable")
 
 
-def injection_messages(rows: DataFrame, prompts: Prompts, rows_per_request: int = BATCH_SIZE) -> DataFrame:
+def injection_requests(rows: DataFrame, prompts: Prompts, rows_per_request: int = BATCH_SIZE) -> DataFrame:
     """What `inject_errors` would send, one row per message. A batch's system message has no `row_id`."""
-
-    def numbered(message_no: Column, row_id: Column, chat_message: Column) -> Column:
-        return F.struct(
-            message_no.alias("message_no"),
-            chat_message["role"].alias("role"),
-            row_id.alias("row_id"),
-            chat_message["content"].alias("content"),
+    messages = INJECT.with_instruction(prompts.inject).messages(INJECT.row_request())
+    is_user = F.col("role") == "user"
+    return (
+        assign_batches(rows.filter(is_sendable()), rows_per_request)
+        .select("*", F.inline(messages))
+        .filter(is_user | (F.col("slot") == 0))
+        .select(
+            "file_id",
+            "batch_no",
+            F.when(is_user, F.col("slot") + 1).otherwise(0).alias("message_no"),
+            "role",
+            F.when(is_user, F.col("row_id")).alias("row_id"),
+            "content",
         )
-
-    system = numbered(F.lit(0), F.lit(None).cast("bigint"), message("system", prompts.inject))
-    user = numbered(F.col("slot") + 1, F.col("row_id"), injection_message(F.struct(*_SHOWN)))
-    messages = F.when(F.col("slot") == 0, F.array(system, user)).otherwise(F.array(user))
-    batched = assign_batches(rows.filter(is_sendable()), rows_per_request)
-    return batched.select("file_id", "batch_no", F.inline(messages))
+    )
 
 
 def injection_yield(rows: DataFrame) -> DataFrame:

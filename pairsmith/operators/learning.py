@@ -18,7 +18,7 @@ from pairsmith.functions.ratings import on_scale
 from pairsmith.functions.text import is_blank, is_missing
 from pairsmith.schemas import CLEAN_LABEL, LABELS, RATINGS, SCORES
 
-N_FEATURES = 2**15
+N_FEATURES = 2**14
 _TRAINING = {"labelCol": "_target", "standardization": False, "maxIter": 30}
 _WORKING_COLUMNS = ("clues", "features", "rawPrediction", "probability", "prediction")
 
@@ -31,7 +31,12 @@ def _fit(examples: DataFrame, learner: Estimator, default: float, n_features: in
         statement = f"SELECT *, CAST({constant} AS DOUBLE) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features)
-    return PipelineModel([hashing, learner.fit(hashing.transform(examples))])
+    # The learner reads its input more than once, and the clues cost more than a pass of training.
+    vectors = hashing.transform(examples).select("features", "_target").persist()
+    try:
+        return PipelineModel([hashing, learner.fit(vectors)])
+    finally:
+        vectors.unpersist()
 
 
 def labelled_examples(rows: DataFrame) -> DataFrame:

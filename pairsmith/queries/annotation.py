@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.functions.prompts import Prompts, message, single_request
+from pairsmith.functions.prompts import Prompts
 from pairsmith.inference import LiveModel, ReplayModel
 from pairsmith.inference.client import IMMEDIATE_RETRIES
 from pairsmith.inference.stand_ins import FlakyTranslator
@@ -99,16 +99,15 @@ JUDGE_TRANSLATIONS_SQL = f"""
 
 def model_map(spark: SparkSession, folder: str) -> DataFrame:
     """A rehearsal of distributed inference: each German text goes to a stand-in that fails now and then."""
-    request = single_request(message("user", F.col("mt_de")), "mt_de")
-    requests = read_table(spark, folder, "judge_pairs").select("row_id", request.alias("request"))
-    answered = LiveModel(FlakyTranslator, IMMEDIATE_RETRIES).answer(requests, BACKTRANSLATE)
+    model = LiveModel(FlakyTranslator, IMMEDIATE_RETRIES)
+    answered = annotation.ask_per_row(read_table(spark, folder, "judge_pairs"), model, BACKTRANSLATE)
     return answered.select("row_id", "answer.*").withColumnRenamed("response", "reply")
 
 
 def backtranslation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The back-translation request of each row."""
     prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"))
-    return annotation.backtranslation_messages(read_table(spark, folder, "judge_pairs"), prompts)
+    return annotation.backtranslation_requests(read_table(spark, folder, "judge_pairs"), prompts)
 
 
 BACKTRANSLATION_REQUESTS_SQL = """
@@ -122,7 +121,7 @@ BACKTRANSLATION_REQUESTS_SQL = """
 def judge_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The rating request of each row."""
     prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"))
-    return annotation.judge_messages(read_table(spark, folder, "rated_pairs"), prompts)
+    return annotation.judge_requests(read_table(spark, folder, "rated_pairs"), prompts)
 
 
 JUDGE_REQUESTS_SQL = """

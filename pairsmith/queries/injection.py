@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.functions.prompts import Prompts
+from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.responses import assistant_texts
 from pairsmith.inference import LiveModel, ReplayModel
 from pairsmith.inference.client import IMMEDIATE_RETRIES
@@ -60,7 +60,7 @@ RESUME_INJECTION_SQL = f"""
 def inject_errors_per_row(spark: SparkSession, folder: str) -> DataFrame:
     """A rehearsal of injection and repair with one row per request, against a stand-in that is really called."""
     model = LiveModel(TaggingInjector, IMMEDIATE_RETRIES, requests_per_commit=None)
-    prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"))
+    prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"), DEFAULT_PROMPTS)
     output, work = scratch_path(spark, "injected"), scratch_path(spark, "work")
     result = jobs.inject_and_repair(spark, table_path(folder, "error_pairs"), output, model, work, prompts)
     return result.rows.select("row_id", *INJECTED_COLUMNS, "passes")
@@ -151,7 +151,7 @@ REPAIR_WORKLIST_SQL = f"""
 def injection_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The chat messages of every injection request."""
     prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"))
-    return injection.injection_messages(read_table(spark, folder, "error_pairs"), prompts)
+    return injection.injection_requests(read_table(spark, folder, "error_pairs"), prompts)
 
 
 INJECTION_REQUESTS_SQL = f"""

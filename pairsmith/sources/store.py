@@ -49,7 +49,9 @@ class Store:
         """The rows of the named tables together. `schema` is needed if there may be no names."""
         folders = self._folders()
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(literal_path(f"{self.location}/tables/{folders[name]}") for name in names))
+        rows = reader.parquet(*(literal_path(f"{self.location}/tables/{folders[name]}") for name in names))
+        # Telling Spark that there are no rows lets it drop any join with them.
+        return rows if names else rows.filter(F.lit(False))
 
     def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table of that name. It is built only if no earlier run finished it."""

@@ -37,7 +37,7 @@ def keep_injections(
 ) -> DataFrame:
     """Attach injection replies to the fixed rows `pairs`, whose batches are worked out and stored once."""
     table = injections_table(calls.sparkSession, location)
-    batches = table.store.ensure("batches", lambda: injection_batches(pairs, rows_per_request).drop("members"))
+    batches = table.store.ensure("batches", lambda: injection_batches(pairs, rows_per_request).drop("request"))
 
     def merge(arrived: DataFrame, _: int) -> None:
         answered = batches.join(deciding_calls(arrived, ["row_id"], ["response"]), "row_id")

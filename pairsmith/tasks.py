@@ -1,6 +1,13 @@
 """The kinds of model request, and the rules under which they are sent."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pairsmith.functions import prompts
+from pairsmith.functions.text import all_present
 
 # Retry rules: the wait doubles with each further attempt, and a random jitter is added to it.
 MAX_ATTEMPTS = 6
@@ -10,9 +17,16 @@ JITTER_SECONDS = 0.6
 
 @dataclass(frozen=True)
 class Task:
-    """A kind of request and its sampling settings. Only repairs come in numbered passes."""
+    """A kind of request: the columns that the model is `shown`, the prompt, and the sampling settings.
+
+    A request is just an array with the shown values of one or more rows. Its messages are made at the
+    moment of sending, so the instruction is never shuffled or stored along with each row.
+    """
 
     name: str
+    shown: tuple[str, ...]
+    layout: Callable[[Column, str | None], Column] = field(repr=False)
+    instruction: str | None
     temperature: float
     max_output_tokens: int
     pass_no: int | None = None
@@ -20,9 +34,41 @@ class Task:
     def in_pass(self, pass_no: int) -> "Task":
         return replace(self, pass_no=pass_no)
 
+    def with_instruction(self, instruction: str | None) -> "Task":
+        return replace(self, instruction=instruction)
+
+    def row_request(self) -> Column:
+        """The request of a single row; null if one of its values is."""
+        return F.when(all_present(*self.shown), F.array(F.struct(*self.shown)))
+
+    def messages(self, request: Column) -> Column:
+        """The request as an array of chat messages, each with its `role` and `content`."""
+        return self.layout(request, self.instruction)
+
 
-INJECT = Task("inject", temperature=0.6, max_output_tokens=220)
+INJECT = Task(
+    "inject",
+    shown=("src_en", "mt_de", "target_err"),
+    layout=prompts.injection_messages,
+    instruction=prompts.DEFAULT_PROMPTS.inject,
+    temperature=0.6,
+    max_output_tokens=220,
+)
 REINJECT = replace(INJECT, name="reinject", pass_no=1)
-BACKTRANSLATE = Task("backtranslate", temperature=0.2, max_output_tokens=200)
-JUDGE = Task("judge", temperature=0.0, max_output_tokens=20)
+BACKTRANSLATE = Task(
+    "backtranslate",
+    shown=("mt_de",),
+    layout=prompts.backtranslation_messages,
+    instruction=prompts.DEFAULT_PROMPTS.backtranslate,
+    temperature=0.2,
+    max_output_tokens=200,
+)
+JUDGE = Task(
+    "judge",
+    shown=("src_en", "mt_de", "bt_en"),
+    layout=prompts.judge_messages,
+    instruction=prompts.DEFAULT_PROMPTS.judge,
+    temperature=0.0,
+    max_output_tokens=20,
+)
 TASKS = (INJECT, REINJECT, BACKTRANSLATE, JUDGE)

@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pairsmith.functions.prompts import message, single_request
 from pairsmith.inference import BadRequest, HostedClient, Request, RetryPolicy
 from pairsmith.inference.client import IMMEDIATE_RETRIES, send
 from pairsmith.inference.hosted import KEY_VARIABLE
@@ -23,7 +22,7 @@ API_KEY = "not-a-real-key"
 
 
 def requests(spark, *texts):
-    request = single_request(message("user", F.col("mt_de")), "mt_de")
+    request = BACKTRANSLATE.row_request()
     return frame(spark, "row_id bigint, mt_de string", enumerate(texts)).withColumn("request", request)
 
 
