@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,9 @@ from pairsmith.inference.hosted import KEY_VARIABLE
 from pairsmith.operators.corpus import Layout, Layouts
 from pairsmith.plans import annotation, corpus, datasets, injection, inspection, learning
 from pairsmith.plans.job import JobResult
+from pairsmith.queries import catalogue
 from pairsmith.session import open_session
+from pairsmith.sources.scratch import scratch_scope
 from pairsmith.sources.tables import load_table
 
 JOBS: tuple[Callable[..., JobResult], ...] = (
@@ -37,6 +39,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     learning.train_detector,
     learning.train_error_types,
     learning.train_ratings,
+    catalogue.save_query,
 )
 # These write nothing; their rows are what the user came for.
 _PRINTS_ROWS = (inspection.preview, inspection.audit_files)
@@ -97,26 +100,31 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
 
 
 def _prompts(spark: SparkSession, path: str | None) -> Prompts:
-    return Prompts.from_table(load_table(spark, path, "prompt_texts"), DEFAULT_PROMPTS) if path else DEFAULT_PROMPTS
+    if path is None:
+        return DEFAULT_PROMPTS
+    return Prompts.from_table(load_table(spark, path, "prompt_texts"), DEFAULT_PROMPTS)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print its report, or its rows if it writes none, as JSON."""
-    options = _parser().parse_args(argv)
-    spark = open_session()
-    arguments = []
+def _arguments(spark: SparkSession, options: argparse.Namespace) -> Iterator[object]:
     for parameter in _parameters(options.job):
         if parameter.name == "model":
-            arguments.append(_model(spark, options))
+            yield _model(spark, options)
         elif parameter.name == "prompts":
-            arguments.append(_prompts(spark, options.prompts))
+            yield _prompts(spark, options.prompts)
         elif parameter.kind is parameter.VAR_POSITIONAL:
-            arguments.extend(getattr(options, parameter.name))
+            yield from getattr(options, parameter.name)
         else:
-            arguments.append(getattr(options, parameter.name))
-    result = options.job(spark, *arguments)
-    if options.job in _PRINTS_ROWS:
-        for row in result.rows.toLocalIterator():
-            print(json.dumps(row.asDict(), ensure_ascii=False))
-    else:
-        print(json.dumps(result.report, ensure_ascii=False, indent=2))
+            yield getattr(options, parameter.name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and print its report, or its rows if it writes none, as JSON."""
+    options = _parser().parse_args(argv)
+    spark = open_session()
+    with scratch_scope(spark):
+        result = options.job(spark, *_arguments(spark, options))
+        if options.job in _PRINTS_ROWS:
+            for row in result.rows.toLocalIterator():
+                print(json.dumps(row.asDict(), ensure_ascii=False))
+        else:
+            print(json.dumps(result.report, ensure_ascii=False, indent=2))

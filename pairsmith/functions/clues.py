@@ -53,4 +53,5 @@ def difference_clues(original: str, rendering: str) -> Column:
             ),
         )
 
-    return let(F.array(*(F.regexp_extract_all(text, F.lit(_WORD), 0) for text in (original, rendering))), clues)
+    texts = (F.coalesce(name, F.lit("")) for name in (original, rendering))
+    return let(F.array(*(F.regexp_extract_all(text, F.lit(_WORD), 0) for text in texts)), clues)

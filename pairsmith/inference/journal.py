@@ -1,12 +1,11 @@
 """Makes any model's work survive a stop, so that a restart pays only for what is left."""
 
 import math
-import sys
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.inference.model import Model, no_answer, request_key
+from pairsmith.inference.model import ALL_AT_ONCE, Model, no_answer, request_key
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.scratch import scratch_path
 from pairsmith.sources.store import Store
@@ -36,40 +35,46 @@ class JournaledModel:
         """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
         keyed = requests.withColumn("request_key", request_key(task))
         wanted = keyed.filter(F.isnotnull("request")).select(*_KEYS, "request")
-        n_open, instalments = self._instalments(wanted.join(self._finished(task), _KEYS, "left_anti"))
-        n_answered = sum(self._commit(self._model.answer(part, task), task) for part in instalments)
-        self.requests_sent += n_open
-        self.requests_pending += n_open - n_answered
+        for instalment in self._instalments(wanted.join(self._finished(task), _KEYS, "left_anti")):
+            self._commit(self._model.answer(instalment, task), task)
 
-        entries = self._finished(task)
-        stored = entries.select(*_KEYS, F.struct(*entries.drop(*_KEYS).columns).alias("answer"))
         unanswered = F.when(F.isnull("request_key"), no_answer("skipped")).otherwise(no_answer("pending"))
-        answer = F.coalesce("answer", unanswered.withField("run_no", F.lit(None).cast("int")))
-        return keyed.drop("request").join(stored, _KEYS, "left").withColumn("answer", answer).drop("request_key")
+        return (
+            keyed.drop("request")
+            .join(self._finished(task), _KEYS, "left")
+            .withColumn("answer", F.coalesce("answer", unanswered.withField("run_no", F.lit(None))))
+            .drop("request_key")
+        )
+
+    def _commits(self, task: Task) -> list[str]:
+        return self._store.names(self._prefix(task))
+
+    @staticmethod
+    def _prefix(task: Task) -> str:
+        return f"answers-{task.name}-{task.pass_no or 1}-"
 
     def _finished(self, task: Task) -> DataFrame:
-        return self._store.get(self._store.names(f"answers-{task.name}-"), _ENTRY)
+        entries = self._store.get(self._commits(task), _ENTRY).filter(F.col("status") != "pending")
+        return entries.select(*_KEYS, F.struct("status", "attempts", "response", "run_no").alias("answer"))
 
-    def _instalments(self, requests: DataFrame) -> tuple[int, list[DataFrame]]:
-        """Write the requests down, count them, and deal their files into groups of about one commit's size."""
-        spark, per_commit = requests.sparkSession, self._model.requests_per_commit or sys.maxsize
+    def _instalments(self, requests: DataFrame) -> list[DataFrame]:
+        """Write the requests down, and deal their files into groups of about one commit's size."""
+        spark, per_commit = requests.sparkSession, self._model.requests_per_commit
+        if per_commit in (None, ALL_AT_ONCE):
+            return [requests]
         folder = scratch_path(spark, "open-requests")
         requests.write.option("maxRecordsPerFile", per_commit).parquet(folder)
-        reader = spark.read.schema(requests.schema)
-        n_requests = reader.parquet(literal_path(folder)).count()
         names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
         files = [literal_path(f"{folder}/{name}") for name in names]
-        n_groups = min(len(files), math.ceil(n_requests / per_commit))
-        return n_requests, [reader.parquet(*files[i::n_groups]) for i in range(n_groups)]
-
-    def _commit(self, answered: DataFrame, task: Task) -> int:
-        """Store the answers that are not pending, and give their number."""
-        entries = (
-            answered.filter(F.col("answer.status") != "pending")
-            .select(*_KEYS, "answer.status", "answer.attempts", "answer.response")
-            .withColumn("run_no", F.lit(self.run_no))
-        )
-        prefix = f"answers-{task.name}-"
-        name = f"{prefix}{len(self._store.names(prefix)):08d}"
-        self._store.put(name, entries)
-        return self._store.get([name], _ENTRY).count()
+        reader = spark.read.schema(requests.schema)
+        n_groups = math.ceil(reader.parquet(literal_path(folder)).count() / per_commit)
+        return [reader.parquet(*files[group::n_groups]) for group in range(n_groups)]
+
+    def _commit(self, answered: DataFrame, task: Task) -> None:
+        name = f"{self._prefix(task)}{len(self._commits(task)):08d}"
+        entries = answered.select(*_KEYS, "answer.status", "answer.attempts", "answer.response")
+        self._store.put(name, entries.withColumn("run_no", F.lit(self.run_no)))
+        stored = self._store.get([name], _ENTRY)
+        sent, pending = stored.agg(F.count("*"), F.count_if(F.col("status") == "pending")).first()
+        self.requests_sent += sent
+        self.requests_pending += pending

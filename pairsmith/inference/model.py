@@ -1,5 +1,6 @@
 """What a job needs from a model."""
 
+import sys
 from hashlib import sha256
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pairsmith.tasks import Task
 
 ANSWER_TYPE = "struct<status: string, attempts: int, response: string>"
+ALL_AT_ONCE = sys.maxsize
 
 
 class Model(Protocol):

@@ -80,6 +80,6 @@ def annotate_dataset(rows: DataFrame, model: Model, prompts: Prompts = DEFAULT_P
     return judged.withColumn("bt_en", F.when(F.col("status") == "failed", "").otherwise(F.col("bt_en")))
 
 
-def awaiting_ratings(rows: DataFrame) -> DataFrame:
-    """The rows that have all that the judge needs, but no rating at all."""
-    return rows.filter(all_present("src_en", "mt_de") & ~is_missing("bt_en") & F.coalesce(*RATINGS).isNull())
+def awaits_ratings() -> Column:
+    """True for rows that have all that the judge needs, but no rating at all."""
+    return all_present("src_en", "mt_de") & ~is_missing("bt_en") & F.coalesce(*RATINGS).isNull()

@@ -5,9 +5,11 @@ distributed passes over the rows without a shuffle. A `fit_` function gives a mo
 loaded with `PipelineModel.load`, and handed to the matching scoring function with any new rows.
 """
 
+from itertools import compress
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from pairsmith.functions.text import is_blank, is_missing
 from pairsmith.schemas import CLEAN_LABEL, LABELS, RATINGS, SCORES
 
 N_FEATURES = 2**14
-_TRAINING = {"labelCol": "_target", "standardization": False, "maxIter": 30}
+_TRAINING = {"labelCol": "_target", "standardization": False, "maxIter": 20}
 _WORKING_COLUMNS = ("clues", "features", "rawPrediction", "probability", "prediction")
 
 
@@ -46,7 +48,7 @@ def labelled_examples(rows: DataFrame) -> DataFrame:
 
 
 def _pair_clues(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("clues", F.coalesce(difference_clues("src_en", "mt_de"), F.array()))
+    return rows.withColumn("clues", difference_clues("src_en", "mt_de"))
 
 
 def fit_detector(examples: DataFrame, n_features: int = N_FEATURES) -> PipelineModel:
@@ -63,17 +65,19 @@ def detect_errors(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_error_types(examples: DataFrame, n_features: int = N_FEATURES) -> PipelineModel:
-    """Learn `target_err` from `src_en` and `mt_de`."""
-    index = F.array_position(F.lit(list(LABELS)), F.col("target_err")) - 1
-    target = index.cast("double").alias("_target")
+    """Learn `target_err` from `src_en` and `mt_de`. The model names only labels that it has seen."""
+    occurs = examples.agg(*(F.bool_or(F.col("target_err") == label) for label in LABELS)).first()
+    labels = list(compress(LABELS, occurs)) or [CLEAN_LABEL]
+    index = F.array_position(F.lit(labels), F.col("target_err")) - 1
     learner = LogisticRegression(family="multinomial", regParam=0.001, **_TRAINING)
-    return _fit(_pair_clues(examples).select("clues", target), learner, LABELS.index(CLEAN_LABEL), n_features)
+    numbered = _fit(_pair_clues(examples).withColumn("_target", index.cast("double")), learner, 0.0, n_features)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel([*numbered.stages, naming])
 
 
 def name_error_types(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `predicted` label."""
-    predicted = F.get(F.lit(list(LABELS)), F.col("prediction").cast("int"))
-    return model.transform(_pair_clues(rows)).withColumn("predicted", predicted).drop(*_WORKING_COLUMNS)
+    return model.transform(_pair_clues(rows)).drop(*_WORKING_COLUMNS)
 
 
 def rating_examples(rated: DataFrame, test_share: float = 0.2) -> DataFrame:
@@ -90,17 +94,19 @@ def given_score() -> Column:
 
 
 def _rating_clues(rows: DataFrame) -> DataFrame:
-    """One row per `rating`, whose clues carry its name, so that one model holds weights for all five."""
-    shared = F.concat(F.array(F.lit("")), difference_clues("src_en", "mt_de"), difference_clues("src_en", "bt_en"))
+    """One row per `rating`, whose clues carry its name, so that one model holds weights for all five.
+
+    Source and back-translation are in one language, so the few words in which they differ are the error.
+    """
     return (
-        rows.withColumn("clues", F.coalesce(shared, F.array(F.lit(""))))
+        rows.withColumn("clues", F.array_append(difference_clues("src_en", "bt_en"), "always"))
         .withColumn("rating", F.explode(F.lit(list(RATINGS))))
         .withColumn("clues", F.transform("clues", lambda clue: F.concat_ws(":", "rating", clue)))
     )
 
 
 def fit_ratings(examples: DataFrame, n_features: int = 2 * N_FEATURES) -> PipelineModel:
-    """Learn the five ratings from `src_en`, `mt_de` and `bt_en`."""
+    """Learn the five ratings from `src_en` and `bt_en`."""
     targets = _rating_clues(examples).withColumn("_target", given_score().cast("double"))
     middle = (SCORES[0] + SCORES[-1]) / 2
     return _fit(targets, LinearRegression(regParam=0.002, solver="l-bfgs", **_TRAINING), middle, n_features)

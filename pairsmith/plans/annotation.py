@@ -14,7 +14,6 @@ from pairsmith.operators import annotation
 from pairsmith.operators.columns import cast_text, head_rows
 from pairsmith.plans.job import JobResult, check_output, count_where, finish, run_model
 from pairsmith.schemas import JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, RATINGS
-from pairsmith.sources.scratch import materialize
 from pairsmith.sources.tables import load_rows, save_rows
 
 
@@ -23,9 +22,7 @@ def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
     return cast_text(head_rows(pairs, limit), JUDGE_INPUT_COLUMNS)
 
 
-def _save_judged(job: str, rows: DataFrame, run: dict[str, int], output: str) -> JobResult:
-    rows = materialize(rows, job)
-    save_rows(rows.select(*JUDGED_COLUMNS), output)
+def _report(job: str, rows: DataFrame, run: dict[str, int]) -> JobResult:
     status = F.col("status")
     failed = status.isin("failed", "skipped")
     counts = count_where(rows, rows_written=True, failed_rows=failed, unparseable_replies=status == "unparsed")
@@ -44,7 +41,9 @@ def annotate(
     """Back-translate and rate the first `limit` rows, or all for 0, of headerless source/German/label files."""
     check_output(spark, output, source, work)
     stage = partial(annotation.annotate_dataset, _load_pairs(spark, source, limit), prompts=prompts)
-    return _save_judged("annotate", *run_model(spark, model, work, stage), output)
+    rows, run = run_model(spark, model, work, stage)
+    save_rows(rows.select(*JUDGED_COLUMNS), output)
+    return _report("annotate", rows, run)
 
 
 def back_translate(
@@ -60,7 +59,9 @@ def back_translate(
     check_output(spark, output, source, work)
     unrated = _load_pairs(spark, source, limit).withColumns({name: F.lit(None).cast("int") for name in RATINGS})
     stage = partial(annotation.back_translate, unrated, prompts=prompts)
-    return _save_judged("back_translate", *run_model(spark, model, work, stage), output)
+    rows, run = run_model(spark, model, work, stage)
+    save_rows(rows.select(*JUDGED_COLUMNS), output)
+    return _report("back_translate", rows, run)
 
 
 def judge(
@@ -71,8 +72,15 @@ def judge(
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
 ) -> JobResult:
-    """Rate the rows of a judged table that have a back-translation but no ratings, and write those rows."""
+    """Rate the rows of a judged table that have a back-translation but no ratings.
+
+    The output is the whole table, its other rows unchanged. The result has just the rows that were sent.
+    """
     check_output(spark, output, source, work)
-    waiting = annotation.awaiting_ratings(load_rows(spark, source, JUDGED_COLUMNS))
+    table = load_rows(spark, source, JUDGED_COLUMNS)
+    waiting = table.filter(annotation.awaits_ratings())
     stage = partial(annotation.judge_translations, waiting, prompts=prompts)
-    return _save_judged("judge", *run_model(spark, model, work, stage), output)
+    rows, run = run_model(spark, model, work, stage)
+    others = table.filter(~annotation.awaits_ratings()).select(*JUDGED_COLUMNS)
+    save_rows(others.union(rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))), output)
+    return _report("judge", rows, run)

@@ -29,7 +29,6 @@ from pairsmith.plans.job import (
     stored_model_stage,
 )
 from pairsmith.schemas import INJECTED_COLUMNS, PAIR_COLUMNS, TABLES
-from pairsmith.sources.scratch import materialize
 from pairsmith.sources.store import KeyedTable, Store
 from pairsmith.sources.tables import load_rows, save_rows
 from pairsmith.tasks import REINJECT
@@ -52,7 +51,6 @@ def inject(
     pairs = load_rows(spark, source, PAIR_COLUMNS)
     stage = partial(inject_errors, pairs, prompts=prompts, rows_per_request=rows_per_request)
     rows, run = run_model(spark, model, work, stage)
-    rows = materialize(rows, "injected")
     save_rows(rows.select(*INJECTED_COLUMNS), output)
     return finish("inject", rows, rows_loaded=pairs.count(), rows_written=rows.count(), **run)
 
@@ -72,7 +70,6 @@ def reinject(
     injected = load_rows(spark, source, INJECTED_COLUMNS)
     stage = partial(reinject_errors, injected, prompts=prompts, rows_per_request=rows_per_request, pass_no=pass_no)
     rows, run = run_model(spark, model, work, stage)
-    rows = materialize(rows, "reinjected")
     save_rows(rows.select(*INJECTED_COLUMNS), output)
     found = filter_blank(injected, INJECTED).count()
     return finish("reinject", rows, blank_rows_found=found, rows_written=rows.count(), **run)

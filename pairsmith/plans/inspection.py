@@ -7,6 +7,7 @@ from pairsmith.operators import audit
 from pairsmith.plans.job import JobResult, check_output, count_where, finish
 from pairsmith.schemas import PAIR_COLUMNS
 from pairsmith.sources.filesystem import Location
+from pairsmith.sources.scratch import materialize
 from pairsmith.sources.tables import load_rows, save_rows
 from pairsmith.sources.tsv_records import split_files, split_texts
 
@@ -19,7 +20,8 @@ def preview(spark: SparkSession, dataset: str, n_rows: int = 10) -> JobResult:
 def audit_files(spark: SparkSession, *paths: str) -> JobResult:
     """Count rows, columns, labels and missing values of TSV files with any schemas.
 
-    A folder stands for the files in it. An absent or unreadable file is reported, and the others go on.
+    A folder stands for the files in it, and gets their totals under a null `file_path`. An absent or
+    unreadable file is reported, and the others go on.
     """
     paths = list(dict.fromkeys(map(str, paths)))
     absent = {path for path in paths if not Location(spark, path).exists()}
@@ -27,8 +29,15 @@ def audit_files(spark: SparkSession, *paths: str) -> JobResult:
     records = split_texts(spark.createDataFrame(no_texts, "path string, file_path string, file_text string"))
     if present := [path for path in paths if path not in absent]:
         records = records.unionByName(split_files(spark, present, pass_over_errors=True).drop("file_id"))
-    findings = audit.audit_records(records, ["path", "file_path"]).orderBy("path", "file_path", "metric", "item")
-    return finish("audit_files", findings, not_found=sorted(absent))
+    findings = materialize(audit.audit_records(records, ["path", "file_path"]), "audit")
+    folders = [path for path in present if not Location(spark, path).is_file()]
+    totals = (
+        findings.filter(F.col("path").isin(folders) & F.col("metric").isin("rows", "label", "missing"))
+        .groupBy("path", "metric", "item")
+        .agg(F.sum("n").alias("n"))
+    )
+    rows = findings.unionByName(totals, allowMissingColumns=True).orderBy("path", "file_path", "metric", "item")
+    return finish("audit_files", rows, not_found=sorted(absent))
 
 
 def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) -> JobResult:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pairsmith.inference import JournaledModel, Model
 from pairsmith.operators.audit import label_distribution
 from pairsmith.sources.filesystem import Location, lies_within
-from pairsmith.sources.scratch import scratch_path
+from pairsmith.sources.scratch import materialize, scratch_path
 from pairsmith.sources.store import Store
 from pairsmith.sources.tsv import check_replaceable
 
 # A report is for people. If a label column holds junk, it lists only this many of the largest groups.
 REPORT_LINES = 200
 
+ModelStage = Callable[[Model], DataFrame]
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -58,13 +60,7 @@ def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
     check_replaceable(spark, output)
 
 
-def run_model(
-    spark: SparkSession, model: Model, work: str | None, stage: Callable[[Model], DataFrame]
-) -> tuple[DataFrame, dict[str, int]]:
-    """The rows of `stage(model)` and facts about the run, with the answers journaled in `work`.
-
-    Without `work` the run cannot be resumed, but a model that needs a journal still gets one.
-    """
+def _ask(spark: SparkSession, model: Model, work: str | None, stage: ModelStage) -> tuple[DataFrame, dict]:
     if work is None and model.requests_per_commit is None:
         return stage(model), {}
     journal = JournaledModel(model, Store(spark, work or scratch_path(spark, "journal")))
@@ -74,7 +70,16 @@ def run_model(
     return rows, {"run_no": journal.run_no, "requests_sent": journal.requests_sent}
 
 
-def stored_model_stage(store: Store, name: str, model: Model, stage: Callable[[Model], DataFrame]) -> DataFrame:
+def run_model(spark: SparkSession, model: Model, work: str | None, stage: ModelStage) -> tuple[DataFrame, dict]:
+    """The rows of `stage(model)`, computed once, and facts about the run. Answers are journaled in `work`.
+
+    Without `work` the run cannot be resumed, but a model that needs a journal still gets one.
+    """
+    rows, run = _ask(spark, model, work, stage)
+    return materialize(rows, "answered"), run
+
+
+def stored_model_stage(store: Store, name: str, model: Model, stage: ModelStage) -> DataFrame:
     """The stored rows of `stage(model)`. A finished stage is skipped, and a stopped one is resumed."""
     work = store.location if model.requests_per_commit else None
-    return store.ensure(name, lambda: run_model(store.spark, model, work, stage)[0])
+    return store.ensure(name, lambda: _ask(store.spark, model, work, stage)[0])

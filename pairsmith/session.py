@@ -1,16 +1,25 @@
 """A Spark session for the command line and for local work. The library runs on any session."""
 
+import os
+
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Repair passes and stream batches run the same plans again, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def open_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Join the cluster that `spark-submit` names or, given `local_cores`, run on this machine."""
-    builder = (
-        SparkSession.builder.appName("pairsmith")
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every column expression makes plans slow to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    builder = SparkSession.builder.appName("pairsmith").config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = (
+            builder.master(f"local[{local_cores}]")
+            .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
+        )
     return builder.config(map=settings or {}).getOrCreate()

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -37,10 +38,15 @@ class Location:
         """Make an empty file. Having no content, it is never seen half written."""
         self._system.createNewFile(self._path)
 
-    def fingerprint(self) -> str:
-        """A string that changes when the data here is replaced or added to."""
-        size = self._system.getContentSummary(self._path).getLength()
-        return f"{self.uri} {size} {self._system.getFileStatus(self._path).getModificationTime()}"
+    def remove(self) -> None:
+        """Delete a folder with its content. Only for scratch folders that this run made."""
+        self._system.delete(self._path, True)
+
+
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a file at `path` is added, removed or rewritten. No content is read."""
+    files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def lies_within(uri: str, folder_uri: str) -> bool:

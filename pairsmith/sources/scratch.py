@@ -1,11 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.filesystem import Location, literal_path
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,7 +26,9 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A location that nothing has used yet. All those of one application share a parent folder."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/pairsmith-{application}/{purpose}-{uuid4().hex}"
+    path = f"{_shared_folder(spark).rstrip('/')}/pairsmith-{application}/{purpose}-{uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,3 +36,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made within it, and nothing else.
+
+    Results read from those folders, so they must be used inside the block.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            Location(spark, path).remove()

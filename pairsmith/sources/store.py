@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsmith.sources.filesystem import Location, literal_path
+from pairsmith.sources.filesystem import Location, fingerprint, literal_path
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -69,7 +69,7 @@ class Store:
 
     def tie_to(self, source: str, *settings: object) -> "Store":
         """Fail if the store was filled from another input or with other settings, as it would be stale."""
-        origin = repr((Location(self.spark, source).fingerprint(), settings))
+        origin = repr((fingerprint(self.spark, source), settings))
         digest = sha256(origin.encode()).hexdigest()
         if self._markers("origin") not in ([], [digest]):
             raise ValueError(f"{self.location} holds work on another input or settings; use a new folder")

@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,25 +45,28 @@ def _split(spark: SparkSession, source: TsvSource, names: Sequence[str] | None =
     return split_texts(source, names) if isinstance(source, DataFrame) else split_files(spark, [source], names)
 
 
-def bind_columns(records: DataFrame, columns: Sequence[str]) -> TsvContent:
+def bind_columns(records: DataFrame, columns: Sequence[str], na_values: Sequence[str] = ()) -> TsvContent:
     """Pick `columns` by name from each file of a record table. A file that lacks one is rejected."""
+
+    def value(name: str) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return F.when(~field.isin("", *na_values), field).alias(name)
+
     identity = [name for name in records.columns if name not in RECORD_COLUMNS]
     absent = F.concat_ws(", ", *(F.when(~F.array_contains("header", name), name) for name in columns))
     reason = F.coalesce("problem", F.when(absent != "", F.concat(F.lit("missing_columns: "), absent)))
-    values = [
-        F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit("")).alias(name)
-        for name in columns
-    ]
     is_data = F.col("record_no") > 0
     return TsvContent(
-        rows=records.filter(is_data & reason.isNull()).select(*identity, "record_no", *values),
+        rows=records.filter(is_data & reason.isNull()).select(*identity, "record_no", *map(value, columns)),
         rejected=records.filter(~is_data & reason.isNotNull()).select(*identity, reason.alias("reason")),
     )
 
 
-def read_tsv(spark: SparkSession, source: TsvSource, columns: Sequence[str]) -> TsvContent:
-    """Read headed files, whose columns may stand in any order and among others."""
-    return bind_columns(_split(spark, source), columns)
+def read_tsv(
+    spark: SparkSession, source: TsvSource, columns: Sequence[str], na_values: Sequence[str] = ()
+) -> TsvContent:
+    """Read headed files, whose columns may stand in any order. `na_values` are further spellings of null."""
+    return bind_columns(_split(spark, source), columns, na_values)
 
 
 def read_tsv_headerless(spark: SparkSession, source: TsvSource, names: Sequence[str]) -> TsvContent:

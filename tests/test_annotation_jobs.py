@@ -88,4 +88,6 @@ def test_the_two_stages_can_run_apart(spark, tmp_path, source, between):
     rows = jobs.judge(spark, tmp_path / between, tmp_path / "out", recorder.model).rows
     expected = [("good", "rated", 2)] * 2 + [("wordy", "unparsed", None), ("no_judge", "failed", None)]
     assert bag(rows.select("mt_de", "status", "error_severity")) == bag(expected)
+    keeps_its_translation = ("en", "no_judge", "back no_judge", "HIDDEN", *UNRATED)
+    assert written_tsv(tmp_path / "out")[1] == bag([*ANNOTATED[:4], keeps_its_translation, ANNOTATED[5]])
     assert_each_was_sent_once(recorder)

@@ -66,7 +66,8 @@ def test_every_attempt_is_a_call_with_the_same_key(spark, tmp_path, threads):
 def test_keys_differ_between_passes_and_namespaces(spark, tmp_path):
     def key(task, **options):
         model = Recorder(tmp_path, lambda _: [], **options).model
-        return model.answer(requests(spark, "same"), task).first().answer.request_key
+        pair = frame(spark, "error_pairs", [(1, 1, "a", "same", "gleich", "NUM")])
+        return model.answer(pair.withColumn("request", task.row_request()), task).first().answer.request_key
 
     assert len({key(REINJECT), key(REINJECT.in_pass(2)), key(REINJECT, namespace="again")}) == 3
     assert key(REINJECT) == key(REINJECT, partitions=3)

@@ -1,21 +1,17 @@
 """Every query that has a SQL statement beside it gives the same rows, names and types as DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from pairsmith import queries
+from pairsmith.queries.catalogue import all_queries
 from tests.helpers import bag, run_sql
 
 
 def _stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), sql, id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 def _columns(table):

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pairsmith.sources.scratch import scratch_path
+from pairsmith.sources.filesystem import Location
+from pairsmith.sources.scratch import materialize, scratch_path, scratch_scope
 from pairsmith.sources.store import KeyedTable, Store
 from tests.helpers import bag, frame
 
@@ -54,6 +55,13 @@ def test_a_stop_during_a_change_leaves_the_table_as_it_was(spark, tmp_path, monk
     assert bag(table.read()) == bag([(0, 0), (1, 7)])
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    before = materialize(spark.range(1), "before")
+    with scratch_scope(spark):
+        inside = materialize(spark.range(1), "inside")
+    assert [Location(spark, rows.inputFiles()[0]).exists() for rows in (before, inside)] == [True, False]
+
+
 def cluster_session(master, settings):
     context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -239,10 +239,17 @@ def test_audit_goes_on_past_absent_and_broken_files(spark, tmp_path):
     assert bag(findings.drop("file_path")) == bag(expected)
 
 
-def test_a_file_given_twice_is_not_counted_twice(spark, tmp_path):
-    file = write_text_tsv(tmp_path / "a.tsv", ["a"], ["1"])
-    findings = audit_files(spark, tmp_path, file).rows.filter(F.col("metric") == "rows")
-    assert bag(findings.select("path", "n")) == bag([(str(tmp_path), 1), (file, 1)])
+def test_a_folder_gets_totals_and_no_file_is_counted_twice(spark, tmp_path):
+    folder, file = str(tmp_path), write_text_tsv(tmp_path / "a.tsv", ["a"], ["1"])
+    write_text_tsv(tmp_path / "b.tsv", ["a"], ["2"], ["3"])
+    findings = audit_files(spark, folder, file).rows.filter(F.col("metric") == "rows")
+    expected = [(folder, True, 3), (folder, False, 1), (folder, False, 2), (file, False, 1)]
+    assert bag(findings.select("path", F.isnull("file_path"), "n")) == bag(expected)
+
+
+def test_further_spellings_of_null(spark, tmp_path):
+    file = write_text_tsv(tmp_path / "a.tsv", ["a"], ["NA"], ["null"])
+    assert bag(tsv.read_tsv(spark, file, ["a"], na_values=["NA"]).rows.select("a")) == bag([(None,), ("null",)])
 
 
 def test_written_values_come_back_unchanged(spark, tmp_path):
