@@ -10,9 +10,15 @@ from pairsmith.operators.columns import require_columns, select_contract
 from pairsmith.operators.skew import lookup_join
 from pairsmith.schemas import JUDGED_COLUMNS, TABLES
 from pairsmith.sources.filesystem import Location, literal_path
-from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tsv import bind_columns, check_replaceable, read_written_tsv, type_ratings, write_tsv
-from pairsmith.sources.tsv_records import list_files, split_files
+from pairsmith.sources.tsv import (
+    check_replaceable,
+    read_tsv,
+    read_tsv_headerless,
+    read_written_tsv,
+    type_ratings,
+    write_tsv,
+)
+from pairsmith.sources.tsv_records import list_files
 
 # A `row_id` holds the file's number above this many bits for the record's number.
 _RECORD_BITS = 40
@@ -52,8 +58,7 @@ def _load_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def _load_tsv(spark: SparkSession, path: str, columns: Sequence[str], headed: bool) -> DataFrame:
-    records = materialize(split_files(spark, [path], None if headed else columns), "tsv-records")
-    rows, rejected = bind_columns(records, columns)
+    rows, rejected = (read_tsv if headed else read_tsv_headerless)(spark, path, columns)
     if examples := rejected.take(_REJECTS_IN_MESSAGE):
         raise ValueError("Unusable input: " + "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples))
     return rows.select(_row_id(F.col("record_no")), "file_id", *columns)

@@ -32,13 +32,12 @@ BLOCK_BITS = 16
 RECORD_COLUMNS = ("header", "problem", "record_no", "fields")
 
 
-def _problem(is_utf8: Column, unclosed: Column, header: Column, widest: Column) -> Column:
-    return (
-        F.when(~is_utf8, "not_utf8")
-        .when(unclosed, "unclosed_quote")
-        .when(header.isNull(), "no_header")
-        .when(widest > F.size(header), "too_many_fields")
-    )
+def _text_problem(is_utf8: Column, unclosed: Column) -> Column:
+    return F.when(~is_utf8, "not_utf8").when(unclosed, "unclosed_quote")
+
+
+def _shape_problem(header: Column, widest: Column) -> Column:
+    return F.when(header.isNull(), "no_header").when(widest > F.size(header), "too_many_fields")
 
 
 def split_texts(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -50,11 +49,10 @@ def split_texts(files: DataFrame, names: Sequence[str] | None = None) -> DataFra
     text, rows = F.col("file_text"), F.col("rows")
     header = F.lit(list(names)) if names else F.get(rows, 0)
     data = rows if names else F.slice(rows, 2, F.size(rows))
-    problem = _problem(
-        is_utf8=F.is_valid_utf8(text),
-        unclosed=tsv.ends_in_quotes(F.try_element_at("records", F.lit(-1))),
-        header=header,
-        widest=F.array_max(F.transform(rows, F.size)),
+    problem = F.coalesce(
+        F.when(text.isNull(), "not_found"),
+        _text_problem(F.is_valid_utf8(text), tsv.ends_in_quotes(F.try_element_at("records", F.lit(-1)))),
+        _shape_problem(header, F.array_max(F.transform(rows, F.size))),
     )
     only_header = F.array("header")
     numbered = F.when(F.isnull("problem"), F.concat(only_header, data)).otherwise(only_header)
@@ -62,7 +60,7 @@ def split_texts(files: DataFrame, names: Sequence[str] | None = None) -> DataFra
         files.withColumn("records", tsv.records(text))
         .withColumn("rows", F.transform("records", tsv.fields))
         .withColumn("header", before_filters(header))
-        .withColumn("problem", before_filters(F.when(text.isNull(), "not_found").otherwise(problem)))
+        .withColumn("problem", before_filters(problem))
         .select(*identity, "header", "problem", F.posexplode(numbered).alias("record_no", "fields"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
@@ -110,7 +108,7 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _chain_blocks(scanned: DataFrame) -> DataFrame:
-    """One row per block: how it really starts and ends, and how many records its file has before it."""
+    """One row per block: how it really starts, how many records come before it, and its file's `problem`."""
     at_end = {}
     for case in ("outside", "inside"):
         at_end[f"ends_quoted_if_{case}"] = _either(F.col(f"starts_quoted_if_{case}"), "ends_quoted")
@@ -119,61 +117,70 @@ def _chain_blocks(scanned: DataFrame) -> DataFrame:
         F.every("is_utf8").alias("is_utf8"),
         *(F.max_by(value, "line_no").alias(name) for name, value in at_end.items()),
     )
-    in_file = Window.partitionBy("file_path").orderBy("block")
+    whole_file = Window.partitionBy("file_path")
+    in_file = whole_file.orderBy("block")
     inside = F.col("starts_quoted_if_outside")
     begun = _either(inside, "begun")
+    unclosed = F.max_by(_either(inside, "ends_quoted"), "block").over(whole_file)
     return _carry_quotes(blocks, in_file).select(
         "file_path",
         "block",
-        "is_utf8",
         inside.alias("block_starts_quoted"),
         (F.sum(begun).over(in_file) - begun).alias("begun_before"),
-        F.max_by(_either(inside, "ends_quoted"), "block").over(Window.partitionBy("file_path")).alias("unclosed"),
+        _text_problem(F.every("is_utf8").over(whole_file), unclosed).alias("problem"),
     )
 
 
 def _join_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The records, numbered from 1 with the header. Only those of several lines are shuffled."""
-    sound = blocks.filter(F.col("is_utf8") & ~F.col("unclosed")).drop("is_utf8", "unclosed")
-    block_starts_quoted = F.col("block_starts_quoted")
+    """The records of the given blocks, numbered from 1. Only those of several lines are shuffled."""
+    line, block_starts_quoted = F.col("line"), F.col("block_starts_quoted")
     starts_quoted = _either(block_starts_quoted, "starts_quoted")
-    lines = lookup_join(scanned, sound, ["file_path", "block"], "inner", identity=["line_no"]).select(
-        "file_path",
-        "line",
-        F.struct("block", "line_no").alias("place"),
-        (F.col("begun_before") + _either(block_starts_quoted, "begun")).alias("record_no"),
-        (starts_quoted | _either(starts_quoted, "ends_quoted")).alias("is_part"),
+    lines = lookup_join(scanned, blocks, ["file_path", "block"], "inner", identity=["line_no"]).withColumns(
+        {
+            "record_no": F.col("begun_before") + _either(block_starts_quoted, "begun"),
+            "is_part": starts_quoted | _either(starts_quoted, "ends_quoted"),
+        }
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    joined = lines.filter("is_part").groupBy("file_path", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
-    single = lines.filter(~F.col("is_part") & ~F.col("line").isin("", "\r")).select(joined.columns)
-    line = F.col("line")
+    glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    joined = lines.filter("is_part").groupBy("file_path", "record_no").agg(glued.alias("line"))
+    single = lines.filter(~F.col("is_part") & ~line.isin("", "\r")).select(joined.columns)
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     records = single.unionByName(joined).withColumn("line", without_cr)
     return records.select("file_path", "record_no", tsv.fields(line).alias("fields"))
 
 
-def _split_lines(lines: DataFrame, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
-    """Split long files, given as lines, into one verdict per file and their data records.
+def _split_lines(lines: DataFrame, headed: bool, block_bits: int) -> DataFrame:
+    """The records of long files, given as lines; for a file whose text is damaged, only its `problem`.
 
     Whether a line break ends a record depends on every quote before it. Each block of lines is scanned
     for both ways that it could start; a scan over the blocks' outcomes then says which way is true.
     """
-    scanned = materialize(_scan_blocks(lines), "tsv-lines")
+    # Taken straight from the scan, the running ID follows file order and is the same if a task runs again.
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    block = F.struct("file_block_start", F.shiftright("line_no", block_bits).alias("part"))
+    scanned = materialize(_scan_blocks(numbered.withColumn("block", block).drop("file_block_start")), "tsv-lines")
     blocks = materialize(_chain_blocks(scanned), "tsv-blocks")
-    records = _join_lines(scanned, blocks)
-    first = F.max(F.when(F.col("record_no") == 1, F.col("fields")))
-    shapes = records.groupBy("file_path").agg(first.alias("first"), F.max(F.size("fields")).alias("widest"))
+    records = _join_lines(scanned, blocks.filter(F.isnull("problem")))
+    damaged = blocks.filter(F.isnotnull("problem")).select("file_path", "problem", F.lit(0).alias("record_no"))
+    renumbered = records.withColumn("record_no", F.col("record_no") - int(headed))
+    return renumbered.unionByName(damaged, allowMissingColumns=True)
+
+
+def _with_verdicts(files: DataFrame, records: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """Store the records, judge each of the `files` by all of its own, and give the record table."""
+    stored = materialize(records.withColumn("width", F.size("fields")), "tsv-records")
+    starts = stored.filter(F.col("record_no") == 0).groupBy("file_path")
     header = F.lit(list(names)) if names else F.col("first")
-    problem = _problem(F.col("is_utf8"), F.col("unclosed"), header, F.col("widest"))
-    verdicts = (
-        blocks.groupBy("file_path", "unclosed")
-        .agg(F.every("is_utf8").alias("is_utf8"))
-        .join(shapes, "file_path", "left")
-        .select("file_path", header.alias("header"), problem.alias("problem"))
+    problem = F.coalesce("problem", _shape_problem(header, F.col("widest")))
+    verdicts = materialize(
+        files.join(starts.agg(F.max("fields").alias("first"), F.max("problem").alias("problem")), "file_path", "left")
+        .join(stored.groupBy("file_path").agg(F.max("width").alias("widest")), "file_path", "left")
+        .select(*files.columns, header.alias("header"), problem.alias("problem")),
+        "tsv-verdicts",
     )
-    data = records if names else records.withColumn("record_no", F.col("record_no") - 1)
-    return materialize(verdicts, "tsv-verdicts"), data.filter(F.col("record_no") > 0)
+    data = stored.filter(F.col("record_no") > 0).select("file_path", "record_no", "fields")
+    accepted = lookup_join(data, verdicts.filter(F.isnull("problem")), ["file_path"], "inner", ["record_no"])
+    return accepted.unionByName(verdicts.withColumns({"record_no": F.lit(0), "fields": F.col("header")}))
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -207,38 +214,16 @@ def split_files(
 ) -> DataFrame:
     """The record table of files and folders of files, identified as in `list_files`.
 
-    A missing path fails. So does a file that cannot be opened, unless `pass_over_errors` is set, which
-    makes it count as empty.
+    A missing path fails. So does an error while reading, unless `pass_over_errors` lets a short file count
+    as empty then. A long file always fails, because the part that was read would pass for the whole.
     """
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": pass_over_errors}
     roots = [literal_path(uri) for uri in _outermost([Location(spark, path).require().uri for path in paths])]
-    files = list_files(spark, paths)
     is_long = F.col("_metadata.file_size") > whole_file_bytes
-
-    def split_short(short_files: DataFrame) -> DataFrame:
-        texts = spark.read.options(**options).text(roots, wholetext=True).filter(~is_long)
-        texts = texts.select("_metadata.file_path", F.col("value").alias("file_text"))
-        # Spark gives no row at all for an empty file.
-        return split_texts(short_files.join(texts, "file_path", "left").fillna({"file_text": ""}), names)
-
-    lines = (
-        spark.read.options(**options)
-        .text(roots, lineSep="\n")
-        .filter(is_long)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-    )
-    if lines.isEmpty():
-        return split_short(files)
-    # Taken straight from the scan, the running ID follows file order and is the same if a task runs again.
-    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
-    block = F.struct("file_block_start", F.shiftright("line_no", block_bits).alias("part"))
-    verdicts, data = _split_lines(
-        lines.select("file_path", block.alias("block"), "line_no", F.col("value").alias("line")), names
-    )
-    long_files = materialize(files.join(verdicts, "file_path"), "tsv-files")
-    accepted = lookup_join(data, long_files.filter(F.isnull("problem")), ["file_path"], "inner", ["record_no"])
-    return (
-        split_short(files.join(verdicts, "file_path", "left_anti"))
-        .unionByName(long_files.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
-        .unionByName(accepted)
-    )
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=pass_over_errors)
+    texts = reader.text(roots, wholetext=True).filter(~is_long)
+    records = split_texts(texts.select("_metadata.file_path", F.col("value").alias("file_text")), names).drop("header")
+    lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).filter(is_long)
+    if not lines.isEmpty():
+        placed = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
+        records = records.unionByName(_split_lines(placed, not names, block_bits))
+    return _with_verdicts(list_files(spark, paths), records, names)

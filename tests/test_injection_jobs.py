@@ -17,7 +17,8 @@ from tests.recording import Crash, CrashingModel, Recorder
 
 
 def pairs_file(folder, texts):
-    return write_text_tsv(folder / "pairs.tsv", PAIR_COLUMNS, *((f"00{i}", "en", t, "NUM") for i, t in enumerate(texts)))
+    rows = [(f"00{number}", "en", text, "NUM") for number, text in enumerate(texts)]
+    return write_text_tsv(folder / "pairs.tsv", PAIR_COLUMNS, *rows)
 
 
 def injected_file(folder, injections):

@@ -150,7 +150,8 @@ def test_every_short_text_is_split_rightly(spark, names):
 
 def test_very_long_fields_need_no_stack(spark):
     text = 'a\tb\n"' + 'x""\r\n' * 200_000 + '"\t' + "y\r" * 200_000 + "z"
-    assert as_parsed(split_texts(frame(spark, "id int, file_text string", [(0, text)])), "id") == {0: parse(text)}
+    expected = (None, ["a", "b"], [['x"\r\n' * 200_000, "y\r" * 200_000 + "z"]])
+    assert as_parsed(split_texts(frame(spark, "id int, file_text string", [(0, text)])), "id") == {0: expected}
 
 
 @pytest.mark.parametrize("names", [None, ("a", "b", "c")])
