@@ -34,3 +34,13 @@ def fields(record: Column) -> Column:
     """The values of a record's fields."""
     written = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, "\t"))
+
+
+def text_problem(is_utf8: Column, unclosed: Column) -> Column:
+    """What keeps a file from being split into records, or null."""
+    return F.when(~is_utf8, "not_utf8").when(unclosed, "unclosed_quote")
+
+
+def shape_problem(header: Column, widest: Column) -> Column:
+    """What keeps a file's records from forming a table, or null."""
+    return F.when(header.isNull(), "no_header").when(widest > F.size(header), "too_many_fields")

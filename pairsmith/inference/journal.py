@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.inference.model import ALL_AT_ONCE, Model, no_answer, request_key
+from pairsmith.inference.model import Model, no_answer, request_key
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.scratch import scratch_path
 from pairsmith.sources.store import Store
@@ -22,7 +22,7 @@ class JournaledModel:
     A failure is an answer too: it is for a repair pass, not a restart, to try again.
     """
 
-    requests_per_commit = None
+    needs_journal = False
 
     def __init__(self, model: Model, store: Store):
         self._model = model
@@ -31,6 +31,9 @@ class JournaledModel:
         self.requests_sent = 0
         self.requests_pending = 0
 
+    def requests_per_commit(self, spark: SparkSession) -> int | None:
+        return self._model.requests_per_commit(spark)
+
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
         keyed = requests.withColumn("request_key", request_key(task))
@@ -59,8 +62,8 @@ class JournaledModel:
 
     def _instalments(self, requests: DataFrame) -> list[DataFrame]:
         """Write the requests down, and deal their files into groups of about one commit's size."""
-        spark, per_commit = requests.sparkSession, self._model.requests_per_commit
-        if per_commit in (None, ALL_AT_ONCE):
+        spark = requests.sparkSession
+        if (per_commit := self.requests_per_commit(spark)) is None:
             return [requests]
         folder = scratch_path(spark, "open-requests")
         requests.write.option("maxRecordsPerFile", per_commit).parquet(folder)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.inference.client import STANDARD_RETRIES, Client, Request, RetryPolicy, send
@@ -28,15 +28,22 @@ class LiveModel:
     partitions: int | None = None
     threads: int = 1
     namespace: str = ""
-    requests_per_commit: int | None = 10_000
+    needs_journal: bool = True
+    commit_every: int = 500
+
+    def _n_tasks(self, spark: SparkSession) -> int:
+        return self.partitions or spark.sparkContext.defaultParallelism
+
+    def requests_per_commit(self, spark: SparkSession) -> int:
+        """`commit_every` requests for each thread, so a stop costs about the same time on any size of cluster."""
+        return self._n_tasks(spark) * self.threads * self.commit_every
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. The answer also has the `request_key`. Only the request ever leaves the JVM."""
-        partitions = self.partitions or requests.sparkSession.sparkContext.defaultParallelism
         request = F.col("request")
         content = F.struct(task.messages(request).alias("messages"), request.alias("rows"))
         return (
-            requests.repartition(partitions, "row_id")
+            requests.repartition(self._n_tasks(requests.sparkSession), "row_id")
             .withColumn("_key", request_key(task, self.namespace))
             .withColumn("answer", self._calls(task)("_key", F.to_json(content)))
             .withColumn("answer", F.col("answer").withField("request_key", F.col("_key")))

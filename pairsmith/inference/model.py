@@ -1,32 +1,32 @@
 """What a job needs from a model."""
 
-import sys
 from hashlib import sha256
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.tasks import Task
 
 ANSWER_TYPE = "struct<status: string, attempts: int, response: string>"
-ALL_AT_ONCE = sys.maxsize
 
 
 class Model(Protocol):
     """Answers a whole table of requests at once, so that it is free to do so by a join or by calls."""
 
-    # How many requests may be sent before their answers are stored. None for a model that needs no
-    # journal, because it never stops early and its answers cost nothing.
-    requests_per_commit: int | None
+    # False for a model that never stops early and whose answers cost nothing to get again.
+    needs_journal: bool
+
+    def requests_per_commit(self, spark: SparkSession) -> int | None:
+        """How many requests a journal may send before it stores their answers; None for all at once."""
+        ...
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """Replace the column `request` by `answer`, keeping every row and every other column.
 
-        `row_id` identifies a request, and `Task` describes its form.
-        An answer has the number of `attempts`, a `response` that is null unless it succeeded, and a
-        `status`: 'ok', 'bad_request', 'exhausted', 'skipped' for a null request, or 'pending' if the
-        model stopped before it had an answer.
+        `row_id` identifies a request, and `Task` describes its form. An answer has the number of `attempts`,
+        a `response` that is null unless it succeeded, and a `status`: 'ok', 'bad_request', 'exhausted',
+        'skipped' for a null request, or 'pending' if the model stopped before it had an answer.
         """
         ...
 

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.inference.model import ALL_AT_ONCE, no_answer
+from pairsmith.inference.model import no_answer
 from pairsmith.operators.call_log import deciding_calls, successful_response
 from pairsmith.tasks import Task
 
@@ -22,9 +22,11 @@ class ReplayModel:
     until: datetime | None = None
 
     @property
-    def requests_per_commit(self) -> int | None:
+    def needs_journal(self) -> bool:
+        return self.until is not None
+
+    def requests_per_commit(self, spark: SparkSession) -> None:
         """One join answers any number of requests, so they are never dealt out in parts."""
-        return None if self.until is None else ALL_AT_ONCE
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. The prompts are not needed, so they are dropped before the join."""

@@ -61,7 +61,7 @@ def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
 
 
 def _ask(spark: SparkSession, model: Model, work: str | None, stage: ModelStage) -> tuple[DataFrame, dict]:
-    if work is None and model.requests_per_commit is None:
+    if work is None and not model.needs_journal:
         return stage(model), {}
     journal = JournaledModel(model, Store(spark, work or scratch_path(spark, "journal")))
     rows = stage(journal)
@@ -81,5 +81,5 @@ def run_model(spark: SparkSession, model: Model, work: str | None, stage: ModelS
 
 def stored_model_stage(store: Store, name: str, model: Model, stage: ModelStage) -> DataFrame:
     """The stored rows of `stage(model)`. A finished stage is skipped, and a stopped one is resumed."""
-    work = store.location if model.requests_per_commit else None
+    work = store.location if model.needs_journal else None
     return store.ensure(name, lambda: _ask(store.spark, model, work, stage)[0])

@@ -59,7 +59,7 @@ RESUME_INJECTION_SQL = f"""
 
 def inject_errors_per_row(spark: SparkSession, folder: str) -> DataFrame:
     """A rehearsal of injection and repair with one row per request, against a stand-in that is really called."""
-    model = LiveModel(TaggingInjector, IMMEDIATE_RETRIES, requests_per_commit=None)
+    model = LiveModel(TaggingInjector, IMMEDIATE_RETRIES, needs_journal=False)
     prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"), DEFAULT_PROMPTS)
     output, work = scratch_path(spark, "injected"), scratch_path(spark, "work")
     result = jobs.inject_and_repair(spark, table_path(folder, "error_pairs"), output, model, work, prompts)

@@ -10,7 +10,8 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
@@ -31,8 +32,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if it is absent."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        # A call into the JVM for each entry is slow on a large folder, so they come as '{fs:/a/x,fs:/a/y}'.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(r"(?<=/)([^/]+)(?:,[\w+.-]+:/|}\Z)", listing))
 
     def touch(self) -> None:
         """Make an empty file. Having no content, it is never seen half written."""

@@ -15,170 +15,72 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
-from pairsmith.functions.once import before_filters
+from pairsmith.functions.once import let
 from pairsmith.operators.skew import lookup_join
 from pairsmith.sources.filesystem import Location, lies_within, literal_path
 from pairsmith.sources.scratch import materialize
+from pairsmith.sources.tsv_lines import BLOCK_BITS, split_lines
 
 # A file up to this size is split in one piece. A longer one is read line by line, by many tasks.
-WHOLE_FILE_BYTES = 8 * 2**20
-# The lines of a long file are handled in blocks of at most 2**16.
-BLOCK_BITS = 16
+WHOLE_FILE_BYTES = 2 * 2**20
 
 RECORD_COLUMNS = ("header", "problem", "record_no", "fields")
 
 
-def _text_problem(is_utf8: Column, unclosed: Column) -> Column:
-    return F.when(~is_utf8, "not_utf8").when(unclosed, "unclosed_quote")
-
-
-def _shape_problem(header: Column, widest: Column) -> Column:
-    return F.when(header.isNull(), "no_header").when(widest > F.size(header), "too_many_fields")
-
-
 def split_texts(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The record table of the files in column `file_text`, without a shuffle. Null means a file is absent.
 
     Given `names`, the files have no header and these name the fields by position.
     """
     identity = [name for name in files.columns if name != "file_text"]
-    text, rows = F.col("file_text"), F.col("rows")
-    header = F.lit(list(names)) if names else F.get(rows, 0)
-    data = rows if names else F.slice(rows, 2, F.size(rows))
-    problem = F.coalesce(
-        F.when(text.isNull(), "not_found"),
-        _text_problem(F.is_valid_utf8(text), tsv.ends_in_quotes(F.try_element_at("records", F.lit(-1)))),
-        _shape_problem(header, F.array_max(F.transform(rows, F.size))),
-    )
-    only_header = F.array("header")
-    numbered = F.when(F.isnull("problem"), F.concat(only_header, data)).otherwise(only_header)
+    text = F.col("file_text")
+
+    def judged(last_record: Column, rows: Column) -> Column:
+        header = F.lit(list(names)) if names else F.get(rows, 0)
+        problem = F.coalesce(
+            F.when(text.isNull(), "not_found"),
+            tsv.text_problem(F.is_valid_utf8(text), tsv.ends_in_quotes(last_record)),
+            tsv.shape_problem(header, F.array_max(F.transform(rows, F.size))),
+        )
+        from_header = F.concat(F.array(header), rows) if names else rows
+        return F.struct(header.alias("header"), problem.alias("problem"), from_header.alias("rows"))
+
+    def parsed(records: Column) -> Column:
+        last_record = F.try_element_at(records, F.lit(-1))
+        return let(F.transform(records, tsv.fields), lambda rows: judged(last_record, rows))
+
+    numbered = F.when(F.isnull("problem"), F.col("rows")).otherwise(F.array("header"))
     return (
-        files.withColumn("records", tsv.records(text))
-        .withColumn("rows", F.transform("records", tsv.fields))
-        .withColumn("header", before_filters(header))
-        .withColumn("problem", before_filters(problem))
+        # As a generator's output, the parts are computed once however they are filtered later.
+        files.select(*identity, F.inline(F.array(let(tsv.records(text), parsed))))
         .select(*identity, "header", "problem", F.posexplode(numbered).alias("record_no", "fields"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
 
 
-def _either(inside: Column, name: str) -> Column:
-    """The column `<name>_if_inside` or `<name>_if_outside`, whichever case holds."""
-    return F.when(inside, F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
-
-
-def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Work out whether each piece of a text starts in quotes, for either way that the first piece starts.
-
-    A piece comes with `ends_quoted_if_outside` and `ends_quoted_if_inside`. If they agree, it settles
-    the state whatever came before; otherwise it keeps or flips it. So the state before a piece is that
-    of the last settling piece, flipped once for each flipping piece since.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    if_outside, if_inside = F.col("ends_quoted_if_outside"), F.col("ends_quoted_if_inside")
-    flipped = F.col("flipped")
-    settled = F.last(F.when(if_outside == if_inside, if_inside != flipped), ignorenulls=True).over(earlier)
-    starts = {
-        "starts_quoted_if_outside": F.coalesce(settled, F.lit(False)) != flipped,
-        "starts_quoted_if_inside": F.coalesce(settled, F.lit(True)) != flipped,
-    }
-    flips = F.count_if(if_outside & ~if_inside).over(earlier)
-    return pieces.withColumn("flipped", flips % 2 == 1).withColumns(starts).drop("flipped")
-
-
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Give each line its quote state and the records `begun` so far, for both ways its block may start."""
-    line = F.col("line")
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    endings = {
-        "ends_quoted_if_outside": tsv.ends_in_quotes(line),
-        "ends_quoted_if_inside": ~line.contains('"') | tsv.ends_in_quotes(F.concat(F.lit('"'), line)),
-    }
-    begun = {
-        f"begun_if_{case}": F.count_if(~F.col(f"starts_quoted_if_{case}") & ~line.isin("", "\r")).over(so_far)
-        for case in ("outside", "inside")
-    }
-    scanned = _carry_quotes(lines.withColumns(endings), in_block)
-    return scanned.withColumns({**begun, "is_utf8": F.is_valid_utf8(line)})
-
-
-def _chain_blocks(scanned: DataFrame) -> DataFrame:
-    """One row per block: how it really starts, how many records come before it, and its file's `problem`."""
-    at_end = {}
-    for case in ("outside", "inside"):
-        at_end[f"ends_quoted_if_{case}"] = _either(F.col(f"starts_quoted_if_{case}"), "ends_quoted")
-        at_end[f"begun_if_{case}"] = F.col(f"begun_if_{case}")
-    blocks = scanned.groupBy("file_path", "block").agg(
-        F.every("is_utf8").alias("is_utf8"),
-        *(F.max_by(value, "line_no").alias(name) for name, value in at_end.items()),
-    )
-    whole_file = Window.partitionBy("file_path")
-    in_file = whole_file.orderBy("block")
-    inside = F.col("starts_quoted_if_outside")
-    begun = _either(inside, "begun")
-    unclosed = F.max_by(_either(inside, "ends_quoted"), "block").over(whole_file)
-    return _carry_quotes(blocks, in_file).select(
-        "file_path",
-        "block",
-        inside.alias("block_starts_quoted"),
-        (F.sum(begun).over(in_file) - begun).alias("begun_before"),
-        _text_problem(F.every("is_utf8").over(whole_file), unclosed).alias("problem"),
-    )
-
-
-def _join_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The records of the given blocks, numbered from 1. Only those of several lines are shuffled."""
-    line, block_starts_quoted = F.col("line"), F.col("block_starts_quoted")
-    starts_quoted = _either(block_starts_quoted, "starts_quoted")
-    lines = lookup_join(scanned, blocks, ["file_path", "block"], "inner", identity=["line_no"]).withColumns(
-        {
-            "record_no": F.col("begun_before") + _either(block_starts_quoted, "begun"),
-            "is_part": starts_quoted | _either(starts_quoted, "ends_quoted"),
-        }
-    )
-    glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
-    joined = lines.filter("is_part").groupBy("file_path", "record_no").agg(glued.alias("line"))
-    single = lines.filter(~F.col("is_part") & ~line.isin("", "\r")).select(joined.columns)
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = single.unionByName(joined).withColumn("line", without_cr)
-    return records.select("file_path", "record_no", tsv.fields(line).alias("fields"))
-
-
-def _split_lines(lines: DataFrame, headed: bool, block_bits: int) -> DataFrame:
-    """The records of long files, given as lines; for a file whose text is damaged, only its `problem`.
-
-    Whether a line break ends a record depends on every quote before it. Each block of lines is scanned
-    for both ways that it could start; a scan over the blocks' outcomes then says which way is true.
-    """
-    # Taken straight from the scan, the running ID follows file order and is the same if a task runs again.
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
-    block = F.struct("file_block_start", F.shiftright("line_no", block_bits).alias("part"))
-    scanned = materialize(_scan_blocks(numbered.withColumn("block", block).drop("file_block_start")), "tsv-lines")
-    blocks = materialize(_chain_blocks(scanned), "tsv-blocks")
-    records = _join_lines(scanned, blocks.filter(F.isnull("problem")))
-    damaged = blocks.filter(F.isnotnull("problem")).select("file_path", "problem", F.lit(0).alias("record_no"))
-    renumbered = records.withColumn("record_no", F.col("record_no") - int(headed))
-    return renumbered.unionByName(damaged, allowMissingColumns=True)
-
-
-def _with_verdicts(files: DataFrame, records: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """Store the records, judge each of the `files` by all of its own, and give the record table."""
-    stored = materialize(records.withColumn("width", F.size("fields")), "tsv-records")
-    starts = stored.filter(F.col("record_no") == 0).groupBy("file_path")
-    header = F.lit(list(names)) if names else F.col("first")
-    problem = F.coalesce("problem", _shape_problem(header, F.col("widest")))
-    verdicts = materialize(
-        files.join(starts.agg(F.max("fields").alias("first"), F.max("problem").alias("problem")), "file_path", "left")
-        .join(stored.groupBy("file_path").agg(F.max("width").alias("widest")), "file_path", "left")
-        .select(*files.columns, header.alias("header"), problem.alias("problem")),
-        "tsv-verdicts",
-    )
-    data = stored.filter(F.col("record_no") > 0).select("file_path", "record_no", "fields")
+def _split_short(files: DataFrame, scan: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The record table of `files`, from a scan of whole texts, which has no row for an empty file."""
+    texts = scan.select("_metadata.file_path", F.col("value").alias("file_text"))
+    with_texts = files.join(texts, "file_path", "left").fillna({"file_text": ""})
+    return materialize(split_texts(with_texts, names), "tsv-records")
+
+
+def _split_long(files: DataFrame, records: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The record table of `files`, each judged by its `problem` so far and by all of its `records`."""
+    record_no = F.col("record_no")
+    added = {"record_no": record_no if names else record_no - 1, "width": F.size("fields")}
+    stored = materialize(records.withColumns(added), "tsv-records")
+    firsts = stored.filter(record_no == 0).select("file_path", "fields")
+    widths = stored.groupBy("file_path").agg(F.max("width").alias("widest"))
+    header = F.lit(list(names)) if names else F.col("fields")
+    judged = {"header": header, "problem": F.coalesce("problem", tsv.shape_problem(header, F.col("widest")))}
+    facts = files.join(firsts, "file_path", "left").join(widths, "file_path", "left")
+    verdicts = materialize(facts.withColumns(judged).drop("fields", "widest"), "tsv-verdicts")
+    data = stored.filter(record_no > 0).drop("width")
     accepted = lookup_join(data, verdicts.filter(F.isnull("problem")), ["file_path"], "inner", ["record_no"])
     return accepted.unionByName(verdicts.withColumns({"record_no": F.lit(0), "fields": F.col("header")}))
 
@@ -221,9 +123,10 @@ def split_files(
     is_long = F.col("_metadata.file_size") > whole_file_bytes
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=pass_over_errors)
     texts = reader.text(roots, wholetext=True).filter(~is_long)
-    records = split_texts(texts.select("_metadata.file_path", F.col("value").alias("file_text")), names).drop("header")
     lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).filter(is_long)
-    if not lines.isEmpty():
-        placed = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
-        records = records.unionByName(_split_lines(placed, not names, block_bits))
-    return _with_verdicts(list_files(spark, paths), records, names)
+    files = list_files(spark, paths)
+    if lines.isEmpty():
+        return _split_short(files, texts, names)
+    long_files, records = split_lines(lines, block_bits)
+    short = _split_short(files.join(long_files, "file_path", "left_anti"), texts, names)
+    return short.unionByName(_split_long(files.join(long_files, "file_path"), records, names))

@@ -46,7 +46,7 @@ class CrashingModel:
 
     def __init__(self, model, at):
         self._model, self._left = model, at
-        self.requests_per_commit = model.requests_per_commit
+        self.needs_journal, self.requests_per_commit = model.needs_journal, model.requests_per_commit
 
     def answer(self, requests, task):
         self._left -= 1

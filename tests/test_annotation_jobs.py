@@ -43,9 +43,9 @@ def assert_each_was_sent_once(recorder):
     assert recorder.sent("judge") == [["good"], ["good"], ["no_judge"], ["wordy"]]
 
 
-@pytest.mark.parametrize("requests_per_commit", [None, 100])
-def test_annotate(spark, tmp_path, source, requests_per_commit):
-    recorder = annotator(tmp_path, requests_per_commit=requests_per_commit)
+@pytest.mark.parametrize("needs_journal", [False, True])
+def test_annotate(spark, tmp_path, source, needs_journal):
+    recorder = annotator(tmp_path, needs_journal=needs_journal)
     report = jobs.annotate(spark, source, tmp_path / "out", recorder.model).report
     assert written_tsv(tmp_path / "out") == (JUDGED_COLUMNS, bag(ANNOTATED))
     assert (report["rows_written"], report["failed_rows"], report["unparseable_replies"]) == (6, 3, 1)
@@ -57,7 +57,7 @@ def test_annotate(spark, tmp_path, source, requests_per_commit):
 
 
 def test_the_limit_applies_before_any_call(spark, tmp_path, source):
-    recorder = annotator(tmp_path, requests_per_commit=None)
+    recorder = annotator(tmp_path, needs_journal=False)
     jobs.annotate(spark, source, tmp_path / "out", recorder.model, limit=3)
     assert written_tsv(tmp_path / "out")[1] == bag(ANNOTATED[:3])
     assert len(recorder.attempts()) == 6
@@ -83,7 +83,7 @@ def test_the_result_does_not_depend_on_the_stop(spark, awkward_tables, stop):
 
 @pytest.mark.parametrize("between", ["translated.tsv", "translated.parquet"])
 def test_the_two_stages_can_run_apart(spark, tmp_path, source, between):
-    recorder = annotator(tmp_path, requests_per_commit=None)
+    recorder = annotator(tmp_path, needs_journal=False)
     jobs.back_translate(spark, source, tmp_path / between, recorder.model)
     rows = jobs.judge(spark, tmp_path / between, tmp_path / "out", recorder.model).rows
     expected = [("good", "rated", 2)] * 2 + [("wordy", "unparsed", None), ("no_judge", "failed", None)]

@@ -70,7 +70,7 @@ def test_inject_loses_no_row(spark, tmp_path):
 def test_a_crashed_run_is_resumed_without_paying_twice(spark, tmp_path):
     texts = [f"t{i:02}" for i in range(23)]
     source, output, work = pairs_file(tmp_path, texts), tmp_path / "out", tmp_path / "work"
-    recorder = shouting(tmp_path, requests_per_commit=2)
+    recorder = shouting(tmp_path, commit_every=1)
     with pytest.raises(Crash):
         jobs.inject(spark, source, output, CrashingModel(recorder.model, at=2), work)
     sent_before = len(recorder.sent())
@@ -99,9 +99,9 @@ def test_reinject_sends_only_blanks(spark, tmp_path):
     assert (result.report["blank_rows_found"], result.report["rows_written"]) == (3, 5)
 
 
-@pytest.mark.parametrize("requests_per_commit", [None, 100])
-def test_one_row_per_request_is_sent_once_per_pass(spark, tmp_path, requests_per_commit):
-    recorder = ready_in_pass(tmp_path, requests_per_commit=requests_per_commit)
+@pytest.mark.parametrize("needs_journal", [False, True])
+def test_one_row_per_request_is_sent_once_per_pass(spark, tmp_path, needs_journal):
+    recorder = ready_in_pass(tmp_path, needs_journal=needs_journal)
     source = pairs_file(tmp_path, ["0", "0", "1", "2", ""])
     result = jobs.inject_and_repair(spark, source, tmp_path / "out", recorder.model, tmp_path / "work")
     expected = [("new 0", 1), ("new 0", 1), ("new 1", 2), ("", 2), ("", 0)]
@@ -130,7 +130,7 @@ def test_repeated_repair_against_a_plain_loop(spark, tables):
 
 
 def test_repeated_repair_goes_on_after_the_last_finished_pass(spark, tmp_path):
-    recorder = ready_in_pass(tmp_path, requests_per_commit=None)
+    recorder = ready_in_pass(tmp_path, needs_journal=False)
     locations = injected_file(tmp_path, {"0": "old", "1": "", "2": "", "9": ""}), tmp_path / "out"
     with pytest.raises(Crash):
         jobs.repair_until_filled(spark, *locations, CrashingModel(recorder.model, at=2), tmp_path / "work")
@@ -141,7 +141,7 @@ def test_repeated_repair_goes_on_after_the_last_finished_pass(spark, tmp_path):
 
 
 def test_merging_repairs_twice_changes_nothing(spark, tmp_path):
-    recorder = ready_in_pass(tmp_path, requests_per_commit=None)
+    recorder = ready_in_pass(tmp_path, needs_journal=False)
     source, location = injected_file(tmp_path, {"0": "old", "1": "", "2": " "}), tmp_path / "table"
     for _ in range(2):
         rows = jobs.repair_table(spark, source, location, recorder.model).rows
@@ -178,7 +178,7 @@ def test_whole_build_skips_finished_stages(spark, tmp_path):
 
 
 def test_stages_of_another_input_are_not_reused(spark, tmp_path):
-    model = shouting(tmp_path, requests_per_commit=None).model
+    model = shouting(tmp_path, needs_journal=False).model
     jobs.inject_and_repair(spark, pairs_file(tmp_path, "a"), tmp_path / "out", model, tmp_path / "work")
     with pytest.raises(ValueError, match="another input"):
         jobs.inject_and_repair(spark, pairs_file(tmp_path, "ab"), tmp_path / "out", model, tmp_path / "work")

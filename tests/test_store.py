@@ -55,6 +55,14 @@ def test_a_stop_during_a_change_leaves_the_table_as_it_was(spark, tmp_path, monk
     assert bag(table.read()) == bag([(0, 0), (1, 7)])
 
 
+def test_folder_listing(spark, tmp_path):
+    assert Location(spark, tmp_path).names() == Location(spark, tmp_path / "absent").names() == []
+    names = sorted(["a,b", "c}", "d e\n", ",file", "_SUCCESS"])
+    for name in names:
+        (tmp_path / name).touch()
+    assert Location(spark, tmp_path).names() == names
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     before = materialize(spark.range(1), "before")
     with scratch_scope(spark):
