@@ -95,8 +95,13 @@ def _parameters(job: Callable[..., JobResult]) -> list[inspect.Parameter]:
 def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
     if options.replay:
         return ReplayModel(load_table(spark, options.replay, "model_calls"))
-    connect = partial(HostedClient, *options.hosted, options.key_variable)
-    return LiveModel(connect, partitions=options.partitions, threads=options.threads, namespace=options.namespace)
+    endpoint, model_name = options.hosted
+    return LiveModel(
+        partial(HostedClient, endpoint, model_name, options.key_variable),
+        partitions=options.partitions,
+        threads=options.threads,
+        namespace=f"{model_name} {options.namespace}",
+    )
 
 
 def _prompts(spark: SparkSession, path: str | None) -> Prompts:

@@ -8,6 +8,26 @@ from pyspark.sql import functions as F
 BATCH_SIZE = 5
 # A block spans 2**12 values of `row_id`, which is unique, so it has at most 4,096 rows.
 BLOCK_BITS = 12
+# A region spans 2**26 blocks, and there are no more regions than that, however far apart the IDs lie.
+_REGION_BITS = 26
+
+
+def _block_starts(in_blocks: DataFrame, within: Sequence[str]) -> DataFrame:
+    """For each block but a file's first, the rows before it: those before its region plus those within."""
+    region = [*within, "_region"]
+    block = [*region, "_block"]
+    is_block = F.isnotnull("_block")
+    # The counts of a region's blocks are added up among themselves, and so are those of a file's regions.
+    peers = Window.partitionBy(*within, F.when(is_block, F.col("_region"))).orderBy("_region", "_block")
+    before_region = F.max(F.when(~is_block, F.col("_before"))).over(Window.partitionBy(*region))
+    return (
+        in_blocks.withColumn("_region", F.shiftright("_block", _REGION_BITS))
+        .groupingSets([block, region], *block)
+        .count()
+        .withColumn("_before", F.sum("count").over(peers) - F.col("count"))
+        .select(*within, "_block", (before_region + F.col("_before")).alias("_start"))
+        .filter(is_block & (F.col("_start") > 0))
+    )
 
 
 def assign_batches(
@@ -25,13 +45,7 @@ def assign_batches(
         raise ValueError(f"A batch needs at least one row, not {size}")
     block = [*within, "_block"]
     in_blocks = rows.withColumn("_block", F.shiftright("row_id", block_bits))
-    earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        in_blocks.groupBy(block)
-        .count()
-        .select(*block, F.sum("count").over(earlier_blocks).alias("_start"))
-        .filter(F.col("_start") > 0)
-    )
+    starts = _block_starts(in_blocks, within)
     rank = F.row_number().over(Window.partitionBy(*block).orderBy("row_id"))
     return (
         in_blocks.join(starts, block, "left")

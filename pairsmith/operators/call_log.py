@@ -195,18 +195,13 @@ def call_quantiles(calls: DataFrame, percentiles: Sequence[int] = (50, 90, 99),
 
 
 def hourly_outcomes(calls: DataFrame) -> DataFrame:
-    """Calls, retries and outcomes per task and clock hour, of a table or a stream."""
+    """Calls, retries and outcomes per task and clock hour, given each call once."""
     # `date_trunc` would pass through the session's time zone, and move the hour that summer time skips.
     hour_start = F.timestamp_add("HOUR", F.hour("started_at"), F.to_date("started_at").cast("timestamp_ntz"))
-    return (
-        calls.select("call_id", "task", "started_at", "attempt", "outcome")
-        .dropDuplicates(["call_id"])
-        .groupBy(hour_start.alias("hour_start"), "task")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(F.col("attempt") > 1).alias("n_retries"),
-            F.count_if(F.col("outcome") == "ok").alias("n_ok"),
-            F.count_if(F.col("outcome") == "bad_request").alias("n_bad_request"),
-            F.count_if(~_is_final().eqNullSafe(True)).alias("n_transient"),
-        )
+    return calls.groupBy(hour_start.alias("hour_start"), "task").agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(F.col("attempt") > 1).alias("n_retries"),
+        F.count_if(F.col("outcome") == "ok").alias("n_ok"),
+        F.count_if(F.col("outcome") == "bad_request").alias("n_bad_request"),
+        F.count_if(~_is_final().eqNullSafe(True)).alias("n_transient"),
     )

@@ -65,7 +65,10 @@ def reinject(
     rows_per_request: int = BATCH_SIZE,
     pass_no: int = 1,
 ) -> JobResult:
-    """Send the rows whose injection is blank through the model once more, and keep the others as they are."""
+    """Send the rows whose injection is blank through the model once more, and keep the others as they are.
+
+    Give each further pass the next `pass_no`, or the service may take its requests for repeats.
+    """
     check_output(spark, output, source, work)
     injected = load_rows(spark, source, INJECTED_COLUMNS)
     stage = partial(reinject_errors, injected, prompts=prompts, rows_per_request=rows_per_request, pass_no=pass_no)
@@ -85,8 +88,9 @@ def two_passes(
     repair = partial(inject_errors, filter_blank(first, INJECTED), task=REINJECT, **settings)
     retried = stored_model_stage(store, "retried", model, repair)
     rows = merge_repairs(first.withColumn("passes", was_sent), retried.withColumn("passes", 2 * was_sent))
+    filled_at_once = F.col("passes") == 1
     counts = count_where(
-        rows, rows_injected=True, blank_after_injection=F.col("passes") != 1, blank_after_repair=is_blank(INJECTED)
+        rows, rows_injected=True, blank_after_injection=~filled_at_once, blank_after_repair=is_blank(INJECTED)
     )
     return rows, counts
 

@@ -17,9 +17,12 @@ from pairsmith.operators.call_log import (
 from pairsmith.operators.injection import INJECTED, injection_batches
 from pairsmith.schemas import RATING_FIELDS
 from pairsmith.sources.store import KeyedTable, Store
-from pairsmith.streaming.runner import run_stream
+from pairsmith.streaming.runner import first_arrivals, run_stream
 from pairsmith.tasks import BACKTRANSLATE, INJECT, JUDGE
 
+_HOUR = ["hour_start", "task"]
+_HOURLY_COUNTS = ("n_calls", "n_retries", "n_ok", "n_bad_request", "n_transient")
+
 
 def injections_table(spark: SparkSession, location: str) -> KeyedTable:
     """The table that `keep_injections` keeps. The earliest call wins, whenever it was written."""
@@ -77,16 +80,22 @@ def keep_annotations(calls: DataFrame, location: str, interval: str | None = Non
 
 
 def failures_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The table that `keep_call_failures` keeps."""
-    schema = (
-        "hour_start timestamp_ntz, task string, "
-        "n_calls bigint, n_retries bigint, n_ok bigint, n_bad_request bigint, n_transient bigint"
-    )
-    return KeyedTable(Store(spark, location), schema, ["hour_start", "task"])
+    """The table that `keep_call_failures` keeps. A row's `batch_no` is the last batch that was added to it."""
+    counts = ", ".join(f"{name} bigint" for name in _HOURLY_COUNTS)
+    schema = f"hour_start timestamp_ntz, task string, {counts}, batch_no bigint"
+    return KeyedTable(Store(spark, location), schema, _HOUR)
 
 
 def keep_call_failures(calls: DataFrame, location: str, interval: str | None = None) -> DataFrame:
     """Keep the counts of calls, retries and failures per hour and task."""
     table = failures_table(calls.sparkSession, location)
-    run_stream(hourly_outcomes(calls), table.store, lambda totals, _: table.upsert(totals), interval)
-    return table.read()
+
+    def add(new_calls: DataFrame, batch_no: int) -> None:
+        both = hourly_outcomes(new_calls).alias("new").join(table.read().alias("old"), _HOUR, "left")
+        not_yet_added = both.filter(~F.col("old.batch_no").eqNullSafe(batch_no))
+        totals = [(F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in _HOURLY_COUNTS]
+        table.upsert(not_yet_added.select(*_HOUR, *totals, F.lit(batch_no).alias("batch_no")))
+
+    new_calls = first_arrivals(calls.select("call_id", "task", "started_at", "attempt", "outcome"))
+    run_stream(new_calls, table.store, add, interval)
+    return table.read().drop("batch_no")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairsmith.schemas import TABLES
 from pairsmith.sources.filesystem import Location, literal_path
@@ -30,6 +31,17 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(pattern)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before
+    the shuffle. In a stream `current_timestamp` is the batch's time, which a repeated batch keeps.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*rows.columns).agg(in_one_batch.alias("_is_new")).filter("_is_new").drop("_is_new")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """For the length of the block, apply those settings that the session has not made itself."""
