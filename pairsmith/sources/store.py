@@ -47,11 +47,12 @@ class Store:
 
     def get(self, names: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         """The rows of the named tables together. `schema` is needed if there may be no names."""
+        if not names:
+            # The limit tells Spark that there are no rows, so that it drops any join with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         folders = self._folders()
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(*(literal_path(f"{self.location}/tables/{folders[name]}") for name in names))
-        # Telling Spark that there are no rows lets it drop any join with them.
-        return rows if names else rows.filter(F.lit(False))
+        return reader.parquet(*(literal_path(f"{self.location}/tables/{folders[name]}") for name in names))
 
     def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table of that name. It is built only if no earlier run finished it."""

@@ -96,13 +96,14 @@ def call(call_id, task, row_id, response=None, **changes):
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def physical_plan(rows):
