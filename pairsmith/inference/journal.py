@@ -5,14 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.inference.model import Model, no_answer, request_key
+from pairsmith.inference.model import Model, no_answer
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.scratch import scratch_path
 from pairsmith.sources.store import Store
 from pairsmith.tasks import Task
 
-_KEYS = ["row_id", "request_key"]
-_ENTRY = "row_id bigint, request_key string, status string, attempts int, response string, run_no int"
+_KEYS = ["row_id", "request_hash"]
+_ENTRY = "row_id bigint, request_hash bigint, status string, attempts int, response string, run_no int"
 
 
 class JournaledModel:
@@ -36,17 +36,18 @@ class JournaledModel:
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
-        keyed = requests.withColumn("request_key", request_key(task))
+        content_hash = F.when(F.isnotnull("request"), F.xxhash64(F.lit(task.digest()), F.to_json("request")))
+        keyed = requests.withColumn("request_hash", content_hash)
         wanted = keyed.filter(F.isnotnull("request")).select(*_KEYS, "request")
         for instalment in self._instalments(wanted.join(self._finished(task), _KEYS, "left_anti")):
             self._commit(self._model.answer(instalment, task), task)
 
-        unanswered = F.when(F.isnull("request_key"), no_answer("skipped")).otherwise(no_answer("pending"))
+        unanswered = F.when(F.isnull("request_hash"), no_answer("skipped")).otherwise(no_answer("pending"))
         return (
             keyed.drop("request")
             .join(self._finished(task), _KEYS, "left")
             .withColumn("answer", F.coalesce("answer", unanswered.withField("run_no", F.lit(None))))
-            .drop("request_key")
+            .drop("request_hash")
         )
 
     def _commits(self, task: Task) -> list[str]:

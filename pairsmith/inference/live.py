@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.inference.client import STANDARD_RETRIES, Client, Request, RetryPolicy, send
-from pairsmith.inference.model import ANSWER_TYPE, request_key
+from pairsmith.inference.model import ANSWER_TYPE
 from pairsmith.tasks import Task
 
 
@@ -44,12 +44,17 @@ class LiveModel:
         content = F.struct(task.messages(request).alias("messages"), request.alias("rows"))
         return (
             requests.repartition(self._n_tasks(requests.sparkSession), "row_id")
-            .withColumn("_key", request_key(task, self.namespace))
+            .withColumn("_key", self._request_key(task))
             .withColumn("answer", self._calls(task)("_key", F.to_json(content)))
             .withColumn("answer", F.col("answer").withField("request_key", F.col("_key")))
             .drop("request", "_key")
         )
 
+    def _request_key(self, task: Task) -> Column:
+        """The same whenever this row makes this request, and different between rows and between passes."""
+        setting = F.lit(self.namespace + task.digest())
+        return F.sha2(F.concat(setting, F.col("row_id").cast("string"), F.to_json("request")), 256)
+
     def _calls(self, task: Task) -> Callable[..., Column]:
         connect, retry, threads = self.connect, self.retry, self.threads
         settings = (task.name, task.pass_no, task.temperature, task.max_output_tokens)

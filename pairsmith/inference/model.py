@@ -1,6 +1,5 @@
 """What a job needs from a model."""
 
-from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +30,6 @@ class Model(Protocol):
         ...
 
 
-def request_key(task: Task, namespace: str = "") -> Column:
-    """A key that is the same whenever this row makes this request, and differs between rows and passes."""
-    setting = sha256(repr((namespace, task)).encode()).hexdigest()
-    return F.sha2(F.concat(F.lit(setting), F.col("row_id").cast("string"), F.to_json("request")), 256)
-
-
 def no_answer(status: str) -> Column:
     """The answer of a request for which no call was made."""
     return F.struct(F.lit(status), F.lit(0), F.lit(None)).cast(ANSWER_TYPE)

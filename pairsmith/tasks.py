@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ class Task:
     def with_instruction(self, instruction: str | None) -> "Task":
         return replace(self, instruction=instruction)
 
+    def digest(self) -> str:
+        """Changes with anything but the rows that could change an answer: task, pass, instruction, settings."""
+        return sha256(repr(self).encode()).hexdigest()
+
     def row_request(self) -> Column:
         """The request of a single row; null if one of its values is."""
         return F.when(all_present(*self.shown), F.array(F.struct(*self.shown)))
