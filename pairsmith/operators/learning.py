@@ -7,7 +7,7 @@ loaded with `PipelineModel.load`, and handed to the matching scoring function wi
 
 from itertools import compress
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -25,18 +25,23 @@ _TRAINING = {"labelCol": "_target", "standardization": False, "maxIter": 20}
 _WORKING_COLUMNS = ("clues", "features", "rawPrediction", "probability", "prediction")
 
 
-def _fit(examples: DataFrame, learner: Estimator, default: float, n_features: int) -> PipelineModel:
-    """Learn `_target` from `clues`. With one value to learn, or none, the model gives a constant."""
+def _constant(value: float) -> list[Transformer]:
+    """The stages of a model that has one value to learn, or none."""
+    return [SQLTransformer(statement=f"SELECT *, CAST({value} AS DOUBLE) AS prediction FROM __THIS__")]
+
+
+def _constant_if_uniform(examples: DataFrame, default: float) -> list[Transformer] | None:
     lowest, highest = examples.agg(F.min("_target"), F.max("_target")).first()
-    if lowest == highest:
-        constant = default if lowest is None else lowest
-        statement = f"SELECT *, CAST({constant} AS DOUBLE) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
+    return _constant(default if lowest is None else lowest) if lowest == highest else None
+
+
+def _fit(examples: DataFrame, learner: Estimator, n_features: int) -> list[Transformer]:
+    """The stages of a model that has learned `_target` from `clues`."""
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features)
     # The learner reads its input more than once, and the clues cost more than a pass of training.
     vectors = hashing.transform(examples).select("features", "_target").persist()
     try:
-        return PipelineModel([hashing, learner.fit(vectors)])
+        return [hashing, learner.fit(vectors)]
     finally:
         vectors.unpersist()
 
@@ -54,7 +59,8 @@ def _pair_clues(rows: DataFrame) -> DataFrame:
 def fit_detector(examples: DataFrame, n_features: int = N_FEATURES) -> PipelineModel:
     """Learn `is_error` from `src_en` and `mt_de`."""
     targets = _pair_clues(examples).withColumn("_target", F.col("is_error").cast("double"))
-    return _fit(targets, LogisticRegression(regParam=0.001, **_TRAINING), 0.0, n_features)
+    learner = LogisticRegression(regParam=0.001, **_TRAINING)
+    return PipelineModel(_constant_if_uniform(targets, 0.0) or _fit(targets, learner, n_features))
 
 
 def detect_errors(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -70,9 +76,10 @@ def fit_error_types(examples: DataFrame, n_features: int = N_FEATURES) -> Pipeli
     labels = list(compress(LABELS, occurs)) or [CLEAN_LABEL]
     index = F.array_position(F.lit(labels), F.col("target_err")) - 1
     learner = LogisticRegression(family="multinomial", regParam=0.001, **_TRAINING)
-    numbered = _fit(_pair_clues(examples).withColumn("_target", index.cast("double")), learner, 0.0, n_features)
+    targets = _pair_clues(examples).withColumn("_target", index.cast("double"))
+    stages = _constant(0) if len(labels) == 1 else _fit(targets, learner, n_features)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([*numbered.stages, naming])
+    return PipelineModel([*stages, naming])
 
 
 def name_error_types(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -109,7 +116,8 @@ def fit_ratings(examples: DataFrame, n_features: int = 2 * N_FEATURES) -> Pipeli
     """Learn the five ratings from `src_en` and `bt_en`."""
     targets = _rating_clues(examples).withColumn("_target", given_score().cast("double"))
     middle = (SCORES[0] + SCORES[-1]) / 2
-    return _fit(targets, LinearRegression(regParam=0.002, solver="l-bfgs", **_TRAINING), middle, n_features)
+    learner = LinearRegression(regParam=0.002, solver="l-bfgs", **_TRAINING)
+    return PipelineModel(_constant_if_uniform(targets, middle) or _fit(targets, learner, n_features))
 
 
 def estimate_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -52,11 +52,14 @@ def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...]
 
 
 def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
-    """Fail before any work is done if replacing `output` would destroy one of `others` or foreign files."""
+    """Fail before any work is done if `output` overlaps one of `others` or holds foreign files."""
     target = Location(spark, output).uri
     for other in filter(None, others):
-        if lies_within(Location(spark, other).uri, target):
+        uri = Location(spark, other).uri
+        if lies_within(uri, target):
             raise ValueError(f"Writing to {output} would replace {other}")
+        if lies_within(target, uri):
+            raise ValueError(f"{output} would become part of {other}")
     check_replaceable(spark, output)
 
 

@@ -96,7 +96,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 def write_tsv(rows: DataFrame, path: str) -> None:
     """Replace `path` by a folder of UTF-8 TSV files, each with the header."""
     check_replaceable(rows.sparkSession, path)
-    rows.write.csv(str(path), mode="overwrite", **_DIALECT)
+    rows.write.option("extension", "tsv").csv(str(path), mode="overwrite", **_DIALECT)
 
 
 def read_written_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
