@@ -22,6 +22,11 @@ def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
     return cast_text(head_rows(pairs, limit), JUDGE_INPUT_COLUMNS)
 
 
+def _save_in_order(rows: DataFrame, output: str) -> None:
+    """Judged files have no ID column, so only their order ties the rows to the input."""
+    save_rows(rows.orderBy("row_id").select(*JUDGED_COLUMNS), output)
+
+
 def _report(job: str, rows: DataFrame, run: dict[str, int]) -> JobResult:
     status = F.col("status")
     failed = status.isin("failed", "skipped")
@@ -42,7 +47,7 @@ def annotate(
     check_output(spark, output, source, work)
     stage = partial(annotation.annotate_dataset, _load_pairs(spark, source, limit), prompts=prompts)
     rows, run = run_model(spark, model, work, stage)
-    save_rows(rows.select(*JUDGED_COLUMNS), output)
+    _save_in_order(rows, output)
     return _report("annotate", rows, run)
 
 
@@ -60,7 +65,7 @@ def back_translate(
     unrated = _load_pairs(spark, source, limit).withColumns({name: F.lit(None).cast("int") for name in RATINGS})
     stage = partial(annotation.back_translate, unrated, prompts=prompts)
     rows, run = run_model(spark, model, work, stage)
-    save_rows(rows.select(*JUDGED_COLUMNS), output)
+    _save_in_order(rows, output)
     return _report("back_translate", rows, run)
 
 
@@ -81,6 +86,6 @@ def judge(
     waiting = table.filter(annotation.awaits_ratings())
     stage = partial(annotation.judge_translations, waiting, prompts=prompts)
     rows, run = run_model(spark, model, work, stage)
-    others = table.filter(~annotation.awaits_ratings()).select(*JUDGED_COLUMNS)
-    save_rows(others.union(rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))), output)
+    others = table.filter(~annotation.awaits_ratings())
+    _save_in_order(others.union(rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))), output)
     return _report("judge", rows, run)

@@ -48,6 +48,12 @@ class Location:
         self._system.delete(self._path, True)
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted URIs of the files that Spark reads at `path`, at any depth, spelled as in `_metadata`."""
+    listed = spark.read.text(literal_path(path), recursiveFileLookup=True).inputFiles()
+    return sorted(re.sub(r"^(\w+:)///", r"\1/", uri) for uri in listed)
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes when a file at `path` is added, removed or rewritten. No content is read."""
     files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)

@@ -9,7 +9,7 @@ from pairsmith.operators.blocking import listed_ids
 from pairsmith.operators.columns import require_columns, select_contract
 from pairsmith.operators.skew import lookup_join
 from pairsmith.schemas import JUDGED_COLUMNS, TABLES
-from pairsmith.sources.filesystem import Location, literal_path
+from pairsmith.sources.filesystem import Location, data_files, literal_path
 from pairsmith.sources.tsv import (
     check_replaceable,
     read_tsv,
@@ -40,8 +40,11 @@ def _named_parquet(path: str) -> bool:
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    location = Location(spark, path).require()
-    return _named_parquet(path) or any(map(_named_parquet, location.names()))
+    """Whether the files at `path` are Parquet. Fails if there are none, which must not pass for empty data."""
+    uri = Location(spark, path).require().uri
+    if not (files := data_files(spark, path)):
+        raise FileNotFoundError(f"No data files in {uri}")
+    return _named_parquet(path) or _named_parquet(files[0])
 
 
 def _row_id(record_no: Column) -> Column:
@@ -92,7 +95,9 @@ def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `raw_line`s of UTF-8 text files, or of a Parquet table that has that column."""
     if _holds_parquet(spark, path):
         return load_table(spark, path, "eval_id_lines")
-    return spark.read.text(literal_path(path), recursiveFileLookup=True).toDF("raw_line")
+    # In another encoding the list would match no row, and every evaluation row would slip through.
+    line = F.validate_utf8("value").alias("raw_line")
+    return spark.read.text(literal_path(path), recursiveFileLookup=True).select(line)
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,6 @@ The result is a *record table*. Beside the columns that identify the file, it ha
     fields      the record's values
 """
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pairsmith.functions import tsv
 from pairsmith.functions.once import let
 from pairsmith.operators.skew import lookup_join
-from pairsmith.sources.filesystem import Location, lies_within, literal_path
+from pairsmith.sources.filesystem import Location, data_files, lies_within, literal_path
 from pairsmith.sources.scratch import materialize
 from pairsmith.sources.tsv_lines import BLOCK_BITS, split_lines
 
@@ -87,12 +86,7 @@ def _split_long(files: DataFrame, records: DataFrame, names: Sequence[str] | Non
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files at `paths`: `file_id` from 0 in order of path and name, the given `path`, and `file_path`."""
-    found = [
-        # Spark lists local files as 'file:///a' but names them 'file:/a' when it reads them.
-        {"path": str(path), "file_path": re.sub(r"^(\w+:)///", r"\1/", uri)}
-        for path in paths
-        for uri in sorted(spark.read.text(literal_path(path), recursiveFileLookup=True).inputFiles())
-    ]
+    found = [{"path": str(path), "file_path": uri} for path in paths for uri in data_files(spark, path)]
     table = pa.Table.from_pylist(found, pa.schema({"path": pa.string(), "file_path": pa.string()}))
     return spark.createDataFrame(table.add_column(0, "file_id", pa.array(range(len(found)), pa.int64())))
 

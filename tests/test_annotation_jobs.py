@@ -9,7 +9,8 @@ from pairsmith.inference import BadRequest
 from pairsmith.plans import annotation as jobs
 from pairsmith.queries.annotation import annotate_dataset, resume_annotation
 from pairsmith.schemas import JUDGED_COLUMNS, RATINGS
-from tests.helpers import bag, write_text_tsv, written_tsv
+from pairsmith.sources.tables import load_rows
+from tests.helpers import bag, settings, write_text_tsv, written_tsv
 from tests.recording import Crash, CrashingModel, Recorder
 
 TEXTS = ["good", "good", "wordy", "no_backtranslate", "no_judge", ""]
@@ -52,8 +53,8 @@ def test_annotate(spark, tmp_path, source, needs_journal):
     assert_each_was_sent_once(recorder)
     assert "HIDDEN" not in json.dumps(recorder.attempts())
     assert "src_en" not in json.dumps(recorder.attempts("backtranslate"))
-    settings = {(sent["task"], sent["temperature"], sent["max_output_tokens"]) for sent in recorder.attempts()}
-    assert settings == {("backtranslate", 0.2, 200), ("judge", 0.0, 20)}
+    sampling = {(sent["task"], sent["temperature"], sent["max_output_tokens"]) for sent in recorder.attempts()}
+    assert sampling == {("backtranslate", 0.2, 200), ("judge", 0.0, 20)}
 
 
 def test_the_limit_applies_before_any_call(spark, tmp_path, source):
@@ -63,6 +64,14 @@ def test_the_limit_applies_before_any_call(spark, tmp_path, source):
     assert len(recorder.attempts()) == 6
 
 
+def test_the_output_keeps_the_order_of_the_input(spark, tmp_path):
+    texts = [str(number) for number in range(40, 0, -1)]
+    source = write_text_tsv(tmp_path / "pairs.tsv", *(("en", text, "NOT") for text in texts))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        jobs.annotate(spark, source, tmp_path / "out", annotator(tmp_path, needs_journal=False).model)
+    assert [row.mt_de for row in load_rows(spark, tmp_path / "out", ["mt_de"]).orderBy("row_id").collect()] == texts
+
+
 def test_a_restart_reuses_back_translations(spark, tmp_path, source):
     recorder = annotator(tmp_path)
     with pytest.raises(Crash):

@@ -228,6 +228,14 @@ def test_id_list_from_a_text_file(spark, tmp_path):
     assert bag(read_id_list(spark, tmp_path / "ids.txt")) == bag([("007",), ("7",), ("# a b",), ("Ä",)])
 
 
+def test_an_unusable_id_list_does_not_pass_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No data files"):
+        read_id_list(spark, tmp_path)
+    (tmp_path / "ids.txt").write_text("007\n", encoding="utf-16")
+    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
+        read_id_list(spark, tmp_path).collect()
+
+
 def test_audit_goes_on_past_absent_and_broken_files(spark, tmp_path):
     texts = {"good.tsv": "rid\ttarget_err\n1\tNOT\n\tNOT\n", "cut.tsv": 'a\n"x', "empty.tsv": "", "gone.tsv": None}
     for name, text in texts.items():
