@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each batch job, with the job's parameters as its arguments."""
+"""The command line: one subcommand for each job, with the job's parameters as its arguments."""
 
 import argparse
 import inspect
@@ -40,6 +40,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     learning.train_error_types,
     learning.train_ratings,
     catalogue.save_query,
+    catalogue.follow,
 )
 # These write nothing; their rows are what the user came for.
 _PRINTS_ROWS = (inspection.preview, inspection.audit_files)

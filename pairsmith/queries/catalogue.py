@@ -32,13 +32,27 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _find(name: str, prefix: str = "") -> Callable[..., DataFrame]:
+    choices = {known: query for known, query in all_queries().items() if known.startswith(prefix)}
+    if name not in choices:
+        raise ValueError(f"There is no {name!r}; choose from {', '.join(sorted(choices))}")
+    return choices[name]
+
+
 def save_query(spark: SparkSession, name: str, tables: str, output: str) -> JobResult:
     """Run a query, such as dead_links or model_usage_by_file, on a folder of tables, and write its result."""
-    queries = all_queries()
-    if name not in queries:
-        raise ValueError(f"There is no query {name!r}; choose from {', '.join(sorted(queries))}")
+    query = _find(name)
     check_output(spark, output, *(table_path(tables, table) for table in TABLES))
-    rows = queries[name](spark, tables)
+    rows = query(spark, tables)
     save_rows(rows, output)
     written = saved_rows(rows, output)
     return finish(name, written, rows_written=written.count())
+
+
+def follow(spark: SparkSession, name: str, tables: str, location: str, interval: str | None = None) -> JobResult:
+    """Bring the table of a streaming job, such as stream_call_failures, up to date with a folder of tables.
+
+    With an `interval`, such as '1 minute', keep doing so until stopped.
+    """
+    rows = _find(name, prefix="stream_")(spark, tables, location, interval)
+    return finish(name, rows, rows_stored=rows.count())

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has caught up with its table."""
+"""The streaming jobs. Without a `location` to go on from, each starts afresh in the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,28 +14,37 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(folder, name), name)
 
 
-def stream_train_set(spark: SparkSession, folder: str) -> DataFrame:
+def stream_train_set(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The training set, grown as corrupted and clean rows arrive."""
     arriving = _stream(spark, folder, "injected_pairs"), _stream(spark, folder, "clean_pairs")
     ids = listed_ids(read_table(spark, folder, "eval_id_lines"))
-    return datasets.grow_train_set(*arriving, ids, scratch_path(spark, "train-set"))
+    location = location or scratch_path(spark, "train-set")
+    return datasets.grow_train_set(*arriving, ids, location, interval=interval)
 
 
 STREAM_TRAIN_SET_SQL = f"SELECT * FROM {ASSEMBLED} WHERE NOT {IS_LISTED}"
 
 
-def stream_blocklist_deletes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_blocklist_deletes(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """A stored training set, from which rows are deleted as evaluation IDs arrive."""
     rows, lines = read_table(spark, folder, "labelled_pairs"), _stream(spark, folder, "eval_id_lines")
-    return datasets.delete_listed_rows(rows, lines, scratch_path(spark, "train-table")).drop("file_id")
+    location = location or scratch_path(spark, "train-table")
+    return datasets.delete_listed_rows(rows, lines, location, interval=interval).drop("file_id")
 
 
 STREAM_BLOCKLIST_DELETES_SQL = f"SELECT * EXCLUDE file_id FROM labelled_pairs WHERE NOT {IS_LISTED}"
 
 
-def stream_dataset_audit(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dataset_audit(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Counts of rows, labels and missing values per file, kept as dataset rows arrive."""
-    return datasets.keep_audit(_stream(spark, folder, "labelled_pairs"), scratch_path(spark, "audit"))
+    location = location or scratch_path(spark, "audit")
+    return datasets.keep_audit(_stream(spark, folder, "labelled_pairs"), location, interval=interval)
 
 
 STREAM_DATASET_AUDIT_SQL = """
@@ -46,15 +55,21 @@ STREAM_DATASET_AUDIT_SQL = """
     WHERE coalesce(value, '') = '' GROUP BY ALL"""
 
 
-def stream_page_bodies(spark: SparkSession, folder: str) -> DataFrame:
+def stream_page_bodies(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each URL's newest paragraph text, kept as fetches arrive."""
-    return crawl.keep_page_bodies(_stream(spark, folder, "crawl_pages"), scratch_path(spark, "bodies"))
+    location = location or scratch_path(spark, "bodies")
+    return crawl.keep_page_bodies(_stream(spark, folder, "crawl_pages"), location, interval=interval)
 
 
-def stream_injection_replies(spark: SparkSession, folder: str) -> DataFrame:
+def stream_injection_replies(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Injection replies, attached to their rows as they arrive."""
     pairs, calls = read_table(spark, folder, "error_pairs"), _stream(spark, folder, "model_calls")
-    return replies.keep_injections(pairs, calls, scratch_path(spark, "injections")).drop("attempt")
+    location = location or scratch_path(spark, "injections")
+    return replies.keep_injections(pairs, calls, location, interval=interval).drop("attempt")
 
 
 STREAM_INJECTION_REPLIES_SQL = f"""
@@ -62,9 +77,12 @@ STREAM_INJECTION_REPLIES_SQL = f"""
     FROM {rewritten("error_pairs", "inject")} WHERE call_id IS NOT NULL"""
 
 
-def stream_annotations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_annotations(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Finished annotations, kept as back-translations and judge replies arrive."""
-    return replies.keep_annotations(_stream(spark, folder, "model_calls"), scratch_path(spark, "annotations"))
+    location = location or scratch_path(spark, "annotations")
+    return replies.keep_annotations(_stream(spark, folder, "model_calls"), location, interval=interval)
 
 
 STREAM_ANNOTATIONS_SQL = f"""
@@ -73,9 +91,12 @@ STREAM_ANNOTATIONS_SQL = f"""
     JOIN (SELECT row_id, scores FROM {deciding("judge")} WHERE outcome = 'ok') USING (row_id)"""
 
 
-def stream_call_failures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_call_failures(
+    spark: SparkSession, folder: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Retries and failures per hour and task, kept as calls are logged."""
-    return replies.keep_call_failures(_stream(spark, folder, "model_calls"), scratch_path(spark, "failures"))
+    location = location or scratch_path(spark, "failures")
+    return replies.keep_call_failures(_stream(spark, folder, "model_calls"), location, interval=interval)
 
 
 STREAM_CALL_FAILURES_SQL = """

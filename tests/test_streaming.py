@@ -1,10 +1,14 @@
 """Streams that arrive shuffled, in several batches and across a crash end as they do in one piece."""
 
+import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairsmith import cli
 from pairsmith.operators.blocking import listed_ids
 from pairsmith.queries import streams
 from pairsmith.sources.store import Store
@@ -91,6 +95,32 @@ def test_a_reply_waits_for_its_partner_and_yields_to_an_earlier_call(spark, tmp_
         assert bag(replies.keep_annotations(stream, tmp_path / "stored")) == bag(expected)
 
 
+def test_the_command_line_follows_a_folder_until_it_is_stopped(spark, tmp_path, capsys):
+    def deliver(row_id):
+        write_parquet(tmp_path / "new.parquet", "labelled_pairs", [(row_id, 1, "a", "b", "c", "NOT")])
+        (tmp_path / "new.parquet").rename(inbox / f"{row_id}.parquet")
+
+    def wait_for(n_rows):
+        expected, deadline = bag([(1, "rows", "", n_rows), (1, "label", "NOT", n_rows)]), time.monotonic() + 120
+        while bag(datasets.audit_table(spark, location).read()) != expected:
+            assert time.monotonic() < deadline and not running.done()
+
+    inbox, location = tmp_path / "labelled_pairs.parquet", str(tmp_path / "audit")
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        command = ["follow", "stream_dataset_audit", str(tmp_path), location, "--interval", "1 second"]
+        running = pool.submit(cli.main, command)
+        try:
+            for row_id in (1, 2):
+                deliver(row_id)
+                wait_for(row_id)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert json.loads(capsys.readouterr().out) == {"rows_stored": 2}
+
+
 def test_the_session_keeps_its_own_settings(spark, empty_tables):
     before = spark.conf.getAll
     streams.stream_call_failures(spark, empty_tables)
