@@ -169,7 +169,7 @@ def _reseat(shard: pa.Table, replies: pa.Table | None, summary: Summary) -> tupl
     words, context, dish, counts = _open_pairs(shard["repeated"][0])
     settings = summary.settings
     if not replies:
-        return words, context, dish, np.rint(counts**settings.contexts.discount).astype(np.int64)
+        return words, context, dish, np.ones_like(counts)
     answers = parcels.read_replies(replies, shard_of(words, summary.n_word_shards))
     appetites, weights = (bits.astype(np.uint32).view(np.float32).astype(np.float64) for bits in answers)
     pull = appetites[context] * weights[dish] / replies["weight"][0].as_py()
@@ -178,7 +178,7 @@ def _reseat(shard: pa.Table, replies: pa.Table | None, summary: Summary) -> tupl
 
 
 def _sweep(pairs: DataFrame, vocabulary: DataFrame, summary: Summary, before: _Sweep | None) -> _Sweep:
-    """One Gibbs sweep over all restaurants; without one `before`, a first seating by rule of thumb."""
+    """One Gibbs sweep over all restaurants; without one `before`, a first seating with one table per dish."""
     settings, parent = summary.settings, summary.settings.parent
     number = before.number + 1 if before else 0
     random = np.random.default_rng([settings.seed, number, 0])
