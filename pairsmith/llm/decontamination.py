@@ -22,6 +22,7 @@ from pairsmith.llm.latent_space import (
     PASSAGE_WORDS,
     STRIP_WORDS,
     add_vectors,
+    distinct_terms,
     first_strips,
     fit_space,
     strips_of,
@@ -48,7 +49,7 @@ class Search:
 
     rank: int = 192
     sample_passages: int = 30_000
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     copy_share: float = 0.7
     paraphrase_share: float = 0.45
     answer_share: float = 0.5
@@ -85,7 +86,7 @@ def _read_items(block: list, min_words: int) -> _Items:
                 item_of.append(item)
                 offsets.append(offset)
     ids = [item.item_id for item in block]
-    return _Items(pd.Index(terms), ids, words, answers, np.array(queries, np.int32), item_of, offsets)
+    return _Items(pd.Index(terms), ids, words, answers, distinct_terms(np.array(queries, np.int32)), item_of, offsets)
 
 
 def _benchmark_blocks(benchmark: DataFrame, search: Search) -> Iterator[_Items]:
@@ -125,7 +126,7 @@ class _Searcher:
         starts_passage[first_strips(bounds)] = True
         step = max(_COSINES_AT_ONCE // max(self._queries.shape), 64)
         for start in range(0, len(strips) - 1, step):
-            halves = add_vectors(strips[start : start + step + 1], self._vectors)
+            halves = add_vectors(distinct_terms(strips[start : start + step + 1]), self._vectors)
             cosines = unit_rows(halves[:-1] + halves[1:]) @ self._queries
             for cell in np.flatnonzero(cosines >= self._search.min_cosine).tolist():
                 passage, query = divmod(cell, cosines.shape[1])
