@@ -20,9 +20,9 @@ STEM_BYTES = 5
 DISCOUNT = 0.75
 
 # Topic and language alone make a word this many times more frequent in one class.
-_ORDINARY_RATIO = 3.0
-# The log-likelihood that an expression must gain to be taken for class-specific with even odds.
-_EVIDENCE = 2.0
+_ORDINARY_RATIO = 4.0
+# The gain in log-likelihood at which an expression's own counts start to outweigh its backoff.
+_EVIDENCE = 5.0
 _CLASSES = np.array([[0], [1]])
 
 
