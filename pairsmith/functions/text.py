@@ -14,6 +14,11 @@ WHITE_SPACE = (
 )
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.functions.text import all_present
+from pairsmith.functions.text import all_present, quoted
 
 ROWS_PER_SALT = 10_000
 # Bounds the broadcast list of salted keys. Any further key holds less than 1/10,000 of the rows, and
@@ -43,7 +43,12 @@ def _salted_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFr
     )
 
 
-def lookup_join(
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    own = rows.columns
+    return joined.select(*map(quoted, [*own, *(name for name in joined.columns if name not in own)]))
+
+
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -51,24 +56,32 @@ def lookup_join(
     identity: Sequence[str] = ("row_id",),
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join `rows` with a `lookup` that has one row per key; `how` is inner or a kind of left join.
+    """Join `rows` with a `lookup` of any size that has one row per key; `how` is inner or a kind of left join.
 
-    A small lookup is broadcast, so that the rows are not shuffled at all. With a large one, the rows of
-    frequent keys and of null keys are spread by a hash of their `identity` columns (of all columns, if
-    they have none of those), and only the frequent keys' lookup rows are copied. The salt is the same
+    The rows of frequent keys and of null keys are spread by a hash of their `identity` columns (of all columns,
+    if they have none of those), and only the frequent keys' lookup rows are copied. The salt is the same
     whenever it is computed, so a task that runs again sends its rows to the same places.
     """
     keys = list(keys)
+    salted_keys = F.broadcast(_salted_keys(rows, keys, rows_per_salt))
+    n_salts = F.coalesce(_N_SALTS, F.lit(1))
+    row_hash = F.xxhash64(*map(quoted, [name for name in identity if name in rows.columns] or rows.columns))
+    salt = F.when(all_present(*keys), F.pmod(row_hash, n_salts)).otherwise(row_hash)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    spread = rows.join(salted_keys, keys, "left").withColumn(_SALT, salt).drop(_N_SALTS)
+    copies = lookup.join(salted_keys, keys, "left").withColumn(_SALT, every_salt).drop(_N_SALTS)
+    return _own_columns_first(rows, spread.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT))
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    identity: Sequence[str] = ("row_id",),
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """A `salted_join`, unless the lookup is small enough to be broadcast, so that the rows are not shuffled at all."""
     if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup), keys, how)
-    else:
-        salted_keys = F.broadcast(_salted_keys(rows, keys, rows_per_salt))
-        n_salts = F.coalesce(_N_SALTS, F.lit(1))
-        row_hash = F.xxhash64(*([name for name in identity if name in rows.columns] or rows.columns))
-        salt = F.when(all_present(*keys), F.pmod(row_hash, n_salts)).otherwise(row_hash)
-        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-        spread = rows.join(salted_keys, keys, "left").withColumn(_SALT, salt).drop(_N_SALTS)
-        copies = lookup.join(salted_keys, keys, "left").withColumn(_SALT, every_salt).drop(_N_SALTS)
-        joined = spread.join(copies, [*keys, _SALT], how).drop(_SALT)
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+        return _own_columns_first(rows, rows.join(F.broadcast(lookup), list(keys), how))
+    return salted_join(rows, lookup, keys, how, identity, rows_per_salt)
