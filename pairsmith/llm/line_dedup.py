@@ -104,7 +104,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     through, except that one named `n_lines_removed` is replaced. No rows give no rows.
     """
     span = F.struct("first_line", "n_lines")
-    by_document = repeated_chunks(docs, window).groupBy("origin").agg(F.sort_array(F.collect_list(span)).alias("cuts"))
+    by_document = repeated_chunks(docs, window).groupBy("origin").agg(F.sort_array(F.collect_set(span)).alias("cuts"))
     removals = stored(by_document, "chunk-removals")
     cuts = F.col("cuts")
 
