@@ -6,7 +6,7 @@ close relatives apart and shows exactly what was changed.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 # Matching runs that lie further apart than this belong to different passages.
 _LONGEST_INSERTION = 12
 # A template goes on to the comparison of words if it saves this share of what it saves on its own text.
-_WINNING_SAVING = 0.5
+_WINNING_SAVING = 0.2
 
 _FINDING = pa.struct(
     {
@@ -61,28 +61,36 @@ def _normal(words: Sequence[str]) -> list[str]:
 
 
 def _spelled(words: Sequence[str]) -> bytes:
-    """The words as one line. The margins keep a notice clear of the block's end, where no match is looked for."""
-    return f"\n {' '.join(words)} \n\t\r\v\f\0\1\2".encode()
+    return f" {' '.join(words)} ".encode()
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """A negative level leaves literals uncoded, so that a saving comes from matches alone."""
-    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=-1, dict_data=content, write_content_size=False)
+def _measurer(dictionary: bytes) -> Callable[[bytes], int]:
+    """A function that gives a block's compressed size with `dictionary` as raw content before it.
+
+    The filler keeps a notice clear of the last bytes of either, where no match is looked for.
+    """
+    content = zstandard.ZstdCompressionDict(b"\0" + dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+    # The fast strategy with a target length leaves literals uncoded, so that a saving comes from matches alone.
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=17
+    )
+    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
+    return lambda block: len(compress(b"\1" + block + bytes(range(2, 12))))
 
 
 class _Wording:
     """A template, ready to be held against blocks."""
 
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
+    def __init__(self, template: Template, plain_size: Callable[[bytes], int]):
         self.license, self.words = template.license, _normal(_WORD.findall(template.text))
         own = _spelled(self.words)
-        self.compress = _compressor(own).compress
-        self.full_saving = len(plain.compress(own)) - len(self.compress(own))
+        self.size = _measurer(own)
+        self.full_saving = plain_size(own) - self.size(own)
 
-    def align(self, words: list[str], bytes_saved: int) -> _Match | None:
-        """The differences within the passage that holds the longest run of the template's words."""
-        runs = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()[:-1]
+    def align(self, block: SequenceMatcher, bytes_saved: int) -> _Match | None:
+        """The differences within the passage of a block that holds the longest run of the template's words."""
+        block.set_seq1(self.words)
+        words, runs = block.b, block.get_matching_blocks()[:-1]
         if not runs:
             return None
         first = last = max(range(len(runs)), key=lambda number: runs[number].size)
@@ -101,8 +109,8 @@ class _Wording:
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], cue_pattern: str, tolerance: float, exact_words: int):
-        self._plain = _compressor(_spelled([]))
-        self._wordings = [_Wording(template, self._plain) for template in templates]
+        self._plain_size = _measurer(b"")
+        self._wordings = [_Wording(template, self._plain_size) for template in templates]
         self._cue = re.compile(cue_pattern, re.IGNORECASE)
         self._tolerance, self._exact_words = tolerance, exact_words
         between_cues = (part for template in templates for part in self._cue.split(template.text))
@@ -121,15 +129,15 @@ class _Scanner:
 
     def _best(self, words: list[str]) -> _Match | None:
         """Rank the templates by the bytes that they save, and give the winner whose wording agrees best."""
-        block = _spelled(words)
-        size = len(self._plain.compress(block))
-        savings = [(size - len(wording.compress(block)), wording) for wording in self._wordings]
+        block, matcher = _spelled(words), SequenceMatcher(b=words, autojunk=False)
+        size = self._plain_size(block)
+        savings = [(size - wording.size(block), wording) for wording in self._wordings]
         confirmed = []
         for saved, wording in sorted(savings, key=lambda entry: -entry[0] / max(entry[1].full_saving, 1)):
             if saved < _WINNING_SAVING * wording.full_saving:
                 break
             allowed = self._tolerance * max(len(wording.words) - self._exact_words, 0)
-            match = wording.align(words, saved)
+            match = wording.align(matcher, saved)
             if match and max(len(match.missing_words), len(match.added_words)) <= allowed:
                 confirmed.append(match)
         return max(confirmed, key=_Match.merit, default=None)
