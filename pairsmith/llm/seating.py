@@ -16,11 +16,11 @@ import numpy as np
 
 from pairsmith.llm.words import bounds_of, sums
 
-# Up to this many customers, tables are drawn from the exact distribution. Beyond it that distribution is close
-# to its saddle-point form, which costs the same for any number of customers.
+# Up to this many customers, tables are drawn from the exact distribution. Beyond it they are drawn from its
+# saddle-point form, which costs the same for any number; its mean is within 3% and its spread within 15%.
 EXACT_CUSTOMERS = 256
 
-_DISHES_AT_ONCE = 2**13
+_CELLS_AT_ONCE = 2**17
 
 
 class Prior(NamedTuple):
@@ -72,7 +72,7 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
     sizes, firsts = np.unique(customers[few], return_index=True)
     stirling = log_stirling(int(sizes.max(initial=1)), discount)
     for size, alike in zip(sizes, np.split(few, firsts[1:])):
-        for dishes in np.split(alike, range(_DISHES_AT_ONCE, len(alike), _DISHES_AT_ONCE)):
+        for dishes in np.array_split(alike, len(alike) * size // _CELLS_AT_ONCE + 1):
             logs = stirling[size, 1 : size + 1, None] + np.outer(np.arange(size), np.log(pull[dishes]))
             cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
             tables[dishes] = 1 + (cumulative < cumulative[-1] * random.random(len(dishes))).sum(axis=0)
