@@ -17,7 +17,7 @@ import numpy as np
 from pairsmith.llm.words import bounds_of, sums
 
 # Up to this many customers, tables are drawn from the exact distribution. Beyond it they are drawn from its
-# saddle-point form, which costs the same for any number; its mean is within 3% and its spread within 15%.
+# saddle-point form, which costs the same for any number and is off by under a quarter of a standard deviation.
 EXACT_CUSTOMERS = 256
 
 _CELLS_AT_ONCE = 2**17
@@ -49,7 +49,7 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
 
 
 def _draw_for_crowds(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator):
-    """One table, and a binomial number of further ones with the mean and variance at the saddle point.
+    """One table, and a beta-binomial number of further ones with the mean and variance at the saddle point.
 
     The saddle point x in (0, 1) solves customers = pull * x * (1 - x) ** (discount - 1). It is found as a log-odds.
     """
@@ -59,9 +59,11 @@ def _draw_for_crowds(customers: np.ndarray, pull: np.ndarray, discount: float, r
         log_x, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
         odds -= (log_x + (discount - 1) * log_rest - target) / (1 - discount * np.exp(log_x))
     mean = -pull / discount * np.expm1(discount * log_rest)
-    chance = (customers - 1) * np.exp(log_rest) / (1 - discount * np.exp(log_x)) / mean
-    trials = np.minimum(np.ceil(mean / np.maximum(chance, 1e-9)), customers - 1)
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    dispersion = 1 - (customers - 1) * np.exp(log_rest) / (1 - discount * np.exp(log_x)) / mean
+    trials = np.minimum(np.ceil(mean / np.maximum(1 - dispersion, 1e-9)), customers - 1)
+    chance = np.minimum(mean / trials, 1 - 1e-12)
+    firmness = trials / np.maximum(dispersion / (1 - chance) - 1, 1e-6)
+    return 1 + random.binomial(trials.astype(np.int64), random.beta(chance * firmness, (1 - chance) * firmness))
 
 
 def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
