@@ -44,7 +44,9 @@ class Prompts:
         """Read a table with one row per `task`. A task that it lacks gets the fallback's text, or none."""
         tasks = [field.name for field in fields(cls)]
         wanted = prompt_texts.filter(F.col("task").isin(tasks)).select("task", "instruction")
-        found = dict(wanted.take(len(tasks)))
+        rows = wanted.take(len(tasks) + 1)
+        if len(found := dict(rows)) < len(rows):
+            raise ValueError("The prompt table has more than one row for a task")
         return cls(*(found.get(task, getattr(fallback, task, None)) for task in tasks))
 
 

@@ -2,6 +2,7 @@
 
 A response has the shape `{"output_text": ..., "output": [{"type", "role", "content": [{"text"}]}]}`.
 Any field may be absent, and the whole may be null, cut off or an error page. None of that raises.
+Only strings count as texts, and of a repeated key the last value counts.
 """
 
 from pyspark.sql import Column
@@ -10,18 +11,31 @@ from pyspark.sql import functions as F
 from pairsmith.functions.once import let
 from pairsmith.functions.text import strip
 
-_RESPONSE = (
-    "struct<output_text: variant, "
-    "output: array<struct<type: string, role: string, content: array<struct<text: string>>>>>"
+_RESPONSES = (
+    "array<struct<output_text: variant, seal: string, "
+    "output: array<struct<type: string, role: string, content: array<struct<text: variant>>>>>>"
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(response: Column | str) -> Column:
     """The response as a struct, or null unless it is exactly one JSON object."""
-    # Spark stops reading after the first value. Reaching a second one proves that no junk follows it.
-    followed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(",null]")))
-    values = F.try_variant_get(followed, "$", f"array<{_RESPONSE}>")
-    return let(values, lambda found: F.when(F.size(found) == 2, found[0]))
+
+    def only_object(seal: Column) -> Column:
+        # Spark stops reading after the first value. Reaching a seal that the response cannot contain, its own
+        # hash, proves that no junk follows it.
+        sealed = F.concat(F.lit("["), response, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+        # The first parser puts up with items of any shape, and the second with repeated keys.
+        tolerant = F.try_variant_get(F.try_parse_json(sealed), "$", _RESPONSES)
+        values = F.coalesce(tolerant, F.from_json(sealed, _RESPONSES, _STRICT_JSON))
+        return let(values, lambda found: F.when(F.get(found, 1)["seal"] == seal, F.get(found, 0)))
+
+    return let(F.xxhash64(response).cast("string"), only_object)
+
+
+def _string(value: Column) -> Column:
+    """A JSON value as text if it is a string, and otherwise null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def _messages(parsed: Column) -> Column:
@@ -30,7 +44,7 @@ def _messages(parsed: Column) -> Column:
 
 def _content_texts(items: Column) -> Column:
     """The non-empty texts of the items, in item order and then content order."""
-    texts = F.flatten(F.array_compact(items["content"]))["text"]
+    texts = F.transform(F.flatten(F.array_compact(items["content"]))["text"], _string)
     return F.coalesce(F.filter(texts, lambda text: text != ""), F.array())
 
 
@@ -50,12 +64,11 @@ def response_text(response: Column | str) -> Column:
         return F.struct(F.lit(place).alias("taken_from"), strip(text).alias("text"))
 
     def choose(parsed: Column) -> Column:
-        summary = parsed["output_text"].cast("string")
-        has_summary = (F.schema_of_variant(parsed["output_text"]) == "STRING") & (summary != "")
-        first_content = F.get(F.get(parsed["output"], 0)["content"], 0)["text"]
+        summary = _string(parsed["output_text"])
+        first_content = _string(F.get(F.get(parsed["output"], 0)["content"], 0)["text"])
         return (
             F.when(parsed.isNull(), taken_from("invalid", F.lit("")))
-            .when(has_summary, taken_from("output_text", summary))
+            .when(summary != "", taken_from("output_text", summary))
             .when(first_content.isNotNull(), taken_from("first_content", first_content))
             .otherwise(taken_from("messages", F.array_join(_content_texts(_messages(parsed)), "\n")))
         )

@@ -3,6 +3,8 @@
 import json
 import sys
 
+import pytest
+
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.ratings import response_ratings
 from pairsmith.functions.responses import assistant_texts, response_text
@@ -40,6 +42,8 @@ def test_assistant_texts(spark):
         reply(" a ", "", None, "\t", "b\nc"): ["a", "", "b\nc"],
         reply("question", role="user"): [],
         reply("a")[:-1]: [],
+        reply({"value": "x"}, 5, "text"): ["text"],
+        reply("a", None, {}).replace('"role"', '"id": 1, "id": 2, "role"'): ["a"],
         json.dumps({"output_text": "ignored"}): [],
         json.dumps({"output": mixed}): ["kept"],
         None: [],
@@ -50,10 +54,13 @@ def test_assistant_texts(spark):
 def test_response_text(spark):
     messages = [{"type": "reasoning"}, *json.loads(reply(" a ", "", "b ", role="user"))["output"]]
     invalid = [None, "", "5", '[{"output_text": "a"}]', '{"output_text": "a"} x', "{'output_text': 'a'}", "{},{}"]
+    invalid += ['{"output_text": "a"},null] junk', '{"a": 1, "a": 1}]', "null"]
     expected = {
         json.dumps({"output_text": " ", "output": messages}): ("output_text", ""),
         json.dumps({"output_text": "", "output": messages}): ("messages", "a \nb"),
         json.dumps({"output_text": 5, "output": "junk"}): ("messages", ""),
+        '{"id": 1, "id": 1, "output_text": "old", "output_text": "hi"}': ("output_text", "hi"),
+        reply({"value": "x"}, 5, "text"): ("messages", "text"),
         reply("", "later"): ("first_content", ""),
         **{response: ("invalid", "") for response in invalid},
     }
@@ -84,3 +91,9 @@ def test_prompts_from_a_table(spark):
     table = frame(spark, "prompt_texts", [("other", "x"), ("judge", "Rate.")])
     assert Prompts.from_table(table) == Prompts(None, None, "Rate.")
     assert Prompts.from_table(table, DEFAULT_PROMPTS) == Prompts(judge="Rate.")
+
+
+def test_a_repeated_task_is_refused(spark):
+    table = frame(spark, "prompt_texts", [("inject", "a"), ("backtranslate", "b"), ("judge", "c"), ("judge", "d")])
+    with pytest.raises(ValueError, match="more than one"):
+        Prompts.from_table(table)
