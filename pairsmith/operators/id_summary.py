@@ -1,6 +1,6 @@
-"""Blocking with a Bloom filter, for ID lists that are too long to send to every executor.
+"""Bloom filters, for ID lists that are too long to send to every executor.
 
-The filter is an ordinary table. An ID belongs to one row of it, its block, and sets one bit in each of
+A filter is an ordinary table. An ID belongs to one row of it, its block, and sets one bit in each of
 that row's 64-bit words. It is built by an aggregation and probed by a join, so it has no size limit.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.operators.columns import cast_text
-from pairsmith.operators.skew import broadcast_limit, lookup_join
+from pairsmith.operators.skew import broadcast_limit, fits_broadcast, lookup_join
 
 # At this load a word has fewer than half of its bits set, so it turns away most unlisted IDs.
 IDS_PER_BLOCK = 32
@@ -19,12 +19,42 @@ SPARE_WORDS = 2
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 
-def _block(n_blocks: int) -> Column:
-    return F.when(F.isnotnull("rid"), F.pmod(F.xxhash64("rid"), F.lit(n_blocks))).alias("_block")
+def _block(key: str, n_blocks: int) -> Column:
+    return F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), F.lit(n_blocks))).alias("_block")
 
 
-def _bit(word_no: int) -> Column:
-    return F.expr(f"shiftleft(1L, int(pmod(xxhash64(rid, {word_no:d}), 64)))")
+def _bit(key: str, word_no: int) -> Column:
+    return F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}, {word_no:d}), 64)))")
+
+
+def _summary(listed: DataFrame, key: str, n_blocks: int, n_words: int) -> DataFrame:
+    words = (F.bit_or(_bit(key, i)).alias(f"_word_{i}") for i in range(n_words))
+    return listed.groupBy(_block(key, n_blocks)).agg(*words)
+
+
+def _is_unlisted(key: str, n_words: int) -> Column:
+    """For a row joined with its block of the summary: true only if its key is certainly not listed."""
+    unlisted = F.isnull("_word_0")
+    for i in range(n_words):
+        unlisted |= F.col(f"_word_{i}").bitwiseAND(_bit(key, i)) == 0
+    return unlisted
+
+
+def probably_listed(
+    rows: DataFrame, listed: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Every row whose `key` is in `listed`, and a few others, without shuffling any row.
+
+    A list too long to broadcast is summed up in at most `max_broadcast_bytes`. Beyond that size the filter lets
+    more unlisted rows through, but never loses a listed one.
+    """
+    listed, n_words = listed.select(key), 5
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), key, "left_semi")
+    n_blocks = min(listed.count() // IDS_PER_BLOCK + 1, max_broadcast_bytes // (8 * (n_words + 1)))
+    summary = F.broadcast(_summary(listed, key, n_blocks, n_words))
+    probed = rows.select("*", _block(key, n_blocks)).join(summary, "_block")
+    return probed.filter(~_is_unlisted(key, n_words)).select(*rows.columns)
 
 
 def block_ids_approximately(
@@ -42,16 +72,13 @@ def block_ids_approximately(
         raise ValueError(f"The share of IDs that may be lost must lie between 0 and 1, not {loss_share}")
     n_ids = mentions.agg(F.approx_count_distinct("rid")).first()[0]
     n_blocks = n_ids // IDS_PER_BLOCK + 1
-    words = range(math.ceil(-math.log2(loss_share)) + SPARE_WORDS)
-    summary = mentions.groupBy(_block(n_blocks)).agg(*(F.bit_or(_bit(i)).alias(f"_word_{i}") for i in words))
+    n_words = math.ceil(-math.log2(loss_share)) + SPARE_WORDS
+    summary = _summary(mentions, "rid", n_blocks, n_words)
 
-    probes = cast_text(rows, ["rid"]).select("*", _block(n_blocks))
+    probes = cast_text(rows, ["rid"]).select("*", _block("rid", n_blocks))
     summary_bytes = 8 * n_blocks * len(summary.columns)
     if summary_bytes <= max_broadcast_bytes and broadcast_limit(summary) >= 0:
         probed = probes.join(F.broadcast(summary), "_block", "left")
     else:
         probed = lookup_join(probes, summary, ["_block"], "left")
-    unlisted = F.isnull("_word_0")
-    for i in words:
-        unlisted |= F.col(f"_word_{i}").bitwiseAND(_bit(i)) == 0
-    return probed.filter(unlisted).select(*rows.columns)
+    return probed.filter(_is_unlisted("rid", n_words)).select(*rows.columns)

@@ -1,4 +1,7 @@
-"""A Spark session for the command line and for local work. The library runs on any session."""
+"""A Spark session for the command line and for local work.
+
+The library needs a classic session, not Spark Connect: it asks the JVM for size estimates and file listings.
+"""
 
 import os
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -70,6 +71,15 @@ def written_tsv(folder):
     return header, records
 
 
+def records_in_order(folder):
+    """The data records of all part files, taken in order of name."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with open(part, encoding="utf-8", newline="") as file:
+            records += list(map(tuple, csv.reader(file, delimiter="\t")))[1:]
+    return records
+
+
 def reply(*texts, role="assistant"):
     """A model response with one message that holds the texts."""
     return json.dumps({"output": [{"type": "message", "role": role, "content": [{"text": t} for t in texts]}]})
@@ -108,3 +118,24 @@ def settings(spark, values):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark):
+    """Once the block has ended, the list holds the description of every plan that ran within it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(100)
+        return [recent.apply(position) for position in range(recent.size())]
+
+    last_before = max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last_before]
+
+
+def shuffled_columns(plans):
+    """The names of the columns that enter any shuffle of these plans."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
