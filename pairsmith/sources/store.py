@@ -1,7 +1,7 @@
 """Parquet tables that survive a stop: a job's finished stages, and tables that change by key.
 
-Nothing here is ever overwritten or removed. A table is written to a fresh folder and counts only once
-an empty marker file names that folder, so a stop at any moment leaves the earlier state readable.
+Nothing here is ever overwritten. A table is written to a fresh folder and counts only once an empty
+marker file names that folder, so a stop at any moment leaves the earlier state readable.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,16 +14,31 @@ from pyspark.sql.types import StructType
 
 from pairsmith.sources.filesystem import Location, fingerprint, literal_path
 
+PART = "hash_part"
+ROWS_PER_PART = 1_000_000
+
+_LEAST_PARTS = 8
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+def settings_digest(*settings: object) -> str:
+    """A short name for the settings under which something was made."""
+    return sha256(repr(settings).encode()).hexdigest()[:32]
+
+
 class Store:
-    """A folder of named tables, each written once, whole or not at all."""
+    """A folder of named tables, each written once, whole or not at all.
+
+    Only `names` lists the folder. Since one process writes at a time, `put` and `get` go by the last listing
+    and by what was written since, and so cost the same however many tables there are.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._listed: dict[str, str] | None = None
+        self._written: set[str] = set()
 
     def _markers(self, kind: str) -> list[str]:
         return Location(self.spark, f"{self.location}/{kind}").names()
@@ -32,27 +47,31 @@ class Store:
         Location(self.spark, f"{self.location}/{kind}/{name}").touch()
 
     def _folders(self) -> dict[str, str]:
-        return {folder.rpartition(".")[0]: folder for folder in self._markers("finished")}
+        if self._listed is None:
+            self._listed = {folder.rpartition(".")[0]: folder for folder in self._markers("finished")}
+        return self._listed
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the finished tables."""
+        self._listed = None
         return sorted(name for name in self._folders() if name.startswith(prefix))
 
     def put(self, name: str, rows: DataFrame) -> None:
-        """Store `rows`, unless a table of that name is already finished."""
+        """Store `rows`, unless a table of that name is already finished. A column `PART` divides them into folders."""
         if name not in self._folders():
             folder = f"{name}.{uuid4().hex}"
-            rows.write.parquet(f"{self.location}/tables/{folder}")
+            rows.write.parquet(f"{self.location}/tables/{folder}", partitionBy=PART if PART in rows.columns else None)
             self._mark("finished", folder)
+            self._folders()[name] = folder
+            self._written.add(name)
 
     def get(self, names: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
         """The rows of the named tables together. `schema` is needed if there may be no names."""
         if not names:
             # The limit tells Spark that there are no rows, so that it drops any join with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = self._folders()
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(literal_path(f"{self.location}/tables/{folders[name]}") for name in names))
+        return reader.parquet(*(literal_path(self.paths(name)[1]) for name in names))
 
     def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table of that name. It is built only if no earlier run finished it."""
@@ -62,6 +81,25 @@ class Store:
         self.put(name, rows)
         return self.get([name], rows.schema)
 
+    def paths(self, name: str) -> tuple[str, str]:
+        """A table's marker and its folder, in the order in which they can be removed safely."""
+        folder = self._folders()[name]
+        return f"{self.location}/finished/{folder}", f"{self.location}/tables/{folder}"
+
+    def retire(self, names: Sequence[str]) -> None:
+        """Remove those of the named tables that were written through this very object, and leave the others."""
+        for name in self._written.intersection(names):
+            for path in self.paths(name):
+                Location(self.spark, path).remove()
+            self._written.remove(name)
+            del self._folders()[name]
+
+    def setting(self, name: str, choose: Callable[[], int]) -> int:
+        """A number that is chosen once and then stays with the store."""
+        if not self._markers(name):
+            self._mark(name, str(choose()))
+        return int(self._markers(name)[0])
+
     def begin_run(self) -> int:
         """Record that a run has started on this store, and give its number, from 1."""
         run_no = len(self._markers("runs")) + 1
@@ -69,11 +107,10 @@ class Store:
         return run_no
 
     def tie_to(self, source: str, *settings: object) -> "Store":
-        """Fail if the store was filled from another input or with other settings, as it would be stale."""
-        origin = repr((fingerprint(self.spark, source), settings))
-        digest = sha256(origin.encode()).hexdigest()
+        """Fail if the store was filled from another input, model or settings, as it would be stale."""
+        digest = settings_digest(fingerprint(self.spark, source), *settings)
         if self._markers("origin") not in ([], [digest]):
-            raise ValueError(f"{self.location} holds work on another input or settings; use a new folder")
+            raise ValueError(f"{self.location} holds work on another input, model or settings; use a new folder")
         self._mark("origin", digest)
         return self
 
@@ -84,6 +121,9 @@ class KeyedTable:
     A change writes only the changed rows, so its cost does not grow with the table. Of the rows with
     one key, the highest in `precedence` counts, and then the one written last; making a change twice
     therefore changes nothing. One process writes at a time, while any number may read.
+
+    With `parted_by`, snapshots are divided by a hash of that column, which must not change for a key. Looking up
+    a few of its values then reads only their parts.
     """
 
     def __init__(
@@ -93,6 +133,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
         compact_after: int = 100,
+        parted_by: str | None = None,
     ):
         self.store = store
         self._schema = schema
@@ -100,6 +141,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._precedence = precedence
         self._compact_after = compact_after
+        self._parted_by = parted_by
 
     def _state(self) -> tuple[list[str], list[str], int]:
         """The newest snapshot if there is one, the change sets after it, and the version they add up to."""
@@ -108,7 +150,15 @@ class KeyedTable:
         changes = versions[versions.index(snapshot[0]) + 1 :] if snapshot else versions
         return snapshot, changes, int(versions[-1].split("-")[1]) if versions else 0
 
+    def _part(self, rows: DataFrame) -> Column:
+        """Each row's part. The number of parts is fixed by the size of the first snapshot."""
+        n_parts = self.store.setting("parts", lambda: max(rows.count() // ROWS_PER_PART, _LEAST_PARTS))
+        return F.pmod(F.xxhash64(self._parted_by), F.lit(n_parts)).alias(PART)
+
     def _put(self, version: int, kind: str, rows: DataFrame) -> None:
+        if kind == "snapshot" and self._parted_by:
+            # Unlike repartitioning, this lets several tasks write the part of a very frequent value.
+            rows = rows.select("*", self._part(rows)).hint("rebalance", PART)
         self.store.put(f"version-{version:012d}-{kind}", rows)
 
     def _typed_columns(self) -> list[Column]:
@@ -131,10 +181,22 @@ class KeyedTable:
         blanks = {name: F.lit(None) for name in self._fields.names if name not in self._keys}
         self.upsert(keys.select(self._keys).withColumns(blanks), delete_where=True)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only those whose key has changed since the snapshot are regrouped."""
+    def _snapshot(self, names: list[str], near: DataFrame | None) -> DataFrame:
+        if not (names and self._parted_by):
+            return self.store.get(names, self._schema)
+        rows = self.store.get(names, f"{self._schema}, {PART} bigint")
+        if near is not None:
+            parts = near.agg(F.collect_set(self._part(rows))).first()[0]
+            rows = rows.filter(F.col(PART).isin(parts))
+        return rows.drop(PART)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given `near`, at least those that share a value of `parted_by` with its rows.
+
+        Only rows whose key has changed since the snapshot are regrouped.
+        """
         snapshot_names, change_names, _ = self._state()
-        snapshot = self.store.get(snapshot_names, self._schema)
+        snapshot = self._snapshot(snapshot_names, near)
         if not change_names:
             return snapshot
         changes = self.store.get(change_names, f"{self._schema}, {_VERSION} bigint, {_DELETED} boolean")
@@ -152,6 +214,16 @@ class KeyedTable:
         winners = candidates.groupBy(self._keys).agg(winner.alias("winner")).select(*self._keys, "winner.*")
         return winners.filter(~F.col(_DELETED).eqNullSafe(True)).select(self._fields.names)
 
+    def superseded(self) -> list[str]:
+        """The versions before the snapshot before the newest. A reader has one whole compaction to finish with them."""
+        versions = self.store.names("version-")
+        snapshots = [at for at, name in enumerate(versions) if name.endswith("-snapshot")]
+        return versions[: snapshots[-2]] if len(snapshots) > 1 else []
+
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot, after which no earlier version is read any more."""
+        """Fold the change sets into a new snapshot, and remove the superseded versions that this run wrote.
+
+        Those of earlier runs stay; `superseded` and `Store.paths` name them for whoever looks after the storage.
+        """
         self._put(self._state()[2], "snapshot", self.read())
+        self.store.retire(self.superseded())

@@ -33,7 +33,7 @@ def grow_train_set(
 
 def train_table(spark: SparkSession, location: str) -> KeyedTable:
     """The table that `delete_listed_rows` keeps."""
-    return KeyedTable(Store(spark, location), TABLES["labelled_pairs"], ["row_id"])
+    return KeyedTable(Store(spark, location), TABLES["labelled_pairs"], ["row_id"], parted_by="rid")
 
 
 def delete_listed_rows(
@@ -44,7 +44,7 @@ def delete_listed_rows(
     table.create(starting_rows)
 
     def delete(mentions: DataFrame, _: int) -> None:
-        table.delete(keep_ids(table.read(), mentions.distinct()))
+        table.delete(keep_ids(table.read(near=mentions), mentions.distinct()))
 
     run_stream(id_mentions(lines), table.store, delete, interval)
     return table.read()

@@ -55,6 +55,35 @@ def test_a_stop_during_a_change_leaves_the_table_as_it_was(spark, tmp_path, monk
     assert bag(table.read()) == bag([(0, 0), (1, 7)])
 
 
+def test_a_few_values_read_only_their_parts(spark, tmp_path):
+    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by="value")
+    table.create(frame(spark, SCHEMA, [(key, key // 2) for key in range(400)]))
+    wanted = frame(spark, "value int", [(7,)])
+    reopened = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by="value")
+    near = reopened.read(near=wanted)
+    assert near.select(F.input_file_name()).distinct().count() == 1 < len(table.read().inputFiles())
+    reopened.delete(near.join(wanted, "value"))
+    reopened.compact()
+    assert bag(table.read()) == bag((key, key // 2) for key in range(400) if key not in (14, 15))
+
+
+def test_compaction_retires_only_what_this_run_wrote(spark, tmp_path):
+    KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"]).create(frame(spark, SCHEMA, [(0, 0)]))
+    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], compact_after=1)
+    for key in (1, 2, 3):
+        read_before = table.read()
+        table.upsert(frame(spark, SCHEMA, [(key, 0)]))
+        assert read_before.count() == key
+    assert [name.removeprefix("version-").lstrip("0") for name in table.store.names()] == [
+        "-snapshot",
+        "2-snapshot",
+        "3-changes",
+        "3-snapshot",
+    ]
+    assert len(list((tmp_path / "tables").iterdir())) == 4 == table.read().count()
+    assert table.superseded() == table.store.names()[:1]
+
+
 def test_folder_listing(spark, tmp_path):
     assert Location(spark, tmp_path).names() == Location(spark, tmp_path / "absent").names() == []
     names = sorted(["a,b", "c}", "d e\n", ",file", "_SUCCESS"])
