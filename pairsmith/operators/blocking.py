@@ -67,6 +67,7 @@ def blocklist_coverage(lines: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
 
 def id_spelling_leaks(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that escape the list only by their ID's spelling, each with the `listed_id` that was meant."""
-    spellings = ids.groupBy(plain_id("rid").alias("plain")).agg(F.min("rid").alias("listed_id"))
-    unblocked = block_ids(rows.select("row_id", "rid"), ids).withColumn("plain", plain_id("rid"))
-    return lookup_join(unblocked, spellings, ["plain"], "inner").drop("plain")
+    spellings = ids.groupBy(plain_id("rid").alias("plain")).agg(F.collect_set("rid").alias("listed"))
+    alike = lookup_join(rows.select("row_id", "rid", plain_id("rid").alias("plain")), spellings, ["plain"], "inner")
+    unblocked = alike.filter(~F.array_contains("listed", F.col("rid")))
+    return unblocked.select("row_id", "rid", F.array_min("listed").alias("listed_id"))
