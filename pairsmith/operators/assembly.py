@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.operators.columns import cast_text, require_columns, select_contract
-from pairsmith.schemas import PAIR_COLUMNS
+from pairsmith.schemas import PAIR_COLUMNS, ROW_ORDER
 
 
 def promote_injected(injected: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def promote_injected(injected: DataFrame) -> DataFrame:
 
 
 def assemble_dataset(injected: DataFrame, clean: DataFrame) -> DataFrame:
-    """Every row of both tables or streams, with its `origin`, and its `row_id` if both have one.
+    """Every row of both tables or streams, with its `origin`, and its `row_id` and order if both have them.
 
     Nothing is filtered or deduplicated: a blank injection stays under its error label.
     """
-    ids = ["row_id"] if "row_id" in injected.columns and "row_id" in clean.columns else []
+    ids = [name for name in ("row_id", ROW_ORDER) if name in injected.columns and name in clean.columns]
 
     def tagged(rows: DataFrame, origin: str) -> DataFrame:
         pairs = cast_text(select_contract(rows, [*ids, *PAIR_COLUMNS]), PAIR_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsmith.functions.text import is_blank, is_missing
 from pairsmith.operators.assembly import assemble_dataset
 from pairsmith.operators.blocking import assign_splits
-from pairsmith.operators.columns import head_rows, require_columns
+from pairsmith.operators.columns import require_columns, row_order
 from pairsmith.schemas import LABELS, PAIR_COLUMNS
 
 LABEL = "target_err"
@@ -27,7 +27,8 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
     """The first `n` rows, numbered from 1 as `row_no`."""
     if n < 1:
         raise ValueError(f"A preview needs at least one row, not {n}")
-    return head_rows(rows, n).select(F.row_number().over(Window.orderBy("row_id")).alias("row_no"), "*")
+    order = row_order(rows)
+    return rows.orderBy(order).limit(n).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
 
 def label_distribution(rows: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions.text import is_blank, strip
+from pairsmith.schemas import ROW_ORDER
+
+# So many first rows may be brought together in one task.
+ROWS_IN_ONE_TASK = 10_000
+_DIGIT_BITS = 16
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,6 +51,33 @@ def filter_filled(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(~is_blank(column))
 
 
-def head_rows(rows: DataFrame, n: int, order_by: str = "row_id") -> DataFrame:
-    """The first `n` rows, found without sorting the table. An `n` below 1 means all rows."""
-    return rows.orderBy(order_by).limit(n) if n > 0 else rows
+def row_order(rows: DataFrame) -> str:
+    """The column by which the rows are in order."""
+    return ROW_ORDER if ROW_ORDER in rows.columns else "row_id"
+
+
+def order_by_group(rows: DataFrame, group: Column | int) -> DataFrame:
+    """Note a new order: by ascending `group`, and within each group as before."""
+    before = F.col(ROW_ORDER) if ROW_ORDER in rows.columns else F.array("row_id")
+    return rows.withColumn(ROW_ORDER, F.array_prepend(before, F.lit(group).cast("bigint")))
+
+
+def _nth_id(rows: DataFrame, n: int) -> int:
+    """The `n`-th smallest `row_id`, or the largest if there are fewer. It is found digit by digit, from counts."""
+    prefix, candidates = 0, rows
+    for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        block = F.shiftright("row_id", shift)
+        counts = sorted(candidates.groupBy(block).count().take(2**_DIGIT_BITS))
+        for prefix, count in counts:
+            if n <= count or prefix == counts[-1][0]:
+                break
+            n -= count
+        candidates = rows.filter(F.col("row_id").between(prefix << shift, ((prefix + 1) << shift) - 1))
+    return prefix
+
+
+def head_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first `n` rows by `row_id`, or all for an `n` below 1. Many rows stay in the tasks where they are."""
+    if n > ROWS_IN_ONE_TASK:
+        return rows.filter(F.col("row_id") <= _nth_id(rows, n))
+    return rows.orderBy("row_id").limit(n) if n > 0 else rows

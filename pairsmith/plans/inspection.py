@@ -6,28 +6,45 @@ from pyspark.sql import functions as F
 from pairsmith.operators import audit
 from pairsmith.plans.job import JobResult, check_output, count_where, finish
 from pairsmith.schemas import PAIR_COLUMNS
-from pairsmith.sources.filesystem import Location
+from pairsmith.sources.filesystem import Location, data_files
 from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tables import load_rows, save_rows
+from pairsmith.sources.tables import load_head, load_rows, save_stage
+from pairsmith.sources.tsv import cells
+from pairsmith.sources.tsv_heads import split_heads
 from pairsmith.sources.tsv_records import split_files, split_texts
 
 
 def preview(spark: SparkSession, dataset: str, n_rows: int = 10) -> JobResult:
-    """Give the first rows of a dataset, as a sanity check."""
-    return finish("preview", audit.preview(load_rows(spark, dataset, PAIR_COLUMNS).drop("file_id"), n_rows))
+    """Give the first rows of a dataset with any columns, as a sanity check."""
+    return finish("preview", audit.preview(load_head(spark, dataset, n_rows), n_rows).select("row_no", "record.*"))
+
+
+def preview_files(spark: SparkSession, path: str, n_records: int = 10) -> JobResult:
+    """Give the first records of each headed TSV file at `path`, cell by cell, and list the files that cannot be shown.
+
+    Damage after those records changes nothing, as the rest of a file is not read.
+    """
+    uri = Location(spark, path).require().uri
+    if not (files := data_files(spark, path)):
+        raise FileNotFoundError(f"No data files in {uri}")
+    rows, rejected = cells(split_heads(spark, files, n_records))
+    not_shown = dict(rejected.orderBy("file_path").take(len(files)))
+    return finish("preview_files", rows.orderBy("file_path", "record_no", "column_no"), not_shown=not_shown)
 
 
 def audit_files(spark: SparkSession, *paths: str) -> JobResult:
     """Count rows, columns, labels and missing values of TSV files with any schemas.
 
     A folder stands for the files in it, and gets their totals under a null `file_path`. An absent or
-    unreadable file is reported, and the others go on.
+    unreadable file is reported, and the others go on. Every path gets a row: an empty folder, or a file that
+    Spark passes over because its name starts with '_' or '.', counts as unreadable.
     """
     paths = list(dict.fromkeys(map(str, paths)))
     absent = {path for path in paths if not Location(spark, path).exists()}
-    no_texts = [(path, path, None) for path in absent]
+    present = [path for path in paths if path not in absent and data_files(spark, path)]
+    no_texts = [(path, path, None if path in absent else "") for path in set(paths) - set(present)]
     records = split_texts(spark.createDataFrame(no_texts, "path string, file_path string, file_text string"))
-    if present := [path for path in paths if path not in absent]:
+    if present:
         records = records.unionByName(split_files(spark, present, pass_over_errors=True).drop("file_id"))
     findings = materialize(audit.audit_records(records, ["path", "file_path"]), "audit")
     folders = [path for path in present if not Location(spark, path).is_file()]
@@ -41,12 +58,13 @@ def audit_files(spark: SparkSession, *paths: str) -> JobResult:
 
 
 def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) -> JobResult:
-    """Write the sound rows unchanged, and the others with their problems to a quarantine."""
+    """Write the sound rows unchanged with all their columns, and the others with their problems to a quarantine."""
     check_output(spark, output, dataset, quarantine)
     check_output(spark, quarantine, dataset, output)
-    rows = audit.validate_rows(load_rows(spark, dataset, PAIR_COLUMNS))
+    rows = audit.validate_rows(load_rows(spark, dataset, PAIR_COLUMNS, whole=True))
     is_valid = F.col("is_valid")
-    save_rows(rows.filter(is_valid).select(*PAIR_COLUMNS), output)
-    save_rows(rows.filter(~is_valid).select("row_id", *PAIR_COLUMNS, "problems"), quarantine)
+    save_stage(rows.filter(is_valid), ["record.*"], output)
+    set_aside = rows.filter(~is_valid).withColumn("record", F.col("record").dropFields("row_id", "problems"))
+    save_stage(set_aside, ["row_id", "record.*", "problems"], quarantine)
     counts = count_where(rows, valid_rows=is_valid, quarantined_rows=~is_valid, **audit.row_rules())
     return finish("validate", rows, **counts)

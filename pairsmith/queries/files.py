@@ -60,6 +60,12 @@ def audit_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return audit_records(split_texts(headed), by=["tsv_id", "file_path"])
 
 
+def preview_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten records of every headed file, cell by cell under the file's own columns."""
+    headed = tables.read_table(spark, folder, "tsv_files").filter(F.col("stage") != _HEADERLESS_STAGE)
+    return tsv.cells(split_texts(headed.select("tsv_id", "file_text"), n_records=10)).rows
+
+
 def read_id_list(spark: SparkSession, folder: str) -> DataFrame:
     """The set of evaluation IDs."""
     return tables.read_id_list(spark, tables.table_path(folder, "eval_id_lines"))

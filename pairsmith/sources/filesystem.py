@@ -44,14 +44,19 @@ class Location:
         self._system.createNewFile(self._path)
 
     def remove(self) -> None:
-        """Delete a folder with its content. Only for scratch folders that this run made."""
+        """Delete a folder with its content. Only for what this run made."""
         self._system.delete(self._path, True)
 
 
+def metadata_path(uri: str) -> str:
+    """A file's URI as the column `_metadata` spells it."""
+    return re.sub(r"^(\w+:)///", r"\1/", uri)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The sorted URIs of the files that Spark reads at `path`, at any depth, spelled as in `_metadata`."""
     listed = spark.read.text(literal_path(path), recursiveFileLookup=True).inputFiles()
-    return sorted(re.sub(r"^(\w+:)///", r"\1/", uri) for uri in listed)
+    return sorted(map(metadata_path, listed))
 
 
 def fingerprint(spark: SparkSession, path: str) -> int | None:

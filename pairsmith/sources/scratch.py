@@ -23,10 +23,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def lasting_path(spark: SparkSession, purpose: str) -> str:
     """A location that nothing has used yet. All those of one application share a parent folder."""
     application = spark.sparkContext.applicationId
-    path = f"{_shared_folder(spark).rstrip('/')}/pairsmith-{application}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/pairsmith-{application}/{purpose}-{uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A `lasting_path` that the enclosing `scratch_scope`, if there is one, removes."""
+    path = lasting_path(spark, purpose)
     _made_in_scope.get([]).append(path)
     return path
 

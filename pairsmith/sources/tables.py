@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsmith.operators.blocking import listed_ids
-from pairsmith.operators.columns import require_columns, select_contract
+from pairsmith.operators.columns import require_columns, row_order, select_contract
 from pairsmith.operators.skew import lookup_join
-from pairsmith.schemas import JUDGED_COLUMNS, TABLES
+from pairsmith.schemas import JUDGED_COLUMNS, ROW_IDENTITY, ROW_ORDER, TABLES
 from pairsmith.sources.filesystem import Location, data_files, literal_path
+from pairsmith.sources.scratch import lasting_path
 from pairsmith.sources.tsv import (
+    bind_columns,
     check_replaceable,
-    read_tsv,
-    read_tsv_headerless,
     read_written_tsv,
     type_ratings,
+    whole_record,
     write_tsv,
 )
-from pairsmith.sources.tsv_records import list_files
+from pairsmith.sources.tsv_heads import split_heads
+from pairsmith.sources.tsv_records import list_files, split_files
 
 # A `row_id` holds the file's number above this many bits for the record's number.
 _RECORD_BITS = 40
@@ -35,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(literal_path(table_path(folder, name)))
 
 
-def _named_parquet(path: str) -> bool:
+def named_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
@@ -44,38 +46,70 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     uri = Location(spark, path).require().uri
     if not (files := data_files(spark, path)):
         raise FileNotFoundError(f"No data files in {uri}")
-    return _named_parquet(path) or _named_parquet(files[0])
+    return named_parquet(path) or named_parquet(files[0])
 
 
 def _row_id(record_no: Column) -> Column:
     return (F.shiftleft("file_id", _RECORD_BITS) + record_no).alias("row_id")
 
 
-def _load_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def _load_parquet(spark: SparkSession, path: str, columns: Sequence[str], whole: bool) -> DataFrame:
     rows = require_columns(spark.read.parquet(literal_path(path)), columns)
+    wanted = [*columns, *[ROW_ORDER] * (ROW_ORDER in rows.columns), *[F.struct("*").alias("record")] * whole]
     if {"row_id", "file_id"} <= set(rows.columns):
-        return rows.select("row_id", "file_id", *columns)
-    placed = rows.select("_metadata.file_path", "_metadata.row_index", *columns)
+        return rows.select("row_id", "file_id", *wanted)
+    placed = rows.select("_metadata.file_path", "_metadata.row_index", *wanted)
     in_files = lookup_join(placed, list_files(spark, [path]), ["file_path"], "inner", identity=["row_index"])
-    return in_files.select(_row_id(F.col("row_index") + 1), "file_id", *columns)
+    return in_files.select(_row_id(F.col("row_index") + 1), "file_id", *placed.columns[2:])
 
 
-def _load_tsv(spark: SparkSession, path: str, columns: Sequence[str], headed: bool) -> DataFrame:
-    rows, rejected = (read_tsv if headed else read_tsv_headerless)(spark, path, columns)
-    if examples := rejected.take(_REJECTS_IN_MESSAGE):
-        raise ValueError("Unusable input: " + "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples))
-    return rows.select(_row_id(F.col("record_no")), "file_id", *columns)
+def _accepted(records: DataFrame, columns: Sequence[str], whole: bool) -> DataFrame:
+    """The rows of a record table with their IDs. If any file is unusable, all such are listed in a stored table."""
+    rejected = bind_columns(records, columns).rejected.select("file_path", "reason")
+    if examples := rejected.orderBy("file_path").take(_REJECTS_IN_MESSAGE):
+        listing = lasting_path(records.sparkSession, "rejected-files")
+        write_tsv(rejected, listing)
+        named = "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples)
+        raise ValueError(f"Unusable input files: {rejected.count()}, all listed in {listing}. They begin with {named}")
+    rows = bind_columns(records.withColumn("record", whole_record(records)) if whole else records, columns).rows
+    return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *["record"] * whole)
 
 
-def load_rows(spark: SparkSession, path: str, columns: Sequence[str], headed: bool = True) -> DataFrame:
-    """A stage's input, from Parquet or TSV: `row_id`, `file_id` and `columns`.
+def load_rows(
+    spark: SparkSession, path: str, columns: Sequence[str], headed: bool = True, whole: bool = False
+) -> DataFrame:
+    """A stage's input, from Parquet or TSV: `row_id`, `file_id`, `columns`, and any `row_order` that it has.
 
     Unless a Parquet table brings its own, the two IDs are made from the files' order and the records'
-    positions, so they are the same on every run. A missing path, a missing column or a damaged file fails.
+    positions, so they are the same on every run. With `whole`, the struct `record` holds all of the input's
+    columns, whatever their names. A missing path, a missing column or a damaged file fails.
     """
     if _holds_parquet(spark, path):
-        return _load_parquet(spark, path, columns)
-    return _load_tsv(spark, path, columns, headed)
+        return _load_parquet(spark, path, columns, whole)
+    return _accepted(split_files(spark, [path], None if headed else columns), columns, whole)
+
+
+def load_head(spark: SparkSession, path: str, n_rows: int) -> DataFrame:
+    """Whole rows, as from `load_rows`, among which are the first `n_rows`. Of TSV files only the start is read."""
+    if _holds_parquet(spark, path):
+        return _load_parquet(spark, path, [], whole=True)
+    files, n_files = data_files(spark, path), 1
+    while True:
+        heads = split_heads(spark, files[:n_files], n_rows)
+        if n_files >= len(files) or heads.filter("record_no > 0").count() >= n_rows:
+            file_id = F.array_position(F.lit(files[:n_files]), F.col("file_path")) - 1
+            return _accepted(heads.withColumn("file_id", file_id), [], whole=True)
+        n_files *= 2
+
+
+def load_numbered(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of headed TSV files, after a `record_no` that counts on from file to file in order of name."""
+    rows = _accepted(split_files(spark, [path]), [], whole=True)
+    # The window has one row per file.
+    before = F.sum("count").over(Window.orderBy("file_id")) - F.col("count")
+    shifts = rows.groupBy("file_id").count().select("file_id", (before - _row_id(F.lit(0))).alias("shift"))
+    record_no = (F.col("row_id") + F.col("shift")).alias("record_no")
+    return lookup_join(rows, shifts, ["file_id"], "inner").select(record_no, "record.*")
 
 
 def load_rated_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -107,15 +141,26 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
 
 def save_rows(rows: DataFrame, path: str) -> None:
     """Replace `path` by the rows: as Parquet if its name ends in '.parquet', and otherwise as TSV."""
-    if _named_parquet(path):
+    if named_parquet(path):
         check_replaceable(rows.sparkSession, path)
         rows.write.parquet(str(path), mode="overwrite")
     else:
         write_tsv(rows, path)
 
 
+def save_stage(rows: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Save `columns` in the rows' order, which no partitioning changes. `record.*` stands for a whole record.
+
+    A Parquet table also keeps the rows' IDs and order, so the next stage meets the same rows again.
+    """
+    if named_parquet(path):
+        own = rows.select(*columns).columns
+        columns = [*(name for name in ROW_IDENTITY if name in rows.columns and name not in own), *columns]
+    save_rows(rows.orderBy(row_order(rows)).select(*columns), path)
+
+
 def saved_rows(rows: DataFrame, path: str) -> DataFrame:
     """What the files hold after `save_rows(rows, path)`."""
-    if _named_parquet(path):
+    if named_parquet(path):
         return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
     return read_written_tsv(rows.sparkSession, path, rows.schema)

@@ -5,10 +5,11 @@ is null.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,50 @@ def bind_columns(records: DataFrame, columns: Sequence[str], na_values: Sequence
     )
 
 
+def whole_record(records: DataFrame) -> Column:
+    """For a record table, a struct with every column that any of its files has, in the order of first appearance.
+
+    A name that a header repeats is repeated. Only the distinct headers are fetched.
+    """
+    files = records.filter("record_no = 0 AND problem IS NULL")
+    headers = files.groupBy("header").agg(F.min("file_path").alias("first")).orderBy("first")
+    columns: dict[tuple[str, int], None] = {}
+    for header, _ in headers.toLocalIterator():
+        seen = Counter()
+        for name in header:
+            columns[name, seen[name]] = None
+            seen[name] += 1
+
+    def value(name: str, repeat: int) -> Column:
+        position = F.array_position("header", name).cast("int") - 1
+        if repeat:
+            position = F.get(F.array_compact(F.transform("header", lambda own, at: F.when(own == name, at))), repeat)
+        return F.nullif(F.get("fields", position), F.lit("")).alias(name)
+
+    return F.struct(*(value(*column) for column in columns))
+
+
+def cells(records: DataFrame) -> TsvContent:
+    """A record table as one row per record and column: `column_no`, `column_name` and `value`.
+
+    A file with only a header shows its columns under record number 0.
+    """
+    identity = [name for name in records.columns if name not in RECORD_COLUMNS]
+    is_data = F.col("record_no") > 0
+    has_data = F.some(is_data).over(Window.partitionBy(*identity))
+    shown = records.filter(F.isnull("problem")).withColumn("has_data", has_data).filter(is_data | ~F.col("has_data"))
+    return TsvContent(
+        rows=shown.select("*", F.posexplode("header").alias("position", "column_name")).select(
+            *identity,
+            F.col("record_no").cast("int").alias("record_no"),
+            (F.col("position") + 1).alias("column_no"),
+            "column_name",
+            F.when(is_data, F.nullif(F.get("fields", "position"), F.lit(""))).alias("value"),
+        ),
+        rejected=records.filter(F.isnotnull("problem")).select(*identity, F.col("problem").alias("reason")),
+    )
+
+
 def read_tsv(
     spark: SparkSession, source: TsvSource, columns: Sequence[str], na_values: Sequence[str] = ()
 ) -> TsvContent:

@@ -1,21 +1,35 @@
 """Finding the records of TSV files that are too long for one task.
 
 Such a file is read line by line, but whether a line break ends a record depends on every quote before
-it. So each block of lines is first scanned for both ways that it could start, outside or inside quotes.
-A scan over the blocks' outcomes, one row each, then says which way is true.
+it. So each input split is first summed up for both ways that it could start, outside or inside quotes.
+A scan over those summaries, one row each, says which way is true, and a second read makes the records.
+Lines stay in the task that reads them; only those of records with quoted line breaks are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
 from pairsmith.operators.skew import lookup_join
 from pairsmith.sources.scratch import materialize
 
-# A block has at most 2**12 lines, which is as many as a window holds without a spillable buffer.
-BLOCK_BITS = 12
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Two stray quotes this far apart would make a value that no task can hold, so their file is rejected.
+MAX_RECORD_BYTES = 2**30
 
 _CASES = ("outside", "inside")
+_SPLIT = ["file_path", "file_block_start"]
+_PLACE = (
+    "line_no bigint, starts_quoted_if_outside boolean, starts_quoted_if_inside boolean, "
+    "begun_if_outside bigint, begun_if_inside bigint"
+)
 
 
 def _either(inside: Column, name: str) -> Column:
@@ -27,97 +41,102 @@ def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
 
 
-def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Work out whether each piece of a text starts in quotes, for either way that the first piece starts.
+def _quoted_after(if_outside: np.ndarray, if_inside: np.ndarray, at_first: np.ndarray) -> np.ndarray:
+    """Whether each piece of a text ends in quotes; a row for each state in the column `at_first`.
 
-    A piece comes with `ends_quoted_if_outside` and `ends_quoted_if_inside`. If they agree, it settles
-    the state whatever came before; otherwise it keeps or flips it. So the state before a piece is that
-    of the last settling piece, flipped once for each flipping piece since.
+    A piece comes with how it ends if it starts outside or inside quotes. If the two agree, it settles the state
+    whatever came before; otherwise it keeps or flips it. So the state after a piece is that of the last settling
+    piece, flipped once for each flipping piece since.
     """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    if_outside, if_inside = F.col("ends_quoted_if_outside"), F.col("ends_quoted_if_inside")
-    flipped = F.col("flipped")
-    settled = F.last(F.when(if_outside == if_inside, if_inside != flipped), ignorenulls=True).over(earlier)
-    starts = {
-        "starts_quoted_if_outside": F.coalesce(settled, F.lit(False)) != flipped,
-        "starts_quoted_if_inside": F.coalesce(settled, F.lit(True)) != flipped,
-    }
-    flips = F.count_if(if_outside & ~if_inside).over(earlier)
-    return pieces.withColumn("flipped", flips % 2 == 1).withColumns(starts).drop("flipped")
-
-
-def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Give each line its quote state and the records `begun` so far, for both ways its block may start."""
+    flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
+    settling = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(flipped)), -1))
+    return np.where(settling < 0, at_first, (if_inside ^ flipped)[settling]) ^ flipped
+
+
+def _places(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """The `_PLACE` of each line in its split, from lines that come in the order in which they were read."""
+    current, names = None, [field.split()[0] for field in _PLACE.split(",")]
+    for batch in batches:
+        splits, if_outside, if_inside, is_empty = (column.to_numpy(zero_copy_only=False) for column in batch)
+        parts = []
+        for run in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
+            if splits[run[0]] != current:
+                current, n_lines, quoted, begun = splits[run[0]], 0, np.array([[False], [True]]), np.zeros((2, 1), int)
+            quoted = np.hstack((quoted[:, -1:], _quoted_after(if_outside[run], if_inside[run], quoted[:, -1:])))
+            begun = begun[:, -1:] + np.cumsum(~quoted[:, :-1] & ~is_empty[run], axis=1)
+            parts.append(pa.StructArray.from_arrays([n_lines + run - run[0], *quoted[:, :-1], *begun], names))
+            n_lines += len(run)
+        yield pa.concat_arrays(parts)
+
+
+def _scan_splits(scan: DataFrame) -> DataFrame:
+    """Give each line its quote state and the records `begun` so far, for both ways that its split may start."""
     line = F.col("line")
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     endings = {
         "ends_quoted_if_outside": tsv.ends_in_quotes(line),
         "ends_quoted_if_inside": ~line.contains('"') | tsv.ends_in_quotes(F.concat(F.lit('"'), line)),
     }
-    begun = {
-        f"begun_if_{case}": F.count_if(~F.col(f"starts_quoted_if_{case}") & ~_is_empty(line)).over(so_far)
-        for case in _CASES
-    }
-    scanned = _carry_quotes(lines.withColumns(endings), in_block)
-    return scanned.withColumns({**begun, "is_utf8": F.is_valid_utf8(line)})
+    # Marked so that Spark moves no filter before it: it counts lines, and must see them all.
+    place = F.arrow_udf(_places, _PLACE).asNondeterministic()(F.xxhash64(*_SPLIT), *endings, _is_empty(line))
+    split = [f"_metadata.{name}" for name in (*_SPLIT, "file_block_length")]
+    lines = scan.select(*split, F.col("value").alias("line")).withColumns(endings)
+    return lines.withColumn("place", place).select(*lines.columns, "place.*")
 
 
-def _chain_blocks(scanned: DataFrame) -> DataFrame:
-    """One row per block: how it really starts, how many records come before it, and its file's `problem`."""
+def _chain_splits(scanned: DataFrame) -> DataFrame:
+    """One row per split: how it really starts, how many records come before it, and its file's `problem`."""
     at_end = {}
     for case in _CASES:
         at_end[f"ends_quoted_if_{case}"] = _either(F.col(f"starts_quoted_if_{case}"), "ends_quoted")
         at_end[f"begun_if_{case}"] = F.col(f"begun_if_{case}")
-    blocks = scanned.groupBy("file_path", "block").agg(
-        F.every("is_utf8").alias("is_utf8"),
+    splits = scanned.groupBy(*_SPLIT, "file_block_length").agg(
+        F.every(F.is_valid_utf8("line")).alias("is_utf8"),
+        F.some("ends_quoted_if_outside").alias("has_open_quote"),
         *(F.max_by(value, "line_no").alias(name) for name, value in at_end.items()),
     )
     whole_file = Window.partitionBy("file_path")
-    in_file = whole_file.orderBy("block")
-    inside = F.col("starts_quoted_if_outside")
+    earlier = whole_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # The rule of `_quoted_after`, with splits for pieces.
+    if_outside, if_inside, flipped = F.col("ends_quoted_if_outside"), F.col("ends_quoted_if_inside"), F.col("flipped")
+    settled = F.last(F.when(if_outside == if_inside, if_inside != flipped), ignorenulls=True).over(earlier)
+    inside = F.col("split_starts_quoted")
     begun = _either(inside, "begun")
-    unclosed = F.max_by(_either(inside, "ends_quoted"), "block").over(whole_file)
-    return _carry_quotes(blocks, in_file).select(
-        "file_path",
-        "block",
-        inside.alias("block_starts_quoted"),
-        (F.sum(begun).over(in_file) - begun).alias("begun_before"),
-        tsv.text_problem(F.every("is_utf8").over(whole_file), unclosed).alias("problem"),
+    unclosed = F.max_by(_either(inside, "ends_quoted"), "file_block_start").over(whole_file)
+    swallowed = F.sum(F.when(inside & (begun == 0), F.col("file_block_length")))
+    too_long = F.when(F.max("swallowed").over(whole_file) > MAX_RECORD_BYTES, "record_too_long")
+    return (
+        splits.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(earlier) % 2 == 1)
+        .withColumn("split_starts_quoted", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("begun_before", F.zeroifnull(F.sum(begun).over(earlier)))
+        .withColumn("swallowed", swallowed.over(Window.partitionBy("file_path", "begun_before")))
+        .withColumn("problem", F.coalesce(tsv.text_problem(F.every("is_utf8").over(whole_file), unclosed), too_long))
+        .select(*_SPLIT, "split_starts_quoted", "begun_before", "has_open_quote", "problem")
     )
 
 
-def _join_lines(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The records of the given blocks. Only those of several lines are shuffled."""
-    line, block_starts_quoted = F.col("line"), F.col("block_starts_quoted")
-    starts_quoted = _either(block_starts_quoted, "starts_quoted")
-    lines = lookup_join(scanned, blocks, ["file_path", "block"], "inner", identity=["line_no"]).withColumns(
+def _join_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records of the given splits."""
+    line, split_starts_quoted = F.col("line"), F.col("split_starts_quoted")
+    starts_quoted = _either(split_starts_quoted, "starts_quoted")
+    lines = lookup_join(scanned, splits, _SPLIT, "inner", identity=["line_no"]).withColumns(
         {
-            "record_no": F.col("begun_before") + _either(block_starts_quoted, "begun"),
+            "record_no": F.col("begun_before") + _either(split_starts_quoted, "begun"),
             "is_part": starts_quoted | _either(starts_quoted, "ends_quoted"),
         }
     )
-    glued = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
-    joined = lines.filter("is_part").groupBy("file_path", "record_no").agg(glued.alias("line"))
-    single = lines.filter(~F.col("is_part") & ~_is_empty(line)).select(joined.columns)
+    records = lines.filter(~F.col("is_part") & ~_is_empty(line)).select("file_path", "record_no", "line")
+    if not splits.filter("has_open_quote").isEmpty():
+        glued = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", line)))["line"], "\n")
+        records = records.union(lines.filter("is_part").groupBy("file_path", "record_no").agg(glued))
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    records = single.unionByName(joined).withColumn("line", without_cr)
-    return records.select("file_path", "record_no", tsv.fields(line).alias("fields"))
+    return records.withColumn("line", without_cr).select("file_path", "record_no", tsv.fields(line).alias("fields"))
 
 
-def split_lines(scan: DataFrame, block_bits: int = BLOCK_BITS) -> tuple[DataFrame, DataFrame]:
+def split_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From a text scan that ends lines at LF: each `file_path` with its `problem`, and the sound files' records.
 
     Records have their `fields` and a `record_no` that counts from 1, any header included.
     """
-    # Taken straight from the scan, the running ID follows file order and is the same if a task runs again.
-    numbered = scan.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
-    block = F.struct("file_block_start", F.shiftright("line_no", block_bits).alias("part"))
-    scanned = materialize(_scan_blocks(numbered.withColumn("block", block).drop("file_block_start")), "tsv-lines")
-    blocks = materialize(_chain_blocks(scanned), "tsv-blocks")
-    return blocks.select("file_path", "problem").distinct(), _join_lines(scanned, blocks.filter(F.isnull("problem")))
+    scanned = _scan_splits(scan)
+    splits = materialize(_chain_splits(scanned), "tsv-splits")
+    return splits.select("file_path", "problem").distinct(), _join_lines(scanned, splits.filter(F.isnull("problem")))

@@ -11,63 +11,66 @@ The result is a *record table*. Beside the columns that identify the file, it ha
     fields      the record's values
 """
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
 from pairsmith.functions.once import let
 from pairsmith.operators.skew import lookup_join
-from pairsmith.sources.filesystem import Location, data_files, lies_within, literal_path
+from pairsmith.sources.filesystem import Location, data_files, lies_within, literal_path, metadata_path
 from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tsv_lines import BLOCK_BITS, split_lines
+from pairsmith.sources.tsv_lines import split_lines
 
-# A file up to this size is split in one piece. A longer one is read line by line, by many tasks.
-WHOLE_FILE_BYTES = 2 * 2**20
+# A file up to this size is split in one piece, and a longer one line by line, by many tasks. The result is the same.
+WHOLE_FILE_BYTES = 2**20
 
 RECORD_COLUMNS = ("header", "problem", "record_no", "fields")
 
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 
-def split_texts(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+
+def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
     """The record table of the files in column `file_text`, without a shuffle. Null means a file is absent.
 
-    Given `names`, the files have no header and these name the fields by position.
+    Given `names`, the files have no header and these name the fields by position. Given `n_records`, whatever
+    follows that many data records is ignored, damage included.
     """
     identity = [name for name in files.columns if name != "file_text"]
     text = F.col("file_text")
 
-    def judged(last_record: Column, rows: Column) -> Column:
+    def judged(records: Column, rows: Column) -> Column:
+        is_utf8 = F.is_valid_utf8(text)
+        if n_records is not None:
+            # Splitting has put this character in the place of bytes that are not UTF-8.
+            is_utf8 |= ~F.exists(records, lambda record: record.contains("\N{REPLACEMENT CHARACTER}"))
         header = F.lit(list(names)) if names else F.get(rows, 0)
         problem = F.coalesce(
             F.when(text.isNull(), "not_found"),
-            tsv.text_problem(F.is_valid_utf8(text), tsv.ends_in_quotes(last_record)),
+            tsv.text_problem(is_utf8, tsv.ends_in_quotes(F.try_element_at(records, F.lit(-1)))),
             tsv.shape_problem(header, F.array_max(F.transform(rows, F.size))),
         )
         from_header = F.concat(F.array(header), rows) if names else rows
         return F.struct(header.alias("header"), problem.alias("problem"), from_header.alias("rows"))
 
     def parsed(records: Column) -> Column:
-        last_record = F.try_element_at(records, F.lit(-1))
-        return let(F.transform(records, tsv.fields), lambda rows: judged(last_record, rows))
+        return let(F.transform(records, tsv.fields), lambda rows: judged(records, rows))
 
+    wanted = tsv.records(text) if n_records is None else F.slice(tsv.records(text), 1, n_records + (not names))
     numbered = F.when(F.isnull("problem"), F.col("rows")).otherwise(F.array("header"))
     return (
         # As a generator's output, the parts are computed once however they are filtered later.
-        files.select(*identity, F.inline(F.array(let(tsv.records(text), parsed))))
+        files.select(*identity, F.inline(F.array(let(wanted, parsed))))
         .select(*identity, "header", "problem", F.posexplode(numbered).alias("record_no", "fields"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
 
 
-def _split_short(files: DataFrame, scan: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """The record table of `files`, from a scan of whole texts, which has no row for an empty file."""
-    texts = scan.select("_metadata.file_path", F.col("value").alias("file_text"))
-    with_texts = files.join(texts, "file_path", "left").fillna({"file_text": ""})
-    return materialize(split_texts(with_texts, names), "tsv-records")
-
-
 def _split_long(files: DataFrame, records: DataFrame, names: Sequence[str] | None) -> DataFrame:
     """The record table of `files`, each judged by its `problem` so far and by all of its `records`."""
     record_no = F.col("record_no")
@@ -100,27 +103,44 @@ def _outermost(uris: Sequence[str]) -> list[str]:
     return kept
 
 
+def _long_records(lines: DataFrame, names: Sequence[str] | None, pass_over_errors: bool) -> DataFrame | None:
+    """The record table of a scan of lines, or None if there are no lines.
+
+    If Spark ignored a failing file, the part before the failure would pass for the whole. So such a file is
+    left out by name, and the read is started again.
+    """
+    failed: list[str] = []
+    while True:
+        readable = lines.filter(~F.col("_metadata.file_path").isin(failed))
+        try:
+            return None if readable.isEmpty() else _split_long(*split_lines(readable), names)
+        except (Py4JJavaError, PySparkException) as error:
+            named = _FAILED_FILE.search(str(error))
+            if not (pass_over_errors and named) or metadata_path(named[1]) in failed:
+                raise
+            failed.append(metadata_path(named[1]))
+
+
 def split_files(
     spark: SparkSession,
     paths: Sequence[str],
     names: Sequence[str] | None = None,
     pass_over_errors: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
-    """The record table of files and folders of files, identified as in `list_files`.
+    """The record table of files and folders of files, identified as in `list_files`. The records are stored once.
 
-    A missing path fails. So does an error while reading, unless `pass_over_errors` lets a short file count
-    as empty then. A long file always fails, because the part that was read would pass for the whole.
+    A missing path fails. So does an error while reading, unless `pass_over_errors` lets that file count as empty,
+    whatever its size.
     """
     roots = [literal_path(uri) for uri in _outermost([Location(spark, path).require().uri for path in paths])]
     is_long = F.col("_metadata.file_size") > whole_file_bytes
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=pass_over_errors)
-    texts = reader.text(roots, wholetext=True).filter(~is_long)
+    texts = reader.text(roots, wholetext=True).filter(~is_long).selectExpr("_metadata.file_path", "value AS file_text")
+    records = materialize(split_texts(texts, names), "tsv-records")
     lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).filter(is_long)
+    if (long_records := _long_records(lines, names, pass_over_errors)) is not None:
+        records = records.unionByName(long_records)
     files = list_files(spark, paths)
-    if lines.isEmpty():
-        return _split_short(files, texts, names)
-    long_files, records = split_lines(lines, block_bits)
-    short = _split_short(files.join(long_files, "file_path", "left_anti"), texts, names)
-    return short.unionByName(_split_long(files.join(long_files, "file_path"), records, names))
+    empty = files.join(records.filter("record_no = 0"), "file_path", "left_anti").withColumn("file_text", F.lit(""))
+    return split_texts(empty, names).unionByName(lookup_join(records, files, ["file_path"], "inner", ["record_no"]))

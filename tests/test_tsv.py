@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pairsmith.plans.inspection import audit_files
+from pairsmith.plans.inspection import audit_files, preview, preview_files
 from pairsmith.queries import files
 from pairsmith.schemas import (
     CORPUS_COLUMNS,
@@ -22,7 +22,17 @@ from pairsmith.sources import tsv
 from pairsmith.sources.tables import load_rated_rows, load_rows, read_id_list
 from pairsmith.sources.tsv_records import split_files, split_texts
 from tests.awkward_tables import BOM, NO_BREAK, TEXTS
-from tests.helpers import bag, frame, settings, table_rows, write_parquet, write_text_tsv, written_tsv
+from tests.helpers import (
+    bag,
+    executed_plans,
+    frame,
+    settings,
+    shuffled_columns,
+    table_rows,
+    write_parquet,
+    write_text_tsv,
+    written_tsv,
+)
 
 STAGE_COLUMNS = {
     "corpus": CORPUS_COLUMNS,
@@ -33,12 +43,14 @@ STAGE_COLUMNS = {
 }
 
 
-def parse(text, names=None):
+def parse(text, names=None, n_records=None):
     """A file's problem, header and data records."""
     if text is None:
         return "not_found", None, []
     records, fields, state = [], [""], "line_start"
     for char in re.findall(r"(?s)\r\n|.", text.removeprefix(BOM)) + ["\n"]:
+        if n_records is not None and len(records) > n_records:
+            break
         if state == "quoted":
             state, fields[-1] = ("closed", fields[-1]) if char == '"' else (state, fields[-1] + char)
         elif char == '"' and state != "plain":
@@ -166,9 +178,13 @@ def test_long_files_are_split_rightly_across_tasks_and_blocks(spark, tmp_path, n
     texts += ["".join(rng.choices(['"', '"', "\n", "\r\n", "a"], k=60)) for _ in range(25)]
     for i, text in enumerate(texts):
         (tmp_path / f"{i:03}.tsv").write_bytes(text.encode())
-    small_splits = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "400",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     with settings(spark, {**small_splits, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        records = split_files(spark, [tmp_path], names, whole_file_bytes=12, block_bits=2)
+        records = split_files(spark, [tmp_path], names, whole_file_bytes=12)
     assert as_parsed(records, "file_id") == {i: parse(text, names) for i, text in enumerate(texts)}
 
 
@@ -283,3 +299,84 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         tsv.write_tsv(frame(spark, "a string", []), tmp_path)
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_long_file_is_loaded_with_one_copy_and_no_shuffle_of_its_text(spark, tmp_path):
+    file = write_text_tsv(tmp_path / "long.tsv", ["n", "text"], *((n, 'a "word"\t' * 9) for n in range(20_000)))
+    with executed_plans(spark) as plans, settings(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
+        rows = load_rows(spark, file, ["n", "text"]).collect()
+    assert bag(rows) == bag((n + 1, 0, str(n), 'a "word"\t' * 9) for n in range(20_000))
+    assert not shuffled_columns(plans) & {"line", "value", "text"}
+    assert sum("InsertInto" in plan and "ArrowEvalPython" in plan and "fields#" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("n_bytes", [200_000, 3_000_000])
+def test_a_cut_archive_is_unreadable_at_any_size(spark, tmp_path, n_bytes):
+    lines = random.Random(0).randbytes(n_bytes).hex("\n", 40)
+    (tmp_path / "cut 1.tsv.gz").write_bytes(gzip.compress(lines.encode(), 1)[:n_bytes])
+    write_text_tsv(tmp_path / "good.tsv", ["a"], *[["x" * 99]] * (n_bytes // 100))
+    findings = audit_files(spark, tmp_path).rows.filter(F.isnotnull("file_path"))
+    assert bag(findings.select("metric", "n")) == bag([("unreadable", None), ("column", 1), ("rows", n_bytes // 100)])
+
+
+def test_every_audited_path_gets_a_row(spark, tmp_path):
+    (tmp_path / "bare").mkdir()
+    paths = [write_text_tsv(tmp_path / "_x.tsv", ["a"], ["1"]), str(tmp_path / "bare")]
+    assert bag(audit_files(spark, *paths).rows.select("path", "metric")) == bag((path, "unreadable") for path in paths)
+
+
+def test_quotes_too_far_apart_reject_their_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pairsmith.sources.tsv_lines.MAX_RECORD_BYTES", 1000)
+    texts = ['a\n"' + "line\n" * n_lines + '"\n' for n_lines in (100, 900)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.tsv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = split_files(spark, [tmp_path], whole_file_bytes=0)
+    assert as_parsed(records, "file_id") == {0: parse(texts[0]), 1: ("record_too_long", None, [])}
+
+
+def test_all_unusable_files_are_counted_and_listed(spark, tmp_path):
+    for number in range(8):
+        write_text_tsv(tmp_path / f"{number}.tsv", ["other"])
+    with pytest.raises(ValueError, match="files: 8") as failure:
+        load_rows(spark, tmp_path, ["a"])
+    listing = re.search(r"listed in (\S+)\. ", str(failure.value))[1]
+    assert bag(load_rows(spark, listing, ["reason"]).select("reason")) == bag([("missing_columns: a",)] * 8)
+
+
+def first_cells(text, n_records):
+    problem, header, records = parse(text, n_records=n_records)
+    for record_no, record in list(enumerate(records, start=1)) or [(0, [])] * (not problem):
+        for column_no, (name, field) in enumerate(itertools.zip_longest(header, record), start=1):
+            yield record_no, column_no, name, field or None
+
+
+def test_preview_of_stored_files(spark, tables):
+    headed = [file for file in table_rows(tables, "tsv_files") if file["stage"] != "judge_input"]
+    expected = [(file["tsv_id"], *cell) for file in headed for cell in first_cells(file["file_text"], 10)]
+    assert bag(files.preview_files(spark, tables)) == bag(expected)
+
+
+def test_preview_of_real_files_ignores_later_damage(spark, tmp_path):
+    tall = '"' + "x\n" * 50 + '"'
+    texts = [f'{BOM}a\t\ta\r\n{tall}\n\n1\t2\t3\n"never closed', "only\theader", "a\n1\t2\n", 'a\n"open', ""]
+    for number, text in enumerate(texts):
+        (tmp_path / f"file {number}").write_bytes(text.encode() + b"\xff" * (number == 0))
+    (tmp_path / "file 5.gz").write_text("not compressed at all")
+    result = preview_files(spark, tmp_path, 2)
+    expected = [(str(number), *cell) for number, text in enumerate(texts) for cell in first_cells(text, 2)]
+    assert bag(result.rows.withColumn("file_path", F.right("file_path", F.lit(1)))) == bag(expected)
+    assert list(result.report["not_shown"].values()) == ["too_many_fields", "unclosed_quote", "no_header", "read_error"]
+    with pytest.raises(FileNotFoundError):
+        preview_files(spark, tmp_path / "absent")
+
+
+def test_a_preview_takes_any_columns_and_copies_nothing(spark, tmp_path):
+    write_text_tsv(tmp_path / "1.tsv", ["x.y", "row_id"], ["first", "7"])
+    write_text_tsv(tmp_path / "2.tsv", ["row_id", "z"], *((n, "word" * 30) for n in range(20_000)))
+    with executed_plans(spark) as plans:
+        rows = preview(spark, tmp_path, 2).rows
+        assert rows.collect() == [(1, "first", "7", None), (2, None, "0", "word" * 30)]
+    assert rows.columns == ["row_no", "x.y", "row_id", "z"]
+    assert not any("InsertInto" in plan for plan in plans)
+    assert all("CollectLimit" in plan for plan in plans if "Scan text" in plan)
