@@ -1,6 +1,5 @@
 """What runs inside a task for one request: the call to the caller's client, and its retries."""
 
-import logging
 import random
 import sys
 import time
@@ -60,14 +59,14 @@ IMMEDIATE_RETRIES = RetryPolicy(first_wait_seconds=0.0, jitter_seconds=0.0)
 
 
 def send(client: Client, request: Request, retry: RetryPolicy) -> dict[str, str | int]:
-    """The request's `status`, `attempts` and any `response`. A failure is a status, never an exception."""
+    """The request's `status`, `attempts`, and `response` or last `error`. A failure never raises."""
     for attempt, wait in enumerate(retry.waits(), start=1):
         if wait:
             time.sleep(wait)
         try:
             return {"status": "ok", "attempts": attempt, "response": client(request)}
         except Exception as error:
-            logging.getLogger("pairsmith").info("Attempt %d of %s failed: %r", attempt, request.key, error)
+            failure = {"attempts": attempt, "error": f"{type(error).__name__}: {error}".removesuffix(": ")}
             if getattr(error, "status_code", None) == HTTPStatus.BAD_REQUEST:
-                return {"status": "bad_request", "attempts": attempt}
-    return {"status": "exhausted", "attempts": attempt}
+                return {"status": "bad_request", **failure}
+    return {"status": "exhausted", **failure}

@@ -1,34 +1,71 @@
 """Makes any model's work survive a stop, so that a restart pays only for what is left."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.inference.model import Model, no_answer
+from pairsmith.inference.model import ANSWER_FIELDS, GIVEN_UP, Model, no_answer
 from pairsmith.sources.filesystem import Location, literal_path
-from pairsmith.sources.scratch import scratch_path
+from pairsmith.sources.scratch import materialize, scratch_path
 from pairsmith.sources.store import Store
 from pairsmith.tasks import Task
 
+# So many commits of one task are folded into a single table, which later runs read in their place.
+COMMITS_PER_SNAPSHOT = 200
+
 _KEYS = ["row_id", "request_hash"]
-_ENTRY = "row_id bigint, request_hash bigint, status string, attempts int, response string, run_no int"
+_ANSWER = [field.split()[0] for field in ANSWER_FIELDS.split(",")]
+_ENTRY = f"row_id bigint, request_hash bigint, {ANSWER_FIELDS}, is_resent boolean, run_no int"
+
+
+class _Commits:
+    """The stored answers for one task. The store is listed once, and not again for each commit."""
+
+    def __init__(self, store: Store, task: Task):
+        self._store, self._prefix = store, f"answers-{task.name}-{task.pass_no or 1}-"
+        names = store.names(self._prefix)
+        self._next_no = int(names[-1].split("-")[3]) + 1 if names else 0
+        self._names = names[max((at for at, name in enumerate(names) if name.endswith("-snapshot")), default=0) :]
+
+    def add(self, entries: DataFrame, kind: str = "commit") -> DataFrame:
+        """Store the entries, and read them back."""
+        name = f"{self._prefix}{self._next_no:08d}-{kind}"
+        self._store.put(name, entries)
+        self._next_no += 1
+        self._names.append(name)
+        return self._store.get([name], _ENTRY)
+
+    def compact(self) -> None:
+        if len(self._names) >= COMMITS_PER_SNAPSHOT:
+            self.add(self.latest().select(*_KEYS, "answer.*"), "snapshot")
+            del self._names[:-1]
+
+    def latest(self) -> DataFrame:
+        """The newest `answer` to each request."""
+        entries = self._store.get(self._names, _ENTRY).filter(F.col("status") != "pending")
+        return entries.groupBy(_KEYS).agg(F.max_by(F.struct(*_ANSWER, "run_no"), "run_no").alias("answer"))
 
 
 class JournaledModel:
     """One run of `model` that keeps its answers in `store` and sends no request that is answered there.
 
-    Entries are found by the request's content, so a row or a prompt that has changed is sent afresh.
-    A failure is an answer too: it is for a repair pass, not a restart, to try again.
+    Entries are found by the model's identity and the request's content, so a request is sent afresh if the
+    model, the row or the prompt has changed. A failure is stored like an answer, with its last error. Only
+    with `resend` are the requests that an earlier run gave up tried again.
     """
 
     needs_journal = False
 
-    def __init__(self, model: Model, store: Store):
+    def __init__(self, model: Model, store: Store, resend: bool = False):
         self._model = model
         self._store = store
+        self._resend = resend
+        self.identity = model.identity
         self.run_no = store.begin_run()
         self.requests_sent = 0
+        self.requests_resent = 0
         self.requests_pending = 0
 
     def requests_per_commit(self, spark: SparkSession) -> int | None:
@@ -36,49 +73,48 @@ class JournaledModel:
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
-        content_hash = F.when(F.isnotnull("request"), F.xxhash64(F.lit(task.digest()), F.to_json("request")))
-        keyed = requests.withColumn("request_hash", content_hash)
-        wanted = keyed.filter(F.isnotnull("request")).select(*_KEYS, "request")
-        for instalment in self._instalments(wanted.join(self._finished(task), _KEYS, "left_anti")):
-            self._commit(self._model.answer(instalment, task), task)
+        content_hash = F.xxhash64(F.lit(self.identity), F.lit(task.digest()), F.to_json("request"))
+        keyed = materialize(requests.withColumn("request_hash", F.when(F.isnotnull("request"), content_hash)), "requests")
+        commits, before = _Commits(self._store, task), F.col("status")
+        unanswered = (
+            keyed.filter(F.isnotnull("request_hash"))
+            .select(*_KEYS, "request")
+            .join(commits.latest().select(*_KEYS, "answer.status"), _KEYS, "left")
+            .filter(before.isNull() | (before.isin(*GIVEN_UP) & F.lit(self._resend)))
+            .select(*_KEYS, "request", before.isNotNull().alias("is_resent"))
+        )
+        for instalment in self._instalments(unanswered):
+            self._commit(self._model.answer(instalment, task), commits)
+        commits.compact()
 
-        unanswered = F.when(F.isnull("request_hash"), no_answer("skipped")).otherwise(no_answer("pending"))
+        missing = F.when(F.isnull("request_hash"), no_answer("skipped")).otherwise(no_answer("pending"))
         return (
             keyed.drop("request")
-            .join(self._finished(task), _KEYS, "left")
-            .withColumn("answer", F.coalesce("answer", unanswered.withField("run_no", F.lit(None))))
+            .join(commits.latest(), _KEYS, "left")
+            .withColumn("answer", F.coalesce("answer", missing.withField("run_no", F.lit(None))))
             .drop("request_hash")
         )
 
-    def _commits(self, task: Task) -> list[str]:
-        return self._store.names(self._prefix(task))
-
-    @staticmethod
-    def _prefix(task: Task) -> str:
-        return f"answers-{task.name}-{task.pass_no or 1}-"
-
-    def _finished(self, task: Task) -> DataFrame:
-        entries = self._store.get(self._commits(task), _ENTRY).filter(F.col("status") != "pending")
-        return entries.select(*_KEYS, F.struct("status", "attempts", "response", "run_no").alias("answer"))
-
-    def _instalments(self, requests: DataFrame) -> list[DataFrame]:
+    def _instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Write the requests down, and deal their files into groups of about one commit's size."""
         spark = requests.sparkSession
         if (per_commit := self.requests_per_commit(spark)) is None:
-            return [requests]
+            yield requests
+            return
         folder = scratch_path(spark, "open-requests")
         requests.write.option("maxRecordsPerFile", per_commit).parquet(folder)
         names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
         files = [literal_path(f"{folder}/{name}") for name in names]
         reader = spark.read.schema(requests.schema)
         n_groups = math.ceil(reader.parquet(literal_path(folder)).count() / per_commit)
-        return [reader.parquet(*files[group::n_groups]) for group in range(n_groups)]
-
-    def _commit(self, answered: DataFrame, task: Task) -> None:
-        name = f"{self._prefix(task)}{len(self._commits(task)):08d}"
-        entries = answered.select(*_KEYS, "answer.status", "answer.attempts", "answer.response")
-        self._store.put(name, entries.withColumn("run_no", F.lit(self.run_no)))
-        stored = self._store.get([name], _ENTRY)
-        sent, pending = stored.agg(F.count("*"), F.count_if(F.col("status") == "pending")).first()
+        for group in range(n_groups):
+            yield reader.parquet(*files[group::n_groups])
+
+    def _commit(self, answered: DataFrame, commits: _Commits) -> None:
+        answers = answered.select(*_KEYS, *(f"answer.{name}" for name in _ANSWER), "is_resent")
+        stored = commits.add(answers.withColumn("run_no", F.lit(self.run_no)))
+        counts = F.count("*"), F.count_if("is_resent"), F.count_if(F.col("status") == "pending")
+        sent, resent, pending = stored.agg(*counts).first()
         self.requests_sent += sent
+        self.requests_resent += resent
         self.requests_pending += pending

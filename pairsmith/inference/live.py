@@ -4,16 +4,26 @@ import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pairsmith.inference.client import STANDARD_RETRIES, Client, Request, RetryPolicy, send
-from pairsmith.inference.model import ANSWER_TYPE
+from pairsmith.inference.model import ANSWER_FIELDS
 from pairsmith.tasks import Task
 
 
+def _name_of(connect: Callable) -> str:
+    if isinstance(connect, partial):
+        bound = (value for value in (*connect.args, *connect.keywords.values()) if isinstance(value, str))
+        return " ".join([_name_of(connect.func), *bound])
+    return getattr(connect, "__qualname__", type(connect).__qualname__)
+
+
 @dataclass(frozen=True)
 class LiveModel:
     """A model that is really called, through the client that `connect` makes once in each task.
@@ -21,6 +31,9 @@ class LiveModel:
     Up to `threads` requests are in flight in each of `partitions` tasks (by default one per core), so
     the two set the load on the service. Idempotency keys repeat from run to run, which lets the service
     recognise the calls of a task that runs again; a new `namespace` asks for fresh samples.
+
+    A model is known by its `namespace`, the name of `connect`, and the strings that a `partial` binds to it.
+    If two models are alike in all of these, give them different namespaces.
     """
 
     connect: Callable[[], Client]
@@ -31,6 +44,10 @@ class LiveModel:
     needs_journal: bool = True
     commit_every: int = 500
 
+    @property
+    def identity(self) -> str:
+        return f"{_name_of(self.connect)}/{self.namespace}"
+
     def _n_tasks(self, spark: SparkSession) -> int:
         return self.partitions or spark.sparkContext.defaultParallelism
 
@@ -52,15 +69,15 @@ class LiveModel:
 
     def _request_key(self, task: Task) -> Column:
         """The same whenever this row makes this request, and different between rows and between passes."""
-        setting = F.lit(self.namespace + task.digest())
+        setting = F.lit(self.identity + task.digest())
         return F.sha2(F.concat(setting, F.col("row_id").cast("string"), F.to_json("request")), 256)
 
     def _calls(self, task: Task) -> Callable[..., Column]:
         connect, retry, threads = self.connect, self.retry, self.threads
         settings = (task.name, task.pass_no, task.temperature, task.max_output_tokens)
-        answer_type = pa.struct({"status": pa.string(), "attempts": pa.int32(), "response": pa.string()})
+        answer_type = to_arrow_type(StructType.fromDDL(ANSWER_FIELDS))
 
-        @F.arrow_udf(ANSWER_TYPE)
+        @F.arrow_udf(ANSWER_FIELDS)
         def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             client = connect()
 

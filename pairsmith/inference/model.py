@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pairsmith.tasks import Task
 
-ANSWER_TYPE = "struct<status: string, attempts: int, response: string>"
+ANSWER_FIELDS = "status string, attempts int, response string, error string, call_id bigint"
+# Statuses of a request that nothing decided: all its attempts failed, or a log has only some or none of them.
+GIVEN_UP = ("exhausted", "open", "no_call")
 
 
 class Model(Protocol):
@@ -15,6 +17,8 @@ class Model(Protocol):
 
     # False for a model that never stops early and whose answers cost nothing to get again.
     needs_journal: bool
+    # Names the model. Stored answers are reused only under the same identity.
+    identity: str
 
     def requests_per_commit(self, spark: SparkSession) -> int | None:
         """How many requests a journal may send before it stores their answers; None for all at once."""
@@ -24,12 +28,13 @@ class Model(Protocol):
         """Replace the column `request` by `answer`, keeping every row and every other column.
 
         `row_id` identifies a request, and `Task` describes its form. An answer has the number of `attempts`,
-        a `response` that is null unless it succeeded, and a `status`: 'ok', 'bad_request', 'exhausted',
-        'skipped' for a null request, or 'pending' if the model stopped before it had an answer.
+        a `response` if it succeeded or else the last `error`, the `call_id` if it comes from a log, and a `status`:
+        'ok', 'bad_request', one of `GIVEN_UP`, 'skipped' for a null request, or 'pending' if the model stopped
+        before it had an answer.
         """
         ...
 
 
 def no_answer(status: str) -> Column:
     """The answer of a request for which no call was made."""
-    return F.struct(F.lit(status), F.lit(0), F.lit(None)).cast(ANSWER_TYPE)
+    return F.struct(*map(F.lit, (status, 0, None, None, None))).cast(f"struct<{ANSWER_FIELDS}>")

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.inference.model import no_answer
-from pairsmith.operators.call_log import deciding_calls, successful_response
-from pairsmith.tasks import Task
+from pairsmith.operators.call_log import closing_calls, is_final, successful_response
+from pairsmith.tasks import MAX_ATTEMPTS, Task
 
 
 @dataclass(frozen=True)
 class ReplayModel:
     """Gives each request the outcome of the deciding call that was logged for its task and `row_id`.
 
-    With `until`, the model stops at that time: a request that was not decided earlier stays pending.
+    Only attempts up to `max_attempts` count. If none decides, the last one supplies the error. With `until`,
+    the model stops at that time: a request that was not decided earlier stays pending. Logs of different
+    models need different values of `identity`.
     """
 
     calls: DataFrame
     until: datetime | None = None
+    max_attempts: int = MAX_ATTEMPTS
+    identity: str = "replay"
 
     @property
     def needs_journal(self) -> bool:
@@ -28,28 +32,33 @@ class ReplayModel:
     def requests_per_commit(self, spark: SparkSession) -> None:
         """One join answers any number of requests, so they are never dealt out in parts."""
 
-    def answer(self, requests: DataFrame, task: Task) -> DataFrame:
-        """See `Model`. The prompts are not needed, so they are dropped before the join."""
-        calls = self.calls.filter(F.col("task") == task.name)
+    def _logged(self, task: Task) -> DataFrame:
+        """The answer for each `row_id` that has a call."""
+        calls = self.calls.filter((F.col("task") == task.name) & F.col("attempt").between(1, self.max_attempts))
         if task.pass_no is not None:
             calls = calls.filter(F.col("pass_no") == task.pass_no)
-        if self.until is None:
-            decided = deciding_calls(calls, ["row_id"], ["response"])
-        else:
-            stop = F.lit(self.until.isoformat()).cast("timestamp_ntz")
-            decided = deciding_calls(calls, ["row_id"], ["response", "started_at"])
-            decided = decided.filter(F.col("started_at") < stop)
+        ended = closing_calls(calls, ["row_id"], ["response", "started_at"])
+        if self.until is not None:
+            ended = ended.filter(is_final() & (F.col("started_at") < F.lit(self.until.isoformat()).cast("timestamp_ntz")))
+        outcome = F.coalesce("outcome", F.lit("unknown"))
+        undecided = F.when(F.col("attempt") == self.max_attempts, "exhausted").otherwise("open")
         logged = F.struct(
-            F.col("outcome").alias("status"),
+            F.when(is_final(), outcome).otherwise(undecided).alias("status"),
             F.col("attempt").alias("attempts"),
             successful_response().alias("response"),
+            F.nullif(outcome, F.lit("ok")).alias("error"),
+            "call_id",
         )
-        undecided = no_answer("exhausted" if self.until is None else "pending")
-        answer = F.when(F.col("_sent"), F.coalesce("_logged", undecided)).otherwise(no_answer("skipped"))
+        return ended.select("row_id", logged.alias("_logged"))
+
+    def answer(self, requests: DataFrame, task: Task) -> DataFrame:
+        """See `Model`. The prompts are not needed, so they are dropped before the join."""
+        unlogged = no_answer("no_call" if self.until is None else "pending")
+        answer = F.when(F.col("_sent"), F.coalesce("_logged", unlogged)).otherwise(no_answer("skipped"))
         return (
             requests.withColumn("_sent", F.isnotnull("request"))
             .drop("request")
-            .join(decided.select("row_id", logged.alias("_logged")), "row_id", "left")
+            .join(self._logged(task), "row_id", "left")
             .withColumn("answer", answer)
             .drop("_sent", "_logged")
         )

@@ -1,6 +1,6 @@
 """Clients for rehearsing a run without a model service.
 
-They fail in fixed ways that depend on the length of the German text, so that a rehearsal passes through
+They fail in fixed ways that depend on the lengths of the texts, so that a rehearsal passes through
 retries, refusals and repairs and always ends the same. Their replies are of no use as data.
 """
 
@@ -48,3 +48,26 @@ class TaggingInjector:
         if len(row["mt_de"]) % 11 < 3 and not is_repair:
             return " "
         return f"{row['mt_de']} [{row['target_err']}]"
+
+
+class CountingAnnotator:
+    """Back-translates by a prefix and rates by the texts' lengths, unless it refuses or is unsure."""
+
+    def __call__(self, request: Request) -> str:
+        (row,) = request.rows
+        return json.dumps({"output_text": self._rate(row) if "bt_en" in row else self._translate(row)})
+
+    @staticmethod
+    def _translate(row: dict[str, str]) -> str:
+        if len(row["mt_de"]) % 19 == 0:
+            raise BadRequest("refused")
+        return f"EN: {row['mt_de']}"
+
+    @staticmethod
+    def _rate(row: dict[str, str]) -> str:
+        source, back = len(row["src_en"]), len(row["bt_en"])
+        if source % 23 == 0:
+            raise BadRequest("refused")
+        if source % 13 == 0:
+            return "unsure"
+        return "\t".join(str(1 + (source + place * back) % 5) for place in range(1, 6))

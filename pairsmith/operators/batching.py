@@ -59,32 +59,28 @@ def assign_batches(
 
 
 def gather_batches(rows: DataFrame, columns: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """One row per batch: its first `row_id`, its `row_ids`, and its rows' `columns` as the `request`."""
-    member = F.struct(*columns)
+    """One row per batch: its first `row_id`, its whole rows as `members`, and their `columns` as the `request`."""
+    member = F.struct(*rows.columns)
     if size == 1:
-        return rows.select("row_id", F.array("row_id").alias("row_ids"), F.array(member).alias("request"))
-    in_order = F.sort_array(F.collect_list(F.struct("slot", member.alias("member"))))
-    return (
-        assign_batches(rows, size)
-        .groupBy("file_id", "batch_no")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.sort_array(F.collect_list("row_id")).alias("row_ids"),
-            in_order["member"].alias("request"),
-        )
-        .drop("file_id", "batch_no")
-    )
+        batches = rows.select("row_id", F.array(member).alias("members"))
+    else:
+        in_order = F.array_sort(F.collect_list(member), lambda a, b: F.when(a.row_id < b.row_id, -1).otherwise(1))
+        grouped = assign_batches(rows, size).groupBy("file_id", "batch_no")
+        batches = grouped.agg(F.min("row_id").alias("row_id"), in_order.alias("members"))
+    request = F.transform("members", lambda row: F.struct(*(row[name].alias(name) for name in columns)))
+    return batches.select("row_id", "members", request.alias("request"))
 
 
 def align_outputs(batches: DataFrame, texts: Column, output: str, *carried: str) -> DataFrame:
-    """One row per entry of `row_ids`, with the text at the same position as `output`.
+    """The batches' `members`, each with the text at its position as `output`, and if the reply `is_aligned`.
 
     Only position ties a text to its row. If a reply has too few or too many texts, any of them may
     belong to another row, so the whole batch gets '' and is left to a repair pass.
     """
-    aligned = F.when(F.size("_texts") == F.size("row_ids"), F.get("_texts", F.col("_slot")))
+    own_text = F.coalesce(F.when(F.col("is_aligned"), F.get("_texts", F.col("_slot"))), F.lit(""))
     return (
-        batches.select("row_ids", texts.alias("_texts"), *carried)
-        .select("*", F.posexplode("row_ids").alias("_slot", "row_id"))
-        .select("row_id", F.coalesce(aligned, F.lit("")).alias(output), *carried)
+        batches.select("members", texts.alias("_texts"), *carried)
+        .withColumn("is_aligned", F.size("_texts") == F.size("members"))
+        .select("*", F.posexplode("members").alias("_slot", "_member"))
+        .select("_member.*", own_text.alias(output), *carried, "is_aligned")
     )

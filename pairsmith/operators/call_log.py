@@ -18,13 +18,14 @@ from pairsmith.tasks import BACKTRANSLATE, FIRST_WAIT_SECONDS, INJECT, JUDGE, MA
 MEASURES = ("latency_ms", "input_tokens", "output_tokens")
 
 
-def _is_final() -> Column:
+def is_final() -> Column:
+    """True for an outcome after which no further attempt is made."""
     return F.col("outcome").isin("ok", "bad_request")
 
 
 def can_decide() -> Column:
     """True for a final answer within the allowed attempts. Any other outcome, even null, is transient."""
-    return _is_final() & F.col("attempt").between(1, MAX_ATTEMPTS)
+    return is_final() & F.col("attempt").between(1, MAX_ATTEMPTS)
 
 
 def first_call(where: Column, *columns: str) -> Column:
@@ -38,6 +39,13 @@ def deciding_calls(calls: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return calls.filter(can_decide()).groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
+def closing_calls(calls: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the first call with a final outcome or, if there is none, the last call."""
+    last = F.max(F.when(~is_final().eqNullSafe(True), F.struct("attempt", "call_id", "outcome", *columns)))
+    closing = F.coalesce(first_call(is_final(), *columns), last).alias("closing")
+    return calls.groupBy(*keys).agg(closing).select(*keys, "closing.*")
+
+
 def successful_response() -> Column:
     """A call's response, or null if the call failed."""
     return F.when(F.col("outcome") == "ok", F.col("response"))
@@ -67,6 +75,14 @@ def judge_verdicts(calls: DataFrame) -> DataFrame:
     return rated.drop("scores").distinct()
 
 
+def judgements(calls: DataFrame) -> DataFrame:
+    """The `row_id` and the five ratings of every judge request whose deciding call gave valid ones."""
+    final = calls.filter((F.col("task") == JUDGE.name) & can_decide())
+    parsed = final.withColumn("scores", response_ratings(successful_response())["scores"])
+    decided = deciding_calls(parsed, ["row_id", "request_key"], ["scores"]).filter(F.isnotnull("scores"))
+    return decided.select("row_id", "scores").withColumns(rating_columns(F.col("scores"))).drop("scores")
+
+
 def batch_reply_mismatches(calls: DataFrame) -> DataFrame:
     """The injection replies that cannot be paired with their rows, having too few or too many texts."""
     n_texts = before_filters(F.size(assistant_texts("response")))
@@ -112,7 +128,7 @@ def _after_final(calls: DataFrame) -> DataFrame:
     place = F.struct("attempt", "call_id")
     overrun = (
         calls.groupBy("request_key")
-        .agg(F.min(F.when(_is_final(), place)).alias("first_final"), F.max(place).alias("last"))
+        .agg(F.min(F.when(is_final(), place)).alias("first_final"), F.max(place).alias("last"))
         .filter(F.col("last") > F.col("first_final"))
         .drop("last")
     )
@@ -203,5 +219,5 @@ def hourly_outcomes(calls: DataFrame) -> DataFrame:
         F.count_if(F.col("attempt") > 1).alias("n_retries"),
         F.count_if(F.col("outcome") == "ok").alias("n_ok"),
         F.count_if(F.col("outcome") == "bad_request").alias("n_bad_request"),
-        F.count_if(~_is_final().eqNullSafe(True)).alias("n_transient"),
+        F.count_if(~is_final().eqNullSafe(True)).alias("n_transient"),
     )

@@ -35,10 +35,15 @@ def rewrites(
     rows_per_request: int = BATCH_SIZE,
     task: Task = INJECT,
 ) -> DataFrame:
-    """Per row that can be sent: `row_id`, `mt_de_injected` ('' on failure), and how its `call` went."""
-    answered = model.answer(injection_batches(rows, rows_per_request), task.with_instruction(prompts.inject))
+    """Each row that can be sent, with `mt_de_injected` ('' on failure) and how its `call` went.
+
+    The rows travel within their batches, so the replies need no join to find them again.
+    """
+    batches = injection_batches(rows.drop(INJECTED, "call"), rows_per_request)
+    answered = model.answer(batches, task.with_instruction(prompts.inject))
     answered = answered.withColumn("call", F.col("answer").dropFields("response"))
-    return align_outputs(answered, assistant_texts("answer.response"), INJECTED, "call")
+    aligned = align_outputs(answered, assistant_texts("answer.response"), INJECTED, "call")
+    return aligned.withColumn("call", F.col("call").withField("is_aligned", F.col("is_aligned"))).drop("is_aligned")
 
 
 def inject_errors(
@@ -49,8 +54,8 @@ def inject_errors(
     task: Task = INJECT,
 ) -> DataFrame:
     """Every row with `mt_de_injected` and `call`. A row that cannot be sent gets '' and a null `call`."""
-    rewritten = rewrites(rows, model, prompts, rows_per_request, task)
-    return rows.drop(INJECTED, "call").join(rewritten, "row_id", "left").fillna({INJECTED: ""})
+    unsent = rows.filter(~is_sendable()).drop("call").withColumn(INJECTED, F.lit(""))
+    return rewrites(rows, model, prompts, rows_per_request, task).unionByName(unsent, allowMissingColumns=True)
 
 
 def merge_repairs(rows: DataFrame, retried: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """How the judge used its scales. Scores outside 1 to 5 are ignored, column by column."""
 
+from collections.abc import Callable
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +45,38 @@ def profile_by_label(rated: DataFrame) -> DataFrame:
         .agg(F.array(*map(profile, RATINGS)).alias("profiles"))
         .select("label", F.inline("profiles"))
     )
+
+
+def agreement(judgements: DataFrame) -> DataFrame:
+    """For each rating, how far every two judgements of one `row_id` agree.
+
+    `noise_ratio` is the pairs' mean squared difference over twice the variance of their scores: 0 for a model that
+    always repeats itself, and near 1 for one that rates at random. Pairs are counted from each row's number of
+    judgements per score, and never formed.
+    """
+    counts = (F.count_if(F.col(rating) == score).alias(f"{rating}_{score}") for rating in RATINGS for score in SCORES)
+    n = F.col("n_judgements")
+    rows = judgements.groupBy("row_id").agg(F.count("*").alias("n_judgements"), *counts).filter(n > 1)
+    n_pairs = F.zeroifnull(F.sum(F.shiftright(n * (n - 1), 1)))
+
+    def measures(rating: str) -> Column:
+        given = {score: F.col(f"{rating}_{score}") for score in SCORES}
+
+        def mean_over_pairs(of_gap: Callable[[int], int]) -> Column:
+            unequal = (given[low] * given[high] * of_gap(high - low) for low, high in combinations(SCORES, 2))
+            return F.try_divide(F.sum(sum(unequal)), n_pairs)
+
+        def moment(power: int) -> Column:
+            return F.try_divide(F.sum((n - 1) * sum(count * score**power for score, count in given.items())), 2 * n_pairs)
+
+        return F.struct(
+            F.lit(rating).alias("rating"),
+            F.count("*").alias("n_rows"),
+            n_pairs.alias("n_pairs"),
+            (1 - mean_over_pairs(lambda gap: 1)).alias("equal_share"),
+            (1 - mean_over_pairs(lambda gap: int(gap > 1))).alias("within_one_share"),
+            mean_over_pairs(abs).alias("mean_abs_diff"),
+            F.try_divide(mean_over_pairs(lambda gap: gap**2), 2 * (moment(2) - moment(1) ** 2)).alias("noise_ratio"),
+        )
+
+    return rows.agg(F.array(*map(measures, RATINGS)).alias("measures")).select(F.inline("measures"))

@@ -1,6 +1,7 @@
 """Jobs that back-translate and rate translations, together or as separate stages.
 
-With a `work` folder, running one of them again after a stop sends only what has no stored answer.
+With a `work` folder, running one of them again after a stop sends only what has no stored answer. After an
+outage, `resend` also sends the requests that were given up. Rows are written in the order of the input.
 """
 
 from functools import partial
@@ -12,9 +13,10 @@ from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.inference import Model
 from pairsmith.operators import annotation
 from pairsmith.operators.columns import cast_text, head_rows
-from pairsmith.plans.job import JobResult, check_output, count_where, finish, run_model
+from pairsmith.operators.failures import annotation_failures
+from pairsmith.plans.job import JobResult, check_output, count_where, failure_report, finish, run_model
 from pairsmith.schemas import JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, RATINGS
-from pairsmith.sources.tables import load_rows, save_rows
+from pairsmith.sources.tables import load_rows, save_stage
 
 
 def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
@@ -22,16 +24,16 @@ def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
     return cast_text(head_rows(pairs, limit), JUDGE_INPUT_COLUMNS)
 
 
-def _save_in_order(rows: DataFrame, output: str) -> None:
-    """Judged files have no ID column, so only their order ties the rows to the input."""
-    save_rows(rows.orderBy("row_id").select(*JUDGED_COLUMNS), output)
-
-
 def _report(job: str, rows: DataFrame, run: dict[str, int]) -> JobResult:
     status = F.col("status")
-    failed = status.isin("failed", "skipped")
-    counts = count_where(rows, rows_written=True, failed_rows=failed, unparseable_replies=status == "unparsed")
-    return finish(job, rows, **counts, **run)
+    counts = count_where(
+        rows,
+        rows_written=True,
+        failed_rows=status.isin("failed", "skipped"),
+        unparseable_replies=status == "unparsed",
+        unrated_rows=status != "rated",
+    )
+    return finish(job, rows, **counts, failures=failure_report(annotation_failures(rows)), **run)
 
 
 def annotate(
@@ -42,12 +44,13 @@ def annotate(
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
     limit: int = 0,
+    resend: bool = False,
 ) -> JobResult:
     """Back-translate and rate the first `limit` rows, or all for 0, of headerless source/German/label files."""
     check_output(spark, output, source, work)
     stage = partial(annotation.annotate_dataset, _load_pairs(spark, source, limit), prompts=prompts)
-    rows, run = run_model(spark, model, work, stage)
-    _save_in_order(rows, output)
+    rows, run = run_model(spark, model, work, stage, resend)
+    save_stage(rows, JUDGED_COLUMNS, output)
     return _report("annotate", rows, run)
 
 
@@ -59,13 +62,14 @@ def back_translate(
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
     limit: int = 0,
+    resend: bool = False,
 ) -> JobResult:
     """Back-translate only. The output is a judged table without ratings, ready for `judge`."""
     check_output(spark, output, source, work)
     unrated = _load_pairs(spark, source, limit).withColumns({name: F.lit(None).cast("int") for name in RATINGS})
     stage = partial(annotation.back_translate, unrated, prompts=prompts)
-    rows, run = run_model(spark, model, work, stage)
-    _save_in_order(rows, output)
+    rows, run = run_model(spark, model, work, stage, resend)
+    save_stage(rows, JUDGED_COLUMNS, output)
     return _report("back_translate", rows, run)
 
 
@@ -76,6 +80,7 @@ def judge(
     model: Model,
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
+    resend: bool = False,
 ) -> JobResult:
     """Rate the rows of a judged table that have a back-translation but no ratings.
 
@@ -85,7 +90,8 @@ def judge(
     table = load_rows(spark, source, JUDGED_COLUMNS)
     waiting = table.filter(annotation.awaits_ratings())
     stage = partial(annotation.judge_translations, waiting, prompts=prompts)
-    rows, run = run_model(spark, model, work, stage)
+    rows, run = run_model(spark, model, work, stage, resend)
     others = table.filter(~annotation.awaits_ratings())
-    _save_in_order(others.union(rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))), output)
+    rated = rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))
+    save_stage(others.union(rated), JUDGED_COLUMNS, output)
     return _report("judge", rows, run)

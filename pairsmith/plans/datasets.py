@@ -1,42 +1,66 @@
 """Jobs that assemble, split and release datasets."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.inference import Model
 from pairsmith.operators.assembly import assemble_dataset
 from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.blocking import assign_splits, block_ids
+from pairsmith.operators.columns import order_by_group
 from pairsmith.plans.injection import two_passes
 from pairsmith.plans.job import JobResult, check_output, count_where, finish, label_report
 from pairsmith.schemas import PAIR_COLUMNS
 from pairsmith.sources.scratch import materialize
 from pairsmith.sources.store import Store
-from pairsmith.sources.tables import load_rows, read_id_list, save_rows, saved_rows
+from pairsmith.sources.tables import load_rows, read_id_list, save_stage, saved_rows
 
 # Assembly drops the correct translation, so its input need not have one.
 _CORRUPTED_COLUMNS = ("rid", "src_en", "target_err", "mt_de_injected")
 
 
+def _assembled_in_order(injected: DataFrame, clean: DataFrame) -> DataFrame:
+    """Corrupted rows first. The two inputs' IDs may collide, so a row is known by `origin` and `origin_row_id`."""
+    rows = assemble_dataset(order_by_group(injected, 0), order_by_group(clean, 1))
+    return rows.withColumnRenamed("row_id", "origin_row_id")
+
+
 def assemble(spark: SparkSession, injected: str, clean: str, output: str) -> JobResult:
-    """Write corrupted and untouched rows as one labelled four-column dataset."""
+    """Write corrupted and then untouched rows as one labelled four-column dataset."""
     check_output(spark, output, injected, clean)
-    rows = assemble_dataset(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
-    save_rows(rows.select(*PAIR_COLUMNS), output)
+    rows = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
+    save_stage(rows, PAIR_COLUMNS, output)
     origin = F.col("origin")
     counts = count_where(rows, injected_rows=origin == "injected", clean_rows=origin == "clean", rows_written=True)
     return finish("assemble", rows, **counts, rows_per_label=label_report(rows))
 
 
+def _block_report(job: str, loaded: DataFrame, ids: DataFrame, kept: DataFrame) -> JobResult:
+    return finish(job, kept, rows_loaded=loaded.count(), listed_ids=ids.count(), rows_kept=kept.count())
+
+
 def block(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
-    """Write the dataset without the rows whose ID is on the evaluation list."""
+    """Write the dataset's four columns without the rows whose ID is on the evaluation list."""
     check_output(spark, output, dataset, blocklist)
-    ids = read_id_list(spark, blocklist)
-    loaded = load_rows(spark, dataset, PAIR_COLUMNS)
-    rows = block_ids(loaded, ids)
-    save_rows(rows.select(*PAIR_COLUMNS), output)
-    return finish("block", rows, rows_loaded=loaded.count(), listed_ids=ids.count(), rows_kept=rows.count())
+    ids, loaded = read_id_list(spark, blocklist), load_rows(spark, dataset, PAIR_COLUMNS)
+    kept = materialize(block_ids(loaded, ids), "unblocked")
+    save_stage(kept, PAIR_COLUMNS, output)
+    return _block_report("block", loaded, ids, kept)
+
+
+def block_files(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
+    """Drop the evaluation rows from any files that have a `rid`, keeping all columns and the records' order."""
+    check_output(spark, output, dataset, blocklist)
+    ids, loaded = read_id_list(spark, blocklist), load_rows(spark, dataset, ["rid"], whole=True)
+    # A header may repeat a name, which Parquet does not allow, so the fields are stored under their numbers.
+    record, named = F.col("record"), loaded.schema["record"].dataType
+    numbered = StructType([StructField(str(number), field.dataType) for number, field in enumerate(named)])
+    stored = materialize(block_ids(loaded.withColumn("record", record.cast(numbered)), ids), "unblocked")
+    kept = stored.withColumn("record", record.cast(named))
+    save_stage(kept, ["record.*"], output)
+    return _block_report("block_files", loaded, ids, kept)
 
 
 def publish_splits(
@@ -49,14 +73,14 @@ def publish_splits(
     check_output(spark, train_output, injected, clean, blocklist, eval_output)
     check_output(spark, eval_output, injected, clean, blocklist, train_output)
     ids = read_id_list(spark, blocklist)
-    dataset = assemble_dataset(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
+    dataset = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
     # One stored join serves both files, so they are disjoint even if the list changes meanwhile.
-    rows = materialize(assign_splits(dataset, ids).select("split", *PAIR_COLUMNS), "splits")
+    rows = materialize(assign_splits(dataset, ids), "splits")
     released = []
     for split, output in (("train", train_output), ("eval", eval_output)):
-        part = rows.filter(F.col("split") == split).drop("split")
-        save_rows(part, output)
-        released.append(saved_rows(part, output).select(F.lit(split).alias("split"), "*"))
+        part = rows.filter(F.col("split") == split)
+        save_stage(part, PAIR_COLUMNS, output)
+        released.append(saved_rows(part.select(*PAIR_COLUMNS), output).select(F.lit(split).alias("split"), "*"))
     report = label_report(rows, by=("split",))
     return finish("publish_splits", released[0].unionByName(released[1]), rows_per_split_and_label=report)
 
@@ -79,10 +103,11 @@ def build_train_set(
     check_output(spark, output, source, clean, blocklist, work)
     ids = read_id_list(spark, blocklist)
     pairs, clean_pairs = load_rows(spark, source, PAIR_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS)
-    store = Store(spark, work).tie_to(source, prompts, rows_per_request)
+    store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     repaired, counts = two_passes(store, pairs, model, prompts, rows_per_request)
-    rows = block_ids(assemble_dataset(repaired, clean_pairs), ids)
-    save_rows(rows.select(*PAIR_COLUMNS), output)
+    repaired = order_by_group(repaired, F.col("passes") != 1)
+    rows = materialize(block_ids(_assembled_in_order(repaired, clean_pairs), ids), "unblocked")
+    save_stage(rows, PAIR_COLUMNS, output)
     n_clean, written = clean_pairs.count(), rows.count()
     assembled = counts["rows_injected"] + n_clean
     counts.update(clean_rows=n_clean, rows_assembled=assembled, rows_blocked=assembled - written)

@@ -10,7 +10,8 @@ from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.text import is_blank
 from pairsmith.inference import Model
 from pairsmith.operators.batching import BATCH_SIZE
-from pairsmith.operators.columns import filter_blank, filter_filled
+from pairsmith.operators.columns import filter_blank, filter_filled, order_by_group
+from pairsmith.operators.failures import injection_failures
 from pairsmith.operators.injection import (
     INJECTED,
     inject_errors,
@@ -23,14 +24,15 @@ from pairsmith.plans.job import (
     JobResult,
     check_output,
     count_where,
+    failure_report,
     finish,
     label_report,
     run_model,
     stored_model_stage,
 )
 from pairsmith.schemas import INJECTED_COLUMNS, PAIR_COLUMNS, TABLES
-from pairsmith.sources.store import KeyedTable, Store
-from pairsmith.sources.tables import load_rows, save_rows
+from pairsmith.sources.store import KeyedTable, Store, settings_digest
+from pairsmith.sources.tables import load_rows, save_stage
 from pairsmith.tasks import REINJECT
 
 
@@ -42,17 +44,21 @@ def inject(
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
+    resend: bool = False,
 ) -> JobResult:
     """Have the model rewrite each translation with its requested error type.
 
-    With a `work` folder, running again after a stop sends only the batches that have no stored answer.
+    With a `work` folder, running again after a stop sends only the batches that have no stored answer,
+    and with `resend` also those that were given up.
     """
     check_output(spark, output, source, work)
     pairs = load_rows(spark, source, PAIR_COLUMNS)
     stage = partial(inject_errors, pairs, prompts=prompts, rows_per_request=rows_per_request)
-    rows, run = run_model(spark, model, work, stage)
-    save_rows(rows.select(*INJECTED_COLUMNS), output)
-    return finish("inject", rows, rows_loaded=pairs.count(), rows_written=rows.count(), **run)
+    rows, run = run_model(spark, model, work, stage, resend)
+    save_stage(rows, INJECTED_COLUMNS, output)
+    counts = count_where(rows, rows_written=True, failed_rows=is_blank(INJECTED))
+    failures = failure_report(injection_failures(rows))
+    return finish("inject", rows, rows_loaded=pairs.count(), **counts, failures=failures, **run)
 
 
 def reinject(
@@ -64,18 +70,22 @@ def reinject(
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     pass_no: int = 1,
+    resend: bool = False,
 ) -> JobResult:
     """Send the rows whose injection is blank through the model once more, and keep the others as they are.
 
-    Give each further pass the next `pass_no`, or the service may take its requests for repeats.
+    The rows that were filled are written first, and then the others. Give each further pass the next `pass_no`,
+    or the service may take its requests for repeats.
     """
     check_output(spark, output, source, work)
-    injected = load_rows(spark, source, INJECTED_COLUMNS)
+    injected = order_by_group(load_rows(spark, source, INJECTED_COLUMNS), is_blank(INJECTED))
     stage = partial(reinject_errors, injected, prompts=prompts, rows_per_request=rows_per_request, pass_no=pass_no)
-    rows, run = run_model(spark, model, work, stage)
-    save_rows(rows.select(*INJECTED_COLUMNS), output)
-    found = filter_blank(injected, INJECTED).count()
-    return finish("reinject", rows, blank_rows_found=found, rows_written=rows.count(), **run)
+    rows, run = run_model(spark, model, work, stage, resend)
+    save_stage(rows, INJECTED_COLUMNS, output)
+    found = count_where(injected, rows_loaded=True, blank_rows_found=is_blank(INJECTED))
+    counts = count_where(rows, rows_written=True, failed_rows=is_blank(INJECTED))
+    failures = failure_report(injection_failures(rows, REINJECT))
+    return finish("reinject", rows, **found, **counts, failures=failures, **run)
 
 
 def two_passes(
@@ -107,9 +117,9 @@ def inject_and_repair(
     """Inject with one row per request, so that no reply can be misaligned, and repair the blanks once."""
     check_output(spark, output, source, work)
     pairs = load_rows(spark, source, PAIR_COLUMNS)
-    store = Store(spark, work).tie_to(source, prompts, rows_per_request)
+    store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     rows, counts = two_passes(store, pairs, model, prompts, rows_per_request)
-    save_rows(rows.select(*INJECTED_COLUMNS), output)
+    save_stage(rows, INJECTED_COLUMNS, output)
     return finish("inject_and_repair", rows, **counts)
 
 
@@ -129,7 +139,7 @@ def repair_until_filled(
     """
     check_output(spark, output, source, work)
     injected = load_rows(spark, source, INJECTED_COLUMNS)
-    store = Store(spark, work).tie_to(source, prompts, rows_per_request)
+    store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     blanks = filter_blank(injected, INJECTED).withColumn(INJECTED, F.lit(""))
     parts = [filter_filled(injected, INJECTED).withColumn("filled_in_pass", F.lit(0))]
     waiting = blanks.filter(is_sendable())
@@ -145,7 +155,7 @@ def repair_until_filled(
         waiting = filter_blank(tried, INJECTED)
     left_blank = tried.unionByName(blanks.filter(~is_sendable()))
     rows = reduce(DataFrame.unionByName, parts).unionByName(left_blank, allowMissingColumns=True)
-    save_rows(rows.select(*INJECTED_COLUMNS), output)
+    save_stage(rows, INJECTED_COLUMNS, output)
     return finish("repair_until_filled", rows, passes=passes)
 
 
@@ -173,7 +183,7 @@ def repair_table(
     """Run a repair pass on the stored table at `location`, writing only the rows that it repaired.
 
     The table starts as `source`. Its rows come back with a `merge_state` of 'updated', 'still_blank' or
-    'kept'. Running the same pass again sends nothing and changes nothing.
+    'kept'. Running the same pass with the same model again sends nothing and changes nothing.
     """
     table = injected_table(spark, location)
     table.create(load_rows(spark, source, INJECTED_COLUMNS).withColumn("repaired", F.lit(False)))
@@ -181,7 +191,8 @@ def repair_table(
     blanks = filter_blank(table.read(), INJECTED)
     task = REINJECT.in_pass(pass_no)
     stage = partial(rewrites, blanks, prompts=prompts, rows_per_request=rows_per_request, task=task)
-    upsert_repairs(table, stored_model_stage(table.store, f"repairs-{pass_no}", model, stage))
+    name = f"repairs-{pass_no}-{settings_digest(model.identity, prompts, rows_per_request)}"
+    upsert_repairs(table, stored_model_stage(table.store, name, model, stage))
     state = F.when(F.col("repaired"), "updated").when(is_blank(INJECTED), "still_blank").otherwise("kept")
     rows = table.read().withColumn("merge_state", state)
     return finish("repair_table", rows, rows_per_state=label_report(rows, "merge_state"))

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from pairsmith.inference import JournaledModel, Model
 from pairsmith.operators.audit import label_distribution
+from pairsmith.operators.failures import FAILURE_KIND
 from pairsmith.sources.filesystem import Location, lies_within
 from pairsmith.sources.scratch import materialize, scratch_path
 from pairsmith.sources.store import Store
 from pairsmith.sources.tsv import check_replaceable
 
-# A report is for people. If a label column holds junk, it lists only this many of the largest groups.
-REPORT_LINES = 200
-
 ModelStage = Callable[[Model], DataFrame]
 
 
@@ -29,13 +27,29 @@ class JobResult:
     report: dict
 
 
+@dataclass(frozen=True)
+class CountTable:
+    """A part of a report that may have any length: a stored table of groups with their `n_rows`.
+
+    Iterating gives every group as a dict, largest first, without fetching them all at once.
+    """
+
+    rows: DataFrame
+
+    def __iter__(self) -> Iterator[dict]:
+        return (row.asDict() for row in self.rows.orderBy(F.desc("n_rows"), *self.rows.columns).toLocalIterator())
+
+    def __str__(self) -> str:
+        return f"a table of {', '.join(self.rows.columns)}"
+
+
 class RunStopped(RuntimeError):
     """The model stopped early. Its answers so far are stored, and no output was written."""
 
 
 def finish(job: str, rows: DataFrame, **report: object) -> JobResult:
     """Log the report and hand it back with the rows."""
-    logging.getLogger("pairsmith").info("%s: %s", job, json.dumps(report, ensure_ascii=False))
+    logging.getLogger("pairsmith").info("%s: %s", job, json.dumps(report, ensure_ascii=False, default=str))
     return JobResult(rows, report)
 
 
@@ -45,10 +59,14 @@ def count_where(rows: DataFrame, **conditions: Column | bool) -> dict[str, int]:
     return rows.agg(*counts).first().asDict()
 
 
-def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...] = ()) -> list[dict]:
-    """The rows per label, most frequent first."""
-    largest = label_distribution(rows, label, by).orderBy(F.desc("n_rows"), *by, label).take(REPORT_LINES)
-    return [line.asDict() for line in largest]
+def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...] = ()) -> CountTable:
+    """The rows of every label."""
+    return CountTable(materialize(label_distribution(rows, label, by), "label-counts"))
+
+
+def failure_report(failures: DataFrame) -> CountTable:
+    """The failed rows per task, reason and last error."""
+    return CountTable(materialize(failures.groupBy(*FAILURE_KIND).agg(F.count("*").alias("n_rows")), "failure-counts"))
 
 
 def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
@@ -63,22 +81,30 @@ def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
     check_replaceable(spark, output)
 
 
-def _ask(spark: SparkSession, model: Model, work: str | None, stage: ModelStage) -> tuple[DataFrame, dict]:
+def _ask(
+    spark: SparkSession, model: Model, work: str | None, stage: ModelStage, resend: bool = False
+) -> tuple[DataFrame, dict]:
+    if work is None and resend:
+        raise ValueError("Resending needs the work folder of the earlier run")
     if work is None and not model.needs_journal:
         return stage(model), {}
-    journal = JournaledModel(model, Store(spark, work or scratch_path(spark, "journal")))
+    journal = JournaledModel(model, Store(spark, work or scratch_path(spark, "journal")), resend)
     rows = stage(journal)
     if journal.requests_pending:
         raise RunStopped(f"Run {journal.run_no} stopped with {journal.requests_pending} requests unanswered")
-    return rows, {"run_no": journal.run_no, "requests_sent": journal.requests_sent}
+    sent = {"requests_sent": journal.requests_sent, "requests_resent": journal.requests_resent}
+    return rows, {"run_no": journal.run_no, **sent}
 
 
-def run_model(spark: SparkSession, model: Model, work: str | None, stage: ModelStage) -> tuple[DataFrame, dict]:
+def run_model(
+    spark: SparkSession, model: Model, work: str | None, stage: ModelStage, resend: bool = False
+) -> tuple[DataFrame, dict]:
     """The rows of `stage(model)`, computed once, and facts about the run. Answers are journaled in `work`.
 
-    Without `work` the run cannot be resumed, but a model that needs a journal still gets one.
+    Without `work` the run cannot be resumed, but a model that needs a journal still gets one. With `resend`,
+    the requests that an earlier run gave up are tried again.
     """
-    rows, run = _ask(spark, model, work, stage)
+    rows, run = _ask(spark, model, work, stage, resend)
     return materialize(rows, "answered"), run
 
 

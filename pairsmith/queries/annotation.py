@@ -18,7 +18,7 @@ from pairsmith.queries.sql_parts import RATINGS_FROM_SCORES, deciding
 from pairsmith.schemas import JUDGED_COLUMNS, RATINGS
 from pairsmith.sources.scratch import scratch_path
 from pairsmith.sources.tables import read_table, table_path
-from pairsmith.tasks import BACKTRANSLATE
+from pairsmith.tasks import BACKTRANSLATE, MAX_ATTEMPTS
 
 _ANNOTATED = f"""(
     SELECT p.*, p.src_en IS NOT NULL AND p.mt_de IS NOT NULL AS sent,
@@ -68,6 +68,30 @@ RESUME_ANNOTATION_SQL = f"""
     FROM {_ANNOTATED}"""
 
 
+def recover_annotation(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotation, and then a run that gives the requests which were given up another six attempts."""
+    source, calls = table_path(folder, "judge_pairs"), read_table(spark, folder, "model_calls")
+    output, work = scratch_path(spark, "judged"), scratch_path(spark, "work")
+    jobs.annotate(spark, source, output, ReplayModel(calls), work)
+    again = jobs.annotate(spark, source, output, ReplayModel(calls, max_attempts=2 * MAX_ATTEMPTS), work, resend=True)
+    translated, judged = (F.col(f"{step}_call.run_no").eqNullSafe(again.report["run_no"]) for step in ("bt", "judge"))
+    resent = F.when(translated, "backtranslate").when(judged, "judge").otherwise("none")
+    n_requests = translated.cast("int") + judged.cast("int")
+    return again.rows.select("row_id", "bt_en", *RATINGS, resent.alias("resent"), n_requests.alias("n_requests"))
+
+
+RECOVER_ANNOTATION_SQL = f"""
+    SELECT row_id, bt_en, {RATINGS_FROM_SCORES}, resent,
+           CASE resent WHEN 'none' THEN 0 WHEN 'judge' THEN 1 ELSE if(translated, 2, 1) END AS n_requests
+    FROM (SELECT row_id, p.src_en IS NOT NULL AND p.mt_de IS NOT NULL AS sent, sent AND b.outcome = 'ok' AS translated,
+                 if(translated AND j.outcome = 'ok', b.reply, '') AS bt_en, if(translated, j.scores, NULL) AS scores,
+                 CASE WHEN sent AND coalesce(b.attempt, 7) > 6 THEN 'backtranslate'
+                      WHEN translated AND coalesce(j.attempt, 7) > 6 THEN 'judge' ELSE 'none' END AS resent
+          FROM judge_pairs p
+          LEFT JOIN {deciding("backtranslate", 12)} b USING (row_id)
+          LEFT JOIN {deciding("judge", 12)} j USING (row_id))"""
+
+
 def back_translate(spark: SparkSession, folder: str) -> DataFrame:
     """The English rendering of each German translation."""
     source, output = table_path(folder, "judge_pairs"), scratch_path(spark, "back-translated")
@@ -101,7 +125,8 @@ def model_map(spark: SparkSession, folder: str) -> DataFrame:
     """A rehearsal of distributed inference: each German text goes to a stand-in that fails now and then."""
     model = LiveModel(FlakyTranslator, IMMEDIATE_RETRIES)
     answered = annotation.ask_per_row(read_table(spark, folder, "judge_pairs"), model, BACKTRANSLATE)
-    return answered.select("row_id", "answer.*").withColumnRenamed("response", "reply")
+    reply = F.col("answer.response").alias("reply")
+    return answered.select("row_id", "answer.status", "answer.attempts", reply, "answer.request_key")
 
 
 def backtranslation_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsmith.operators import call_log
+from pairsmith.operators import call_log, rating_reports
 from pairsmith.queries.sql_parts import CALLS, RATINGS_FROM_SCORES
+from pairsmith.schemas import RATINGS
 from pairsmith.sources.tables import read_table
 
 _INJECTION_REPLIES = f"(FROM {CALLS} WHERE task IN ('inject', 'reinject') AND outcome = 'ok')"
@@ -38,6 +39,25 @@ PARSE_RATINGS_SQL = f"""
     SELECT call_id, verdict, {RATINGS_FROM_SCORES} FROM {CALLS} WHERE task = 'judge' AND outcome = 'ok'"""
 
 
+def annotation_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How stable the judge is on each scale, going by the rows that were judged more than once."""
+    return rating_reports.agreement(call_log.judgements(read_table(spark, folder, "model_calls")))
+
+
+ANNOTATION_AGREEMENT_SQL = f"""
+    WITH judged AS (
+        FROM {CALLS} WHERE task = 'judge' AND attempt BETWEEN 1 AND 6 AND outcome IN ('ok', 'bad_request')
+        QUALIFY row_number() OVER (PARTITION BY row_id, request_key ORDER BY attempt, call_id) = 1 AND verdict = 'ok'
+    ), pairs AS (
+        SELECT a.row_id, unnest({list(RATINGS)}) AS rating, unnest(a.scores) AS x, unnest(b.scores) AS y
+        FROM judged a JOIN judged b ON a.row_id = b.row_id AND a.request_key < b.request_key
+    )
+    SELECT rating, count(DISTINCT row_id) AS n_rows, count(x) AS n_pairs, avg((x = y)::INT) AS equal_share,
+           avg((abs(x - y) <= 1)::INT) AS within_one_share, avg(abs(x - y)) AS mean_abs_diff,
+           avg((x - y) * (x - y)) / nullif(avg(x * x + y * y) - pow(avg(x + y), 2) / 2, 0) AS noise_ratio
+    FROM (SELECT unnest({list(RATINGS)}) AS rating) LEFT JOIN pairs USING (rating) GROUP BY rating"""
+
+
 def batch_reply_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The batch replies where pairing by position would lose or misplace rows."""
     return call_log.batch_reply_mismatches(read_table(spark, folder, "model_calls"))

@@ -128,7 +128,8 @@ def align_outputs(spark: SparkSession, folder: str) -> DataFrame:
     calls = read_table(spark, folder, "model_calls").filter(F.col("task") == INJECT.name)
     batches = injection.injection_batches(read_table(spark, folder, "error_pairs"))
     answered = batches.join(call_log.deciding_calls(calls, ["row_id"], ["response"]), "row_id", "left")
-    return batching.align_outputs(answered, assistant_texts(call_log.successful_response()), INJECTED, "call_id")
+    aligned = batching.align_outputs(answered, assistant_texts(call_log.successful_response()), INJECTED, "call_id")
+    return aligned.select("row_id", INJECTED, "call_id")
 
 
 ALIGN_OUTPUTS_SQL = f"SELECT row_id, text AS mt_de_injected, call_id FROM {rewritten('error_pairs', 'inject')}"

@@ -47,6 +47,7 @@ class CrashingModel:
     def __init__(self, model, at):
         self._model, self._left = model, at
         self.needs_journal, self.requests_per_commit = model.needs_journal, model.requests_per_commit
+        self.identity = model.identity
 
     def answer(self, requests, task):
         self._left -= 1

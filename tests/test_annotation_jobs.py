@@ -9,6 +9,8 @@ from pairsmith.inference import BadRequest
 from pairsmith.plans import annotation as jobs
 from pairsmith.queries.annotation import annotate_dataset, resume_annotation
 from pairsmith.schemas import JUDGED_COLUMNS, RATINGS
+from pairsmith.sources.filesystem import Location
+from pairsmith.sources.store import Store
 from pairsmith.sources.tables import load_rows
 from tests.helpers import bag, settings, write_text_tsv, written_tsv
 from tests.recording import Crash, CrashingModel, Recorder
@@ -100,3 +102,43 @@ def test_the_two_stages_can_run_apart(spark, tmp_path, source, between):
     keeps_its_translation = ("en", "no_judge", "back no_judge", "HIDDEN", *UNRATED)
     assert written_tsv(tmp_path / "out")[1] == bag([*ANNOTATED[:4], keeps_its_translation, ANNOTATED[5]])
     assert_each_was_sent_once(recorder)
+
+
+def test_requests_given_up_in_an_outage_are_resent_on_demand(spark, tmp_path):
+    outage = tmp_path / "outage"
+
+    def respond(request):
+        if request.rows[0]["mt_de"] == "refused":
+            raise BadRequest
+        if outage.exists() and request.rows[0]["mt_de"] == request.task:
+            raise ConnectionError("no route")
+        return ["1 2 3 4 5"]
+
+    def run(model, **options):
+        return jobs.annotate(spark, source, tmp_path / "out", model, tmp_path / "work", **options).report
+
+    texts = ["fine", "refused", "backtranslate", "judge"]
+    source, recorder = write_text_tsv(tmp_path / "in.tsv", *(("en", text) for text in texts)), Recorder(tmp_path, respond)
+    outage.touch()
+    assert [tuple(line.values()) for line in run(recorder.model)["failures"]] == [
+        ("backtranslate", "bad_request", "BadRequest", 1),
+        ("backtranslate", "exhausted", "ConnectionError: no route", 1),
+        ("judge", "exhausted", "ConnectionError: no route", 1),
+    ]
+    outage.unlink()
+    other_model = Recorder(tmp_path, respond, namespace="other").model
+    reports = [run(recorder.model), run(recorder.model, resend=True), run(recorder.model), run(other_model)]
+    counts = [(report["requests_sent"], report["requests_resent"], report["unrated_rows"]) for report in reports]
+    assert counts == [(0, 0, 3), (3, 2, 1), (0, 0, 1), (7, 0, 1)]
+
+
+def test_the_journal_is_listed_once_per_task_and_compacted(spark, tmp_path, source, monkeypatch):
+    listings, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda location: listings.append(location.uri) or names(location))
+    monkeypatch.setattr("pairsmith.inference.journal.COMMITS_PER_SNAPSHOT", 3)
+    recorder = annotator(tmp_path, partitions=1, commit_every=1)
+    for n_runs in (1, 2):
+        jobs.back_translate(spark, source, tmp_path / "out", recorder.model, tmp_path / "work")
+        assert sum(uri.endswith("/finished") for uri in listings) == n_runs
+    assert len(recorder.attempts()) == 5
+    assert [name.split("-")[-1] for name in Store(spark, tmp_path / "work").names()] == ["commit"] * 5 + ["snapshot"]

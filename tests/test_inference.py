@@ -76,7 +76,8 @@ def test_keys_differ_between_passes_and_namespaces(spark, tmp_path):
 def test_waits_double_and_none_follows_the_last_attempt(monkeypatch):
     waits = []
     monkeypatch.setattr("time.sleep", waits.append)
-    assert send(lambda _: 1 / 0, REQUEST, RetryPolicy()) == {"status": "exhausted", "attempts": 6}
+    error = "ZeroDivisionError: division by zero"
+    assert send(lambda _: 1 / 0, REQUEST, RetryPolicy()) == {"status": "exhausted", "attempts": 6, "error": error}
     assert [int(wait) for wait in waits] == [1, 2, 4, 8, 16]
     assert all(wait % 1 <= 0.6 for wait in waits)
 
@@ -85,7 +86,7 @@ def test_waits_double_and_none_follows_the_last_attempt(monkeypatch):
     ("codes", "expected"),
     [
         ([429, 503, 200], {"status": "ok", "attempts": 3, "response": '{"output_text": "Grüße"}'}),
-        ([500, 400], {"status": "bad_request", "attempts": 2}),
+        ([500, 400], {"status": "bad_request", "attempts": 2, "error": "BadRequest: failed"}),
     ],
 )
 def test_hosted_client(monkeypatch, codes, expected):

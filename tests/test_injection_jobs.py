@@ -59,6 +59,12 @@ def test_inject_loses_no_row(spark, tmp_path):
     expected = [(text, text.upper() if text in "abcdep" else "") for text in ["", *"abcdefghijklmnop"]]
     assert injections(tmp_path / "out") == expected
     assert (result.report["rows_loaded"], result.report["rows_written"]) == (17, 17)
+    assert result.report["failed_rows"] == 11
+    assert [tuple(line.values()) for line in result.report["failures"]] == [
+        ("inject", "bad_request", "BadRequest", 5),
+        ("inject", "wrong_count", None, 5),
+        ("inject", "not_sent", None, 1),
+    ]
     (last,) = [attempt for attempt in recorder.attempts() if len(attempt["rows"]) == 1]
     assert (last["temperature"], last["max_output_tokens"]) == (0.6, 220)
     assert last["messages"] == [
@@ -165,7 +171,7 @@ def test_whole_build_skips_finished_stages(spark, tmp_path):
     assert recorder.sent() == [list("0120"), list("12")]
     kept = [("000", "en", "new 0", "NUM"), ("001", "en", "new 1", "NUM"), ("002", "en", "", "NUM")]
     assert written_tsv(tmp_path / "out") == (PAIR_COLUMNS, bag([*kept, ("c1", "en", "de", "NOT")]))
-    assert result.report == {
+    assert result.report | {"rows_per_label": list(result.report["rows_per_label"])} == {
         "rows_injected": 4,
         "blank_after_injection": 2,
         "blank_after_repair": 1,
@@ -184,6 +190,14 @@ def test_stages_of_another_input_are_not_reused(spark, tmp_path):
         jobs.inject_and_repair(spark, pairs_file(tmp_path, "ab"), tmp_path / "out", model, tmp_path / "work")
 
 
+def test_stages_of_another_model_are_not_reused(spark, tmp_path):
+    first, second = (shouting(tmp_path, needs_journal=False, namespace=name).model for name in "12")
+    locations = pairs_file(tmp_path, "a"), tmp_path / "out"
+    jobs.inject_and_repair(spark, *locations, first, tmp_path / "work")
+    with pytest.raises(ValueError, match="model"):
+        jobs.inject_and_repair(spark, *locations, second, tmp_path / "work")
+
+
 def test_bad_inputs_fail_before_the_model_is_called(spark, tmp_path):
     recorder, source = shouting(tmp_path), pairs_file(tmp_path, "a")
     narrow = write_text_tsv(tmp_path / "narrow.tsv", ["rid", "src_en"])
