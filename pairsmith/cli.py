@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -12,8 +13,8 @@ from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.inference import HostedClient, LiveModel, Model, ReplayModel
 from pairsmith.inference.hosted import KEY_VARIABLE
 from pairsmith.operators.corpus import Layout, Layouts
-from pairsmith.plans import annotation, corpus, datasets, injection, inspection, learning
-from pairsmith.plans.job import JobResult
+from pairsmith.plans import annotation, corpus, datasets, injection, inspection, learning, releases
+from pairsmith.plans.job import CountTable, JobResult
 from pairsmith.queries import catalogue
 from pairsmith.session import open_session
 from pairsmith.sources.scratch import scratch_scope
@@ -28,12 +29,17 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     injection.repair_table,
     datasets.assemble,
     datasets.block,
+    datasets.block_files,
     datasets.publish_splits,
     datasets.build_train_set,
     annotation.annotate,
     annotation.back_translate,
     annotation.judge,
+    releases.chain_stages,
+    releases.build_release,
+    releases.explain_failures,
     inspection.preview,
+    inspection.preview_files,
     inspection.audit_files,
     inspection.validate,
     learning.train_detector,
@@ -43,7 +49,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     catalogue.follow,
 )
 # These write nothing; their rows are what the user came for.
-_PRINTS_ROWS = (inspection.preview, inspection.audit_files)
+_PRINTS_ROWS = (inspection.preview, inspection.preview_files, inspection.audit_files)
 
 
 def _layouts(text: str) -> Layouts:
@@ -57,7 +63,7 @@ def _add_model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--key-variable", default=KEY_VARIABLE, help="executors' variable with the API key")
     command.add_argument("--partitions", type=int, help="tasks that call the model (default: one per core)")
     command.add_argument("--threads", type=int, default=1, help="requests in flight per task")
-    command.add_argument("--namespace", default="", help="changes all idempotency keys, to get fresh samples")
+    command.add_argument("--namespace", default="", help="a new one reuses no stored answer and no idempotency key")
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -71,6 +77,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--layouts", type=_layouts, default=default, help=f"selectors as JSON: {shape}")
     elif default is parameter.empty:
         command.add_argument(name, nargs="+" if parameter.kind is parameter.VAR_POSITIONAL else None)
+    elif default is False:
+        command.add_argument(f"--{name}", action="store_true")
     else:
         kind = str if default is None else type(default)
         command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
@@ -95,13 +103,13 @@ def _parameters(job: Callable[..., JobResult]) -> list[inspect.Parameter]:
 
 def _model(spark: SparkSession, options: argparse.Namespace) -> Model:
     if options.replay:
-        return ReplayModel(load_table(spark, options.replay, "model_calls"))
+        return ReplayModel(load_table(spark, options.replay, "model_calls"), identity=f"replay/{options.namespace}")
     endpoint, model_name = options.hosted
     return LiveModel(
         partial(HostedClient, endpoint, model_name, options.key_variable),
         partitions=options.partitions,
         threads=options.threads,
-        namespace=f"{model_name} {options.namespace}",
+        namespace=options.namespace,
     )
 
 
@@ -123,8 +131,25 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> Iterator[obj
             yield getattr(options, parameter.name)
 
 
+def _json_pieces(value: object) -> Iterator[str]:
+    """A report as JSON, piece by piece, so that a table of any length passes through."""
+    if isinstance(value, CountTable):
+        yield "["
+        for number, line in enumerate(value):
+            yield f"{',' * bool(number)}\n  {json.dumps(line, ensure_ascii=False)}"
+        yield "]"
+    elif isinstance(value, dict):
+        yield "{"
+        for number, (key, part) in enumerate(value.items()):
+            yield f"{',' * bool(number)}\n{json.dumps(key, ensure_ascii=False)}: "
+            yield from _json_pieces(part)
+        yield "}"
+    else:
+        yield json.dumps(value, ensure_ascii=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print its report, or its rows if it writes none, as JSON."""
+    """Run one job and print its report as JSON. A job that writes nothing prints its rows, and reports on stderr."""
     options = _parser().parse_args(argv)
     spark = open_session()
     with scratch_scope(spark):
@@ -132,5 +157,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if options.job in _PRINTS_ROWS:
             for row in result.rows.toLocalIterator():
                 print(json.dumps(row.asDict(), ensure_ascii=False))
-        else:
-            print(json.dumps(result.report, ensure_ascii=False, indent=2))
+        if result.report:
+            stream = sys.stderr if options.job in _PRINTS_ROWS else sys.stdout
+            stream.writelines(_json_pieces(result.report))
+            stream.write("\n")

@@ -15,18 +15,21 @@ from pairsmith.queries import (
     files,
     injection,
     learning,
+    releases,
     steps,
     streams,
 )
 from pairsmith.schemas import TABLES
 from pairsmith.sources.tables import save_rows, saved_rows, table_path
 
+_MODULES = (annotation, audits, calls, crawl, datasets, files, injection, learning, releases, steps, streams)
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (annotation, audits, calls, crawl, datasets, files, injection, learning, steps, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -70,12 +70,12 @@ CALLS = f"""(
     SELECT *, CASE WHEN verdict = 'ok' THEN try_cast(tokens AS INT[]) END AS scores FROM judged)"""
 
 
-def deciding(task: str) -> str:
+def deciding(task: str, max_attempts: int = 6) -> str:
     """The deciding call of each `row_id` for the task; for repairs, that of the first pass."""
     return f"""(
         FROM {CALLS}
         WHERE task = '{task}' AND (task <> 'reinject' OR pass_no = 1)
-          AND attempt BETWEEN 1 AND 6 AND outcome IN ('ok', 'bad_request')
+          AND attempt BETWEEN 1 AND {max_attempts} AND outcome IN ('ok', 'bad_request')
         QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY attempt, call_id) = 1)"""
 
 
