@@ -176,4 +176,6 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Rows that share an ID stay or go together, and of rows that are equal in ID and text one stays.
     """
     dropped = near_duplicate_groups(docs, rule).filter("NOT kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id", "text"]).join(dropped, "doc_id", "left_anti").to(docs.schema)
+    # A merge join leaves the rows partitioned by ID, so dropping the repeats needs no second shuffle.
+    kept = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
