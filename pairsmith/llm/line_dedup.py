@@ -119,4 +119,4 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     n_removed = F.coalesce(F.aggregate(cuts.n_lines, F.lit(0), lambda total, n: total + n), F.lit(0))
     rows = docs.select(_origin().alias("origin"), F.struct("*").alias("row")).join(removals, "origin", "left")
     changed = F.col("row").withField("text", left).withField("n_lines_removed", n_removed.cast("bigint"))
-    return rows.select(F.inline(F.array(changed)))
+    return rows.select(changed.alias("row")).select("row.*")
