@@ -58,7 +58,7 @@ class Search:
 
 
 class _Items(NamedTuple):
-    """A block of the benchmark as term numbers. Query `i` is the part of item `item_of[i]` from word `offsets[i]` on."""
+    """A block of the benchmark as term numbers. Query `i` starts at word `offsets[i]` of item `item_of[i]`."""
 
     terms: pd.Index
     ids: list[int | None]
@@ -166,7 +166,7 @@ class _Searcher:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """A row for each `doc_id` and `item_id` that it leaks, with the best place's `lcs_share`, `answer_share` and `cosine`.
+    """A row for each `doc_id` and `item_id` that it leaks, with the best `lcs_share`, `answer_share` and `cosine`.
 
     `benchmark` has `item_id`, `text` and perhaps `answer`. Where an item has no answer, its last quarter stands in.
     Case and punctuation do not count. There is no limit on the candidates of a passage or an item.

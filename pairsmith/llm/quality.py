@@ -104,7 +104,12 @@ def _calibration_bins(
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, column: str = "quality", n_features: int = 384, ridge: float = 0.1, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str = "quality",
+    n_features: int = 384,
+    ridge: float = 0.1,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from the documents that `labels` marks with 0 or 1 in `column`. Only their texts are inputs.
 

@@ -51,9 +51,9 @@ def _measure(texts: pa.Array) -> np.ndarray:
 
     rows, lengths = owners(words.bounds), words.ends - words.starts
     hashes = hash_spans(words.data, words.starts, words.ends)
-    odd_start = classes[words.starts] >= _N_LETTER_CLASSES
+    odd_start, odd_end = (classes[at] >= _N_LETTER_CLASSES for at in (words.starts, words.ends - 1))
     doubled = np.append(False, (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1]))[: len(rows)]
-    flags = [(lengths <= 3) & ~odd_start, lengths >= 10, odd_start, classes[words.ends - 1] >= _N_LETTER_CLASSES, doubled]
+    flags = [(lengths <= 3) & ~odd_start, lengths >= 10, odd_start, odd_end, doubled]
     within_text = rows[2:] == rows[:-2]
     triples = pair_hashes(pair_hashes(hashes[:-2], hashes[1:-1]), hashes[2:])
     word_counts = [

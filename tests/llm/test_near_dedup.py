@@ -42,7 +42,8 @@ def families(width):
     texts += [edited(prose("cloud", 120), 0.1 / width, seed) for seed in range(70)]
     texts += [f"{prose('boilerplate', 60)} {prose(seed, seed)}" for seed in range(5, 45)]
     texts += ["Same Words", "same\n words", "SAME ÄB", "same äb", prose(1, 80), prose(1, 80).replace(" ", "\t")]
-    texts += [" ".join(word + mark for word in numbered[: n + width - 1]) for mark, n in zip("aabb", (100, 80, 100, 79))]
+    for mark, n_shingles in zip("aabb", (100, 80, 100, 79)):
+        texts.append(" ".join(word + mark for word in numbered[: n_shingles + width - 1]))
     random.Random(width).shuffle(texts)
     return list(enumerate(texts, -20))
 

@@ -17,7 +17,8 @@ GOOD, JUNK = range(60), range(100, 120)
 
 
 def write_corpus(folder, rows):
-    write_parquet(folder / "documents.parquet", DOCUMENTS, [(n, text, None, "web", len(text or "")) for n, text in rows])
+    docs = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
+    write_parquet(folder / "documents.parquet", DOCUMENTS, docs)
     labels = [(n, int(n < 100), 0) for n in [*GOOD, *JUNK[:15], *range(70, 76)]]
     write_parquet(folder / "labels.parquet", "doc_id bigint, quality int, toxic int", labels)
     write_parquet(folder / "benchmark.parquet", "item_id bigint, text string", [(1, ITEM)])
@@ -59,7 +60,9 @@ def test_stages_take_odd_rows_and_no_rows(spark, odd, name, stage):
 
 
 @pytest.mark.parametrize("tables", ["supplied_tables", "odd"])
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.without_repeated_passages, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.without_repeated_passages, queries.near_duplicates]
+)
 def test_query_agrees_with_sql(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
     with duckdb.connect() as connection:

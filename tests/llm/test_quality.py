@@ -10,7 +10,11 @@ from tests.helpers import frame
 from tests.llm.corpus import documents, odd_rows, prose
 
 LABELS = "doc_id bigint, quality int"
-SPOILERS = [lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "), lambda text: text[:9] * 40]
+SPOILERS = [
+    lambda text: text.upper().replace(" ", "!! "),
+    lambda text: text.replace(" ", " | "),
+    lambda text: text[:9] * 40,
+]
 
 
 def example(number):
