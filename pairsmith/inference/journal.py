@@ -74,7 +74,8 @@ class JournaledModel:
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
         content_hash = F.xxhash64(F.lit(self.identity), F.lit(task.digest()), F.to_json("request"))
-        keyed = materialize(requests.withColumn("request_hash", F.when(F.isnotnull("request"), content_hash)), "requests")
+        hashed = requests.withColumn("request_hash", F.when(F.isnotnull("request"), content_hash))
+        keyed = materialize(hashed, "requests")
         commits, before = _Commits(self._store, task), F.col("status")
         unanswered = (
             keyed.filter(F.isnotnull("request_hash"))

@@ -39,7 +39,8 @@ class ReplayModel:
             calls = calls.filter(F.col("pass_no") == task.pass_no)
         ended = closing_calls(calls, ["row_id"], ["response", "started_at"])
         if self.until is not None:
-            ended = ended.filter(is_final() & (F.col("started_at") < F.lit(self.until.isoformat()).cast("timestamp_ntz")))
+            stop = F.lit(self.until.isoformat()).cast("timestamp_ntz")
+            ended = ended.filter(is_final() & (F.col("started_at") < stop))
         outcome = F.coalesce("outcome", F.lit("unknown"))
         undecided = F.when(F.col("attempt") == self.max_attempts, "exhausted").otherwise("open")
         logged = F.struct(

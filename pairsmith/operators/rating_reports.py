@@ -67,7 +67,8 @@ def agreement(judgements: DataFrame) -> DataFrame:
             return F.try_divide(F.sum(sum(unequal)), n_pairs)
 
         def moment(power: int) -> Column:
-            return F.try_divide(F.sum((n - 1) * sum(count * score**power for score, count in given.items())), 2 * n_pairs)
+            row_total = sum(count * score**power for score, count in given.items())
+            return F.try_divide(F.sum((n - 1) * row_total), 2 * n_pairs)
 
         return F.struct(
             F.lit(rating).alias("rating"),

@@ -84,7 +84,8 @@ def build_release(
     ]
     rows, status = _unite(parts).select("part", "rid", *JUDGED_COLUMNS), F.col("status")
     counts = count_where(annotated, failed_rows=status == "failed", unparseable_replies=status == "unparsed")
-    return finish("build_release", rows, rows_per_part_and_label=label_report(rows, "label", ("part",)), **counts, **run)
+    labels = label_report(rows, "label", by=("part",))
+    return finish("build_release", rows, rows_per_part_and_label=labels, **counts, **run)
 
 
 def explain_failures(
@@ -102,7 +103,8 @@ def explain_failures(
     Give the `work` folder of the runs in question, and their stored answers are used without any new call.
     """
     check_output(spark, output, to_inject, to_annotate, work)
-    pairs, unrated = load_rows(spark, to_inject, PAIR_COLUMNS), load_rows(spark, to_annotate, JUDGE_INPUT_COLUMNS, False)
+    pairs = load_rows(spark, to_inject, PAIR_COLUMNS)
+    unrated = load_rows(spark, to_annotate, JUDGE_INPUT_COLUMNS, headed=False)
 
     def failures(model: Model) -> DataFrame:
         blank = injection_failures(inject_errors(pairs, model, prompts, rows_per_request))

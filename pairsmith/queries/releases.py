@@ -43,7 +43,7 @@ CHAIN_STAGE_FILES_SQL = f"""
 
 
 def build_release(spark: SparkSession, folder: str) -> DataFrame:
-    """A rehearsal of a release: both splits, and the evaluation rows as annotated by a stand-in that is really called."""
+    """A rehearsal of a release: both splits, and the evaluation rows as a live stand-in annotates them."""
     inputs = (table_path(folder, name) for name in ("injected_pairs", "clean_pairs", "eval_id_lines"))
     model = LiveModel(CountingAnnotator, IMMEDIATE_RETRIES, needs_journal=False)
     prompts = Prompts.from_table(read_table(spark, folder, "prompt_texts"), DEFAULT_PROMPTS)
@@ -59,7 +59,8 @@ BUILD_RELEASE_SQL = f"""
     )
     SELECT split AS part, rid, src_en, mt_de, bt_en, target_err AS label, {RATINGS_FROM_SCORES}
     FROM (FROM splits UNION ALL BY NAME
-          SELECT *, [(1 + (s + i * length(bt_en)) % 5)::INT FOR i IN range(1, 6) IF s % 13 <> 0] AS scores FROM judged)"""
+          SELECT *, [(1 + (s + i * length(bt_en)) % 5)::INT FOR i IN range(1, 6) IF s % 13 <> 0] AS scores
+          FROM judged)"""
 
 
 def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,8 @@ def keep_injections(
     """Attach injection replies to the fixed rows `pairs`, whose batches are worked out and stored once."""
     table = injections_table(calls.sparkSession, location)
     ids_only = F.transform("members", lambda row: F.struct(row.row_id.alias("row_id"))).alias("members")
-    batches = table.store.ensure("members", lambda: injection_batches(pairs, rows_per_request).select("row_id", ids_only))
+    planned = injection_batches(pairs, rows_per_request).select("row_id", ids_only)
+    batches = table.store.ensure("members", lambda: planned)
 
     def merge(arrived: DataFrame, _: int) -> None:
         answered = batches.join(deciding_calls(arrived, ["row_id"], ["response"]), "row_id")

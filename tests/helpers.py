@@ -132,7 +132,7 @@ def executed_plans(spark):
 
     last_before = max((execution.executionId() for execution in executions()), default=-1)
     yield plans
-    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last_before]
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last_before]
 
 
 def shuffled_columns(plans):

@@ -118,7 +118,8 @@ def test_requests_given_up_in_an_outage_are_resent_on_demand(spark, tmp_path):
         return jobs.annotate(spark, source, tmp_path / "out", model, tmp_path / "work", **options).report
 
     texts = ["fine", "refused", "backtranslate", "judge"]
-    source, recorder = write_text_tsv(tmp_path / "in.tsv", *(("en", text) for text in texts)), Recorder(tmp_path, respond)
+    source = write_text_tsv(tmp_path / "in.tsv", *(("en", text) for text in texts))
+    recorder = Recorder(tmp_path, respond)
     outage.touch()
     assert [tuple(line.values()) for line in run(recorder.model)["failures"]] == [
         ("backtranslate", "bad_request", "BadRequest", 1),

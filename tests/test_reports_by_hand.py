@@ -83,7 +83,8 @@ def test_rating_reports(run):
 
 
 def test_listing_urls(run):
-    sections = [(1, None, None, "a/{page}?{page}", 2), (2, "x", "b", "b", 1), (3, "x", "c", "c", 0), (4, "x", "d", None, 2)]
+    sections = [(1, None, None, "a/{page}?{page}", 2), (2, "x", "b", "b", 1)]
+    sections += [(3, "x", "c", "c", 0), (4, "x", "d", None, 2)]
     expected = [(1, 1, None, "a/1?1"), (1, 2, None, "a/2?2"), (2, 1, "x", "b")]
     assert run(crawl.listing_urls, crawl_sections=sections) == bag(expected)
 
@@ -103,7 +104,8 @@ def test_annotation_requests(run):
     assert found == bag([(1, "user", "Render.\n\nDE:  ja", 0.2, 200)])
     rated = numbered(("yes", "ja", "", "NOT"), ("yes", "ja", None, "NOT"))
     content = "Source (src_en): yes\nTranslation (mt_de): ja\nBack-translation (bt_en): \n\nRate."
-    assert run(annotation.judge_requests, rated_pairs=rated, prompt_texts=prompts) == bag([(1, "user", content, 0.0, 20)])
+    found = run(annotation.judge_requests, rated_pairs=rated, prompt_texts=prompts)
+    assert found == bag([(1, "user", content, 0.0, 20)])
 
 
 def test_request_outcomes(run):
@@ -163,8 +165,9 @@ def test_batch_reply_mismatches(run):
 
 
 def test_annotation_agreement(run):
-    log = [call(n, "judge", 1, reply(f"{score} 3 3 3 3"), request_key=f"key-{n}") for n, score in enumerate([1, 2, 4, 9])]
-    log += [log[0], call(8, "judge", 1, reply("5 5 5 5 5"), request_key="key-3"), call(9, "judge", 2, reply("1 1 1 1 1"))]
+    log = [call(n, "judge", 1, reply(f"{score} 3 3 3 3"), request_key=str(n)) for n, score in enumerate([1, 2, 4, 9])]
+    log += [log[0], call(8, "judge", 1, reply("5 5 5 5 5"), request_key="3"), call(9, "judge", 2, reply("1 1 1 1 1"))]
     # The pairs differ by 1, 2 and 3, and their six scores have a variance of 14/9.
-    expected = [(RATINGS[0], 1, 3, 0.0, 1 / 3, 2.0, 1.5), *((rating, 1, 3, 1.0, 1.0, 0.0, None) for rating in RATINGS[1:])]
+    expected = [(RATINGS[0], 1, 3, 0.0, 1 / 3, 2.0, 1.5)]
+    expected += [(rating, 1, 3, 1.0, 1.0, 0.0, None) for rating in RATINGS[1:]]
     assert run(calls.annotation_agreement, model_calls=log) == bag(expected)
