@@ -1,8 +1,9 @@
 """Tokenizing documents and packing them into training sequences of a fixed length, with little padding."""
 
 import os
+from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -29,6 +30,10 @@ _COUNT_BITS, _PACKER_BITS = 32, 24
 _TEXT_BYTES_AT_ONCE = 2**25
 _WORDS_PER_CALL = 2000
 _PIECES_PER_BATCH = 1000
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PUNCTUATION = '!"#$%&()*+,./:;?-'
+# A text on which tokenizing word by word must give the tokenizer's own result.
+_PROBE = f"The  Fox,\tit's said:\n12 DÉJÀ vu... {_PLAIN_LETTERS} {'x'.join(_PUNCTUATION)}"
 
 
 class _Piece(NamedTuple):
@@ -51,20 +56,69 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The IDs of each text, with every distinct word of the batch tokenized only once."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids, lengths = [], []
-    for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-        some = coded.dictionary[start : start + _WORDS_PER_CALL].to_pylist()
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, ID_TYPE))
         lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-    starts = bounds_of(lengths)
-    for codes in np.split(np.asarray(coded.indices), np.asarray(words.offsets)[1:-1]):
-        yield ids[ranges(starts[codes], lengths[codes])]
+    return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
+
+
+def _once_per_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The IDs of each text, put together from those that `encode` gives for the distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Words of `_PLAIN_LETTERS` go straight to the model. Normalising them would cost more than the merges do."""
+
+    def spelled(letter: str) -> str:
+        return tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
+
+    spellings, tokenize = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}, tokenizer.model.tokenize
+    ids, bounds = array("I"), array("i", [0])
+    for word in words.to_numpy(zero_copy_only=False):
+        ids.extend([token.id for token in tokenize(word if word.isascii() else word.translate(spellings))])
+        bounds.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids, ID_TYPE))
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Tokenize each word of a batch once, whatever its case and whichever punctuation follows it."""
+
+    def bare_words(words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        plain = _encode_plain_words(tokenizer, words.filter(is_plain))
+        others = _encode_words(tokenizer, words.filter(~is_plain))
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def written_words(words: pa.Array) -> pa.ListArray:
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"([a-z])([{_PUNCTUATION}])", r"\1 \2")
+        return _once_per_word(parted, bare_words)
+
+    return (np.asarray(ids.values) for ids in _once_per_word(texts, written_words))
+
+
+def _reads_word_by_word(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    probe = pa.array([_PROBE])
+    return np.array_equal(*_encode_by_word(tokenizer, probe), *_encode_whole(tokenizer, probe))
+
+
+def _definition(path: str, by_word: bool) -> str:
+    """The tokenizer as text, which travels to the tasks, so that only this machine needs the file."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if by_word and not _reads_word_by_word(tokenizer):
+        raise ValueError(f"{path} does not treat words one by one; pack without by_word")
+    return tokenizer.to_str()
 
 
 def _best_fit(pieces: Iterable[_Piece], capacity: int, n_open: int) -> Iterator[tuple[list[_Piece], bool]]:
@@ -132,8 +186,8 @@ def pack_documents(
 
     Each partition packs as it reads, best fit, with `n_open` windows in memory. Only the windows still open at its
     end are shuffled: those of `fan_in` partitions are merged by one task. The placement is stored before it is
-    used, so it cannot change when a task runs again. Set `by_word` for a tokenizer that drops white space and
-    never looks across it; the IDs are then the same and come several times faster.
+    used, so it cannot change when a task runs again. Set `by_word` for an uncased tokenizer that drops
+    white space and parts letters from punctuation; the IDs are then the same and come several times faster.
 
     A null or empty text is `end_id` alone. Every row is packed, repeated ones too, and `doc_id` is only carried
     and may be null. Of equally good windows the longest unchanged one wins. Other columns are left out, and no
@@ -141,16 +195,13 @@ def pack_documents(
     """
     if min(capacity, n_open, fan_in) < 1:
         raise ValueError("capacity, n_open and fan_in must be positive")
-    definition = Tokenizer.from_file(tokenizer_path).to_str()
     encode, ending = _encode_by_word if by_word else _encode_whole, np.array([end_id], ID_TYPE)
+    definition = _definition(tokenizer_path, by_word)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         tokenizer = None
         for batch in batches:
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
+            tokenizer = tokenizer or Tokenizer.from_str(definition)
             for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encode(tokenizer, batch["text"][rows])):
                     ids = np.concatenate((ids, ending))
