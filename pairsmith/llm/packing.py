@@ -1,39 +1,46 @@
-"""Tokenizing documents and packing them into training sequences of a fixed length, with little padding."""
+"""Packing tokenized documents into training sequences of a fixed length, with little padding and few cuts."""
 
-import os
-from array import array
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pairsmith.llm.frames import decodable_text, id_and_text, stored
-from pairsmith.llm.words import bounds_of, ranges, slices
-
-# Token IDs are kept as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
+from pairsmith.llm.tokenizing import ID_TYPE, TextEncoder
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "is_open": pa.bool_()})
 _PLACED_DDL = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary, is_open boolean"
 
-# A sequence ID is the merge level, the packer's number in 24 bits, and the packer's own count in 32 bits.
-_COUNT_BITS, _PACKER_BITS = 32, 24
-_TEXT_BYTES_AT_ONCE = 2**25
-_WORDS_PER_CALL = 2000
+# A sequence ID is the packer's number above its own count. Packers that merge leftovers have the highest numbers.
+_COUNT_BITS = 28
+_FIRST_MERGER = 2**24
 _PIECES_PER_BATCH = 1000
-_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PUNCTUATION = '!"#$%&()*+,./:;?-'
-# A text on which tokenizing word by word must give the tokenizer's own result.
-_PROBE = f"The  Fox,\tit's said:\n12 DÉJÀ vu... {_PLAIN_LETTERS} {'x'.join(_PUNCTUATION)}"
+
+
+@dataclass(frozen=True)
+class Packing:
+    """Sequences hold `capacity` tokens, and a packer has `n_open` of them in memory.
+
+    A document is cut rather than leave more than `max_padding` places of a sequence empty. One task merges the
+    leftovers of `fan_in` packers.
+    """
+
+    capacity: int = 2048
+    n_open: int = 128
+    max_padding: int = 16
+    fan_in: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.capacity, self.n_open, self.fan_in) < 1:
+            raise ValueError("capacity, n_open and fan_in must be positive")
 
 
 class _Piece(NamedTuple):
@@ -43,178 +50,99 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def part(self, start: int, stop: int) -> "_Piece":
+        ids = self.ids[start * ID_TYPE.itemsize : stop * ID_TYPE.itemsize]
+        return self._replace(start=self.start + start, length=len(ids) // ID_TYPE.itemsize, ids=ids)
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in `folder`, by default the one that the variable TOKENIZER_DIR names."""
-    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError("Give the tokenizers' folder, or name it in the environment variable TOKENIZER_DIR")
-    return os.path.join(folder, name)
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
-
-
-def _once_per_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The IDs of each text, put together from those that `encode` gives for the distinct words."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-
-def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Words of `_PLAIN_LETTERS` go straight to the model. Normalising them would cost more than the merges do."""
-
-    def spelled(letter: str) -> str:
-        return tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
-
-    spellings, tokenize = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}, tokenizer.model.tokenize
-    ids, bounds = array("I"), array("i", [0])
-    for word in words.to_numpy(zero_copy_only=False):
-        ids.extend([token.id for token in tokenize(word if word.isascii() else word.translate(spellings))])
-        bounds.append(len(ids))
-    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids, ID_TYPE))
 
+# A window's pieces, and whether it was still open when the pieces ran out.
+_Window = tuple[list[_Piece], bool]
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Tokenize each word of a batch once, whatever its case and whichever punctuation follows it."""
 
-    def bare_words(words: pa.Array) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        plain = _encode_plain_words(tokenizer, words.filter(is_plain))
-        others = _encode_words(tokenizer, words.filter(~is_plain))
-        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+def _best_fit(pieces: Iterable[_Piece], rule: Packing) -> Iterator[_Window]:
+    """Put each piece into the open window with the least room that takes it.
 
-    def written_words(words: pa.Array) -> pa.ListArray:
-        parted = pc.replace_substring_regex(pc.ascii_lower(words), f"([a-z])([{_PUNCTUATION}])", r"\1 \2")
-        return _once_per_word(parted, bare_words)
-
-    return (np.asarray(ids.values) for ids in _once_per_word(texts, written_words))
-
-
-def _reads_word_by_word(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    probe = pa.array([_PROBE])
-    return np.array_equal(*_encode_by_word(tokenizer, probe), *_encode_whole(tokenizer, probe))
-
-
-def _definition(path: str, by_word: bool) -> str:
-    """The tokenizer as text, which travels to the tasks, so that only this machine needs the file."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word and not _reads_word_by_word(tokenizer):
-        raise ValueError(f"{path} does not treat words one by one; pack without by_word")
-    return tokenizer.to_str()
-
-
-def _best_fit(pieces: Iterable[_Piece], capacity: int, n_open: int) -> Iterator[tuple[list[_Piece], bool]]:
-    """The windows that the pieces fill, each with whether it was still open when the pieces ran out.
-
-    A piece goes to the open window with the least room that takes it. If none does, it opens a new one, and
-    the fullest is closed to keep their number at `n_open`.
+    If none does, the piece opens a new window, and the fullest is closed to keep their number within bounds.
     """
     windows: list[tuple[int, int, list[_Piece]]] = []
     for number, piece in enumerate(pieces):
-        fitting = bisect_left(windows, (piece.length,))
-        room, _, content = windows.pop(fitting) if fitting < len(windows) else (capacity, number, [])
+        if (fitting := bisect_left(windows, (piece.length,))) < len(windows):
+            room, _, content = windows.pop(fitting)
+        else:
+            if len(windows) == rule.n_open:
+                room, _, fullest = windows.pop(0)
+                if room > rule.max_padding:
+                    fullest.append(piece.part(0, room))
+                    piece = piece.part(room, piece.length)
+                yield fullest, False
+            room, content = rule.capacity, []
         content.append(piece)
         if room == piece.length:
             yield content, False
-            continue
-        if len(windows) == n_open:
-            yield windows.pop(0)[2], False
-        insort(windows, (room - piece.length, number, content))
+        else:
+            insort(windows, (room - piece.length, number, content))
     for _, _, content in windows:
         yield content, True
 
 
-def _place(pieces: Iterable[_Piece], capacity: int, n_open: int, level: int, packer: int) -> Iterator[pa.RecordBatch]:
-    """Pack the pieces, and give each its sequence and its offset there."""
+def _repack(longest_first: list[_Piece], rule: Packing) -> Iterator[_Window]:
+    """Best fit with all windows open. The pieces of those that stay too empty are then laid end to end."""
+    loose: list[_Piece] = []
+    for content, _ in _best_fit(longest_first, replace(rule, n_open=len(longest_first))):
+        if rule.capacity - sum(piece.length for piece in content) > rule.max_padding:
+            loose += content
+        else:
+            yield content, False
+    yield from _best_fit(loose, replace(rule, n_open=1))
+
+
+def _placed(windows: Iterable[_Window], packer: int) -> Iterator[pa.RecordBatch]:
+    """The windows' pieces as rows, each with its sequence and its offset there."""
 
     def rows() -> Iterator[tuple]:
-        first_id = (level << _PACKER_BITS | packer) << _COUNT_BITS
-        for sequence_id, (content, is_open) in enumerate(_best_fit(pieces, capacity, n_open), first_id):
+        for sequence_id, (content, is_open) in enumerate(windows, packer << _COUNT_BITS):
             offset = 0
             for piece in content:
                 yield *piece[:-1], sequence_id, offset, piece.ids, is_open
                 offset += piece.length
 
-    placed = rows()
-    while batch := list(islice(placed, _PIECES_PER_BATCH)):
+    pending = rows()
+    while batch := list(islice(pending, _PIECES_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*batch)], schema=_PLACED)
 
 
-def _merge(leftovers: DataFrame, capacity: int, n_open: int, level: int) -> DataFrame:
-    """Pack the leftovers of each `group` of packers anew, longest piece first."""
-
-    def repack(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
-        pieces = (_Piece(**piece) for piece in ordered.select(_Piece._fields).to_pylist())
-        return pa.Table.from_batches(_place(pieces, capacity, n_open, level, group["group"][0].as_py()), _PLACED)
+def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, rule: Packing = Packing()) -> DataFrame:
+    """Pack all documents into sequences, and give a row for each piece.
 
-    return leftovers.groupBy("group").applyInArrow(repack, _PLACED_DDL)
+    A document is its token IDs followed by `end_id`. A piece has `doc_id`, its `start` and `length` within the
+    document's `doc_tokens`, its `sequence_id` and `offset`, and its `ids` as bytes of `ID_TYPE`. Sequence IDs are
+    unique but not consecutive. Only the last sequence of each merge can have more than the allowed padding.
 
-
-def pack_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    capacity: int = 2048,
-    n_open: int = 128,
-    fan_in: int = 32,
-    by_word: bool = False,
-) -> DataFrame:
-    """Pack all documents into sequences of at most `capacity` tokens, and give a row for each piece.
-
-    A document is its token IDs followed by `end_id`. It is cut only at multiples of `capacity`. A piece has
-    `doc_id`, `start` and `length` within the document's `doc_tokens`, its `sequence_id` and `offset`, and its `ids`
-    as bytes of `ID_TYPE`. Sequence IDs are unique but not consecutive.
-
-    Each partition packs as it reads, best fit, with `n_open` windows in memory. Only the windows still open at its
-    end are shuffled: those of `fan_in` partitions are merged by one task. The placement is stored before it is
-    used, so it cannot change when a task runs again. Set `by_word` for an uncased tokenizer that drops
-    white space and parts letters from punctuation; the IDs are then the same and come several times faster.
+    Each partition packs as it reads, and only the windows still open at its end are shuffled. The placement is
+    stored before it is used, so it cannot change when a task runs again.
 
     A null or empty text is `end_id` alone. Every row is packed, repeated ones too, and `doc_id` is only carried
     and may be null. Of equally good windows the longest unchanged one wins. Other columns are left out, and no
     rows give no rows.
     """
-    if min(capacity, n_open, fan_in) < 1:
-        raise ValueError("capacity, n_open and fan_in must be positive")
-    encode, ending = _encode_by_word if by_word else _encode_whole, np.array([end_id], ID_TYPE)
-    definition = _definition(tokenizer_path, by_word)
+    ending = np.array(end_id, ID_TYPE).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encode(tokenizer, batch["text"][rows])):
-                    ids = np.concatenate((ids, ending))
-                    for start in range(0, len(ids), capacity):
-                        part = ids[start : start + capacity]
-                        yield _Piece(doc_id, start, len(part), len(ids), part.tobytes())
+        for doc_id, ids in encoder(batches):
+            whole = _Piece(doc_id, 0, len(ids) + 1, len(ids) + 1, ids.tobytes() + ending)
+            yield from (whole.part(start, start + rule.capacity) for start in range(0, whole.length, rule.capacity))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _place(pieces(batches), capacity, n_open, 0, TaskContext.get().partitionId())
+        return _placed(_best_fit(pieces(batches), rule), TaskContext.get().partitionId())
+
+    def merge(leftovers: pa.Table) -> pa.Table:
+        ordered = leftovers.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+        windows = _repack([_Piece(**piece) for piece in ordered.select(_Piece._fields).to_pylist()], rule)
+        return pa.Table.from_batches(_placed(windows, leftovers["merger"][0].as_py()), _PLACED)
 
     placed = stored(id_and_text(docs).withColumn("text", decodable_text()).mapInArrow(pack, _PLACED_DDL), "packed")
-    group = F.floor(F.shiftright("sequence_id", _COUNT_BITS) / fan_in)
-    merged = _merge(placed.filter("is_open").withColumn("group", group), capacity, n_open * fan_in, 1)
+    merger = _FIRST_MERGER + F.floor(F.shiftright("sequence_id", _COUNT_BITS) / rule.fan_in)
+    merged = placed.filter("is_open").withColumn("merger", merger).groupBy("merger").applyInArrow(merge, _PLACED_DDL)
     return placed.filter("NOT is_open").union(merged).drop("is_open")
 
 

@@ -11,8 +11,9 @@ from pairsmith.functions.text import is_blank
 from pairsmith.llm.decontamination import drop_leaks
 from pairsmith.llm.line_dedup import remove_repeated_chunks
 from pairsmith.llm.near_dedup import drop_near_duplicates
-from pairsmith.llm.packing import pack_documents, tokenizer_file
+from pairsmith.llm.packing import pack_documents
 from pairsmith.llm.quality import fit_quality, quality_score
+from pairsmith.llm.tokenizing import TextEncoder, tokenizer_file
 from pairsmith.sources.filesystem import literal_path
 from pairsmith.sources.tables import table_path
 
@@ -73,6 +74,6 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or empty text is the end token alone, and repeated rows are all packed.
     """
-    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, by_word=True)
+    pieces = pack_documents(docs, TextEncoder(tokenizer_file(TOKENIZER), by_word=True), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

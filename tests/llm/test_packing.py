@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pairsmith.llm.packing import ID_TYPE, assemble_sequences, pack_documents, tokenizer_file
+from pairsmith.llm.packing import Packing, assemble_sequences, pack_documents
+from pairsmith.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -15,6 +17,11 @@ WORD_BPE = "word_bpe_49k.json"
 AWKWARD = ["It's  é ́x ΟΔΟΣ İ", " a<|endoftext|>b <|startoftext|> ", "1,5\x85€ 'll ' s", "a\x0bb\x1fc"]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return TextEncoder(tokenizer_file(WORD_BPE), by_word=True)
+
+
 def unpacked(ids):
     return np.frombuffer(ids, ID_TYPE).tolist()
 
@@ -23,10 +30,11 @@ def unpacked(ids):
 def test_round_trip_with_little_padding(spark, name, by_word):
     rng, path = random.Random(0), tokenizer_file(name)
     rows = [*enumerate([*AWKWARD, *(prose(n, rng.randrange(90)) for n in range(500))]), *odd_rows(900)]
-    pieces = pack_documents(documents(spark, rows, 5), path, 1, capacity=200, n_open=16, fan_in=3, by_word=by_word)
+    rule = Packing(capacity=200, n_open=4, max_padding=5, fan_in=3)
+    pieces = pack_documents(documents(spark, rows, 5), TextEncoder(path, by_word), 1, rule)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces.orderBy("start").collect():
-        assert piece.start == len(by_document[piece.doc_id, piece.doc_tokens]) and piece.start % 200 == 0
+        assert piece.start == len(by_document[piece.doc_id, piece.doc_tokens])
         by_document[piece.doc_id, piece.doc_tokens] += unpacked(piece.ids)
     for piece in pieces.orderBy("offset").collect():
         assert piece.offset == len(by_sequence[piece.sequence_id]) and piece.length == len(unpacked(piece.ids))
@@ -37,30 +45,50 @@ def test_round_trip_with_little_padding(spark, name, by_word):
     assert by_document == {(doc_id, len(ids)): ids for doc_id, ids in expected.items()}
     assert max(map(len, by_sequence.values())) == 200
     assert sum(map(len, expected.values())) / (200 * len(by_sequence)) > 0.97
+    assert sum(len(ids) < 195 for ids in by_sequence.values()) <= 2
 
     for sequence in assemble_sequences(pieces, pad_id=7, capacity=200).collect():
         own = by_sequence[sequence.sequence_id]
         assert unpacked(sequence.ids) == own + [7] * (200 - len(own)) * (len(own).bit_count() > 1)
 
 
-def test_a_piece_goes_where_it_fits_best(spark):
+def test_a_piece_goes_where_it_fits_best(spark, encoder):
     rows = [(n, "a " * (length - 1)) for n, length in enumerate([5, 7, 3, 5])]
     docs = documents(spark, rows, 1).sortWithinPartitions("doc_id")
-    pieces = pack_documents(docs, tokenizer_file(WORD_BPE), 1, capacity=10, n_open=2)
+    pieces = pack_documents(docs, encoder, 1, Packing(capacity=10, n_open=2))
     assert sorted(row.doc_ids for row in assemble_sequences(pieces, 0, 10).collect()) == [[0, 3], [1, 2]]
 
 
-def test_leftovers_of_all_partitions_are_merged(spark):
+@pytest.mark.parametrize(("max_padding", "n_sequences"), [(3, 12), (4, 20)])
+def test_documents_are_cut_only_to_keep_the_padding_within_bounds(spark, encoder, max_padding, n_sequences):
+    docs = documents(spark, enumerate(["a a a a a"] * 20), 1)
+    pieces = pack_documents(docs, encoder, 1, Packing(capacity=10, n_open=1, max_padding=max_padding)).collect()
+    filled = Counter()
+    for piece in pieces:
+        filled[piece.sequence_id] += piece.length
+    assert sorted(filled.values())[1] >= 10 - max_padding and len(filled) >= n_sequences
+    assert (len(pieces) == 20) == (n_sequences == 20)
+
+
+def test_leftovers_of_all_partitions_are_merged(spark, encoder):
     rows = [(None, "a"), (None, None), *[(1, "a b")] * 7]
-    pieces = pack_documents(documents(spark, rows, 4), tokenizer_file(WORD_BPE), 1, by_word=True)
+    pieces = pack_documents(documents(spark, rows, 4), encoder, 1)
     assert bag(pieces.select("doc_id", "length")) == Counter({(None, 2): 1, (None, 1): 1, (1, 3): 7})
     assert pieces.select("sequence_id").distinct().count() == 1
 
 
-def test_no_rows(spark):
-    assert pack_documents(documents(spark, []), tokenizer_file(WORD_BPE), 1).count() == 0
+def test_no_rows(spark, encoder):
+    assert pack_documents(documents(spark, []), encoder, 1).count() == 0
 
 
-def test_a_tokenizer_that_reads_across_words_is_not_used_word_by_word(spark):
+def test_a_tokenizer_that_reads_across_words_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="by_word"):
-        pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
+        TextEncoder(tokenizer_file("byte_bpe_50k.json"), by_word=True)
+
+
+def test_word_by_word_gives_the_ids_of_the_whole_text(encoder):
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(WORD_BPE))
+    parts = [*"aSs'éÉßΣİ \n\x1c\x85.!-=<1", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(20_000)]
+    for number, ids in encoder([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]):
+        assert ids.tolist() == tokenizer.encode(texts[number], add_special_tokens=False).ids
