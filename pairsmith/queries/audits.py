@@ -18,7 +18,7 @@ _GIVEN_SCORES = " UNION ALL ".join(
 
 def preview_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten rows of the dataset."""
-    return inspection.preview(spark, table_path(folder, "labelled_pairs")).rows
+    return inspection.preview(spark, table_path(folder, "labelled_pairs")).rows.drop("file_id")
 
 
 PREVIEW_DATASET_SQL = """
