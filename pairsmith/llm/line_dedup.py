@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairsmith.functions.once import before_filters, let
 from pairsmith.functions.text import is_blank
 from pairsmith.llm.frames import stored, whole_text
-from pairsmith.operators.skew import lookup_join
+from pairsmith.operators.skew import salted_join
 
 
 def _lines() -> Column:
@@ -81,12 +81,12 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     place, identity = F.struct("origin", "first_line"), ["origin", "first_line"]
     chunks = line_chunks(docs, window).withColumn("chunk_hash", F.xxhash64("chunk"))
     recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1").drop("count"), "chunk-hashes")
-    suspects = stored(lookup_join(chunks, recurring, ["chunk_hash"], "left_semi", identity), "chunk-suspects")
+    suspects = stored(salted_join(chunks, recurring, ["chunk_hash"], "left_semi", identity), "chunk-suspects")
     firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
     spellings = firsts.groupBy("chunk_hash").agg(F.collect_list(F.struct("chunk", "first")).alias("spellings"))
     same_bytes = F.filter("spellings", lambda spelling: spelling.chunk == F.col("chunk"))[0]
     return (
-        lookup_join(suspects, spellings, ["chunk_hash"], "inner", identity)
+        salted_join(suspects, spellings, ["chunk_hash"], "inner", identity)
         .withColumn("first", same_bytes["first"])
         .filter(place != F.col("first"))
         .select("origin", "first_line", "n_lines", F.col("first.origin.doc_id").alias("source_id"))
@@ -105,7 +105,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """
     span = F.struct("first_line", "n_lines")
     by_document = repeated_chunks(docs, window).groupBy("origin").agg(F.sort_array(F.collect_set(span)).alias("cuts"))
-    removals = stored(by_document, "chunk-removals")
+    # The removals grow with the corpus, so they are never broadcast.
+    removals = stored(by_document, "chunk-removals").hint("merge")
     cuts = F.col("cuts")
 
     def remaining(lines: Column) -> Column:
