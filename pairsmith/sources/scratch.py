@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,19 @@ from pairsmith.sources.filesystem import Location, literal_path
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
+@cache
+def _local_folder() -> str:
+    """Stands in for the checkpoint folder when everything runs on this machine."""
+    return f"file:{tempfile.mkdtemp(prefix='pairsmith-')}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairsmith-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def lasting_path(spark: SparkSession, purpose: str) -> str:
