@@ -66,9 +66,7 @@ class ClassModels(NamedTuple):
     @staticmethod
     def estimate(contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray) -> "ClassModels":
         """From the distinct bigrams, given as two arrays of symbols, and their `counts` in each class."""
-        seen = counts.any(axis=0)
-        counts = counts[:, seen]
-        codes, vocabulary = pd.factorize(np.concatenate((contexts[seen], followers[seen])))
+        codes, vocabulary = pd.factorize(np.concatenate((contexts, followers)), size_hint=len(contexts) // 8)
         (context, follower), size = codes.reshape(2, -1), len(vocabulary) + 1
 
         continuations = np.array([np.bincount(follower[own > 0], minlength=size) for own in counts])

@@ -1,5 +1,6 @@
 """Scoring toxicity by how much better a toxic language model explains a text than an ordinary one."""
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -70,28 +71,35 @@ def _bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contexts, row_of = np.roll(followers, 1), owners(bounds)
             once = np.unique(pair_hashes(pair_hashes(contexts, followers), row_of.view("u8")), return_index=True)[1]
             pairs = {"context": contexts[once].view(np.int64), "follower": followers[once].view(np.int64)}
-            yield pa.record_batch({**pairs, **{name: batch[name][rows].take(row_of[once]) for name in ("fold", "label")}})
+            yield pa.record_batch(pairs | {name: batch[name][rows].take(row_of[once]) for name in ("fold", "label")})
 
 
-def _count_bigrams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's distinct bigrams, and their counts by fold and class."""
-    cells = [(F.col("fold") == fold) & (F.col("label") == label) for fold in range(_N_FOLDS) for label in (0, 1)]
-    counted = (
-        sample.dropDuplicates(["text", "label"])
+def _count_bigrams(sample: DataFrame) -> DataFrame:
+    """For each `fold`, the `ordinary` and `toxic` counts of the bigrams in the other folds; for fold -1, in all."""
+
+    def outside(fold: int) -> Column:
+        counts = (F.count_if((F.col("fold") != fold) & (F.col("label") == label)) for label in (0, 1))
+        return F.struct(F.lit(fold), *counts).cast("struct<fold: int, ordinary: int, toxic: int>")
+
+    return (
+        sample.dropDuplicates(["fold", "text", "label"])
         .mapInArrow(_bigrams, "context bigint, follower bigint, fold int, label int")
         .groupBy("context", "follower")
-        .agg(*(F.count_if(cell).cast("int").alias(f"n{number}") for number, cell in enumerate(cells)))
+        .agg(F.array(*map(outside, range(-1, _N_FOLDS))).alias("counts"))
+        .select("context", "follower", F.inline("counts"))
+        .filter("ordinary + toxic > 0")
     )
-    contexts, followers, *counts = (column.to_numpy() for column in counted.toArrow().columns)
-    return contexts.view(np.uint64), followers.view(np.uint64), np.reshape(counts, (_N_FOLDS, 2, -1))
 
 
-def _log_ratio(models: ClassModels) -> Column:
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.array(models.log_ratios(texts))
-
-    return log_ratio("text")
+def _fit_fold(fold: tuple, texts: pa.Table, bigrams: pa.Table) -> pa.Table:
+    """The log-likelihood ratios of a fold's texts under the models of the other folds; for fold -1, the models."""
+    contexts, followers, *counts = (bigrams[name].to_numpy() for name in ("context", "follower", "ordinary", "toxic"))
+    models = ClassModels.estimate(contexts.view(np.uint64), followers.view(np.uint64), np.array(counts))
+    if fold[0].as_py() < 0:
+        result = tuple(models)
+    else:
+        result = np.array([models.log_ratios(texts["text"]), texts["label"].to_numpy(), texts["weight"].to_numpy()])
+    return pa.table({"fold": [fold[0].as_py()], "result": [pickle.dumps(result)]})
 
 
 def fit_toxicity(
@@ -109,14 +117,13 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         sample = _sample(id_and_text(docs), binary_labels(labels, column), class_rows, class_bytes)
         sample = stored(sample.repartition("fold"), "toxicity-sample")
-        contexts, followers, by_fold = _count_bigrams(sample)
-        counts, tested = by_fold.sum(axis=0), []
-        for fold in range(_N_FOLDS):
-            others = ClassModels.estimate(contexts, followers, counts - by_fold[fold])
-            tested += sample.filter(F.col("fold") == fold).select(_log_ratio(others), "label", "weight").collect()
-    ratios, marks, weights = np.reshape(tested, (-1, 3)).T
-    curve = _fit_curve(ratios, marks, weights / weights.min(initial=np.inf))
-    return ToxicityModel(ClassModels.estimate(contexts, followers, counts), *curve)
+        folds = sample.groupBy("fold").cogroup(_count_bigrams(sample).groupBy("fold"))
+        fitted = folds.applyInArrow(_fit_fold, "fold bigint, result binary")
+        results = {fold: pickle.loads(result) for fold, result in fitted.collect()}
+    if not results:
+        return ToxicityModel(ClassModels.estimate(*np.zeros((2, 0), np.uint64), np.zeros((2, 0))), 0.0, 0.0)
+    ratios, marks, weights = np.hstack([results[fold] for fold in sorted(results) if fold >= 0])
+    return ToxicityModel(ClassModels(*results[-1]), *_fit_curve(ratios, marks, weights / weights.min()))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
