@@ -9,17 +9,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.llm import parcels
 from pairsmith.llm.frames import id_and_text, store_at, stored
-from pairsmith.llm.parcels import PARCELS, pack_keyed, shard_of, unpack_keyed
-from pairsmith.llm.pitman_yor import PitmanYorModel, Summary, tokens
-from pairsmith.llm.words import bounds_of, pair_hashes, slices, sums
+from pairsmith.llm.parcels import PARCELS, Post, pack_keyed, unpack_keyed
+from pairsmith.llm.pitman_yor import PitmanYorModel, Summary, numbered_parts, tokens
+from pairsmith.llm.words import bounds_of, pair_hashes, sums
 from pairsmith.sources.scratch import scratch_path, scratch_scope
 
+_TOKENS_AT_ONCE = 2**16
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -27,8 +26,7 @@ def _blocks(texts: DataFrame, part_bytes: int) -> DataFrame:
     """A row per block: its `doc_ids`, and a `payload` of (distinct words, token codes, tokens per text)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in slices(batch["text"], part_bytes))
-        for party, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        for party, block in numbered_parts(batches, part_bytes):
             words, codes, bounds = tokens(block["text"])
             doc_ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"])
             payload = pack_keyed(words, codes, np.diff(bounds))
@@ -47,32 +45,37 @@ def _distinct_pairs(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
-def _questions(blocks: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], n_shards: int) -> DataFrame:
+def _questions(blocks: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], post: Post) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for party, payload in zip(batch["party"].to_pylist(), batch["payload"]):
                 keys = keys_of(*unpack_keyed(payload)[:2])
-                yield from parcels.deal(party, shard_of(keys, n_shards), keys).to_batches()
+                yield from post.send(party, keys).to_batches()
 
     return blocks.select("party", "payload").mapInArrow(ask, PARCELS)
 
 
+def _bigram_counts(words: np.ndarray, codes: np.ndarray, replies: pa.Table, summary: Summary) -> tuple[np.ndarray, ...]:
+    """For each token, the customers and the mean number of tables of the bigram that ends in it."""
+    pairs, pair_of = np.unique(_pair_keys(words, codes), return_inverse=True)
+    customers, table_sums = summary.to_pairs.read(replies, pairs)
+    return customers[pair_of], (table_sums / summary.settings.n_samples)[pair_of]
+
+
 def _score_block(block: pa.Table, replies: pa.Table, summary: Summary) -> pa.Table:
     settings, n_outcomes = summary.settings, summary.n_types + 1
     words, dish, lengths = unpack_keyed(block["payload"][0])
-    context, bounds = np.roll(dish, 1), bounds_of(lengths)
-    on_words, on_pairs = replies.filter(replies["on_words"]), replies.filter(pc.invert(replies["on_words"]))
-    counts, *seatings = parcels.read_replies(on_words, shard_of(words, summary.n_word_shards))
-    pairs, pair_of = np.unique(_pair_keys(words, dish), return_inverse=True)
-    pair_counts, table_sums = parcels.read_replies(on_pairs, shard_of(pairs, summary.n_pair_shards))
-
     # A prediction is linear in the bigram's tables, so their mean may stand in for them in every sample.
-    own = (pair_counts[pair_of], table_sums[pair_of] / settings.n_samples, counts[context])
-    total = np.zeros(len(dish))
+    own = _bigram_counts(words, dish, replies.filter(pc.invert(replies["on_words"])), summary)
+    counts, *seatings = summary.to_words.read(replies.filter(replies["on_words"]), words)
+    context, bounds, total = np.roll(dish, 1), bounds_of(lengths), np.zeros(len(dish))
     for number, parent_totals in enumerate(summary.parents):
         all_tables, customers, tables = seatings[3 * number : 3 * number + 3]
         in_parent = settings.parent.predict(customers, tables, *parent_totals, 1 / n_outcomes)
-        total += settings.contexts.predict(*own, all_tables[context], in_parent[dish])
+        for start in range(0, len(dish), _TOKENS_AT_ONCE):
+            some = slice(start, start + _TOKENS_AT_ONCE)
+            restaurants = counts[context[some]], all_tables[context[some]]
+            total[some] += settings.contexts.predict(own[0][some], own[1][some], *restaurants, in_parent[dish[some]])
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
@@ -96,10 +99,10 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     summary, result_path = model.summary, scratch_path(docs.sparkSession, "lm-scores")
     with scratch_scope(docs.sparkSession):
         blocks = stored(_blocks(id_and_text(docs), summary.settings.part_bytes), "token-blocks")
-        about_pairs = _questions(blocks, _distinct_pairs, summary.n_pair_shards)
-        about_words = _questions(blocks, lambda words, _: words, summary.n_word_shards)
-        on_pairs = stored(parcels.look_up(about_pairs, model.pairs, 2), "pair-replies")
-        on_words = parcels.look_up(about_words, model.words, 1 + 3 * len(summary.parents))
+        about_pairs = _questions(blocks, _distinct_pairs, summary.to_pairs)
+        about_words = _questions(blocks, lambda words, _: words, summary.to_words)
+        on_pairs = stored(summary.to_pairs.look_up(about_pairs, model.pairs, 2), "pair-replies")
+        on_words = summary.to_words.look_up(about_words, model.words, 1 + 3 * len(summary.parents))
         replies = on_words.withColumn("on_words", F.lit(True)).union(on_pairs.withColumn("on_words", F.lit(False)))
         answered = blocks.groupBy("party").cogroup(replies.groupBy("party"))
         scores = answered.applyInArrow(lambda block, replies: _score_block(block, replies, summary), _SCORES)

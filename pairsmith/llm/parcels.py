@@ -5,18 +5,26 @@ the size of the text. So a *party*, which is a bounded share of the input, reduc
 ones and sends one row, a *parcel*, to each *shard* of the key space. Spark groups the parcels by shard.
 A key then costs about seven bytes, and the most frequent key reaches its shard only once per party.
 
+With very many shards a parcel would hold only a few keys. Parcels then travel over *relays*: each merges what
+some parties send towards a range of shards, and deals it out anew as if it were a party itself. So at any size
+of corpus a task handles about as many keys as one party has, in at most about `fan_out` parcels.
+
 A reply lists values in the order of the parcel that it answers, and so needs no keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from pairsmith.llm.words import bounds_of
 
+FAN_OUT = 2048
 PARCELS = "shard bigint, party bigint, payload binary"
 
 _PARCELS = pa.schema({"shard": pa.int64(), "party": pa.int64(), "payload": pa.binary()})
@@ -60,52 +68,119 @@ def unpack_keyed(payload: pa.BinaryScalar) -> list[np.ndarray]:
     return [np.cumsum(gaps.view(np.uint64)), *values]
 
 
-def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """Which of `n_shards` equal ranges each hash lies in."""
-    return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
-
-
-def deal(party: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """The parcels that take a party's ascending `keys`, with their values, to their `shards`."""
-    order = np.argsort(shards, kind="stable")
-    lots = [lot for lot in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1) if len(lot)]
-    payloads = [pack_keyed(keys[lot], *(value[lot] for value in values)) for lot in lots]
-    return pa.table([[int(shards[lot[0]]) for lot in lots], [party] * len(lots), payloads], _PARCELS)
-
-
-def open_parcels(parcels: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The keys and values of one or more parcels end to end, and the parcels' bounds."""
-    contents = [unpack_keyed(payload) for payload in parcels["payload"]]
-    return [np.concatenate(arrays) for arrays in zip(*contents)], bounds_of([len(keys) for keys, *_ in contents])
+def _deal(party: int, span: int, shards: np.ndarray, keys: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
+    """A parcel for each range of `span` shards, addressed to its first. Each key notes which of them it is for."""
+    ranges, steps = np.divmod(shards, span)
+    order = np.argsort(ranges, kind="stable")
+    lots = [lot for lot in np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1) if len(lot)]
+    payloads = [pack_keyed(*(array[lot] for array in (keys, *values, steps))) for lot in lots]
+    return pa.table([[int(ranges[lot[0]]) * span for lot in lots], [party] * len(lots), payloads], _PARCELS)
 
 
-def reply(parcels: pa.Table, bounds: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
-    """Answer each key that `open_parcels` gave with the `values` at its position."""
-    payloads = [pack(*(value[start:end] for value in values)) for start, end in zip(bounds, bounds[1:])]
-    return pa.table([parcels["shard"], parcels["party"], payloads], _PARCELS)
-
-
-def read_replies(replies: pa.Table, shards: np.ndarray) -> list[np.ndarray]:
-    """The values in a party's replies, in the order of the keys that it dealt to `shards`."""
+def _gather(replies: pa.Table, span: int, shards: np.ndarray) -> list[np.ndarray]:
+    """The values in a party's replies, in the order of the keys that it dealt."""
     place = np.empty(len(shards), np.int64)
-    place[np.argsort(shards, kind="stable")] = np.arange(len(shards))
+    place[np.argsort(shards // span, kind="stable")] = np.arange(len(shards))
     contents = [unpack(payload) for payload in replies.sort_by("shard")["payload"]]
     return [np.concatenate(arrays)[place] for arrays in zip(*contents)]
 
 
-def look_up(parcels: DataFrame, table: DataFrame, n_values: int) -> DataFrame:
-    """Replies to `parcels` from a `table` with one keyed `payload` per `shard`. An absent key gets zeros."""
-
-    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        if not asked.num_rows:
-            return _PARCELS.empty_table()
-        keys, *values = unpack_keyed(entries["payload"][0]) if entries.num_rows else np.zeros((1 + n_values, 1), "u8")
-        payloads = []
-        for payload in asked["payload"]:
-            (wanted,) = unpack_keyed(payload)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = keys[at] == wanted
-            payloads.append(pack(*(value[at] * found for value in values)))
-        return pa.table([asked["shard"], asked["party"], payloads], _PARCELS)
-
-    return parcels.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, PARCELS)
+class Received:
+    """The parcels that reached one task: their distinct `keys`, and per key the `values`, each merged by a ufunc."""
+
+    def __init__(self, parcels: pa.Table, *merges: np.ufunc):
+        columns = list(zip(*(unpack_keyed(payload)[: 1 + len(merges)] for payload in parcels["payload"])))
+        self._parcels, self._bounds = parcels, bounds_of([len(keys) for keys in columns[0]])
+        self.keys, self._key_of = np.unique(np.concatenate(columns.pop(0)), return_inverse=True)
+        self.values = [np.zeros(len(self.keys), np.int64) for _ in merges]
+        for merge, merged in zip(merges, self.values):
+            merge.at(merged, self._key_of, np.concatenate(columns.pop(0)))
+
+    def reply(self, *answers: np.ndarray) -> pa.Table:
+        """Tell each sender the `answers`, given per distinct key, for the keys that it sent."""
+        asked = (self._key_of[start:end] for start, end in pairwise(self._bounds))
+        payloads = [pack(*(answer[own] for answer in answers)) for own in asked]
+        return pa.table([self._parcels["shard"], self._parcels["party"], payloads], _PARCELS)
+
+
+def _pass_on(relays: GroupedData, span: int, merges: Sequence[np.ufunc]) -> DataFrame:
+    def merge_and_deal(parcels: pa.Table) -> pa.Table:
+        received = Received(parcels, *merges, np.maximum)
+        *values, steps = received.values
+        return _deal(parcels["relay"][0].as_py(), span, parcels["shard"][0].as_py() + steps, received.keys, values)
+
+    return relays.applyInArrow(merge_and_deal, PARCELS)
+
+
+def _pass_back(relays: GroupedData, replies: DataFrame, span: int, merges: Sequence[np.ufunc]) -> DataFrame:
+    def share_out(parcels: pa.Table, own_replies: pa.Table) -> pa.Table:
+        received = Received(parcels, *merges, np.maximum)
+        return received.reply(*_gather(own_replies, span, parcels["shard"][0].as_py() + received.values[-1]))
+
+    return relays.cogroup(replies.groupBy("party")).applyInArrow(share_out, PARCELS)
+
+
+@dataclass(frozen=True)
+class Post:
+    """Takes parcels to `n_shards` shards, and replies back. `send` and `read` are for use within tasks."""
+
+    n_shards: int
+    fan_out: int = FAN_OUT
+
+    def _spans(self) -> list[int]:
+        """For each hop, the number of shards that one of its parcels is for."""
+        n_hops = next(hops for hops in count(1) if max(self.fan_out, 2) ** hops >= self.n_shards)
+        width = next(width for width in count(1) if width**n_hops >= self.n_shards)
+        return [width**hops_left for hops_left in reversed(range(n_hops))]
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of `n_shards` equal ranges each hash lies in."""
+        return ((hashes >> 32) * np.uint64(self.n_shards) >> 32).astype(np.min_scalar_type(self.n_shards))
+
+    def send(self, party: int, keys: np.ndarray, *values: np.ndarray, shards: np.ndarray | None = None) -> pa.Table:
+        """The parcels for a party's ascending `keys` and their values. By default a key picks its own shard."""
+        return _deal(party, self._spans()[0], self.shard_of(keys) if shards is None else shards, keys, values)
+
+    def read(self, replies: pa.Table, keys: np.ndarray, shards: np.ndarray | None = None) -> list[np.ndarray]:
+        """The answers to what was given to `send`, each in the order of the `keys`."""
+        return _gather(replies, self._spans()[0], self.shard_of(keys) if shards is None else shards)
+
+    def _route(self, parcels: DataFrame, merges: Sequence[np.ufunc]) -> list[GroupedData]:
+        """The parcels as they are grouped at each level of relays, and last at the shards."""
+        stops = []
+        for span, next_span in pairwise(self._spans()):
+            n_relays = F.least(F.lit(span), self.n_shards - F.col("shard"))
+            relay = F.col("shard") + F.pmod(F.xxhash64("party"), n_relays)
+            stops.append(parcels.withColumn("relay", relay).groupBy("relay"))
+            parcels = _pass_on(stops[-1], next_span, merges)
+        return [*stops, parcels.groupBy("shard")]
+
+    def deliver(self, parcels: DataFrame, *merges: np.ufunc) -> GroupedData:
+        """The parcels grouped by shard. `merges` has a ufunc for each kind of value, as `Received` takes them."""
+        return self._route(parcels, merges)[-1]
+
+    def round_trip(
+        self, parcels: DataFrame, answer: Callable[[GroupedData], DataFrame], *merges: np.ufunc
+    ) -> DataFrame:
+        """Deliver the parcels, have the shards `answer`, and give the replies as they reach their `party`."""
+        *relays, shards = self._route(parcels, merges)
+        replies = answer(shards)
+        for stop, span in zip(reversed(relays), reversed(self._spans())):
+            replies = _pass_back(stop, replies, span, merges)
+        return replies
+
+    def look_up(self, parcels: DataFrame, table: DataFrame, n_values: int) -> DataFrame:
+        """Replies to bare keys from a `table` with one keyed `payload` per `shard`. An absent key gets zeros."""
+
+        def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+            keys, *values = unpack_keyed(entries["payload"][0]) if entries else np.zeros((1 + n_values, 1), np.uint64)
+            payloads = []
+            for payload in asked["payload"]:
+                wanted, _ = unpack_keyed(payload)
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                found = keys[at] == wanted
+                payloads.append(pack(*(value[at] * found for value in values)))
+            return pa.table([asked["shard"], asked["party"], payloads], _PARCELS)
+
+        entries = table.select("shard", "payload").groupBy("shard")
+        return self.round_trip(parcels, lambda asked: asked.cogroup(entries).applyInArrow(answer, PARCELS))

@@ -5,34 +5,32 @@ the parent that all restaurants share, and that parent's own tables draw on a un
 
 The counts are dealt into *pair shards* by a hash of both words, so even the restaurant of the most frequent
 word is spread over all of them. Totals per word lie in *word shards*. In a Gibbs sweep the pair shards reseat
-their customers and report their tables; the word shards add those up, reseat the parent, and answer with new
+their customers and report their tables; the word shards add those up, reseat the parent, and draw new
 appetites and weights (see `seating`). No part of the model is ever held by one machine.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.llm import parcels
 from pairsmith.llm.frames import count_parts, id_and_text, store_at, stored
-from pairsmith.llm.parcels import PARCELS, pack, pack_keyed, shard_of, unpack, unpack_keyed
+from pairsmith.llm.parcels import FAN_OUT, PARCELS, Post, Received, pack, pack_keyed, unpack, unpack_keyed
 from pairsmith.llm.seating import Prior, draw_tables, draw_weights
-from pairsmith.llm.words import lower_words, pair_hashes, slices, with_ends, word_hashes
+from pairsmith.llm.words import lower_words, pair_hashes, second_of_pairs, slices, with_ends, word_hashes
 from pairsmith.sources.scratch import scratch_path, scratch_scope
 
 _PAIR_SHARDS_PER_WORD_SHARD = 5
 _TABLE = "shard bigint, payload binary"
-_WORD_STATE = (
-    "shard bigint, seating binary, n_customers bigint, n_tables bigint, weight double, "
-    "replies array<struct<party:bigint,payload:binary>>"
-)
+_WORD_STATE = f"{_TABLE}, seating binary, n_customers bigint, n_tables bigint, weight double"
 
 
 @dataclass(frozen=True)
@@ -45,6 +43,7 @@ class Settings:
     n_samples: int = 3
     seed: int = 0
     part_bytes: int = 8 * 2**20
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
         if not all(0 < discount < 1 and concentration > 0 for discount, concentration in (self.contexts, self.parent)):
@@ -57,15 +56,15 @@ class Summary(NamedTuple):
     """The few numbers of a model that every task needs. `parents` has (customers, tables) for each sample."""
 
     settings: Settings
-    n_pair_shards: int
-    n_word_shards: int
+    to_pairs: Post
+    to_words: Post
     n_tokens: int
     n_types: int
     parents: list[tuple[int, int]]
 
 
 class PitmanYorModel(NamedTuple):
-    """A fitted model. Its two tables have one keyed payload per shard, as `parcels.look_up` takes them.
+    """A fitted model. Its two tables have one keyed payload per shard, as `Post.look_up` takes them.
 
     `pairs` holds each bigram's count, and its tables added up over the samples. `words` holds each word's count
     and, for each sample, its restaurant's tables and its customers and tables in the parent.
@@ -77,7 +76,10 @@ class PitmanYorModel(NamedTuple):
 
 
 class _Sweep(NamedTuple):
-    """The word shards after a sweep, with the parent's customers, tables and total weight."""
+    """The word shards after a sweep, with the parent's customers, tables and total weight.
+
+    A shard's `payload` has each word's appetite and weight for the next sweep, and its `seating` the counts.
+    """
 
     number: int
     words: DataFrame
@@ -85,10 +87,6 @@ class _Sweep(NamedTuple):
     n_tables: int
     weight: float
 
-    def replies(self) -> DataFrame:
-        marks = {"sweep": F.lit(self.number), "weight": F.lit(self.weight)}
-        return self.words.select("shard", F.inline("replies")).withColumns(marks)
-
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending distinct hashes, and each hash's position among them."""
@@ -105,33 +103,43 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *distinct(hashes), bounds
 
 
-def _count_pairs(texts: DataFrame, n_shards: int, part_bytes: int) -> DataFrame:
+def numbered_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's rows in parts of up to `part_bytes` of text, under numbers that no other task uses."""
+    parts = (batch[rows] for batch in batches for rows in slices(batch["text"], part_bytes))
+    return enumerate(parts, TaskContext.get().partitionId() << 32)
+
+
+def _count_pairs(texts: DataFrame, post: Post, part_bytes: int) -> DataFrame:
     """For each pair shard, the bigrams seen `once` and those `repeated`: (words, context, dish, count)."""
+    merges = (np.bitwise_or, np.add)
+
+    def counted(party: int, part: pa.Array) -> pa.Table:
+        words, codes, _ = tokens(part)
+        pairs, counts = np.unique(np.roll(codes, 1) * len(words) + codes, return_counts=True)
+        contexts = words[pairs // len(words)]
+        keys = pair_hashes(contexts, words[pairs % len(words)])
+        order = np.argsort(keys)
+        return post.send(party, keys[order], contexts[order], counts[order])
 
     def submit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], part_bytes):
-                words, codes, _ = tokens(batch["text"][rows])
-                pairs, counts = np.unique(np.roll(codes, 1) * len(words) + codes, return_counts=True)
-                contexts, dishes = words[pairs // len(words)], words[pairs % len(words)]
-                shards = shard_of(pair_hashes(contexts, dishes), n_shards)
-                yield from parcels.deal(0, shards, contexts, dishes, counts).to_batches()
-
-    def merge(received: pa.Table) -> pa.Table:
-        (contexts, dishes, counts), _ = parcels.open_parcels(received)
-        words, codes = distinct(np.concatenate((contexts, dishes.view(np.uint64))))
-        pairs, pair_of = np.unique(codes[: len(counts)] * len(words) + codes[len(counts) :], return_inverse=True)
-        counts = np.bincount(pair_of, counts).astype(np.int64)
+        for party, part in numbered_parts(batches, part_bytes):
+            yield from counted(party, part["text"]).to_batches()
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        received = Received(parcels, *merges)
+        contexts, counts = received.values[0].view(np.uint64), received.values[1]
 
         def packed(chosen: np.ndarray) -> list[bytes]:
-            used, codes = distinct(np.concatenate(np.divmod(pairs[chosen], len(words))))
+            dishes = second_of_pairs(received.keys[chosen], contexts[chosen])
+            words, codes = distinct(np.concatenate((contexts[chosen], dishes)))
             context, dish = codes.reshape(2, -1)
-            return [pack_keyed(words[used], np.diff(context, prepend=0), dish, counts[chosen])]
+            order = np.argsort(context * len(words) + dish)
+            return [pack_keyed(words, np.diff(context[order], prepend=0), dish[order], counts[chosen][order])]
 
-        return pa.table({"shard": received["shard"][:1], "once": packed(counts == 1), "repeated": packed(counts > 1)})
+        return pa.table({"shard": parcels["shard"][:1], "once": packed(counts == 1), "repeated": packed(counts > 1)})
 
-    submitted = texts.select("text").mapInArrow(submit, PARCELS)
-    return submitted.groupBy("shard").applyInArrow(merge, "shard bigint, once binary, repeated binary")
+    shards = post.deliver(texts.select("text").mapInArrow(submit, PARCELS), *merges)
+    return shards.applyInArrow(merge, "shard bigint, once binary, repeated binary")
 
 
 def _open_pairs(payload: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -139,89 +147,105 @@ def _open_pairs(payload: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, np.nd
     return words, np.cumsum(context_steps), dish, counts
 
 
-def _count_words(pairs: DataFrame, n_word_shards: int) -> DataFrame:
+def _from_each(pairs: DataFrame, columns: list[str], send: Callable[..., pa.Table]) -> DataFrame:
+    """The parcels that `send(shard, words, context, dish, counts)` makes for these columns of each pair shard."""
+
+    def submit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for column in columns:
+                for shard, payload in zip(batch["shard"].to_pylist(), batch[column]):
+                    yield from send(shard, *_open_pairs(payload)).to_batches()
+
+    return pairs.select("shard", *columns).mapInArrow(submit, PARCELS)
+
+
+def _count_words(pairs: DataFrame, post: Post) -> DataFrame:
     """For each word shard: (words, count, tables, parent's customers), the last two from bigrams seen once.
 
     Such a bigram always has one table, so the sweeps can leave it out.
     """
+    merges = [np.add] * 3
 
-    def submit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for payload in (*batch["once"], *batch["repeated"]):
-                words, context, dish, counts = _open_pairs(payload)
-                tallies = ((dish, counts), (context, counts == 1), (dish, counts == 1))
-                totals = (np.bincount(word, amount, len(words)) for word, amount in tallies)
-                yield from parcels.deal(0, shard_of(words, n_word_shards), words, *totals).to_batches()
+    def send(shard: int, words: np.ndarray, context: np.ndarray, dish: np.ndarray, counts: np.ndarray) -> pa.Table:
+        tallies = ((dish, counts), (context, counts == 1), (dish, counts == 1))
+        return post.send(shard, words, *(np.bincount(word, amount, len(words)) for word, amount in tallies))
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        received = Received(parcels, *merges)
+        sizes = {"n_types": [len(received.keys)], "n_tokens": [int(received.values[0].sum())]}
+        payload = pack_keyed(received.keys, *received.values)
+        return pa.table({"shard": parcels["shard"][:1], "payload": [payload], **sizes})
 
-    def merge(received: pa.Table) -> pa.Table:
-        (keys, *values), _ = parcels.open_parcels(received)
-        words, word_of = distinct(keys)
-        payload = pack_keyed(words, *(np.bincount(word_of, value) for value in values))
-        sizes = {"n_types": [len(words)], "n_tokens": [int(values[0].sum())]}
-        return pa.table({"shard": received["shard"][:1], "payload": [payload], **sizes})
+    shards = post.deliver(_from_each(pairs, ["once", "repeated"], send), *merges)
+    return shards.applyInArrow(merge, f"{_TABLE}, n_types bigint, n_tokens bigint")
 
-    submitted = pairs.mapInArrow(submit, PARCELS)
-    return submitted.groupBy("shard").applyInArrow(merge, f"{_TABLE}, n_types bigint, n_tokens bigint")
 
+def _pulls(pairs: DataFrame, sweep: _Sweep, post: Post) -> DataFrame:
+    """For each pair shard, replies with its words' appetites and weights after `sweep`."""
+    questions = _from_each(pairs, ["repeated"], lambda shard, words, *_: post.send(shard, words))
+    marks = {"sweep": F.lit(sweep.number), "weight": F.lit(sweep.weight)}
+    return post.look_up(questions, sweep.words, 2).withColumns(marks)
 
-def _reseat(shard: pa.Table, replies: pa.Table | None, summary: Summary) -> tuple[np.ndarray, ...]:
-    """A pair shard's repeated bigrams and their tables. The same replies always give the same seating."""
+
+def _reseat(shard: pa.Table, pulls: pa.Table, summary: Summary) -> tuple[np.ndarray, ...]:
+    """A pair shard's repeated bigrams with their tables for counts. The same replies give the same seating."""
     words, context, dish, counts = _open_pairs(shard["repeated"][0])
-    settings = summary.settings
-    if not replies:
-        return words, context, dish, np.ones_like(counts)
-    answers = parcels.read_replies(replies, shard_of(words, summary.n_word_shards))
+    if not pulls:
+        return words, context, dish, counts
+    answers = summary.to_words.read(pulls, words)
     appetites, weights = (bits.astype(np.uint32).view(np.float32).astype(np.float64) for bits in answers)
-    pull = appetites[context] * weights[dish] / replies["weight"][0].as_py()
-    random = np.random.default_rng([settings.seed, replies["sweep"][0].as_py(), 1, shard["shard"][0].as_py()])
-    return words, context, dish, draw_tables(counts, pull, settings.contexts.discount, random)
+    pull = appetites[context] * weights[dish] / pulls["weight"][0].as_py()
+    random = np.random.default_rng([summary.settings.seed, pulls["sweep"][0].as_py(), 1, shard["shard"][0].as_py()])
+    return words, context, dish, draw_tables(counts, pull, summary.settings.contexts.discount, random)
+
+
+def _table_reports(pairs: DataFrame, summary: Summary, before: _Sweep | None) -> DataFrame:
+    """Parcels with the tables that each word has as context and as dish; at first, one table per bigram."""
+
+    def report(shard: int, words: np.ndarray, context: np.ndarray, dish: np.ndarray, tables: np.ndarray | None):
+        return summary.to_words.send(shard, words, *(np.bincount(word, tables, len(words)) for word in (context, dish)))
+
+    def reseat_and_report(shard: pa.Table, pulls: pa.Table) -> pa.Table:
+        return report(shard["shard"][0].as_py(), *_reseat(shard, pulls, summary))
+
+    if before is None:
+        return _from_each(pairs, ["repeated"], lambda *bigrams: report(*bigrams[:-1], None))
+    pulls = _pulls(pairs, before, summary.to_words).groupBy("party")
+    return pairs.select("shard", "repeated").groupBy("shard").cogroup(pulls).applyInArrow(reseat_and_report, PARCELS)
 
 
 def _sweep(pairs: DataFrame, vocabulary: DataFrame, summary: Summary, before: _Sweep | None) -> _Sweep:
-    """One Gibbs sweep over all restaurants; without one `before`, a first seating with one table per dish."""
+    """One Gibbs sweep: over the contexts' restaurants, and then over their parent."""
     settings, parent = summary.settings, summary.settings.parent
     number = before.number + 1 if before else 0
     random = np.random.default_rng([settings.seed, number, 0])
     parent_pull = parent.draw_appetites(before.n_tables if before else summary.n_types, random) / (summary.n_types + 1)
 
-    def report(shard: pa.Table, replies: pa.Table | None) -> pa.Table:
-        words, context, dish, tables = _reseat(shard, replies, summary)
-        totals = (np.bincount(word, tables, len(words)) for word in (context, dish))
-        return parcels.deal(shard["shard"][0].as_py(), shard_of(words, summary.n_word_shards), words, *totals)
-
-    def update(shard: pa.Table, reports: pa.Table) -> pa.Table:
+    def update(reports: pa.Table, shard: pa.Table) -> pa.Table:
         words, _, own_tables, customers = unpack_keyed(shard["payload"][0])
+        active = np.zeros(0, np.intp)
         if reports:
-            (keys, more_tables, more_customers), bounds = parcels.open_parcels(reports)
-            asked = np.searchsorted(words, keys)
-            np.add.at(own_tables, asked, more_tables)
-            np.add.at(customers, asked, more_customers)
+            received = Received(reports, np.add, np.add)
+            active = np.searchsorted(words, received.keys)
+            own_tables[active] += received.values[0]
+            customers[active] += received.values[1]
         random = np.random.default_rng([settings.seed, number, 2, shard["shard"][0].as_py()])
         tables = draw_tables(customers, np.full(len(words), parent_pull), parent.discount, random)
         weights = draw_weights(customers, tables, parent_pull, parent.discount, random)
-        replies = []
-        if reports:
-            answers = (settings.contexts.draw_appetites(own_tables, random), weights)
-            bits = [answer[asked].astype(np.float32).view(np.uint32) for answer in answers]
-            replies = parcels.reply(reports, bounds, bits).drop_columns("shard").to_pylist()
+        drawn = (settings.contexts.draw_appetites(own_tables[active], random), weights[active])
         return pa.table(
             {
                 "shard": shard["shard"],
+                "payload": [pack_keyed(words[active], *(value.astype(np.float32).view(np.uint32) for value in drawn))],
                 "seating": [pack(own_tables, customers, tables)],
                 "n_customers": [int(customers.sum())],
                 "n_tables": [int(tables.sum())],
                 "weight": [float(weights.sum())],
-                "replies": pa.array([replies], pa.list_(pa.struct({"party": pa.int64(), "payload": pa.binary()}))),
             }
         )
 
-    shards = pairs.select("shard", "repeated").groupBy("shard")
-    if before:
-        reports = shards.cogroup(before.replies().groupBy("party")).applyInArrow(report, PARCELS)
-    else:
-        reports = shards.applyInArrow(lambda shard: report(shard, None), PARCELS)
-    updated = vocabulary.groupBy("shard").cogroup(reports.groupBy("shard")).applyInArrow(update, _WORD_STATE)
-    words = stored(updated, "seating")
+    reports = summary.to_words.deliver(_table_reports(pairs, summary, before), np.add, np.add)
+    words = stored(reports.cogroup(vocabulary.groupBy("shard")).applyInArrow(update, _WORD_STATE), "seating")
     # A sum of decimals does not depend on the order in which the shards arrive.
     totals = words.agg(*map(F.sum, ("n_customers", "n_tables", F.col("weight").cast("decimal(28,9)")))).first()
     n_customers, n_tables, weight = (total or 0 for total in totals)
@@ -229,34 +253,33 @@ def _sweep(pairs: DataFrame, vocabulary: DataFrame, summary: Summary, before: _S
     return _Sweep(number, words, n_customers, n_tables, float(weight) + float(unseen_weight))
 
 
-def _pair_table(pairs: DataFrame, replies: DataFrame, summary: Summary) -> DataFrame:
-    """Key each bigram by its hash. The kept seatings are drawn once more from the `replies` that led to them."""
+def _pair_table(pairs: DataFrame, summary: Summary, before_kept: list[_Sweep]) -> DataFrame:
+    """Key each bigram by its hash. The kept seatings are drawn once more from the sweeps that led to them."""
 
-    def index(shard: pa.Table, replies: pa.Table) -> pa.Table:
+    def index(shard: pa.Table, pulls: pa.Table) -> pa.Table:
         once, repeated = _open_pairs(shard["once"][0]), _open_pairs(shard["repeated"][0])
         tables = np.zeros(len(repeated[-1]), np.int64)
-        for sweep in replies["sweep"].unique():
-            tables += _reseat(shard, replies.filter(np.equal(replies["sweep"], sweep.as_py())), summary)[-1]
-        keys = np.concatenate([pair_hashes(words[context], words[dish]) for words, context, dish, _ in (once, repeated)])
+        for sweep in pulls["sweep"].unique():
+            tables += _reseat(shard, pulls.filter(np.equal(pulls["sweep"], sweep.as_py())), summary)[-1]
+        keys = np.concatenate([pair_hashes(words[first], words[then]) for words, first, then, _ in (once, repeated)])
         counts = np.concatenate((once[-1], repeated[-1]))
         tables = np.concatenate((once[-1] * summary.settings.n_samples, tables))
         order = np.argsort(keys)
         return pa.table({"shard": shard["shard"], "payload": [pack_keyed(keys[order], counts[order], tables[order])]})
 
-    return pairs.groupBy("shard").cogroup(replies.groupBy("party")).applyInArrow(index, _TABLE)
+    pulls = reduce(DataFrame.union, (_pulls(pairs, sweep, summary.to_words) for sweep in before_kept))
+    return pairs.groupBy("shard").cogroup(pulls.groupBy("party")).applyInArrow(index, _TABLE)
 
 
-def _word_table(vocabulary: DataFrame, seatings: DataFrame) -> DataFrame:
+def _word_table(vocabulary: DataFrame, kept: list[_Sweep]) -> DataFrame:
     def index(shard: pa.Table, samples: pa.Table) -> pa.Table:
         words, counts, *_ = unpack_keyed(shard["payload"][0])
         values = (value for seating in samples.sort_by("sweep")["seating"] for value in unpack(seating))
         return pa.table({"shard": shard["shard"], "payload": [pack_keyed(words, counts, *values)]})
 
-    return vocabulary.groupBy("shard").cogroup(seatings.groupBy("shard")).applyInArrow(index, _TABLE)
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return tables[0].union(_union(tables[1:])) if tables[1:] else tables[0]
+    seatings = (sweep.words.select("shard", "seating", F.lit(sweep.number).alias("sweep")) for sweep in kept)
+    samples = reduce(DataFrame.union, seatings).groupBy("shard")
+    return vocabulary.groupBy("shard").cogroup(samples).applyInArrow(index, _TABLE)
 
 
 def fit_pitman_yor(docs: DataFrame, settings: Settings = Settings()) -> PitmanYorModel:
@@ -265,24 +288,21 @@ def fit_pitman_yor(docs: DataFrame, settings: Settings = Settings()) -> PitmanYo
     Tokens are the words, with A to Z in lower case, and one end token per row, so a null or empty text is that
     token alone. Repeated rows count each time. Only `text` is read. Without rows, every token is unknown.
     """
-    spark = docs.sparkSession
-    n_pair_shards = count_parts(docs, settings.part_bytes)
-    n_word_shards = ceil(n_pair_shards / _PAIR_SHARDS_PER_WORD_SHARD)
+    spark, n_parts = docs.sparkSession, count_parts(docs, settings.part_bytes)
+    to_pairs, to_words = (Post(n, settings.fan_out) for n in (n_parts, ceil(n_parts / _PAIR_SHARDS_PER_WORD_SHARD)))
     pairs_path, words_path = scratch_path(spark, "model-pairs"), scratch_path(spark, "model-words")
     with scratch_scope(spark):
-        pairs = stored(_count_pairs(id_and_text(docs), n_pair_shards, settings.part_bytes), "pair-counts")
-        vocabulary = stored(_count_words(pairs, n_word_shards), "word-counts")
+        pairs = stored(_count_pairs(id_and_text(docs), to_pairs, settings.part_bytes), "pair-counts")
+        vocabulary = stored(_count_words(pairs, to_words), "word-counts")
         n_tokens, n_types = vocabulary.agg(F.sum("n_tokens"), F.sum("n_types")).first()
-        summary = Summary(settings, n_pair_shards, n_word_shards, n_tokens or 0, n_types or 0, [])
+        summary = Summary(settings, to_pairs, to_words, n_tokens or 0, n_types or 0, [])
 
         sweeps = [_sweep(pairs, vocabulary, summary, None)]
         for _ in range(settings.burn_in + settings.n_samples):
             sweeps.append(_sweep(pairs, vocabulary, summary, sweeps[-1]))
-        kept = sweeps[-settings.n_samples :]
-        replies = _union([sweeps[sweep.number - 1].replies() for sweep in kept])
-        seatings = _union([sweep.words.select("shard", "seating", F.lit(sweep.number).alias("sweep")) for sweep in kept])
+        kept = sweeps[settings.burn_in + 1 :]
         return PitmanYorModel(
             summary._replace(parents=[(sweep.n_customers, sweep.n_tables) for sweep in kept]),
-            store_at(_pair_table(pairs, replies, summary), pairs_path),
-            store_at(_word_table(vocabulary, seatings), words_path),
+            store_at(_pair_table(pairs, summary, sweeps[settings.burn_in : -1]), pairs_path),
+            store_at(_word_table(vocabulary, kept), words_path),
         )

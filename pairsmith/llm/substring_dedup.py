@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.llm.frames import count_parts, id_and_text
-from pairsmith.llm.parcels import PARCELS, deal, open_parcels, read_replies, reply, shard_of
+from pairsmith.llm.parcels import FAN_OUT, PARCELS, Post, Received
 from pairsmith.llm.words import Words, exact_words, rabin_karp, ranges, slices, word_hashes
 
 _SECOND_BASE = 0xD1342543DE82EF95
@@ -24,12 +24,12 @@ _CUT_TEXTS = pa.schema(
 class _Windows:
     """The windows of a party's texts: where each starts, and which of the distinct `keys` it has."""
 
-    def __init__(self, texts: pa.ChunkedArray, window: int, n_shards: int):
+    def __init__(self, texts: pa.ChunkedArray, window: int, post: Post):
         hashes, self.bounds = word_hashes(texts, exact_words)
         self.starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - window + 1, 0))
         ends = self.starts + window
         self.keys, self.key_of = np.unique(rabin_karp(hashes, self.starts, ends), return_inverse=True)
-        shards = shard_of(rabin_karp(hashes, self.starts, ends, _SECOND_BASE), n_shards)
+        shards = post.shard_of(rabin_karp(hashes, self.starts, ends, _SECOND_BASE))
         self.shards = np.zeros(len(self.keys), shards.dtype)
         np.maximum.at(self.shards, self.key_of, shards)
         self.counts = np.bincount(self.key_of)
@@ -37,9 +37,8 @@ class _Windows:
 
 def _count(parcels: pa.Table) -> pa.Table:
     """Add up one shard's counts, and tell each party which of its windows occur more than once."""
-    (keys, counts), bounds = open_parcels(parcels)
-    key_of = np.unique(keys, return_inverse=True)[1]
-    return reply(parcels, bounds, [(np.bincount(key_of, counts) > 1)[key_of]])
+    received = Received(parcels, np.add)
+    return received.reply(received.values[0] > 1)
 
 
 def _intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -64,7 +63,9 @@ def _cut(words: Words, row: int, intervals: list[tuple[int, int]]) -> dict:
     }
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 50, party_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 50, party_bytes: int = 4 * 2**20, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut out every word that lies in a run of `window` words which also occurs anywhere else.
 
     All occurrences go, the first one and those within one document too. Gives for each row its `doc_id`, the
@@ -82,16 +83,17 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, party_bytes: int
     if window < 1:
         raise ValueError("A window must have at least one word")
     n_parts = max(count_parts(docs, party_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    post = Post(n_parts, fan_out)
 
     def submit(party: pa.Table) -> pa.Table:
-        windows = _Windows(party["text"], window, n_parts)
-        return deal(party["party"][0].as_py(), windows.shards, windows.keys, windows.counts)
+        windows = _Windows(party["text"], window, post)
+        return post.send(party["party"][0].as_py(), windows.keys, windows.counts, shards=windows.shards)
 
     def clean(party: pa.Table, replies: pa.Table) -> pa.Table:
-        windows = _Windows(party["text"], window, n_parts)
+        windows = _Windows(party["text"], window, post)
         repeated = windows.starts
         if replies.num_rows:
-            repeated = repeated[read_replies(replies, windows.shards)[0].astype(bool)[windows.key_of]]
+            repeated = repeated[post.read(replies, windows.keys, windows.shards)[0].astype(bool)[windows.key_of]]
         by_text = np.split(repeated, np.searchsorted(repeated, windows.bounds[1:-1]))
         results = []
         for rows in slices(party["text"]):
@@ -102,5 +104,6 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, party_bytes: int
         return cut.set_column(0, "text", cut["text"].cast(pa.string(), safe=False)).add_column(0, "doc_id", party[0])
 
     parties = id_and_text(docs).withColumn("party", F.pmod(F.xxhash64("doc_id", "text"), n_parts)).groupBy("party")
-    replies = parties.applyInArrow(submit, PARCELS).groupBy("shard").applyInArrow(_count, PARCELS)
+    submitted = parties.applyInArrow(submit, PARCELS)
+    replies = post.round_trip(submitted, lambda shards: shards.applyInArrow(_count, PARCELS), np.add)
     return parties.cogroup(replies.groupBy("party")).applyInArrow(clean, _RESULT)

@@ -146,6 +146,11 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first + _GOLDEN) + second
 
 
+def second_of_pairs(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The hashes that `pair_hashes` was given beside `first`."""
+    return pairs - mix(first + _GOLDEN)
+
+
 def with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put the symbol 0 after each text. `np.roll(symbols, 1)` then gives every symbol's predecessor."""
     return np.insert(hashes, bounds[1:], 0), bounds + np.arange(len(bounds))

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from dataclasses import replace
 from math import log10, prod
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pairsmith.llm.lm_scoring import score_documents
 from pairsmith.llm.pitman_yor import Settings, fit_pitman_yor
 from pairsmith.llm.seating import EXACT_CUSTOMERS, Prior, draw_tables, draw_weights, log_stirling
+from tests.helpers import bag
 from tests.llm.corpus import documents, lower_words, odd_rows
 
 QUICK = Settings(burn_in=0, n_samples=1)
@@ -92,9 +94,11 @@ def test_counts_and_held_out_perplexity_over_many_shards(spark):
     training = [(n, chain_text(n)) for n in range(150)] + odd_rows(200) + [(0, chain_text(0)), (None, "One ONE one")]
     shuffled = " ".join(random.Random(0).sample(chain_text(999).split(), 80))
     rows = [*training, (999, chain_text(999)), (998, shuffled), (997, "never seen")]
-    model = fit_pitman_yor(documents(spark, training), Settings(burn_in=1, n_samples=2, part_bytes=50_000))
+    settings = Settings(burn_in=0, n_samples=2, part_bytes=25_000)
+    model = fit_pitman_yor(documents(spark, training), settings)
+    relayed = fit_pitman_yor(documents(spark, training), replace(settings, fan_out=4))
     found = score_documents(documents(spark, rows), model).collect()
-    assert len(found) == len(rows)
+    assert len(found) == len(rows) and bag(found) == bag(score_documents(documents(spark, rows), relayed))
 
     counts = Counter(token for _, text in training for token in [*lower_words(text), None])
     assert (model.summary.n_tokens, model.summary.n_types) == (counts.total(), len(counts))

@@ -21,14 +21,14 @@ def brute_force(rows, window):
         yield doc_id, len(own), len(gone), tuple(word for n, word in enumerate(own) if n not in gone)
 
 
-@pytest.mark.parametrize("window", [1, 6, 35])
-def test_against_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 100), (6, 4), (35, 100)])
+def test_against_brute_force(spark, window, fan_out):
     rng, passage = random.Random(window), prose("shared", 60).split()
     rows = [(n, " ".join(rng.choices("abA", k=rng.randrange(40)))) for n in range(30)]
     rows += [(n, f"{prose(n, 20)} {' '.join(passage[: n - 7])}\t{prose(-n - 1000, n % 3)}") for n in range(38, 46)]
     rows += [(50, "\n".join(passage)), (51, "again " * 36), (None, prose(7, 40)), *[(52, prose(8, 40))] * 2]
     rows += odd_rows(60)
-    found = remove_repeated_windows(documents(spark, rows), window, party_bytes=50_000).collect()
+    found = remove_repeated_windows(documents(spark, rows), window, party_bytes=50_000, fan_out=fan_out).collect()
     results = [(row.doc_id, row.n_words, row.n_removed, tuple(words(row.text))) for row in found]
     assert bag(results) == bag(brute_force(rows, window))
 

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairsmith.llm import parcels
 from pairsmith.llm.frames import sum_matrices
+from pairsmith.llm.parcels import PARCELS, Post, Received, pack, unpack
 from pairsmith.llm.words import exact_words, lower_words, plain_words, rabin_karp, slices, word_hashes
 from tests.llm import corpus
 
@@ -30,7 +31,7 @@ def test_plain_words_have_no_case_or_punctuation():
 
 
 def test_only_equal_words_have_equal_hashes():
-    distinct = sorted({"a" * before + mark + "a" * after for before in range(42) for mark in "ab\0" for after in (0, 9)})
+    distinct = sorted({"a" * n + mark + "a" * after for n in range(42) for mark in "ab\0" for after in (0, 9)})
     hashes, _ = word_hashes(pa.array([" ".join(distinct), "\n\t".join(distinct)]), exact_words)
     first, second = hashes.reshape(2, -1)
     assert len(set(first)) == len(distinct) and (first == second).all()
@@ -50,17 +51,28 @@ def test_slices_cover_every_text_once():
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300))))
 @settings(deadline=None)
 def test_packed_arrays_come_back(arrays):
-    payload = pa.scalar(parcels.pack(*(np.array(array, np.int64) for array in arrays)))
-    assert [array.tolist() for array in parcels.unpack(payload)] == arrays
-
-
-def test_replies_come_back_in_the_order_of_the_keys():
-    rng = np.random.default_rng(1)
-    keys, shards = np.sort(rng.integers(2**64, size=500, dtype=np.uint64)), rng.integers(7, size=500)
-    dealt = parcels.deal(3, shards, keys, np.arange(500)).take([6, 2, 0, 1, 5, 4, 3])
-    (_, positions), bounds = parcels.open_parcels(dealt)
-    (doubled,) = parcels.read_replies(parcels.reply(dealt, bounds, [2 * positions]), shards)
-    assert doubled.tolist() == list(range(0, 1000, 2))
+    payload = pa.scalar(pack(*(np.array(array, np.int64) for array in arrays)))
+    assert [array.tolist() for array in unpack(payload)] == arrays
+
+
+@pytest.mark.parametrize("fan_out", [3, 6, 30])
+def test_totals_come_back_over_any_number_of_relays(spark, fan_out):
+    rng, post = np.random.default_rng(1), Post(26, fan_out)
+    known = np.sort(rng.integers(2**64, size=400, dtype=np.uint64))
+    amounts = rng.integers(3, size=(40, 400))
+    sent = pa.concat_tables(post.send(party, known[own > 0], own[own > 0]) for party, own in enumerate(amounts))
+
+    def answer(received: pa.Table) -> pa.Table:
+        merged = Received(received, np.add)
+        return merged.reply(*merged.values, np.full(len(merged.keys), len(received)))
+
+    trip = post.round_trip(spark.createDataFrame(sent), lambda shards: shards.applyInArrow(answer, PARCELS), np.add)
+    replies = trip.toArrow()
+    for party, own in enumerate(amounts):
+        totals, n_parcels = post.read(replies.filter(np.equal(replies["party"], party)), known[own > 0])
+        assert totals.tolist() == amounts.sum(axis=0)[own > 0].tolist()
+        assert n_parcels.max() <= 1.5 * fan_out
+    assert len(sent) <= 40 * fan_out
 
 
 def test_matrices_are_added_over_partitions_and_stripes(spark):
