@@ -55,8 +55,10 @@ def _row_id(record_no: Column) -> Column:
 
 def _load_parquet(spark: SparkSession, path: str, columns: Sequence[str], whole: bool) -> DataFrame:
     rows = require_columns(spark.read.parquet(literal_path(path)), columns)
-    wanted = [*columns, *[ROW_ORDER] * (ROW_ORDER in rows.columns), *[F.struct("*").alias("record")] * whole]
-    if {"row_id", "file_id"} <= set(rows.columns):
+    wanted: list[Column | str] = [*columns, ROW_ORDER] if ROW_ORDER in rows.columns else list(columns)
+    if whole:
+        wanted.append(F.struct("*").alias("record"))
+    if {"row_id", "file_id"} <= {name for name, kind in rows.dtypes if kind in ("bigint", "int")}:
         return rows.select("row_id", "file_id", *wanted)
     placed = rows.select("_metadata.file_path", "_metadata.row_index", *wanted)
     in_files = lookup_join(placed, list_files(spark, [path]), ["file_path"], "inner", identity=["row_index"])
@@ -71,8 +73,9 @@ def _accepted(records: DataFrame, columns: Sequence[str], whole: bool) -> DataFr
         write_tsv(rejected, listing)
         named = "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples)
         raise ValueError(f"Unusable input files: {rejected.count()}, all listed in {listing}. They begin with {named}")
-    rows = bind_columns(records.withColumn("record", whole_record(records)) if whole else records, columns).rows
-    return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *["record"] * whole)
+    further = {"record": whole_record(records)} if whole else {}
+    rows = bind_columns(records.withColumns(further), columns).rows
+    return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *further)
 
 
 def load_rows(

@@ -89,6 +89,14 @@ def test_listing_urls(run):
     assert run(crawl.listing_urls, crawl_sections=sections) == bag(expected)
 
 
+def test_repair_worklist(run):
+    injections = [None, "filled", "", " \xa0", "", "", ""]
+    rows = numbered(("1", None, "b", "NUM", ""), *(("1", "a", "b", "NUM", text) for text in injections))
+    batched = [(2, "null", 0, 0), (4, "empty", 0, 1), (5, "white_space", 0, 2), (6, "empty", 0, 3), (7, "empty", 0, 4)]
+    expected = [(1, "empty", None, None), *batched, (8, "empty", 1, 0)]
+    assert run(injection.repair_worklist, injected_pairs=rows) == bag((row_id, 1, *rest) for row_id, *rest in expected)
+
+
 def test_injection_requests(run):
     rows = numbered(("1", None, "b", "NUM"), *[("1", "a ", "", "NUM")] * 6)
     user = "Source (EN): a \nGerman (DE): \nInject error type: NUM"
