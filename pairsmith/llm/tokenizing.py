@@ -14,7 +14,7 @@ from pairsmith.llm.words import bounds_of, slices
 # Token IDs are kept as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 2**25
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
 _WORDS_PER_CALL = 2000
 _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PUNCTUATION = '!"#$%&()*+,./:;?-'
@@ -111,3 +111,5 @@ class TextEncoder:
             tokenizer = tokenizer or Tokenizer.from_str(self._definition)
             for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 yield from zip(batch["doc_id"][rows].to_pylist(), self._encode(tokenizer, batch["text"][rows]))
+                # Arrow would keep what it has freed, and the worker lives on to run other tasks.
+                pa.default_memory_pool().release_unused()
