@@ -32,7 +32,7 @@ class Similarity:
     """Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent`.
 
     Two sets of similarity s share no band with probability (1 - s ** band_size) ** n_bands. With the defaults that is
-    3e-6 at 80% and 1e-14 at 90%. One task compares blocks of about `block_shingles` shingles.
+    3e-6 at 80% and 1e-14 at 90%. A block has about `block_shingles` shingles or `block_members` sets at most.
     """
 
     shingle_words: int = 5
@@ -40,6 +40,7 @@ class Similarity:
     n_bands: int = 42
     band_size: int = 6
     block_shingles: int = 500_000
+    block_members: int = 200
 
 
 def _join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -62,13 +63,18 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
+def _load(rule: Similarity) -> Column:
+    """Aggregate: how much of a block's shingles the members take up. Small sets count for more than they have."""
+    return F.sum(F.greatest("n_shingles", F.lit(rule.block_shingles // rule.block_members)))
+
+
 def _neighbourhoods(representatives: DataFrame, rule: Similarity) -> DataFrame:
     """A row for each `hub` and `node` in its neighbourhood, itself included, with the neighbourhood's `n_blocks`."""
     entries = representatives.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     shared = stored(buckets.filter("size > 1").drop("size"), "buckets")
     members = stored(_join(entries, shared, "bucket").select("hub", "node", "n_shingles").distinct(), "members")
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / rule.block_shingles).alias("n_blocks"))
+    sizes = members.groupBy("hub").agg(F.ceil(_load(rule) / rule.block_shingles).alias("n_blocks"))
     return stored(_join(members, sizes, "hub"), "neighbourhoods")
 
 
@@ -111,7 +117,7 @@ def _could_link(members: DataFrame, rule: Similarity) -> DataFrame:
 def _with_sides(members: DataFrame, rule: Similarity) -> DataFrame:
     """The members of neighbourhoods with several components, with the `main` one and the blocks on either side."""
     size = F.col("size")
-    by_component = members.groupBy("hub", "root").agg(F.sum("n_shingles").alias("size"))
+    by_component = members.groupBy("hub", "root").agg(_load(rule).alias("size"))
     sides = by_component.groupBy("hub").agg(
         F.max_by("root", F.struct(size, "root")).alias("main"),
         F.ceil(F.max(size) / rule.block_shingles).alias("n_inner"),
