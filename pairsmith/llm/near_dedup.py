@@ -100,15 +100,15 @@ def _could_link(members: DataFrame, rule: Similarity) -> DataFrame:
     These are mostly short pages around one piece of boilerplate, which would otherwise all be compared.
     """
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                shingles, bounds = shingle_sets(batch["text"][rows], rule.shingle_words)
-                each = batch[rows].select(["hub", "node"]).take(owners(bounds))
-                yield each.append_column("shingle", pa.array(shingles.view(np.int64)))
-
-    shingles = members.select("hub", "node", "text").mapInArrow(explode, "hub bigint, node bigint, shingle bigint")
-    holders = shingles.groupBy("hub", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+    def count_holders(block: pa.Table) -> pa.Table:
+        shingles, bounds = shingle_sets(block["text"], rule.shingle_words)
+        distinct, first, n_holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+        holder = block.select(["hub", "node"]).take(owners(bounds)[first])
+        return holder.append_column("shingle", pa.array(distinct)).append_column("n_holders", pa.array(n_holders))
+
+    blocks = members.select("hub", "node", "text", _block("n_blocks").alias("block")).groupBy("hub", "block")
+    counted = blocks.applyInArrow(count_holders, "hub bigint, node bigint, shingle bigint, n_holders bigint")
+    holders = counted.groupBy("hub", "shingle").agg(F.min("node").alias("node"), F.sum("n_holders").alias("n_holders"))
     own = holders.filter("n_holders = 1").groupBy("hub", "node").agg(F.count("*").alias("n_own"))
     n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
     return members.join(own, ["hub", "node"], "left").filter(100 * n_shared >= rule.percent * F.col("n_shingles"))
