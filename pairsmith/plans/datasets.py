@@ -63,6 +63,23 @@ def block_files(spark: SparkSession, dataset: str, blocklist: str, output: str)
     return _block_report("block_files", loaded, ids, kept)
 
 
+def split_dataset(spark: SparkSession, injected: str, clean: str, blocklist: str) -> DataFrame:
+    """The assembled rows, each with its `split`. They are stored, so a later change of the list moves none."""
+    ids = read_id_list(spark, blocklist)
+    dataset = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
+    return materialize(assign_splits(dataset, ids), "splits")
+
+
+def save_splits(rows: DataFrame, train_output: str, eval_output: str) -> DataFrame:
+    """Write the rows of `split_dataset` to their split's location, and give back what the files then hold."""
+    released = []
+    for split, output in (("train", train_output), ("eval", eval_output)):
+        part = rows.filter(F.col("split") == split)
+        save_stage(part, PAIR_COLUMNS, output)
+        released.append(saved_rows(part.select(*PAIR_COLUMNS), output).select(F.lit(split).alias("split"), "*"))
+    return released[0].unionByName(released[1])
+
+
 def publish_splits(
     spark: SparkSession, injected: str, clean: str, blocklist: str, train_output: str, eval_output: str
 ) -> JobResult:
@@ -72,17 +89,9 @@ def publish_splits(
     """
     check_output(spark, train_output, injected, clean, blocklist, eval_output)
     check_output(spark, eval_output, injected, clean, blocklist, train_output)
-    ids = read_id_list(spark, blocklist)
-    dataset = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
-    # One stored join serves both files, so they are disjoint even if the list changes meanwhile.
-    rows = materialize(assign_splits(dataset, ids), "splits")
-    released = []
-    for split, output in (("train", train_output), ("eval", eval_output)):
-        part = rows.filter(F.col("split") == split)
-        save_stage(part, PAIR_COLUMNS, output)
-        released.append(saved_rows(part.select(*PAIR_COLUMNS), output).select(F.lit(split).alias("split"), "*"))
-    report = label_report(rows, by=("split",))
-    return finish("publish_splits", released[0].unionByName(released[1]), rows_per_split_and_label=report)
+    rows = split_dataset(spark, injected, clean, blocklist)
+    released = save_splits(rows, train_output, eval_output)
+    return finish("publish_splits", released, rows_per_split_and_label=label_report(rows, by=("split",)))
 
 
 def build_train_set(

@@ -11,7 +11,7 @@ from pairsmith.operators.annotation import annotate_dataset
 from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.failures import annotation_failures, injection_failures
 from pairsmith.operators.injection import inject_errors
-from pairsmith.plans.datasets import assemble, block, publish_splits
+from pairsmith.plans.datasets import assemble, block, save_splits, split_dataset
 from pairsmith.plans.injection import inject, reinject
 from pairsmith.plans.job import JobResult, check_output, count_where, failure_report, finish, label_report, run_model
 from pairsmith.schemas import INJECTED_COLUMNS, JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, PAIR_COLUMNS
@@ -57,6 +57,14 @@ def chain_stages(
     return finish("chain_stages", _unite(records), **reports)
 
 
+def _pairs_to_rate(dataset: DataFrame) -> DataFrame:
+    """The evaluation rows as their files will hold them, under an ID that is the same in every run."""
+    row_id = F.shiftleft(F.col("origin_row_id").cast("bigint"), 1) + (F.col("origin") == "clean").cast("int")
+    values = {name: F.nullif(name, F.lit("")) for name in PAIR_COLUMNS}
+    held_out = dataset.filter(F.col("split") == "eval")
+    return held_out.withColumns({"row_id": row_id, **values}).withColumnRenamed("target_err", "label")
+
+
 def build_release(
     spark: SparkSession,
     injected: str,
@@ -69,14 +77,15 @@ def build_release(
 ) -> JobResult:
     """Write a whole release into `folder`: `train`, `eval`, and `judged`, the evaluation rows with their ratings.
 
-    The model sees only texts of the evaluation rows. The rows that come back are read from the released files.
+    The model sees only texts of the evaluation rows. Nothing is written until it has answered, so a run that stops
+    there leaves an earlier release whole. The rows that come back are read from the released files.
     """
     train, held_out, judged = (f"{folder}/{part}" for part in ("train", "eval", "judged"))
     for output in (train, held_out, judged):
         check_output(spark, output, injected, clean, blocklist, work)
-    splits = publish_splits(spark, injected, clean, blocklist, train, held_out).rows
-    pairs = load_rows(spark, held_out, PAIR_COLUMNS).withColumnRenamed("target_err", "label")
-    annotated, run = run_model(spark, model, work, partial(annotate_dataset, pairs, prompts=prompts))
+    dataset = split_dataset(spark, injected, clean, blocklist)
+    annotated, run = run_model(spark, model, work, partial(annotate_dataset, _pairs_to_rate(dataset), prompts=prompts))
+    splits = save_splits(dataset, train, held_out)
     save_stage(annotated, JUDGED_COLUMNS, judged)
     parts = [
         splits.withColumnsRenamed({"split": "part", "target_err": "label"}),
