@@ -30,13 +30,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(table)
 
 
-def _salted_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+def _salted_keys(counts: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
     """The most frequent keys, each with the number of parts to split its rows into."""
-    most_salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 8 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.groupBy(keys)
-        .count()
-        .filter(F.col("count") > rows_per_salt)
+        counts.filter(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_SALTED_KEYS)
         .select(*keys, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)).alias(_N_SALTS))
@@ -55,15 +53,20 @@ def salted_join(
     how: str,
     identity: Sequence[str] = ("row_id",),
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` with a `lookup` of any size that has one row per key; `how` is inner or a kind of left join.
 
     The rows of frequent keys and of null keys are spread by a hash of their `identity` columns (of all columns,
     if they have none of those), and only the frequent keys' lookup rows are copied. The salt is the same
     whenever it is computed, so a task that runs again sends its rows to the same places.
+
+    Finding the frequent keys takes a pass over `rows`. A caller that has `counts`, a table of the keys with their
+    `count` of rows, saves that pass. It only steers the salting, so rare keys may be absent from it.
     """
     keys = list(keys)
-    salted_keys = F.broadcast(_salted_keys(rows, keys, rows_per_salt))
+    counts = rows.groupBy(keys).count() if counts is None else counts
+    salted_keys = F.broadcast(_salted_keys(counts, keys, rows_per_salt))
     n_salts = F.coalesce(_N_SALTS, F.lit(1))
     row_hash = F.xxhash64(*map(quoted, [name for name in identity if name in rows.columns] or rows.columns))
     salt = F.when(all_present(*keys), F.pmod(row_hash, n_salts)).otherwise(row_hash)
@@ -80,8 +83,9 @@ def lookup_join(
     how: str,
     identity: Sequence[str] = ("row_id",),
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A `salted_join`, unless the lookup is small enough to be broadcast, so that the rows are not shuffled at all."""
     if fits_broadcast(lookup):
         return _own_columns_first(rows, rows.join(F.broadcast(lookup), list(keys), how))
-    return salted_join(rows, lookup, keys, how, identity, rows_per_salt)
+    return salted_join(rows, lookup, keys, how, identity, rows_per_salt, counts)
