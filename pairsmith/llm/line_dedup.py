@@ -7,7 +7,7 @@ places whatever stands before it. Chunks have at least two lines, and three on a
 Everything here is a built-in expression; no Python runs on the executors.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,15 +78,16 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     Chunks are counted by hash. Those whose hash recurs are then matched on their bytes, so a collision of
     hashes removes nothing. Both counts are made on the map side first, and frequent chunks are salted.
     """
-    place, identity = F.struct("origin", "first_line"), ["origin", "first_line"]
+    place = F.struct("origin", "first_line")
     chunks = line_chunks(docs, window).withColumn("chunk_hash", F.xxhash64("chunk"))
-    recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1").drop("count"), "chunk-hashes")
-    suspects = stored(salted_join(chunks, recurring, ["chunk_hash"], "left_semi", identity), "chunk-suspects")
+    recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1"), "chunk-hashes")
+    join = partial(salted_join, keys=["chunk_hash"], identity=["origin", "first_line"], counts=recurring)
+    suspects = stored(join(chunks, recurring.select("chunk_hash"), how="left_semi"), "chunk-suspects")
     firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
     spellings = firsts.groupBy("chunk_hash").agg(F.collect_list(F.struct("chunk", "first")).alias("spellings"))
     same_bytes = F.filter("spellings", lambda spelling: spelling.chunk == F.col("chunk"))[0]
     return (
-        salted_join(suspects, spellings, ["chunk_hash"], "inner", identity)
+        join(suspects, spellings, how="inner")
         .withColumn("first", same_bytes["first"])
         .filter(place != F.col("first"))
         .select("origin", "first_line", "n_lines", F.col("first.origin.doc_id").alias("source_id"))
