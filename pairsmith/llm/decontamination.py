@@ -9,6 +9,7 @@ The benchmark goes to the tasks in blocks of bounded size, and the corpus is nev
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from pairsmith.llm.latent_space import (
     first_strips,
     fit_space,
     strips_of,
+    summarise_corpus,
     unit_rows,
 )
 from pairsmith.llm.words import plain_words, slices, word_hashes
@@ -44,7 +46,10 @@ class Search:
     A passage is a candidate at a cosine of `min_cosine` in a space of `rank` dimensions, which is fitted on the
     benchmark and about `sample_passages` passages of the corpus. It is a leak if `copy_share` of the item stands there
     in order; or `paraphrase_share` does, together with `answer_share` of the answer. An item of fewer than `min_words`
-    words could occur by chance, and is never a leak. One pass takes about `block_bytes` of the benchmark.
+    words could occur by chance, and is never a leak.
+
+    One pass over the corpus searches for about `block_bytes` of the benchmark. Two more passes, which count the
+    terms and draw the sample, serve `blocks_per_summary` such blocks.
     """
 
     rank: int = 192
@@ -55,6 +60,7 @@ class Search:
     answer_share: float = 0.5
     min_words: int = 6
     block_bytes: int = 2**19
+    blocks_per_summary: int = 64
 
 
 class _Items(NamedTuple):
@@ -177,9 +183,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """
     texts = id_and_text(docs).withColumn("text", decodable_text())
     found = [docs.sparkSession.createDataFrame(_LEAK_ROWS.empty_table())]
-    for items in _benchmark_blocks(benchmark, search):
-        if len(items.queries):
-            space = fit_space(texts, items.terms, items.queries, search.rank, search.sample_passages)
+    pending = (items for items in _benchmark_blocks(benchmark, search) if len(items.queries))
+    while blocks := list(islice(pending, max(search.blocks_per_summary, 1))):
+        terms = reduce(pd.Index.union, (items.terms for items in blocks))
+        corpus = summarise_corpus(texts, terms, search.sample_passages)
+        for items in blocks:
+            space = fit_space(corpus, items.terms, items.queries, search.rank)
             found.append(stored(texts.mapInArrow(_Searcher(items, *space, search), _LEAKS), "leaks"))
     best = F.max(F.struct("lcs_share", "answer_share", "cosine")).alias("best")
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
