@@ -1,15 +1,15 @@
 """Finding benchmark items in a corpus, copied or reworded.
 
-Every passage of the corpus is compared by cosine with the benchmark's passages in a latent semantic space,
-where word order does not matter and a missing word is made up for by its usual company. Each candidate is then
-checked against the item's own words: by their longest common subsequence, and by whether the answer is given.
+The text around every passage of the corpus is checked against each item's own words: by their longest common
+subsequence, and by whether the answer is given. An index of the items' words skips only those places where too few
+of them stand for that check to pass. A leak is also rated by cosine in a latent semantic space.
 The benchmark goes to the tasks in blocks of bounded size, and the corpus is never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,23 +30,24 @@ from pairsmith.llm.latent_space import (
     summarise_corpus,
     unit_rows,
 )
-from pairsmith.llm.words import plain_words, slices, word_hashes
+from pairsmith.llm.words import bounds_of, owners, plain_words, ranges, slices, word_hashes
 
 _LEAKS = "doc_id bigint, item_id bigint, cosine double, lcs_share double, answer_share double"
 _LEAK_ROWS = pa.schema(
     {"doc_id": "int64", "item_id": "int64", "cosine": "double", "lcs_share": "double", "answer_share": "double"}
 )
-_COSINES_AT_ONCE = 2**18
+_SHARES_AT_ONCE = 2**18
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class Search:
     """How leaks are found. A share counts words by their IDF, so that stop words prove little.
 
-    A passage is a candidate at a cosine of `min_cosine` in a space of `rank` dimensions, which is fitted on the
-    benchmark and about `sample_passages` passages of the corpus. It is a leak if `copy_share` of the item stands there
-    in order; or `paraphrase_share` does, together with `answer_share` of the answer. An item of fewer than `min_words`
-    words could occur by chance, and is never a leak.
+    The text around a passage is a leak if `copy_share` of the item stands there in order; or `paraphrase_share` does,
+    together with `answer_share` of the answer. An item of fewer than `min_words` words could occur by chance, and is
+    never a leak. A leak's cosine is taken in a space of `rank` dimensions, which is fitted on the benchmark and about
+    `sample_passages` passages of the corpus. It decides nothing, since even a copy of a short item has a low one.
 
     One pass over the corpus searches for about `block_bytes` of the benchmark. Two more passes, which count the
     terms and draw the sample, serve `blocks_per_summary` such blocks.
@@ -54,7 +55,6 @@ class Search:
 
     rank: int = 192
     sample_passages: int = 30_000
-    min_cosine: float = 0.6
     copy_share: float = 0.7
     paraphrase_share: float = 0.45
     answer_share: float = 0.5
@@ -118,56 +118,120 @@ def common_subsequence(words: np.ndarray, weights: np.ndarray, others: np.ndarra
     return float(best[-1])
 
 
+def _reach(words: np.ndarray, answer: np.ndarray) -> tuple[int, int]:
+    """How many words are searched before the place where an item would start, and from there on."""
+    slack = PASSAGE_WORDS + len(words) // 4
+    return slack, len(words) + len(answer) + slack
+
+
+class _WordIndex:
+    """Finds every passage around which `least_share` of an item may stand, in any order.
+
+    An item's commonest words, up to half of that share, are taken to stand everywhere, and so need no entries.
+    """
+
+    def __init__(self, items: _Items, idf: np.ndarray, least_share: float):
+        entries, self._needed = [], np.empty(len(items.words))
+        for item, words in enumerate(items.words):
+            terms, counts = np.unique(words, return_counts=True)
+            order = np.argsort(idf[terms])
+            terms, counts, shares = terms[order], counts[order], idf[terms[order]] / idf[words].sum()
+            is_rare = np.cumsum(counts * shares) > least_share / 2
+            self._needed[item] = least_share - counts[~is_rare] @ shares[~is_rare] - _ROUNDING
+            entries.append((terms[is_rare], np.full(is_rare.sum(), item), counts[is_rare], shares[is_rare]))
+        terms, item_of, counts, shares = map(np.concatenate, zip(*entries))
+        order = np.argsort(terms)
+        self._item_of, self._counts, self._shares = item_of[order], counts[order], shares[order]
+        self._entries = bounds_of(np.bincount(terms, minlength=len(idf)))
+        self._n_entries = np.diff(self._entries)
+        self._queries = bounds_of(np.bincount(items.item_of, minlength=len(items.words)))
+        before, after = np.array(list(map(_reach, items.words, items.answers))).T
+        self._widths = -(-(before + after) // STRIP_WORDS) + 1
+        self._strips_ahead = (after[items.item_of] - items.offsets - 1) // STRIP_WORDS
+
+    def _present(self, strips: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Per item, and per strip from `start` to `stop`, the share of rare words in the run of strips ending there."""
+        first, n_ends = max(start - self._widths.max(), 0), stop - start
+        words = strips[first:stop].ravel()
+        places = np.flatnonzero(self._n_entries[words])
+        keys = np.sort(words[places].astype(np.int64) * stop + first + places // STRIP_WORDS)
+        terms, strip = np.divmod(keys, stop)
+        entry, word = ranges(self._entries[terms], self._n_entries[terms]), owners(bounds_of(self._n_entries[terms]))
+        item, shares, begins = self._item_of[entry], self._shares[entry], strip[word]
+        # A word counts until it is out of reach, or has come again as often as the item has it.
+        later = np.append(keys, len(self._entries) * stop).take(word + self._counts[entry], mode="clip")
+        ends = begins + np.minimum(later - keys[word], self._widths[item])
+        gained, lost = (
+            np.bincount(item * (n_ends + 1) + (edges - start).clip(0, n_ends), shares, len(self._needed) * (n_ends + 1))
+            for edges in (begins, ends)
+        )
+        return (gained - lost).reshape(-1, n_ends + 1).cumsum(axis=1)[:, :-1]
+
+    def candidates(self, strips: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first strip, query) for every passage and query that may make a leak."""
+        text_of = np.full(len(strips), -1)
+        text_of[first_strips(bounds)] = owners(bounds)[first_strips(bounds)]
+        step, n_ends = max(_SHARES_AT_ONCE // len(self._needed), 64), len(strips) + self._strips_ahead.max()
+        for start in range(0, n_ends, step):
+            is_enough = self._present(strips, start, min(start + step, n_ends)) >= self._needed[:, None]
+            for cell in np.flatnonzero(is_enough).tolist():
+                item, end = divmod(cell, is_enough.shape[1])
+                for query in range(self._queries[item], self._queries[item + 1]):
+                    strip = start + end - int(self._strips_ahead[query])
+                    if 0 <= strip < len(strips) and text_of[strip] >= 0:
+                        yield int(text_of[strip]), item, strip, query
+
+
 class _Searcher:
     """Searches texts for the items of one block."""
 
     def __init__(self, items: _Items, idf: np.ndarray, vectors: np.ndarray, search: Search):
         self._items, self._idf, self._vectors, self._search = items, idf, vectors, search
-        self._queries = np.ascontiguousarray(unit_rows(add_vectors(items.queries, vectors)).T)
+        self._queries = unit_rows(add_vectors(items.queries, vectors))
+        self._index = _WordIndex(items, idf, min(search.paraphrase_share, search.copy_share))
         self._is_near = np.zeros(len(idf), bool)
 
-    def candidates(self, strips: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(first strip, query, cosine) for every passage and query that are close enough."""
-        starts_passage = np.zeros(len(strips), bool)
-        starts_passage[first_strips(bounds)] = True
-        step = max(_COSINES_AT_ONCE // max(self._queries.shape), 64)
-        for start in range(0, len(strips) - 1, step):
-            halves = add_vectors(distinct_terms(strips[start : start + step + 1]), self._vectors)
-            cosines = unit_rows(halves[:-1] + halves[1:]) @ self._queries
-            for cell in np.flatnonzero(cosines >= self._search.min_cosine).tolist():
-                passage, query = divmod(cell, cosines.shape[1])
-                if starts_passage[start + passage]:
-                    yield start + passage, query, min(float(cosines[passage, query]), 1.0)
-
-    def _check(self, text: np.ndarray, position: int, query: int) -> tuple[float, float] | None:
-        """The shares of the item and of its answer around a candidate passage, if they make it a leak."""
-        search, item = self._search, self._items.item_of[query]
+    def _is_leak(self, lcs_share: float, answer_share: float) -> bool:
+        is_paraphrase = lcs_share >= self._search.paraphrase_share and answer_share >= self._search.answer_share
+        return lcs_share >= self._search.copy_share or is_paraphrase
+
+    def _cosine(self, passage: np.ndarray, query: int) -> float:
+        vector = self._vectors[distinct_terms(passage).ravel()].sum(axis=0, keepdims=True)
+        return min(float(unit_rows(vector)[0] @ self._queries[query]), 1.0)
+
+    def _check(self, strips: np.ndarray, item: int, places: list[tuple[int, int]]) -> tuple[float, ...]:
+        """The best (LCS share, answer share, cosine) of the leaks among a text's (first strip, query); () if none."""
         words, answer = self._items.words[item], self._items.answers[item]
-        start, slack = position - self._items.offsets[query], PASSAGE_WORDS + len(words) // 4
-        near = text[max(start - slack, 0) : start + len(words) + len(answer) + slack]
-        self._is_near[near] = True
-        present, answered = self._is_near[words], self._is_near[answer]
-        self._is_near[near] = False
-        weights = self._idf[words] / self._idf[words].sum()
-        # No common subsequence weighs more than the words that are there at all.
-        if weights @ present < min(search.paraphrase_share, search.copy_share) - 1e-9:
-            return None
-        lcs_share = round(common_subsequence(words[present], weights[present], near), 9)
-        answer_share = round(float(np.average(answered, weights=self._idf[answer])), 9)
-        is_paraphrase = lcs_share >= search.paraphrase_share and answer_share >= search.answer_share
-        return (lcs_share, answer_share) if lcs_share >= search.copy_share or is_paraphrase else None
+        weights, answer_weights = (self._idf[own] / self._idf[own].sum() for own in (words, answer))
+        (before, after), text, hopeful, best = _reach(words, answer), strips.ravel(), [], ()
+        for strip, query in places:
+            start = strip * STRIP_WORDS - self._items.offsets[query]
+            near = text[max(start - before, 0) : start + after]
+            self._is_near[near] = True
+            present, answered = self._is_near[words], self._is_near[answer]
+            self._is_near[near] = False
+            # No common subsequence weighs more than the words that are there at all.
+            at_most = round(float(weights @ present), 9), round(float(answer_weights @ answered), 9)
+            if self._is_leak(*at_most):
+                hopeful.append(((*at_most, self._cosine(strips[strip : strip + 2], query)), present, near))
+        for at_most, present, near in sorted(hopeful, key=lambda place: place[0], reverse=True):
+            if at_most <= best:
+                break
+            lcs_share = round(common_subsequence(words[present], weights[present], near), 9)
+            if self._is_leak(lcs_share, at_most[1]):
+                best = max(best, (lcs_share, *at_most[1:]))
+        return best
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, leaks = batch["doc_id"].to_pylist(), []
             for rows in slices(batch["text"]):
                 strips, bounds = strips_of(batch["text"][rows], self._items.terms)
-                for strip, query, cosine in self.candidates(strips, bounds):
-                    row = bounds.searchsorted(strip, "right") - 1
-                    text = strips[bounds[row] : bounds[row + 1]].ravel()
-                    if shares := self._check(text, (strip - bounds[row]) * STRIP_WORDS, query):
-                        item_id = self._items.ids[self._items.item_of[query]]
-                        leaks.append((doc_ids[rows.start + row], item_id, cosine, *shares))
+                for (row, item), own in groupby(sorted(self._index.candidates(strips, bounds)), lambda at: at[:2]):
+                    places = [(strip - int(bounds[row]), query) for *_, strip, query in own]
+                    if best := self._check(strips[bounds[row] : bounds[row + 1]], item, places):
+                        *shares, cosine = best
+                        leaks.append((doc_ids[rows.start + row], self._items.ids[item], cosine, *shares))
             yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK_ROWS)))
 
 
