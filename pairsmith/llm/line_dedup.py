@@ -1,8 +1,11 @@
 """Removing runs of lines that recur across the corpus, such as menus, footers and quoted blocks.
 
-A text is cut into chunks after every line at which a rolling hash of the line hashes is lower than at both
-neighbouring lines. A cut thus depends only on the few lines around it, so a shared block is cut at the same
-places whatever stands before it. Chunks have at least two lines, and three on average. Lines end at LF.
+`remove_repeated_blocks` compares overlapping chunks, from each line that is not blank to the next such line. They
+cover every block of two or more such lines, whatever stands around it. Lines end at LF.
+
+`remove_repeated_chunks` compares fewer chunks, but misses short blocks and the ends of long ones. It cuts a text
+after every line at which a rolling hash of the line hashes is lower than at both neighbouring lines. A cut thus
+depends only on the few lines around it. These chunks have at least two lines, and three on average.
 
 Everything here is a built-in expression; no Python runs on the executors.
 """
@@ -72,14 +75,31 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     return split.select("origin", F.inline_outer(chunks)).filter(F.isnotnull("chunk"))
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Like `line_chunks`, but with a chunk from each line that is not blank to the next such line."""
+    lines = F.col("lines")
+
+    def pairs(filled: Column) -> Column:
+        def pair(start: Column, number: Column) -> Column:
+            n_lines = F.get(filled, number + 1) - start + 1
+            chunk = F.array_join(F.slice(lines, start + 1, n_lines), "\n")
+            return F.struct(start.alias("first_line"), n_lines.alias("n_lines"), chunk.alias("chunk"))
+
+        return F.transform(filled, pair)
+
+    filled = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~is_blank(line), line_no)))
+    split = docs.select(_origin().alias("origin"), before_filters(_lines()).alias("lines"))
+    return split.select("origin", F.inline_outer(let(filled, pairs))).filter(F.isnotnull("chunk"))
+
+
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
     """Every occurrence of a chunk but its first: `origin`, `first_line`, `n_lines`, and the `source_id` that keeps it.
 
     Chunks are counted by hash. Those whose hash recurs are then matched on their bytes, so a collision of
     hashes removes nothing. Both counts are made on the map side first, and frequent chunks are salted.
     """
     place = F.struct("origin", "first_line")
-    chunks = line_chunks(docs, window).withColumn("chunk_hash", F.xxhash64("chunk"))
+    chunks = chunks.withColumn("chunk_hash", F.xxhash64("chunk"))
     recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1"), "chunk-hashes")
     join = partial(salted_join, keys=["chunk_hash"], identity=["origin", "first_line"], counts=recurring)
     suspects = stored(join(chunks, recurring.select("chunk_hash"), how="left_semi"), "chunk-suspects")
@@ -94,6 +114,16 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     )
 
 
+def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
+    """Give every row back without the blocks of lines that also start earlier, and with `n_lines_removed`.
+
+    A block has at least two lines, of which the first and the last are not blank. So a single repeated line stays,
+    as does the first occurrence of every line that is not blank. Order, nulls, repeated rows and other columns are
+    treated as in `remove_repeated_chunks`.
+    """
+    return _without(docs, repeated_chunks(line_pairs(docs)))
+
+
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Give every row back with the repeated chunks cut out of its `text`, and with `n_lines_removed`.
 
@@ -104,21 +134,27 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     Rows that are equal in ID and text count as one document, and each gets its result. Other columns pass
     through, except that one named `n_lines_removed` is replaced. No rows give no rows.
     """
+    return _without(docs, repeated_chunks(line_chunks(docs, window)))
+
+
+def _without(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """`docs` with the chunks cut out. Chunks may overlap, but none may lie within another."""
     span = F.struct("first_line", "n_lines")
-    by_document = repeated_chunks(docs, window).groupBy("origin").agg(F.sort_array(F.collect_set(span)).alias("cuts"))
+    by_document = chunks.groupBy("origin").agg(F.sort_array(F.collect_set(span)).alias("cuts"))
     # The removals grow with the corpus, so they are never broadcast.
     removals = stored(by_document, "chunk-removals").hint("merge")
     cuts = F.col("cuts")
+    starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda cut: cut.first_line + cut.n_lines))
 
     def remaining(lines: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda cut: cut.first_line + cut.n_lines))
         ends = F.concat(cuts.first_line, F.array(F.size(lines)))
-        between = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+        between = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, F.greatest(end, start) - start))
         return F.array_join(F.flatten(between), "\n")
 
     text = F.col("row.text").cast("string")
     left = F.when(cuts.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
-    n_removed = F.coalesce(F.aggregate(cuts.n_lines, F.lit(0), lambda total, n: total + n), F.lit(0))
+    newly_cut = F.zip_with(cuts, starts, lambda cut, start: cut.n_lines - F.greatest(start - cut.first_line, F.lit(0)))
+    n_removed = F.coalesce(F.aggregate(F.array_compact(newly_cut), F.lit(0), lambda total, n: total + n), F.lit(0))
     rows = docs.select(_origin().alias("origin"), F.struct("*").alias("row")).join(removals, "origin", "left")
     changed = F.col("row").withField("text", left).withField("n_lines_removed", n_removed.cast("bigint"))
     return rows.select(changed.alias("row")).select("row.*")

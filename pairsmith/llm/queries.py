@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pairsmith.llm.decontamination import find_leaks
 from pairsmith.llm.exact_dedup import DIGESTS_PER_BUCKET, DigestIndex
 from pairsmith.llm.license_scan import scan_licenses
-from pairsmith.llm.line_dedup import remove_repeated_chunks
+from pairsmith.llm.line_dedup import remove_repeated_blocks
 from pairsmith.llm.lm_scoring import score_documents
 from pairsmith.llm.near_dedup import Similarity, near_duplicate_groups
 from pairsmith.llm.pitman_yor import fit_pitman_yor
@@ -60,8 +60,8 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the chunks of lines that stand earlier in the corpus."""
-    return remove_repeated_chunks(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every document's text without the blocks of lines that stand earlier in the corpus."""
+    return remove_repeated_blocks(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
 WITHOUT_REPEATED_PASSAGES_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions.text import is_blank
 from pairsmith.llm.decontamination import drop_leaks
-from pairsmith.llm.line_dedup import remove_repeated_chunks
+from pairsmith.llm.line_dedup import remove_repeated_blocks
 from pairsmith.llm.near_dedup import drop_near_duplicates
 from pairsmith.llm.packing import pack_documents
 from pairsmith.llm.quality import fit_quality, quality_score
@@ -39,14 +39,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, bring `n_chars` up to date, and drop the documents of which nothing is left.
+    """Cut repeated blocks of lines, bring `n_chars` up to date, and drop the documents of which nothing is left.
 
     A document that loses no line stays as it is, even with a null or empty text. Ties are settled as in
-    `remove_repeated_chunks`.
+    `remove_repeated_blocks`.
     """
     was_cut = F.col("n_lines_removed") > 0
     return (
-        remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
+        remove_repeated_blocks(docs.select(DOCUMENT_COLUMNS))
         .filter(~(was_cut & is_blank("text")))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)

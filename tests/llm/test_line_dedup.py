@@ -1,5 +1,6 @@
 """Line chunks against a plain loop over the same rule."""
 
+import itertools
 import random
 
 import pytest
@@ -7,7 +8,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pairsmith.llm import line_dedup
-from pairsmith.llm.line_dedup import line_chunks, remove_repeated_chunks
+from pairsmith.llm.line_dedup import line_chunks, remove_repeated_blocks, remove_repeated_chunks
+from pairsmith.llm.stages import cut_repeated_lines
 from tests.helpers import bag, physical_plan
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
@@ -52,6 +54,42 @@ def test_against_a_plain_loop(spark, no_broadcast, window):
     assert bag(result(documents(spark, rows), window)) == bag(cleaned(rows, window))
 
 
+def short_blocks():
+    """(ID, unique lines before, block, unique lines after): blocks of 2 to 5 lines, 101 times at each place."""
+    for length in range(2, 6):
+        for place, (n_before, n_after) in enumerate([(4, 4), (4, 0), (0, 4)]):
+            for copy in range(101):
+                doc_id = 10_000 * length + 1000 * place + copy
+                own = [f"own {doc_id} {n}" for n in range(n_before + n_after)]
+                yield doc_id, own[:n_before], [f"block {length} {place} {n}" for n in range(length)], own[n_before:]
+
+
+def test_every_later_copy_of_a_short_block_goes(spark):
+    docs = documents(spark, [(n, "\n".join(before + block + after)) for n, before, block, after in short_blocks()])
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text")})
+    left = [(n, "\n".join(before + ([] if n % 1000 else block) + after)) for n, before, block, after in short_blocks()]
+    assert bag(cut_repeated_lines(spark, docs, "").select("doc_id", "text")) == bag(left)
+
+
+def without_blocks(rows):
+    seen = set()
+    for doc_id, text in sorted(rows):
+        lines, gone = (text or "").split("\n"), set()
+        for first, last in itertools.combinations([n for n, line in enumerate(lines) if line.strip()], 2):
+            if (block := tuple(lines[first : last + 1])) in seen:
+                gone.update(range(first, last + 1))
+            seen.add(block)
+        yield doc_id, text and "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
+
+
+def test_blocks_against_comparing_runs_of_every_length(spark, no_broadcast):
+    rng = random.Random(0)
+    texts = ["\n".join(rng.choices([*"abcdefghijklé ", "a\r", ""], k=rng.randrange(30))) for _ in range(80)]
+    rows = [*enumerate([*texts, texts[5], "same\n" * 50, "\n".join(FOOTER * 3)]), *odd_rows(100)]
+    found = remove_repeated_blocks(documents(spark, rows)).select("doc_id", "text", "n_lines_removed")
+    assert bag(found) == bag(without_blocks(rows))
+
+
 def test_a_shifted_block_is_found_and_single_lines_stay(spark):
     rows = [(n, "\n".join([*(prose((n * 100 + line), 5) for line in range(n)), *FOOTER])) for n in range(1, 7)]
     rows += [(7, f"one\n{FOOTER[9]}\ntwo"), (8, FOOTER[9]), (9, FOOTER[9]), (10, rows[0][1])]
