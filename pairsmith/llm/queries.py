@@ -9,16 +9,21 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.llm.byte_pairs import BytePairEncoder
+from pairsmith.llm.certified_packing import Repacking, pack_best_fit
 from pairsmith.llm.decontamination import find_leaks
 from pairsmith.llm.exact_dedup import DIGESTS_PER_BUCKET, DigestIndex
 from pairsmith.llm.license_scan import scan_licenses
 from pairsmith.llm.line_dedup import remove_repeated_blocks
 from pairsmith.llm.lm_scoring import score_documents
 from pairsmith.llm.near_dedup import Similarity, near_duplicate_groups
+from pairsmith.llm.periodic_runs import Repetition, collapse_runs
 from pairsmith.llm.pitman_yor import fit_pitman_yor
 from pairsmith.llm.quality import fit_quality, quality_score
+from pairsmith.llm.source_divergence import peer_divergences, telling_terms, term_shares
 from pairsmith.llm.stages import pack_for_training, read_corpus_table
 from pairsmith.llm.substring_dedup import remove_repeated_windows
+from pairsmith.llm.tokenizing import tokenizer_file
 from pairsmith.llm.toxicity import fit_toxicity, toxicity_score
 from pairsmith.sources.scratch import scratch_path
 
@@ -35,6 +40,11 @@ def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of `text`, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " ")), 256)
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that gives away a benchmark item, once for each such item."""
     return find_leaks(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
@@ -84,8 +94,7 @@ FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, how many words lie in repeated windows of 35, and a digest of the words that stay."""
     cleaned = remove_repeated_windows(read_corpus_table(spark, sf_dir, "documents"), window=35)
-    kept_words = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 NEAR_DUPLICATES_SQL = f"""
@@ -138,3 +147,69 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
+
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all(coalesce({_LOWER_SQL}, ''), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS (SELECT row_no, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+counts AS (
+    SELECT lang, source, term, in_lang, count(row_no) AS in_group
+    FROM (SELECT DISTINCT lang, source FROM texts) LEFT JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (in_group + 1) // sum(in_group + 1) OVER own AS p,
+           1 + 1000000000 * (in_lang + 1) // sum(in_lang + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+),
+gaps AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS gap
+    FROM shares a JOIN shares b USING (lang) WHERE a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE in_group > 0 AND p > q
+)
+SELECT lang, source, part, item, gap::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY gap DESC, item))::INT AS rank
+FROM gaps QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def source_divergences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each language and source, its divergence from every other source, and the 200 terms it overuses most."""
+    shares = term_shares(read_corpus_table(spark, sf_dir, "documents"), min_documents=3)
+
+    def part(name: str, ranked: DataFrame, item: str) -> DataFrame:
+        columns = ranked.select("lang", "source", F.lit(name), item, "divergence", "rank")
+        return columns.toDF("lang", "source", "part", "item", "value", "rank")
+
+    return part("pair", peer_divergences(shares), "peer").union(part("term", telling_terms(shares, 200), "term"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """For every document, its number of periodic runs, the longest, and digests of all runs and of the words that stay.
+
+    Of equally long runs the earliest counts, then that with the smallest period. Without a run, its fields are null.
+    """
+    collapsed = collapse_runs(docs, Repetition(min_words=6, min_repeats=4))
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    listing = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def best_fit_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece lies when documents are packed into sequences of 1,024 tokens, and only longer ones are cut."""
+    docs, encoder = read_corpus_table(spark, sf_dir, "documents"), BytePairEncoder(tokenizer_file("byte_bpe_50k.json"))
+    pieces = pack_best_fit(docs, encoder, end_id=2, rule=Repacking(capacity=1024)).pieces
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -19,6 +19,7 @@ SLICE_BYTES = 2**18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -104,6 +105,25 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(data, origins)
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """The runs of A to Z, in lower case, and of characters beyond ASCII, as they stand."""
+    joined, origins = _joined(texts)
+    return _split(np.frombuffer(joined.translate(_ONLY_LETTERS), np.uint8), origins)
+
+
+def spans_between(data: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of `data` from each of the rising `edges` to the next, without copying them."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(edges, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
+def word_numbers(words: Words) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+    """Each word's number among the distinct words, and those words. They are told apart by their bytes."""
+    edges = np.append(0, np.column_stack((words.starts, words.ends)))
+    coded = spans_between(words.data, edges).take(np.arange(1, len(edges), 2)).dictionary_encode()
+    return np.asarray(coded.indices).astype(np.int64), coded.dictionary
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span of `Words.data`. Spans are read eight bytes at a time, and long ones singly."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -4,14 +4,19 @@ import random
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 VOCABULARY = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyzäé", k=2 + n % 9)) for n in range(3000)]
 _ZIPF = [1 / (rank + 3) for rank in range(len(VOCABULARY))]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for working columns or results.
-CLASHING = "score label digest party shard origin row cuts lines chunk node root kept start ids fold item_id".split()
+CLASHING = (
+    "score label digest party shard origin row cuts lines chunk node root kept start ids fold item_id "
+    "term count block runs key length piece partition"
+).split()
 
 
 def prose(seed, n_words):
@@ -48,3 +53,24 @@ def documents(spark, rows, n_partitions=3):
         **dict.fromkeys(CLASHING, pa.array(["extra"] * len(rows), pa.string())),
     }
     return spark.createDataFrame(pa.table(columns)).repartition(n_partitions)
+
+
+def corpus_folder(folder, rows):
+    """A folder whose table `documents` has these (doc_id, text) or (doc_id, text, lang, source) rows."""
+    doc_ids, texts, langs, sources = zip(*((*row, "en", "web")[:4] for row in rows)) if rows else [()] * 4
+    columns = {
+        "doc_id": pa.array(doc_ids, pa.int64()),
+        "text": pa.array(texts, pa.string()),
+        "lang": pa.array(langs, pa.string()),
+        "source": pa.array(sources, pa.string()),
+        "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
+        **dict.fromkeys(CLASHING, pa.array(["extra"] * len(rows), pa.string())),
+    }
+    pq.write_table(pa.table(columns), f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def huge_text():
+    """About 20 MB of prose."""
+    rng = np.random.default_rng(0)
+    return " ".join(np.array(VOCABULARY, object)[rng.choice(len(_ZIPF), 3_000_000, p=np.divide(_ZIPF, sum(_ZIPF)))])
