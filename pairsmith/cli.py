@@ -14,7 +14,7 @@ from pairsmith.inference import HostedClient, LiveModel, Model, ReplayModel
 from pairsmith.inference.hosted import KEY_VARIABLE
 from pairsmith.operators.corpus import Layout, Layouts
 from pairsmith.plans import annotation, corpus, datasets, injection, inspection, learning, releases
-from pairsmith.plans.job import CountTable, JobResult
+from pairsmith.plans.job import ReportTable, JobResult
 from pairsmith.queries import catalogue
 from pairsmith.session import open_session
 from pairsmith.sources.scratch import scratch_scope
@@ -133,7 +133,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> Iterator[obj
 
 def _json_pieces(value: object) -> Iterator[str]:
     """A report as JSON, piece by piece, so that a table of any length passes through."""
-    if isinstance(value, CountTable):
+    if isinstance(value, ReportTable):
         yield "["
         for number, line in enumerate(value):
             yield f"{',' * bool(number)}\n  {json.dumps(line, ensure_ascii=False)}"

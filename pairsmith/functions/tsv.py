@@ -24,6 +24,18 @@ def ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD}\t)*+"{_IN_QUOTES}\z')
 
 
+def still_in_quotes(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also stops inside one."""
+    return ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
+
+
+def count_separators(line: Column, starts_quoted: bool) -> Column:
+    """The number of a line's tabs that lie outside quotes."""
+    opened = F.concat(F.lit('\t"' if starts_quoted else "\t"), line)
+    without_quotes = 0 if starts_quoted else F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    return F.when(line.contains('"'), F.regexp_count(opened, F.lit(rf"\t{_FIELD}")) - 1).otherwise(without_quotes)
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_IN_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -36,9 +48,9 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, "\t"))
 
 
-def text_problem(is_utf8: Column, unclosed: Column) -> Column:
+def text_problem(is_utf8: Column, unclosed: Column, too_long: Column) -> Column:
     """What keeps a file from being split into records, or null."""
-    return F.when(~is_utf8, "not_utf8").when(unclosed, "unclosed_quote")
+    return F.when(~is_utf8, "not_utf8").when(unclosed, "unclosed_quote").when(too_long, "record_too_long")
 
 
 def shape_problem(header: Column, widest: Column) -> Column:

@@ -1,8 +1,8 @@
 """Projections and filters that the stages share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairsmith.functions.text import is_blank, strip
@@ -51,6 +51,18 @@ def filter_filled(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(~is_blank(column))
 
 
+def count_in_passing(rows: DataFrame, **conditions: Column | bool) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The same rows, and a function that tells, once they have been written, how many met each named condition.
+
+    No shuffle may follow, as the rows of a stage that runs again would be counted again.
+    """
+    if not conditions:
+        return rows, dict
+    seen = Observation()
+    counted = rows.observe(seen, *(F.count_if(F.lit(condition)).alias(name) for name, condition in conditions.items()))
+    return counted, lambda: dict.fromkeys(conditions, 0) | dict(seen.get)
+
+
 def row_order(rows: DataFrame) -> str:
     """The column by which the rows are in order."""
     return ROW_ORDER if ROW_ORDER in rows.columns else "row_id"

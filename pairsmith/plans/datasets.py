@@ -11,11 +11,12 @@ from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.blocking import assign_splits, block_ids
 from pairsmith.operators.columns import order_by_group
 from pairsmith.plans.injection import two_passes
-from pairsmith.plans.job import JobResult, check_output, count_where, finish, label_report
+from pairsmith.plans.job import JobResult, check_output, finish, label_report, save_dataset
 from pairsmith.schemas import PAIR_COLUMNS
+from pairsmith.sources.publishing import published_together
 from pairsmith.sources.scratch import materialize
 from pairsmith.sources.store import Store
-from pairsmith.sources.tables import load_rows, read_id_list, save_stage, saved_rows
+from pairsmith.sources.tables import load_rows, open_input, read_id_list, save_stage, saved_rows
 
 # Assembly drops the correct translation, so its input need not have one.
 _CORRUPTED_COLUMNS = ("rid", "src_en", "target_err", "mt_de_injected")
@@ -31,36 +32,30 @@ def assemble(spark: SparkSession, injected: str, clean: str, output: str) -> Job
     """Write corrupted and then untouched rows as one labelled four-column dataset."""
     check_output(spark, output, injected, clean)
     rows = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
-    save_stage(rows, PAIR_COLUMNS, output)
-    origin = F.col("origin")
-    counts = count_where(rows, injected_rows=origin == "injected", clean_rows=origin == "clean", rows_written=True)
-    return finish("assemble", rows, **counts, rows_per_label=label_report(rows))
-
-
-def _block_report(job: str, loaded: DataFrame, ids: DataFrame, kept: DataFrame) -> JobResult:
-    return finish(job, kept, rows_loaded=loaded.count(), listed_ids=ids.count(), rows_kept=kept.count())
+    was_injected = F.col("origin") == "injected"
+    return finish("assemble", rows, **save_dataset(rows, output, injected_rows=was_injected, clean_rows=~was_injected))
 
 
 def block(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
     """Write the dataset's four columns without the rows whose ID is on the evaluation list."""
     check_output(spark, output, dataset, blocklist)
-    ids, loaded = read_id_list(spark, blocklist), load_rows(spark, dataset, PAIR_COLUMNS)
-    kept = materialize(block_ids(loaded, ids), "unblocked")
-    save_stage(kept, PAIR_COLUMNS, output)
-    return _block_report("block", loaded, ids, kept)
+    ids, loaded = read_id_list(spark, blocklist), open_input(spark, dataset, PAIR_COLUMNS)
+    kept = materialize(block_ids(loaded.rows, ids), "unblocked")
+    counts = save_stage(kept, PAIR_COLUMNS, output, rows_kept=True)
+    return finish("block", kept, rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
 
 
 def block_files(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
     """Drop the evaluation rows from any files that have a `rid`, keeping all columns and the records' order."""
     check_output(spark, output, dataset, blocklist)
-    ids, loaded = read_id_list(spark, blocklist), load_rows(spark, dataset, ["rid"], whole=True)
+    ids, loaded = read_id_list(spark, blocklist), open_input(spark, dataset, ["rid"], whole=True)
     # A header may repeat a name, which Parquet does not allow, so the fields are stored under their numbers.
-    record, named = F.col("record"), loaded.schema["record"].dataType
+    record, named = F.col("record"), loaded.rows.schema["record"].dataType
     numbered = StructType([StructField(str(number), field.dataType) for number, field in enumerate(named)])
-    stored = materialize(block_ids(loaded.withColumn("record", record.cast(numbered)), ids), "unblocked")
+    stored = materialize(block_ids(loaded.rows.withColumn("record", record.cast(numbered)), ids), "unblocked")
     kept = stored.withColumn("record", record.cast(named))
-    save_stage(kept, ["record.*"], output)
-    return _block_report("block_files", loaded, ids, kept)
+    counts = save_stage(kept, ["record.*"], output, rows_kept=True)
+    return finish("block_files", kept, rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
 
 
 def split_dataset(spark: SparkSession, injected: str, clean: str, blocklist: str) -> DataFrame:
@@ -70,14 +65,20 @@ def split_dataset(spark: SparkSession, injected: str, clean: str, blocklist: str
     return materialize(assign_splits(dataset, ids), "splits")
 
 
-def save_splits(rows: DataFrame, train_output: str, eval_output: str) -> DataFrame:
-    """Write the rows of `split_dataset` to their split's location, and give back what the files then hold."""
-    released = []
-    for split, output in (("train", train_output), ("eval", eval_output)):
-        part = rows.filter(F.col("split") == split)
-        save_stage(part, PAIR_COLUMNS, output)
-        released.append(saved_rows(part.select(*PAIR_COLUMNS), output).select(F.lit(split).alias("split"), "*"))
-    return released[0].unionByName(released[1])
+def save_splits(rows: DataFrame, train_output: str, eval_output: str) -> None:
+    """Write the rows of `split_dataset` to their split's location, and publish the two together."""
+    with published_together(rows.sparkSession):
+        for split, output in (("train", train_output), ("eval", eval_output)):
+            save_stage(rows.filter(F.col("split") == split), PAIR_COLUMNS, output)
+
+
+def saved_splits(rows: DataFrame, train_output: str, eval_output: str) -> DataFrame:
+    """What the files hold after `save_splits`, with each row's `split`."""
+    train, held_out = (
+        saved_rows(rows.select(*PAIR_COLUMNS), output).select(F.lit(split).alias("split"), "*")
+        for split, output in (("train", train_output), ("eval", eval_output))
+    )
+    return train.union(held_out)
 
 
 def publish_splits(
@@ -85,12 +86,13 @@ def publish_splits(
 ) -> JobResult:
     """Assemble the dataset and write training and evaluation files that share no ID.
 
-    The rows that come back are read from the released files.
+    Neither is published before both are whole. The rows that come back are read from the released files.
     """
     check_output(spark, train_output, injected, clean, blocklist, eval_output)
     check_output(spark, eval_output, injected, clean, blocklist, train_output)
     rows = split_dataset(spark, injected, clean, blocklist)
-    released = save_splits(rows, train_output, eval_output)
+    save_splits(rows, train_output, eval_output)
+    released = saved_splits(rows, train_output, eval_output)
     return finish("publish_splits", released, rows_per_split_and_label=label_report(rows, by=("split",)))
 
 
@@ -111,13 +113,12 @@ def build_train_set(
     """
     check_output(spark, output, source, clean, blocklist, work)
     ids = read_id_list(spark, blocklist)
-    pairs, clean_pairs = load_rows(spark, source, PAIR_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS)
+    pairs, clean_pairs = load_rows(spark, source, PAIR_COLUMNS), open_input(spark, clean, PAIR_COLUMNS)
     store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     repaired, counts = two_passes(store, pairs, model, prompts, rows_per_request)
     repaired = order_by_group(repaired, F.col("passes") != 1)
-    rows = materialize(block_ids(_assembled_in_order(repaired, clean_pairs), ids), "unblocked")
-    save_stage(rows, PAIR_COLUMNS, output)
-    n_clean, written = clean_pairs.count(), rows.count()
+    rows = materialize(block_ids(_assembled_in_order(repaired, clean_pairs.rows), ids), "unblocked")
+    n_clean, written = clean_pairs.count_rows(), save_dataset(rows, output)
     assembled = counts["rows_injected"] + n_clean
-    counts.update(clean_rows=n_clean, rows_assembled=assembled, rows_blocked=assembled - written)
-    return finish("build_train_set", rows, **counts, rows_written=written, rows_per_label=label_report(rows))
+    counts.update(clean_rows=n_clean, rows_assembled=assembled, rows_blocked=assembled - written["rows_written"])
+    return finish("build_train_set", rows, **counts, **written)

@@ -1,17 +1,21 @@
 """Jobs that look at datasets: preview, audit and validation."""
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators import audit
-from pairsmith.plans.job import JobResult, check_output, count_where, finish
+from pairsmith.plans.job import JobResult, ReportTable, check_output, finish
 from pairsmith.schemas import PAIR_COLUMNS
-from pairsmith.sources.filesystem import Location, data_files
+from pairsmith.sources.filesystem import Location
+from pairsmith.sources.input_files import InputFiles
+from pairsmith.sources.publishing import published_together
 from pairsmith.sources.scratch import materialize
 from pairsmith.sources.tables import load_head, load_rows, save_stage
 from pairsmith.sources.tsv import cells
 from pairsmith.sources.tsv_heads import split_heads
-from pairsmith.sources.tsv_records import split_files, split_texts
+from pairsmith.sources.tsv_manifest import TsvFiles
+from pairsmith.sources.tsv_records import split_texts
 
 
 def preview(spark: SparkSession, dataset: str, n_rows: int = 10) -> JobResult:
@@ -22,30 +26,36 @@ def preview(spark: SparkSession, dataset: str, n_rows: int = 10) -> JobResult:
 def preview_files(spark: SparkSession, path: str, n_records: int = 10) -> JobResult:
     """Give the first records of each headed TSV file at `path`, cell by cell, and list the files that cannot be shown.
 
-    Damage after those records changes nothing, as the rest of a file is not read.
+    Records may have any length, and damage after them changes nothing. The files are read by tasks, all at once.
     """
-    uri = Location(spark, path).require().uri
-    if not (files := data_files(spark, path)):
-        raise FileNotFoundError(f"No data files in {uri}")
-    rows, rejected = cells(split_heads(spark, files, n_records))
-    not_shown = dict(rejected.orderBy("file_path").take(len(files)))
-    return finish("preview_files", rows.orderBy("file_path", "record_no", "column_no"), not_shown=not_shown)
+    files = InputFiles(spark, path)
+    files.any_file()
+    rows, rejected = cells(materialize(split_heads(files, n_records).drop("file_id"), "heads"))
+    return finish("preview_files", rows.orderBy("file_path", "record_no", "column_no"), not_shown=ReportTable(rejected))
+
+
+def _without_files(spark: SparkSession, paths: list[str], problem: str) -> DataFrame:
+    """A record table that has just a row with the `problem` for each path."""
+    names = pa.array(paths, pa.string())
+    texts = pa.table({"path": names, "file_path": names, "file_text": pa.nulls(len(names), pa.string())})
+    return split_texts(spark.createDataFrame(texts)).withColumn("problem", F.lit(problem))
 
 
 def audit_files(spark: SparkSession, *paths: str) -> JobResult:
     """Count rows, columns, labels and missing values of TSV files with any schemas.
 
-    A folder stands for the files in it, and gets their totals under a null `file_path`. An absent or
-    unreadable file is reported, and the others go on. Every path gets a row: an empty folder, or a file that
-    Spark passes over because its name starts with '_' or '.', counts as unreadable.
+    A folder stands for the files in it, and gets their totals under a null `file_path`. An absent or unreadable file is
+    reported, and the others go on; however many there are, no pass over the files starts again. Every path gets a row,
+    so an empty folder counts as unreadable. The report gives the reason for each unreadable file.
     """
     paths = list(dict.fromkeys(map(str, paths)))
-    absent = {path for path in paths if not Location(spark, path).exists()}
-    present = [path for path in paths if path not in absent and data_files(spark, path)]
-    no_texts = [(path, path, None if path in absent else "") for path in set(paths) - set(present)]
-    records = split_texts(spark.createDataFrame(no_texts, "path string, file_path string, file_text string"))
-    if present:
-        records = records.unionByName(split_files(spark, present, pass_over_errors=True).drop("file_id"))
+    absent = sorted(path for path in paths if not Location(spark, path).exists())
+    records = verdicts = _without_files(spark, absent, "not_found")
+    if present := sorted(set(paths) - set(absent)):
+        files = TsvFiles(InputFiles(spark, *present))
+        bare = _without_files(spark, present, "no_files").join(files.manifest, "path", "left_anti")
+        verdicts = verdicts.unionByName(bare).unionByName(files.verdicts().drop("file_id"))
+        records = verdicts.unionByName(files.data_records(["path", "file_path"]))
     findings = materialize(audit.audit_records(records, ["path", "file_path"]), "audit")
     folders = [path for path in present if not Location(spark, path).is_file()]
     totals = (
@@ -54,7 +64,8 @@ def audit_files(spark: SparkSession, *paths: str) -> JobResult:
         .agg(F.sum("n").alias("n"))
     )
     rows = findings.unionByName(totals, allowMissingColumns=True).orderBy("path", "file_path", "metric", "item")
-    return finish("audit_files", rows, not_found=sorted(absent))
+    reasons = verdicts.filter(F.col("problem") != "not_found").select("file_path", F.col("problem").alias("reason"))
+    return finish("audit_files", rows, not_found=absent, unreadable=ReportTable(reasons.distinct()))
 
 
 def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) -> JobResult:
@@ -63,8 +74,9 @@ def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) ->
     check_output(spark, quarantine, dataset, output)
     rows = audit.validate_rows(load_rows(spark, dataset, PAIR_COLUMNS, whole=True))
     is_valid = F.col("is_valid")
-    save_stage(rows.filter(is_valid), ["record.*"], output)
     set_aside = rows.filter(~is_valid).withColumn("record", F.col("record").dropFields("row_id", "problems"))
-    save_stage(set_aside, ["row_id", "record.*", "problems"], quarantine)
-    counts = count_where(rows, valid_rows=is_valid, quarantined_rows=~is_valid, **audit.row_rules())
-    return finish("validate", rows, **counts)
+    with published_together(spark):
+        valid = save_stage(rows.filter(is_valid), ["record.*"], output, valid_rows=True)
+        columns = ["row_id", "record.*", "problems"]
+        problems = save_stage(set_aside, columns, quarantine, quarantined_rows=True, **audit.row_rules())
+    return finish("validate", rows, **valid, **problems)

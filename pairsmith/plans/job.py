@@ -5,16 +5,19 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.inference import JournaledModel, Model
-from pairsmith.operators.audit import label_distribution
+from pairsmith.operators.audit import LABEL, label_distribution
 from pairsmith.operators.failures import FAILURE_KIND
+from pairsmith.schemas import LABELS, PAIR_COLUMNS
 from pairsmith.sources.filesystem import Location, lies_within
+from pairsmith.sources.publishing import check_replaceable
 from pairsmith.sources.scratch import materialize, scratch_path
 from pairsmith.sources.store import Store
-from pairsmith.sources.tsv import check_replaceable
+from pairsmith.sources.tables import save_stage
 
 ModelStage = Callable[[Model], DataFrame]
 
@@ -28,16 +31,17 @@ class JobResult:
 
 
 @dataclass(frozen=True)
-class CountTable:
-    """A part of a report that may have any length: a stored table of groups with their `n_rows`.
+class ReportTable:
+    """A part of a report that may have any length, and so is a stored table.
 
-    Iterating gives every group as a dict, largest first, without fetching them all at once.
+    Iterating gives every row as a dict, without fetching them all at once. Any with the largest `n_rows` come first.
     """
 
     rows: DataFrame
 
     def __iter__(self) -> Iterator[dict]:
-        return (row.asDict() for row in self.rows.orderBy(F.desc("n_rows"), *self.rows.columns).toLocalIterator())
+        largest_first = [F.desc("n_rows")] if "n_rows" in self.rows.columns else []
+        return (row.asDict() for row in self.rows.orderBy(*largest_first, *self.rows.columns).toLocalIterator())
 
     def __str__(self) -> str:
         return f"a table of {', '.join(self.rows.columns)}"
@@ -59,14 +63,29 @@ def count_where(rows: DataFrame, **conditions: Column | bool) -> dict[str, int]:
     return rows.agg(*counts).first().asDict()
 
 
-def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...] = ()) -> CountTable:
+def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...] = ()) -> ReportTable:
     """The rows of every label."""
-    return CountTable(materialize(label_distribution(rows, label, by), "label-counts"))
+    return ReportTable(materialize(label_distribution(rows, label, by), "label-counts"))
 
 
-def failure_report(failures: DataFrame) -> CountTable:
+def save_dataset(rows: DataFrame, output: str, **conditions: Column) -> dict:
+    """Save a labelled dataset, and report `rows_written`, `rows_per_label` and the rows that meet each condition.
+
+    All are counted during the write. Only if some labels are not among the known ones are those rows looked up.
+    """
+    label = F.col(LABEL)
+    known, is_stray = {name: label == name for name in LABELS}, ~label.isin(*LABELS)
+    counts = save_stage(rows, PAIR_COLUMNS, output, **conditions, rows_written=True, **known, strays=is_stray)
+    seen = pa.table({LABEL: LABELS, "n_rows": [counts.pop(name) for name in LABELS]})
+    per_label = rows.sparkSession.createDataFrame(seen).filter("n_rows > 0")
+    if counts.pop("strays"):
+        per_label = per_label.union(label_report(rows.filter(is_stray)).rows)
+    return {**counts, "rows_per_label": ReportTable(per_label)}
+
+
+def failure_report(failures: DataFrame) -> ReportTable:
     """The failed rows per task, reason and last error."""
-    return CountTable(materialize(failures.groupBy(*FAILURE_KIND).agg(F.count("*").alias("n_rows")), "failure-counts"))
+    return ReportTable(materialize(failures.groupBy(*FAILURE_KIND).agg(F.count("*").alias("n_rows")), "failure-counts"))
 
 
 def check_output(spark: SparkSession, output: str, *others: str | None) -> None:

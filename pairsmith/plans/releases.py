@@ -11,11 +11,12 @@ from pairsmith.operators.annotation import annotate_dataset
 from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.failures import annotation_failures, injection_failures
 from pairsmith.operators.injection import inject_errors
-from pairsmith.plans.datasets import assemble, block, save_splits, split_dataset
+from pairsmith.plans.datasets import assemble, block, save_splits, saved_splits, split_dataset
 from pairsmith.plans.injection import inject, reinject
 from pairsmith.plans.job import JobResult, check_output, count_where, failure_report, finish, label_report, run_model
 from pairsmith.schemas import INJECTED_COLUMNS, JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, PAIR_COLUMNS
 from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.publishing import published_together
 from pairsmith.sources.tables import load_numbered, load_rows, save_rows, save_stage, saved_rows
 
 _unite = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
@@ -77,18 +78,19 @@ def build_release(
 ) -> JobResult:
     """Write a whole release into `folder`: `train`, `eval`, and `judged`, the evaluation rows with their ratings.
 
-    The model sees only texts of the evaluation rows. Nothing is written until it has answered, so a run that stops
-    there leaves an earlier release whole. The rows that come back are read from the released files.
+    The model sees only texts of the evaluation rows. No part is published before all are written, so a run that stops
+    leaves an earlier release whole. The rows that come back are read from the released files.
     """
     train, held_out, judged = (f"{folder}/{part}" for part in ("train", "eval", "judged"))
     for output in (train, held_out, judged):
         check_output(spark, output, injected, clean, blocklist, work)
     dataset = split_dataset(spark, injected, clean, blocklist)
     annotated, run = run_model(spark, model, work, partial(annotate_dataset, _pairs_to_rate(dataset), prompts=prompts))
-    splits = save_splits(dataset, train, held_out)
-    save_stage(annotated, JUDGED_COLUMNS, judged)
+    with published_together(spark):
+        save_splits(dataset, train, held_out)
+        save_stage(annotated, JUDGED_COLUMNS, judged)
     parts = [
-        splits.withColumnsRenamed({"split": "part", "target_err": "label"}),
+        saved_splits(dataset, train, held_out).withColumnsRenamed({"split": "part", "target_err": "label"}),
         saved_rows(annotated.select(*JUDGED_COLUMNS), judged).withColumn("part", F.lit("judged")),
     ]
     rows, status = _unite(parts).select("part", "rid", *JUDGED_COLUMNS), F.col("status")

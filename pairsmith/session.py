@@ -4,6 +4,8 @@ The library needs a classic session, not Spark Connect: it asks the JVM for size
 """
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,19 @@ def open_session(local_cores: int | None = None, settings: dict[str, str] | None
             .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
         )
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    """Apply the settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

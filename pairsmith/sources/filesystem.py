@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 class Location:
@@ -19,6 +18,11 @@ class Location:
         """The absolute name, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def encoded_uri(self) -> str:
+        """The same as the column `_metadata.file_path` spells it, with '%20' for a space."""
+        return metadata_path(self._system.makeQualified(self._path).toUri().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -43,6 +47,11 @@ class Location:
         """Make an empty file. Having no content, it is never seen half written."""
         self._system.createNewFile(self._path)
 
+    def move_to(self, other: "Location") -> None:
+        """Give this file or folder another name on its file system. That name must be free."""
+        if other.exists() or not self._system.rename(self._path, other._path):
+            raise OSError(f"Cannot move {self.uri} to {other.uri}")
+
     def remove(self) -> None:
         """Delete a folder with its content. Only for what this run made."""
         self._system.delete(self._path, True)
@@ -53,18 +62,6 @@ def metadata_path(uri: str) -> str:
     return re.sub(r"^(\w+:)///", r"\1/", uri)
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The sorted URIs of the files that Spark reads at `path`, at any depth, spelled as in `_metadata`."""
-    listed = spark.read.text(literal_path(path), recursiveFileLookup=True).inputFiles()
-    return sorted(map(metadata_path, listed))
-
-
-def fingerprint(spark: SparkSession, path: str) -> int | None:
-    """A number that changes when a file at `path` is added, removed or rewritten. No content is read."""
-    files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
 def lies_within(uri: str, folder_uri: str) -> bool:
     """Whether one absolute name equals another or lies below it."""
     return f"{uri}/".startswith(f"{folder_uri.rstrip('/')}/")

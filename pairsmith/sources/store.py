@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsmith.sources.filesystem import Location, fingerprint, literal_path
+from pairsmith.sources.filesystem import Location, literal_path
+from pairsmith.sources.input_files import InputFiles
 
 PART = "hash_part"
 ROWS_PER_PART = 1_000_000
@@ -108,7 +109,7 @@ class Store:
 
     def tie_to(self, source: str, *settings: object) -> "Store":
         """Fail if the store was filled from another input, model or settings, as it would be stale."""
-        digest = settings_digest(fingerprint(self.spark, source), *settings)
+        digest = settings_digest(InputFiles(self.spark, source).fingerprint(), *settings)
         if self._markers("origin") not in ([], [digest]):
             raise ValueError(f"{self.location} holds work on another input, model or settings; use a new folder")
         self._mark("origin", digest)

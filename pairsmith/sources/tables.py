@@ -1,32 +1,35 @@
 """The inputs and outputs of jobs: Parquet tables, TSV files and ID lists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators.blocking import listed_ids
-from pairsmith.operators.columns import require_columns, row_order, select_contract
+from pairsmith.operators.columns import count_in_passing, require_columns, row_order, select_contract
 from pairsmith.operators.skew import lookup_join
 from pairsmith.schemas import JUDGED_COLUMNS, ROW_IDENTITY, ROW_ORDER, TABLES
-from pairsmith.sources.filesystem import Location, data_files, literal_path
+from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.input_files import InputFiles
+from pairsmith.sources.publishing import write_whole
 from pairsmith.sources.scratch import lasting_path
-from pairsmith.sources.tsv import (
-    bind_columns,
-    check_replaceable,
-    read_written_tsv,
-    type_ratings,
-    whole_record,
-    write_tsv,
-)
+from pairsmith.sources.tsv import bind_columns, read_written_tsv, type_ratings, whole_record, write_tsv
 from pairsmith.sources.tsv_heads import split_heads
-from pairsmith.sources.tsv_records import list_files, split_files
+from pairsmith.sources.tsv_manifest import TsvFiles
 
 # A `row_id` holds the file's number above this many bits for the record's number.
 _RECORD_BITS = 40
 _REJECTS_IN_MESSAGE = 5
 
 
+class Input(NamedTuple):
+    """The `rows` of an input, and a way to count them that reads none of their text."""
+
+    rows: DataFrame
+    count_rows: Callable[[], int]
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the one with this name."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -41,100 +44,118 @@ def _named_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the files at `path` are Parquet. Fails if there are none, which must not pass for empty data."""
-    uri = Location(spark, path).require().uri
-    if not (files := data_files(spark, path)):
-        raise FileNotFoundError(f"No data files in {uri}")
-    return _named_parquet(path) or _named_parquet(files[0])
+def _holds_parquet(files: InputFiles, path: str) -> bool:
+    return _named_parquet(files.any_file()) or _named_parquet(path)
+
+
+def _scan_parquet(files: InputFiles) -> DataFrame:
+    return files.scan("parquet", recursiveFileLookup=False)
 
 
 def _row_id(record_no: Column) -> Column:
     return (F.shiftleft("file_id", _RECORD_BITS) + record_no).alias("row_id")
 
 
-def _load_parquet(spark: SparkSession, path: str, columns: Sequence[str], whole: bool) -> DataFrame:
-    rows = require_columns(spark.read.parquet(literal_path(path)), columns)
+def _load_parquet(files: InputFiles, columns: Sequence[str], whole: bool) -> DataFrame:
+    rows = require_columns(_scan_parquet(files), columns)
     wanted: list[Column | str] = [*columns, ROW_ORDER] if ROW_ORDER in rows.columns else list(columns)
     if whole:
         wanted.append(F.struct("*").alias("record"))
     if {"row_id", "file_id"} <= {name for name, kind in rows.dtypes if kind in ("bigint", "int")}:
         return rows.select("row_id", "file_id", *wanted)
-    placed = rows.select("_metadata.file_path", "_metadata.row_index", *wanted)
-    in_files = lookup_join(placed, list_files(spark, [path]), ["file_path"], "inner", identity=["row_index"])
+    placed = rows.select(F.col("_metadata.file_path").alias("scan_path"), "_metadata.row_index", *wanted)
+    numbers = files.listing().select("scan_path", "file_id")
+    in_files = lookup_join(placed, numbers, ["scan_path"], "inner", identity=["row_index"])
     return in_files.select(_row_id(F.col("row_index") + 1), "file_id", *placed.columns[2:])
 
 
-def _accepted(records: DataFrame, columns: Sequence[str], whole: bool) -> DataFrame:
+def _accepted(verdicts: DataFrame, records: DataFrame, columns: Sequence[str], whole: bool) -> DataFrame:
     """The rows of a record table with their IDs. If any file is unusable, all such are listed in a stored table."""
-    rejected = bind_columns(records, columns).rejected.select("file_path", "reason")
+    rejected = bind_columns(verdicts, columns).rejected.select("file_path", "reason")
     if examples := rejected.orderBy("file_path").take(_REJECTS_IN_MESSAGE):
         listing = lasting_path(records.sparkSession, "rejected-files")
         write_tsv(rejected, listing)
         named = "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples)
         raise ValueError(f"Unusable input files: {rejected.count()}, all listed in {listing}. They begin with {named}")
-    further = {"record": whole_record(records)} if whole else {}
+    further = {"record": whole_record(verdicts)} if whole else {}
     rows = bind_columns(records.withColumns(further), columns).rows
     return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *further)
 
 
-def load_rows(
-    spark: SparkSession, path: str, columns: Sequence[str], headed: bool = True, whole: bool = False
-) -> DataFrame:
+def open_input(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    headed: bool = True,
+    whole: bool = False,
+    as_one_file: bool = False,
+) -> Input:
     """A stage's input, from Parquet or TSV: `row_id`, `file_id`, `columns`, and any `row_order` that it has.
 
-    Unless a Parquet table brings its own, the two IDs are made from the files' order and the records'
-    positions, so they are the same on every run. With `whole`, the struct `record` holds all of the input's
-    columns, whatever their names. A missing path, a missing column or a damaged file fails.
+    Unless a Parquet table brings its own, the two IDs are made from the files' order and the records' positions, so
+    they are the same on every run. The TSV part files of a folder count as one file, so it does not matter where the
+    stage before has cut them; with `as_one_file`, all files do. With `whole`, the struct `record` holds all of the
+    input's columns, whatever their names. A missing path, a missing column or a damaged file fails.
     """
-    if _holds_parquet(spark, path):
-        return _load_parquet(spark, path, columns, whole)
-    return _accepted(split_files(spark, [path], None if headed else columns), columns, whole)
+    files = InputFiles(spark, path)
+    if _holds_parquet(files, path):
+        rows = _load_parquet(files, columns, whole)
+        return Input(rows.withColumn("file_id", F.lit(0).cast("bigint")) if as_one_file else rows, rows.count)
+    texts = TsvFiles(files, None if headed else columns, one_series=as_one_file)
+    in_series = {"file_id": F.col("series_id"), "record_no": F.col("records_before") + F.col("record_no")}
+    records = texts.data_records(["series_id", "records_before"]).withColumns(in_series)
+    return Input(_accepted(texts.verdicts(), records, columns, whole), texts.count_records)
+
+
+def load_rows(spark: SparkSession, path: str, columns: Sequence[str], **options: bool) -> DataFrame:
+    """The rows of `open_input`."""
+    return open_input(spark, path, columns, **options).rows
 
 
 def load_head(spark: SparkSession, path: str, n_rows: int) -> DataFrame:
-    """Whole rows, as from `load_rows`, among which are the first `n_rows`. Of TSV files only the start is read."""
-    if _holds_parquet(spark, path):
-        return _load_parquet(spark, path, [], whole=True)
-    files, n_files = data_files(spark, path), 1
-    while True:
-        heads = split_heads(spark, files[:n_files], n_rows)
-        if n_files >= len(files) or heads.filter("record_no > 0").count() >= n_rows:
-            file_id = F.array_position(F.lit(files[:n_files]), F.col("file_path")) - 1
-            return _accepted(heads.withColumn("file_id", file_id), [], whole=True)
-        n_files *= 2
+    """Whole rows, as from `load_rows`, among which are the first `n_rows`.
+
+    Of TSV files only the start is read, and the files after the one that completes those rows play no part.
+    """
+    files = InputFiles(spark, path)
+    if _holds_parquet(files, path):
+        return _load_parquet(files, [], whole=True)
+    # Unless some of them have no records, as many files as rows are enough.
+    for n_files in (n_rows, None):
+        heads = split_heads(files, n_rows, n_files)
+        first = heads.filter("record_no > 0").orderBy("file_id").limit(n_rows)
+        n_found, last_file = first.agg(F.count("*"), F.max("file_id")).first()
+        if n_found == n_rows:
+            heads = heads.filter(F.col("file_id") <= F.lit(last_file))
+            break
+    return _accepted(heads, heads, [], whole=True)
 
 
 def load_numbered(spark: SparkSession, path: str) -> DataFrame:
     """All columns of headed TSV files, after a `record_no` that counts on from file to file in order of name."""
-    rows = _accepted(split_files(spark, [path]), [], whole=True)
-    # The window has one row per file.
-    before = F.sum("count").over(Window.orderBy("file_id")) - F.col("count")
-    shifts = rows.groupBy("file_id").count().select("file_id", (before - _row_id(F.lit(0))).alias("shift"))
-    record_no = (F.col("row_id") + F.col("shift")).alias("record_no")
-    return lookup_join(rows, shifts, ["file_id"], "inner").select(record_no, "record.*")
+    rows = load_rows(spark, path, [], whole=True, as_one_file=True)
+    return rows.select(F.col("row_id").alias("record_no"), "record.*")
 
 
 def load_rated_rows(spark: SparkSession, path: str) -> DataFrame:
     """A judged table with integer ratings, from Parquet or TSV."""
     rows = load_rows(spark, path, JUDGED_COLUMNS)
-    return rows if _holds_parquet(spark, path) else type_ratings(rows).drop("rating_state")
+    return rows if _holds_parquet(InputFiles(spark, path), path) else type_ratings(rows).drop("rating_state")
 
 
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet table at any location that must have the columns of the input table `name`."""
-    Location(spark, path).require()
     columns = [field.split()[0] for field in TABLES[name].split(",")]
-    return select_contract(spark.read.parquet(literal_path(path)), columns)
+    return select_contract(_scan_parquet(InputFiles(spark, path)), columns)
 
 
 def read_id_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `raw_line`s of UTF-8 text files, or of a Parquet table that has that column."""
-    if _holds_parquet(spark, path):
-        return load_table(spark, path, "eval_id_lines")
+    files = InputFiles(spark, path)
+    if _holds_parquet(files, path):
+        return select_contract(_scan_parquet(files), ["raw_line"])
     # In another encoding the list would match no row, and every evaluation row would slip through.
-    line = F.validate_utf8("value").alias("raw_line")
-    return spark.read.text(literal_path(path), recursiveFileLookup=True).select(line)
+    return files.scan("text").select(F.validate_utf8("value").alias("raw_line"))
 
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
@@ -143,23 +164,26 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_rows(rows: DataFrame, path: str) -> None:
-    """Replace `path` by the rows: as Parquet if its name ends in '.parquet', and otherwise as TSV."""
+    """Replace `path` by the rows, once all are written: as Parquet if its name ends in '.parquet', or else as TSV."""
     if _named_parquet(path):
-        check_replaceable(rows.sparkSession, path)
-        rows.write.parquet(str(path), mode="overwrite")
+        write_whole(rows.sparkSession, path, rows.write.parquet)
     else:
         write_tsv(rows, path)
 
 
-def save_stage(rows: DataFrame, columns: Sequence[str], path: str) -> None:
+def save_stage(rows: DataFrame, columns: Sequence[str], path: str, **conditions: Column | bool) -> dict[str, int]:
     """Save `columns` in the rows' order, which no partitioning changes. `record.*` stands for a whole record.
 
-    A Parquet table also keeps the rows' IDs and order, so the next stage meets the same rows again.
+    A Parquet table also keeps the rows' IDs and order, so the next stage meets the same rows again. The result is the
+    number of rows that meet each named condition, counted while they are written.
     """
     if _named_parquet(path):
         own = rows.select(*columns).columns
         columns = [*(name for name in ROW_IDENTITY if name in rows.columns and name not in own), *columns]
-    save_rows(rows.orderBy(row_order(rows)).select(*columns), path)
+    # Counted after the sort, which reads its input twice.
+    ordered, counts = count_in_passing(rows.orderBy(row_order(rows)), **conditions)
+    save_rows(ordered.select(*columns), path)
+    return counts()
 
 
 def saved_rows(rows: DataFrame, path: str) -> DataFrame:

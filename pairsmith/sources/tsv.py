@@ -4,7 +4,6 @@ Nothing is inferred: '007' stays '007', and the German word 'null' stays a word.
 is null.
 """
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,8 +14,11 @@ from pyspark.sql.types import StructType
 
 from pairsmith.functions.ratings import rating_columns, written_ratings
 from pairsmith.schemas import JUDGED_COLUMNS
-from pairsmith.sources.filesystem import Location, literal_path
-from pairsmith.sources.tsv_records import RECORD_COLUMNS, split_files, split_texts
+from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.input_files import InputFiles
+from pairsmith.sources.publishing import write_whole
+from pairsmith.sources.tsv_manifest import TsvFiles
+from pairsmith.sources.tsv_records import RECORD_COLUMNS, split_texts
 
 # Spark's defaults would trim values, give backslash and NUL a meaning, and write '' as two quotes.
 _DIALECT = {
@@ -29,7 +31,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITTEN_BY_SPARK = re.compile(r"part-\d+|[_.]")
 
 # A file, a folder of files, or a table that holds whole files in its column `file_text`.
 TsvSource = str | DataFrame
@@ -42,10 +43,6 @@ class TsvContent(NamedTuple):
     rejected: DataFrame
 
 
-def _split(spark: SparkSession, source: TsvSource, names: Sequence[str] | None = None) -> DataFrame:
-    return split_texts(source, names) if isinstance(source, DataFrame) else split_files(spark, [source], names)
-
-
 def bind_columns(records: DataFrame, columns: Sequence[str], na_values: Sequence[str] = ()) -> TsvContent:
     """Pick `columns` by name from each file of a record table. A file that lacks one is rejected."""
 
@@ -107,16 +104,31 @@ def cells(records: DataFrame) -> TsvContent:
     )
 
 
+def _read(
+    spark: SparkSession, source: TsvSource, names: Sequence[str] | None, columns: Sequence[str], na_values: Sequence[str]
+) -> TsvContent:
+    if isinstance(source, DataFrame):
+        return bind_columns(split_texts(source, names), columns, na_values)
+    files = TsvFiles(InputFiles(spark, source), names)
+    rows = bind_columns(files.data_records(), columns, na_values).rows
+    return TsvContent(rows, bind_columns(files.verdicts(), columns).rejected)
+
+
 def read_tsv(
     spark: SparkSession, source: TsvSource, columns: Sequence[str], na_values: Sequence[str] = ()
 ) -> TsvContent:
-    """Read headed files, whose columns may stand in any order. `na_values` are further spellings of null."""
-    return bind_columns(_split(spark, source), columns, na_values)
+    """Read headed files, whose columns may stand in any order. `na_values` are further spellings of null.
+
+    Every file is either read whole or rejected, also one that cannot be opened. The rows are a scan of the files.
+    """
+    return _read(spark, source, None, columns, na_values)
 
 
-def read_tsv_headerless(spark: SparkSession, source: TsvSource, names: Sequence[str]) -> TsvContent:
-    """Read files without a header, naming their fields by position."""
-    return bind_columns(_split(spark, source, names), names)
+def read_tsv_headerless(
+    spark: SparkSession, source: TsvSource, names: Sequence[str], na_values: Sequence[str] = ()
+) -> TsvContent:
+    """Like `read_tsv`, for files without a header, whose fields are named by position."""
+    return _read(spark, source, names, names, na_values)
 
 
 def type_ratings(rows: DataFrame) -> DataFrame:
@@ -131,17 +143,11 @@ def read_rated_files(spark: SparkSession, source: TsvSource) -> TsvContent:
     return TsvContent(type_ratings(rows), rejected)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if `path` is a folder that holds more than an earlier output, which a write would wipe out."""
-    target = Location(spark, path)
-    if not target.is_file() and not all(map(_WRITTEN_BY_SPARK.match, target.names())):
-        raise FileExistsError(f"{target.uri} holds files that are not an earlier output; choose another place")
-
-
 def write_tsv(rows: DataFrame, path: str) -> None:
-    """Replace `path` by a folder of UTF-8 TSV files, each with the header."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.option("extension", "tsv").csv(str(path), mode="overwrite", **_DIALECT)
+    """Replace `path` by a folder of UTF-8 TSV files, each with the header. If the write fails, `path` is unchanged."""
+    # Readers pass over empty lines, so an empty field that is a record's only one is written as two quotes.
+    lone_field = dict.fromkeys(("nullValue", "emptyValue"), '""') if len(rows.columns) == 1 else {}
+    write_whole(rows.sparkSession, path, rows.write.options(extension="tsv", **_DIALECT | lone_field).csv)
 
 
 def read_written_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,51 +1,107 @@
-"""The first records of TSV files. Only the start of each file is read, and nothing is copied."""
+"""The first records of TSV files, read in tasks. Of a long file only the start is read, and nothing is copied."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
-from pairsmith.sources.filesystem import literal_path
-from pairsmith.sources.tsv_records import split_texts
-
-# If the wanted records have not ended within this much text, the file is listed as one that cannot be shown.
-MAX_HEAD_BYTES = 2**24
-
-_FILES_AT_ONCE = 8
-_HEADS = pa.schema({"file_path": pa.string(), "file_text": pa.binary(), "failure": pa.string()})
-
-
-def _count_records(spark: SparkSession, text: bytes) -> int:
-    return spark.sql("SELECT 1").select(F.size(tsv.records(F.lit(text).cast("string")))).first()[0]
-
-
-def _read_head(spark: SparkSession, uri: str, n_records: int) -> dict[str, str | bytes]:
-    """Read ever more lines, until they reach beyond the header and `n_records` records, or the file ends."""
-    lines = spark.read.text(literal_path(unquote(uri)), lineSep="\n").select(F.col("value").cast("binary"))
-    n_lines, text = n_records + 2, b""
-    while len(text) <= MAX_HEAD_BYTES:
-        n_lines *= 2
-        try:
-            taken = lines.take(n_lines)
-        except Py4JJavaError as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            return {"file_path": uri, "failure": "read_error"}
-        text = b"".join(line.value + b"\n" for line in taken)
-        if len(taken) < n_lines or _count_records(spark, text) > n_records + 1:
-            return {"file_path": uri, "file_text": text}
-    return {"file_path": uri, "failure": "record_too_long"}
-
-
-def split_heads(spark: SparkSession, uris: Sequence[str], n_records: int) -> DataFrame:
-    """The record table of the header and the first `n_records` records of each file, by `file_path`."""
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        heads = pa.Table.from_pylist(list(pool.map(lambda uri: _read_head(spark, uri, n_records), uris)), _HEADS)
-    texts = spark.createDataFrame(heads).withColumn("file_text", F.col("file_text").cast("string"))
-    records = split_texts(texts, n_records=n_records)
-    return records.withColumn("problem", F.coalesce("failure", "problem")).drop("failure")
+from pairsmith.sources.input_files import WHOLE_FILE, InputFiles, falls_short, is_archive
+from pairsmith.sources.tsv_records import WHOLE_FILE_BYTES, max_record_bytes, split_texts
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _take_records(lines: Iterator[tuple[bytes, bool, bool]], n_records: int, most_bytes: int) -> tuple[bytes, str]:
+    """The text up to the end of so many records, and what it is `ended_by`: 'count', 'file' or 'record_too_long'.
+
+    A line comes with whether it ends in quotes if it starts outside them, and if it starts inside.
+    """
+    text, record_start, is_quoted = bytearray(), 0, False
+    for line, if_outside, if_inside in lines:
+        is_quoted = if_inside if is_quoted else if_outside
+        record_bytes = len(text) - record_start + len(line) - (line.endswith(b"\r") and not is_quoted)
+        if record_bytes > most_bytes:
+            return b"", "record_too_long"
+        text += line + b"\n"
+        if not is_quoted:
+            record_start, n_records = len(text), n_records - (record_bytes > 0)
+            if not n_records:
+                return bytes(text), "count"
+    return bytes(text), "file"
+
+
+def read_heads(files: InputFiles, where: Column, n_records: int) -> DataFrame:
+    """`scan_path`, `file_text` up to the end of `n_records` records, and `ended_by`, for the files within `where`.
+
+    Each file has a task, which stops reading as soon as it has the records, however long they are. A read error
+    counts as the file's end, and a file that yields no line gives no row.
+    """
+    most_bytes = max_record_bytes(files.spark)
+
+    def take_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scan_path = None
+
+        def lines() -> Iterator[tuple[bytes, bool, bool]]:
+            nonlocal scan_path
+            for batch in batches:
+                scan_path = batch["scan_path"][:1]
+                yield from (tuple(value.as_py() for value in line) for line in zip(*batch.columns[1:]))
+
+        text, ended_by = _take_records(lines(), n_records, most_bytes)
+        if scan_path is not None:
+            yield pa.record_batch({"scan_path": scan_path, "file_text": [text], "ended_by": [ended_by]})
+
+    line = F.col("line")
+    endings = tsv.ends_in_quotes(line).alias("if_outside"), tsv.still_in_quotes(line).alias("if_inside")
+    lines = files.lines(where, WHOLE_FILE, lenient=True).select("scan_path", line.cast("binary"), *endings)
+    heads = lines.mapInArrow(take_head, "scan_path string, file_text binary, ended_by string")
+    return heads.withColumn("file_text", F.col("file_text").cast("string"))
+
+
+def _long_heads(files: InputFiles, where: Column, n_records: int) -> DataFrame:
+    """`scan_path`, `file_text`, any known `failure`, and the `bytes_read` of a plain file that seemed to end."""
+    ran_out, size = F.col("ended_by") == "file", F.octet_length("file_text")
+    doubtful = read_heads(files, where & is_archive(), n_records).filter(ran_out).select("scan_path").toArrow()[0]
+    broken = files.unreadable(F.col("_metadata.file_path").isin(doubtful.to_pylist())) if len(doubtful) else []
+    return read_heads(files, where, n_records).select(
+        "scan_path",
+        "file_text",
+        F.when(F.col("ended_by") == "record_too_long", "record_too_long")
+        .when(F.col("scan_path").isin(broken), "read_error")
+        .alias("failure"),
+        F.when(ran_out & ~is_archive("scan_path"), size).alias("bytes_read"),
+    )
+
+
+def split_heads(
+    files: InputFiles, n_records: int, n_files: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The record table of the header and the first `n_records` records of each file, by `file_id` and `file_path`.
+
+    Damage after those records changes nothing, except that a short file must be readable to its end. Given `n_files`,
+    only so many of the first files are opened.
+    """
+    listing, wanted = files.listing().drop("path"), F.lit(True)
+    if n_files is not None:
+        first = listing.filter(F.col("file_id") < n_files).toArrow()
+        listing = files.spark.createDataFrame(first)
+        wanted = F.col("_metadata.file_path").isin(first["scan_path"].to_pylist())
+    is_long = F.col("_metadata.file_size") > whole_file_bytes
+    texts = _long_heads(files, wanted & is_long, n_records + 1).unionByName(
+        files.texts(wanted & ~is_long, lenient=True), allowMissingColumns=True
+    )
+    sized = listing.join(files.sizes(), "scan_path", "left")
+    records = sized.join(split_texts(texts, n_records=n_records).hint("merge"), "scan_path", "left")
+    gave_nothing, bytes_read = F.isnull("record_no"), F.col("bytes_read")
+    problem = (
+        F.when(F.isnull("size"), "no_header")
+        .when(gave_nothing | (bytes_read.isNotNull() & falls_short(bytes_read, F.col("size"))), "read_error")
+        .otherwise(F.coalesce("failure", "problem"))
+    )
+    judged = records.withColumns({"problem": problem, "record_no": F.zeroifnull("record_no")})
+    shown = judged.filter(F.isnull("problem") | (F.col("record_no") == 0))
+    return shown.select("file_id", "file_path", "header", "problem", "record_no", "fields")

@@ -8,6 +8,7 @@ Lines stay in the task that reads them; only those of records with quoted line b
 
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,13 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
 from pairsmith.operators.skew import lookup_join
-from pairsmith.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Two stray quotes this far apart would make a value that no task can hold, so their file is rejected.
-MAX_RECORD_BYTES = 2**30
-
 _CASES = ("outside", "inside")
-_SPLIT = ["file_path", "file_block_start"]
-_PLACE = (
-    "line_no bigint, starts_quoted_if_outside boolean, starts_quoted_if_inside boolean, "
-    "begun_if_outside bigint, begun_if_inside bigint"
-)
+_SPLIT = ["scan_path", "split_start"]
+# What is added up over the lines of a record.
+_MEASURES = ("separators", "bytes")
 
 
 def _either(inside: Column, name: str) -> Column:
@@ -53,90 +48,129 @@ def _quoted_after(if_outside: np.ndarray, if_inside: np.ndarray, at_first: np.nd
     return np.where(settling < 0, at_first, (if_inside ^ flipped)[settling]) ^ flipped
 
 
-def _places(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """The `_PLACE` of each line in its split, from lines that come in the order in which they were read."""
-    current, names = None, [field.split()[0] for field in _PLACE.split(",")]
-    for batch in batches:
-        splits, if_outside, if_inside, is_empty = (column.to_numpy(zero_copy_only=False) for column in batch)
-        parts = []
-        for run in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
-            if splits[run[0]] != current:
-                current, n_lines, quoted, begun = splits[run[0]], 0, np.array([[False], [True]]), np.zeros((2, 1), int)
-            quoted = np.hstack((quoted[:, -1:], _quoted_after(if_outside[run], if_inside[run], quoted[:, -1:])))
-            begun = begun[:, -1:] + np.cumsum(~quoted[:, :-1] & ~is_empty[run], axis=1)
-            parts.append(pa.StructArray.from_arrays([n_lines + run - run[0], *quoted[:, :-1], *begun], names))
-            n_lines += len(run)
-        yield pa.concat_arrays(parts)
-
-
-def _scan_splits(scan: DataFrame) -> DataFrame:
-    """Give each line its quote state and the records `begun` so far, for both ways that its split may start."""
+def _record_totals(amounts: np.ndarray, starts_quoted: np.ndarray, carried: np.ndarray) -> np.ndarray:
+    """Running totals of the lines' amounts, which start afresh at each line that starts outside quotes."""
+    totals = carried + np.cumsum(amounts, axis=-1)
+    return totals - np.maximum.accumulate(np.where(starts_quoted, 0, totals - amounts), axis=-1)
+
+
+def _place_lines(lines: DataFrame, measures: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Give each line its `line_no` in its split, and more for both ways that the split may start.
+
+    That is its quote state, the records `begun` so far, and for each measure its record's total so far. A measure is a
+    line's amount if it starts outside quotes, and if it starts inside.
+    """
+    kinds = {"starts_quoted": "boolean", "begun": "bigint", **dict.fromkeys(measures, "bigint")}
+    fields = {"line_no": "bigint", **{f"{name}_if_{case}": kind for name, kind in kinds.items() for case in _CASES}}
+    names, n_measures = list(fields), len(measures)
+
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
+    def places(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        n_lines, quoted, begun = 0, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+        totals = np.zeros((n_measures, 2, 1), np.int64)
+        for batch in batches:
+            if_outside, if_inside, is_empty, *given = (column.to_numpy(zero_copy_only=False) for column in batch)
+            quoted = np.hstack((quoted[:, -1:], _quoted_after(if_outside, if_inside, quoted[:, -1:])))
+            starts_quoted, n = quoted[:, :-1], len(is_empty)
+            begun = begun[:, -1:] + np.cumsum(~starts_quoted & ~is_empty, axis=1)
+            amounts = np.array(given, np.int64).reshape(n_measures, 2, 1, n)
+            amounts = np.where(starts_quoted, amounts[:, 1], amounts[:, 0])
+            totals = _record_totals(amounts, starts_quoted, totals[..., -1:])
+            columns = [n_lines + np.arange(n), *starts_quoted, *begun, *totals.reshape(-1, n)]
+            yield pa.StructArray.from_arrays(columns, names)
+            n_lines += n
+
     line = F.col("line")
-    endings = {
-        "ends_quoted_if_outside": tsv.ends_in_quotes(line),
-        "ends_quoted_if_inside": ~line.contains('"') | tsv.ends_in_quotes(F.concat(F.lit('"'), line)),
-    }
+    endings = {"ends_quoted_if_outside": tsv.ends_in_quotes(line), "ends_quoted_if_inside": tsv.still_in_quotes(line)}
     # Marked so that Spark moves no filter before it: it counts lines, and must see them all.
-    place = F.arrow_udf(_places, _PLACE).asNondeterministic()(F.xxhash64(*_SPLIT), *endings, _is_empty(line))
-    split = [f"_metadata.{name}" for name in (*_SPLIT, "file_block_length")]
-    lines = scan.select(*split, F.col("value").alias("line")).withColumns(endings)
-    return lines.withColumn("place", place).select(*lines.columns, "place.*")
+    place = places.asNondeterministic()(*endings, _is_empty(line), *chain(*measures.values()))
+    return lines.withColumns(endings).withColumn("place", place).select(*lines.columns, *endings, "place.*")
+
 
+def _sum_up_splits(lines: DataFrame) -> DataFrame:
+    """One row per split. Of each measure it has the `most` in a record, its `last` total, and that of the `lead`.
 
-def _chain_splits(scanned: DataFrame) -> DataFrame:
-    """One row per split: how it really starts, how many records come before it, and its file's `problem`."""
-    at_end = {}
+    The lead is the part of an earlier split's record with which the split opens, if it starts inside quotes.
+    """
+    line, n_bytes = F.col("line"), F.octet_length("line")
+    amounts = (tsv.count_separators(line, False), tsv.count_separators(line, True)), (n_bytes, n_bytes + 1)
+    placed, sums = _place_lines(lines, dict(zip(_MEASURES, amounts))), {}
+    in_lead = F.col("starts_quoted_if_inside") & (F.col("begun_if_inside") == 0)
     for case in _CASES:
-        at_end[f"ends_quoted_if_{case}"] = _either(F.col(f"starts_quoted_if_{case}"), "ends_quoted")
-        at_end[f"begun_if_{case}"] = F.col(f"begun_if_{case}")
-    splits = scanned.groupBy(*_SPLIT, "file_block_length").agg(
-        F.every(F.is_valid_utf8("line")).alias("is_utf8"),
+        ends_quoted = _either(F.col(f"starts_quoted_if_{case}"), "ends_quoted")
+        line_end = (line.endswith("\r") & ~ends_quoted).cast("int")
+        placed = placed.withColumn(f"bytes_if_{case}", F.col(f"bytes_if_{case}") - line_end)
+        sums[f"ends_quoted_if_{case}"] = F.max_by(ends_quoted, "line_no")
+        sums[f"begun_if_{case}"] = F.max(f"begun_if_{case}")
+        for name in _MEASURES:
+            sums[f"most_{name}_if_{case}"] = F.max(f"{name}_if_{case}")
+            sums[f"last_{name}_if_{case}"] = F.max_by(f"{name}_if_{case}", "line_no")
+    return placed.groupBy(_SPLIT).agg(
+        F.count("*").alias("n_lines"),
+        F.sum(n_bytes + 1).alias("bytes_read"),
+        F.every(F.is_valid_utf8(line)).alias("is_utf8"),
         F.some("ends_quoted_if_outside").alias("has_open_quote"),
-        *(F.max_by(value, "line_no").alias(name) for name, value in at_end.items()),
+        *(F.max(F.when(in_lead, F.col(f"{name}_if_inside"))).alias(f"lead_{name}") for name in _MEASURES),
+        *(value.alias(name) for name, value in sums.items()),
     )
-    whole_file = Window.partitionBy("file_path")
-    earlier = whole_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def chain_splits(lines: DataFrame) -> DataFrame:
+    """From `InputFiles.lines`, one row per split: how it really starts, the records before it, and what it holds."""
+    earlier = Window.partitionBy("scan_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     # The rule of `_quoted_after`, with splits for pieces.
     if_outside, if_inside, flipped = F.col("ends_quoted_if_outside"), F.col("ends_quoted_if_inside"), F.col("flipped")
     settled = F.last(F.when(if_outside == if_inside, if_inside != flipped), ignorenulls=True).over(earlier)
     inside = F.col("split_starts_quoted")
     begun = _either(inside, "begun")
-    unclosed = F.max_by(_either(inside, "ends_quoted"), "file_block_start").over(whole_file)
-    swallowed = F.sum(F.when(inside & (begun == 0), F.col("file_block_length")))
-    too_long = F.when(F.max("swallowed").over(whole_file) > MAX_RECORD_BYTES, "record_too_long")
+
+    def most(name: str) -> Column:
+        """A record across splits has the last total of the split where it began, and the leads of those after it."""
+        opening = F.last(F.when(begun > 0, _either(inside, f"last_{name}")), ignorenulls=True).over(earlier)
+        leads = F.sum(F.when(inside, F.col(f"lead_{name}"))).over(Window.partitionBy("scan_path", "begun_before"))
+        return F.greatest(_either(inside, f"most_{name}"), opening + leads).alias(f"most_{name}")
+
     return (
-        splits.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(earlier) % 2 == 1)
+        _sum_up_splits(lines)
+        .withColumn("flipped", F.count_if(if_outside & ~if_inside).over(earlier) % 2 == 1)
         .withColumn("split_starts_quoted", F.coalesce(settled, F.lit(False)) != flipped)
         .withColumn("begun_before", F.zeroifnull(F.sum(begun).over(earlier)))
-        .withColumn("swallowed", swallowed.over(Window.partitionBy("file_path", "begun_before")))
-        .withColumn("problem", F.coalesce(tsv.text_problem(F.every("is_utf8").over(whole_file), unclosed), too_long))
-        .select(*_SPLIT, "split_starts_quoted", "begun_before", "has_open_quote", "problem")
+        .select(
+            *_SPLIT,
+            *("split_starts_quoted", "begun_before", "n_lines", "bytes_read", "is_utf8", "has_open_quote"),
+            begun.alias("begun"),
+            _either(inside, "ends_quoted").alias("ends_quoted"),
+            *map(most, _MEASURES),
+        )
+    )
+
+
+def sum_up_files(splits: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Per `scan_path`: its records with any header, the fields of the `widest`, `bytes_read`, and its `problem`."""
+    unclosed, too_long = F.max_by("ends_quoted", "split_start"), F.max("most_bytes") > max_record_bytes
+    return splits.groupBy("scan_path").agg(
+        F.sum("begun").alias("n_records"),
+        (F.max("most_separators") + 1).alias("widest"),
+        F.sum("bytes_read").alias("bytes_read"),
+        tsv.text_problem(F.every("is_utf8"), unclosed, too_long).alias("problem"),
     )
 
 
-def _join_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
-    """The records of the given splits."""
+def join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each `record` with its `scan_path` and its `position` from 0, given the lines and their stored `splits`."""
     line, split_starts_quoted = F.col("line"), F.col("split_starts_quoted")
     starts_quoted = _either(split_starts_quoted, "starts_quoted")
-    lines = lookup_join(scanned, splits, _SPLIT, "inner", identity=["line_no"]).withColumns(
+    starts = splits.select(*_SPLIT, split_starts_quoted, "begun_before")
+    sizes = splits.select(*_SPLIT, F.col("n_lines").alias("count"))
+    placed = lookup_join(_place_lines(lines, {}), starts, _SPLIT, "inner", ["line_no"], counts=sizes).withColumns(
         {
-            "record_no": F.col("begun_before") + _either(split_starts_quoted, "begun"),
+            "position": F.col("begun_before") + _either(split_starts_quoted, "begun") - 1,
             "is_part": starts_quoted | _either(starts_quoted, "ends_quoted"),
         }
     )
-    records = lines.filter(~F.col("is_part") & ~_is_empty(line)).select("file_path", "record_no", "line")
+    records = placed.filter(~F.col("is_part") & ~_is_empty(line)).select("scan_path", "position", line)
     if not splits.filter("has_open_quote").isEmpty():
-        glued = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", line)))["line"], "\n")
-        records = records.union(lines.filter("is_part").groupBy("file_path", "record_no").agg(glued))
+        glued = F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "line_no", line)))["line"], "\n")
+        records = records.union(placed.filter("is_part").groupBy("scan_path", "position").agg(glued))
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("line", without_cr).select("file_path", "record_no", tsv.fields(line).alias("fields"))
-
-
-def split_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From a text scan that ends lines at LF: each `file_path` with its `problem`, and the sound files' records.
-
-    Records have their `fields` and a `record_no` that counts from 1, any header included.
-    """
-    scanned = _scan_splits(scan)
-    splits = materialize(_chain_splits(scanned), "tsv-splits")
-    return splits.select("file_path", "problem").distinct(), _join_lines(scanned, splits.filter(F.isnull("problem")))
+    return records.select("scan_path", "position", without_cr.alias("record"))

@@ -1,4 +1,4 @@
-"""Splitting TSV files into numbered records, whether they lie in a folder or in a table's text column.
+"""Splitting the text of TSV files into numbered records.
 
 Spark's CSV source takes one header for all files, and passes over unclosed quotes and surplus fields.
 Here every file has its own header, and a damaged file is recognised and rejected as a whole.
@@ -9,40 +9,41 @@ The result is a *record table*. Beside the columns that identify the file, it ha
     problem     why the file cannot be read, or null
     record_no   from 1 for the data records; 0 on the one row that every file has, even a rejected one
     fields      the record's values
+
+A problem is the first that applies of 'not_found', 'read_error', 'not_utf8', 'unclosed_quote', 'record_too_long',
+'no_header' and 'too_many_fields'.
 """
 
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
 from pairsmith.functions.once import let
-from pairsmith.operators.skew import lookup_join
-from pairsmith.sources.filesystem import Location, data_files, lies_within, literal_path, metadata_path
-from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tsv_lines import split_lines
 
 # A file up to this size is split in one piece, and a longer one line by line, by many tasks. The result is the same.
 WHOLE_FILE_BYTES = 2**20
+# The session's setting for the most bytes that one record may have, without its line end. Two stray quotes far apart
+# would make a value that no task can hold, so a file with a longer record is rejected.
+MAX_RECORD_BYTES = "spark.pairsmith.tsv.maxRecordBytes"
 
 RECORD_COLUMNS = ("header", "problem", "record_no", "fields")
 
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 
+def max_record_bytes(spark: SparkSession) -> int:
+    """The value of the setting `MAX_RECORD_BYTES`, by default 1 GiB."""
+    return int(spark.conf.get(MAX_RECORD_BYTES, str(2**30)))
 
-def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
-    """The record table of the files in column `file_text`, without a shuffle. Null means a file is absent.
 
-    Given `names`, the files have no header and these name the fields by position. Given `n_records`, whatever
-    follows that many data records is ignored, damage included.
+def judge_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
+    """One row per file, in which `header`, `problem` and `rows`, the header and then the records, replace `file_text`.
+
+    A null text means that the file is absent. Given `names`, the files have no header and these name the fields by
+    position. Given `n_records`, whatever follows that many data records is ignored, damage included.
     """
     identity = [name for name in files.columns if name != "file_text"]
-    text = F.col("file_text")
+    text, most_bytes = F.col("file_text"), max_record_bytes(files.sparkSession)
 
     def judged(records: Column, rows: Column) -> Column:
         is_utf8 = F.is_valid_utf8(text)
@@ -50,9 +51,10 @@ def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records:
             # Splitting has put this character in the place of bytes that are not UTF-8.
             is_utf8 |= ~F.exists(records, lambda record: record.contains("\N{REPLACEMENT CHARACTER}"))
         header = F.lit(list(names)) if names else F.get(rows, 0)
+        too_long = F.exists(records, lambda record: F.octet_length(record) > most_bytes)
         problem = F.coalesce(
             F.when(text.isNull(), "not_found"),
-            tsv.text_problem(is_utf8, tsv.ends_in_quotes(F.try_element_at(records, F.lit(-1)))),
+            tsv.text_problem(is_utf8, tsv.ends_in_quotes(F.try_element_at(records, F.lit(-1))), too_long),
             tsv.shape_problem(header, F.array_max(F.transform(rows, F.size))),
         )
         from_header = F.concat(F.array(header), rows) if names else rows
@@ -62,85 +64,12 @@ def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records:
         return let(F.transform(records, tsv.fields), lambda rows: judged(records, rows))
 
     wanted = tsv.records(text) if n_records is None else F.slice(tsv.records(text), 1, n_records + (not names))
+    # As a generator's output, the parts are computed once however they are filtered later.
+    return files.select(*identity, F.inline(F.array(let(wanted, parsed))))
+
+
+def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
+    """The record table of the files in column `file_text`, without a shuffle. See `judge_texts` for the options."""
     numbered = F.when(F.isnull("problem"), F.col("rows")).otherwise(F.array("header"))
-    return (
-        # As a generator's output, the parts are computed once however they are filtered later.
-        files.select(*identity, F.inline(F.array(let(wanted, parsed))))
-        .select(*identity, "header", "problem", F.posexplode(numbered).alias("record_no", "fields"))
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-    )
-
-
-def _split_long(files: DataFrame, records: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """The record table of `files`, each judged by its `problem` so far and by all of its `records`."""
-    record_no = F.col("record_no")
-    added = {"record_no": record_no if names else record_no - 1, "width": F.size("fields")}
-    stored = materialize(records.withColumns(added), "tsv-records")
-    firsts = stored.filter(record_no == 0).select("file_path", "fields")
-    widths = stored.groupBy("file_path").agg(F.max("width").alias("widest"))
-    header = F.lit(list(names)) if names else F.col("fields")
-    judged = {"header": header, "problem": F.coalesce("problem", tsv.shape_problem(header, F.col("widest")))}
-    facts = files.join(firsts, "file_path", "left").join(widths, "file_path", "left")
-    verdicts = materialize(facts.withColumns(judged).drop("fields", "widest"), "tsv-verdicts")
-    data = stored.filter(record_no > 0).drop("width")
-    accepted = lookup_join(data, verdicts.filter(F.isnull("problem")), ["file_path"], "inner", ["record_no"])
-    return accepted.unionByName(verdicts.withColumns({"record_no": F.lit(0), "fields": F.col("header")}))
-
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files at `paths`: `file_id` from 0 in order of path and name, the given `path`, and `file_path`."""
-    found = [{"path": str(path), "file_path": uri} for path in paths for uri in data_files(spark, path)]
-    table = pa.Table.from_pylist(found, pa.schema({"path": pa.string(), "file_path": pa.string()}))
-    return spark.createDataFrame(table.add_column(0, "file_id", pa.array(range(len(found)), pa.int64())))
-
-
-def _outermost(uris: Sequence[str]) -> list[str]:
-    """Drop the locations that repeat another or lie inside one, so that no file is read twice."""
-    kept: list[str] = []
-    for uri in sorted(uris, key=lambda uri: uri.split("/")):
-        if not kept or not lies_within(uri, kept[-1]):
-            kept.append(uri)
-    return kept
-
-
-def _long_records(lines: DataFrame, names: Sequence[str] | None, pass_over_errors: bool) -> DataFrame | None:
-    """The record table of a scan of lines, or None if there are no lines.
-
-    If Spark ignored a failing file, the part before the failure would pass for the whole. So such a file is
-    left out by name, and the read is started again.
-    """
-    failed: list[str] = []
-    while True:
-        readable = lines.filter(~F.col("_metadata.file_path").isin(failed))
-        try:
-            return None if readable.isEmpty() else _split_long(*split_lines(readable), names)
-        except (Py4JJavaError, PySparkException) as error:
-            named = _FAILED_FILE.search(str(error))
-            if not (pass_over_errors and named) or metadata_path(named[1]) in failed:
-                raise
-            failed.append(metadata_path(named[1]))
-
-
-def split_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    names: Sequence[str] | None = None,
-    pass_over_errors: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The record table of files and folders of files, identified as in `list_files`. The records are stored once.
-
-    A missing path fails. So does an error while reading, unless `pass_over_errors` lets that file count as empty,
-    whatever its size.
-    """
-    roots = [literal_path(uri) for uri in _outermost([Location(spark, path).require().uri for path in paths])]
-    is_long = F.col("_metadata.file_size") > whole_file_bytes
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=pass_over_errors)
-    texts = reader.text(roots, wholetext=True).filter(~is_long).selectExpr("_metadata.file_path", "value AS file_text")
-    records = materialize(split_texts(texts, names), "tsv-records")
-    lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).filter(is_long)
-    if (long_records := _long_records(lines, names, pass_over_errors)) is not None:
-        records = records.unionByName(long_records)
-    files = list_files(spark, paths)
-    empty = files.join(records.filter("record_no = 0"), "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return split_texts(empty, names).unionByName(lookup_join(records, files, ["file_path"], "inner", ["record_no"]))
+    records = judge_texts(files, names, n_records).select("*", F.posexplode(numbered).alias("record_no", "fields"))
+    return records.withColumn("record_no", F.col("record_no").cast("bigint")).drop("rows")

@@ -1,12 +1,12 @@
 """Opening and running streams."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.schemas import TABLES
+from pairsmith.session import session_settings
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.store import Store
 
@@ -42,19 +42,6 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return stamped.groupBy(*rows.columns).agg(in_one_batch.alias("_is_new")).filter("_is_new").drop("_is_new")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For the length of the block, apply those settings that the session has not made itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_stream(
     changes: DataFrame, store: Store, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> None:
@@ -64,7 +51,8 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _defaults(changes.sparkSession, _STATE_ON_DISK):
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if changes.sparkSession.conf.get(key, None) is None}
+    with session_settings(changes.sparkSession, unset):
         query = writer.start(checkpointLocation=f"{store.location}/checkpoint")
         try:
             query.awaitTermination()

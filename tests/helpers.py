@@ -139,3 +139,24 @@ def shuffled_columns(plans):
     """The names of the columns that enter any shuffle of these plans."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def written_columns(plans):
+    """The names of the columns that any of these plans writes to files."""
+    inputs = re.findall(r"\) WriteFiles\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@contextmanager
+def work_done(spark):
+    """Once the block has ended, the counter holds its `jobs`, and the `bytes_read` from local files."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def totals():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        n_bytes = sum(own.getBytesRead() for own in statistics if own.getScheme() == "file")
+        return Counter(jobs=context.dagScheduler().numTotalJobs(), bytes_read=n_bytes)
+
+    before = totals()
+    yield work
+    work += totals() - before

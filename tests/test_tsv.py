@@ -18,9 +18,12 @@ from pairsmith.schemas import (
     JUDGED_COLUMNS,
     PAIR_COLUMNS,
 )
+from pairsmith.session import session_settings
 from pairsmith.sources import tsv
+from pairsmith.sources.input_files import InputFiles
 from pairsmith.sources.tables import load_rated_rows, load_rows, read_id_list
-from pairsmith.sources.tsv_records import split_files, split_texts
+from pairsmith.sources.tsv_manifest import TsvFiles
+from pairsmith.sources.tsv_records import MAX_RECORD_BYTES, split_texts
 from tests.awkward_tables import BOM, NO_BREAK, TEXTS
 from tests.helpers import (
     bag,
@@ -31,6 +34,7 @@ from tests.helpers import (
     table_rows,
     write_parquet,
     write_text_tsv,
+    written_columns,
     written_tsv,
 )
 
@@ -184,7 +188,7 @@ def test_long_files_are_split_rightly_across_tasks_and_blocks(spark, tmp_path, n
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with settings(spark, {**small_splits, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        records = split_files(spark, [tmp_path], names, whole_file_bytes=12)
+        records = TsvFiles(InputFiles(spark, tmp_path), names, whole_file_bytes=12).records()
     assert as_parsed(records, "file_id") == {i: parse(text, names) for i, text in enumerate(texts)}
 
 
@@ -192,7 +196,7 @@ def test_long_files_are_split_rightly_across_tasks_and_blocks(spark, tmp_path, n
 def test_other_encodings_are_rejected_and_compressed_files_read(spark, tmp_path, whole_file_bytes):
     (tmp_path / "0.tsv").write_bytes("a\nÄpfel\n".encode("latin-1"))
     (tmp_path / "1.tsv.gz").write_bytes(gzip.compress("a\nÄpfel\n".encode()))
-    records = split_files(spark, [tmp_path], whole_file_bytes=whole_file_bytes)
+    records = TsvFiles(InputFiles(spark, tmp_path), whole_file_bytes=whole_file_bytes).records()
     assert as_parsed(records, "file_id") == {0: ("not_utf8", None, []), 1: (None, ["a"], [["Äpfel"]])}
 
 
@@ -301,13 +305,13 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_long_file_is_loaded_with_one_copy_and_no_shuffle_of_its_text(spark, tmp_path):
+def test_a_long_file_is_loaded_with_no_copy_and_no_shuffle_of_its_text(spark, tmp_path):
     file = write_text_tsv(tmp_path / "long.tsv", ["n", "text"], *((n, 'a "word"\t' * 9) for n in range(20_000)))
     with executed_plans(spark) as plans, settings(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
         rows = load_rows(spark, file, ["n", "text"]).collect()
     assert bag(rows) == bag((n + 1, 0, str(n), 'a "word"\t' * 9) for n in range(20_000))
     assert not shuffled_columns(plans) & {"line", "value", "text"}
-    assert sum("InsertInto" in plan and "ArrowEvalPython" in plan and "fields#" in plan for plan in plans) == 1
+    assert "n_records" in written_columns(plans) and not written_columns(plans) & {"line", "record", "fields", "text"}
 
 
 @pytest.mark.parametrize("n_bytes", [200_000, 3_000_000])
@@ -322,17 +326,20 @@ def test_a_cut_archive_is_unreadable_at_any_size(spark, tmp_path, n_bytes):
 def test_every_audited_path_gets_a_row(spark, tmp_path):
     (tmp_path / "bare").mkdir()
     paths = [write_text_tsv(tmp_path / "_x.tsv", ["a"], ["1"]), str(tmp_path / "bare")]
-    assert bag(audit_files(spark, *paths).rows.select("path", "metric")) == bag((path, "unreadable") for path in paths)
+    expected = [(paths[0], "column", 1), (paths[0], "rows", 1), (paths[1], "unreadable", None)]
+    assert bag(audit_files(spark, *paths).rows.select("path", "metric", "n")) == bag(expected)
 
 
-def test_quotes_too_far_apart_reject_their_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("pairsmith.sources.tsv_lines.MAX_RECORD_BYTES", 1000)
-    texts = ['a\n"' + "line\n" * n_lines + '"\n' for n_lines in (100, 900)]
+@pytest.mark.parametrize(("whole_file_bytes", "split_bytes"), [(0, 150), (0, 400), (0, 10**6), (10**6, 10**6)])
+def test_the_record_limit_is_on_the_records_own_length(spark, tmp_path, whole_file_bytes, split_bytes):
+    fitting = ['"' + "line\n" * 199 + 'end"', "ä" * 500, '"\r\n' + "x" * 996 + '"']
+    texts = [f"a\r\n\r\n{record}{more}\r\nlast\n" for more in ("", "+") for record in fitting]
     for number, text in enumerate(texts):
-        (tmp_path / f"{number}.tsv").write_text(text)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        records = split_files(spark, [tmp_path], whole_file_bytes=0)
-    assert as_parsed(records, "file_id") == {0: parse(texts[0]), 1: ("record_too_long", None, [])}
+        (tmp_path / f"{number}.tsv").write_bytes(text.encode())
+    with session_settings(spark, {MAX_RECORD_BYTES: 1000, "spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = TsvFiles(InputFiles(spark, tmp_path), whole_file_bytes=whole_file_bytes).records()
+    expected = [*map(parse, texts[:3]), *[("record_too_long", None, [])] * 3]
+    assert as_parsed(records, "file_id") == dict(enumerate(expected))
 
 
 def test_all_unusable_files_are_counted_and_listed(spark, tmp_path):
@@ -366,7 +373,8 @@ def test_preview_of_real_files_ignores_later_damage(spark, tmp_path):
     result = preview_files(spark, tmp_path, 2)
     expected = [(str(number), *cell) for number, text in enumerate(texts) for cell in first_cells(text, 2)]
     assert bag(result.rows.withColumn("file_path", F.right("file_path", F.lit(1)))) == bag(expected)
-    assert list(result.report["not_shown"].values()) == ["too_many_fields", "unclosed_quote", "no_header", "read_error"]
+    reasons = [line["reason"] for line in result.report["not_shown"]]
+    assert reasons == ["too_many_fields", "unclosed_quote", "no_header", "read_error"]
     with pytest.raises(FileNotFoundError):
         preview_files(spark, tmp_path / "absent")
 
@@ -379,4 +387,3 @@ def test_a_preview_takes_any_columns_and_copies_nothing(spark, tmp_path):
         assert rows.collect() == [(1, "first", "7", None), (2, None, "0", "word" * 30)]
     assert rows.columns == ["row_no", "x.y", "row_id", "z"]
     assert not any("InsertInto" in plan for plan in plans)
-    assert all("CollectLimit" in plan for plan in plans if "Scan text" in plan)
