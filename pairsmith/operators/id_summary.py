@@ -5,6 +5,7 @@ that row's 64-bit words. It is built by an aggregation and probed by a join, so
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ IDS_PER_BLOCK = 32
 # Each spare word more than halves the expected loss, which keeps single runs within the allowed share.
 SPARE_WORDS = 2
 MAX_BROADCAST_BYTES = 128 * 2**20
+# The session's setting for the size of one range's summary. The default, 64 MiB, serves 45 million keys.
+MAX_SUMMARY_BYTES = "spark.pairsmith.maxSummaryBytes"
 
 
 def _block(key: str, n_blocks: int) -> Column:
@@ -40,21 +43,34 @@ def _is_unlisted(key: str, n_words: int) -> Column:
     return unlisted
 
 
-def probably_listed(
-    rows: DataFrame, listed: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Every row whose `key` is in `listed`, and a few others, without shuffling any row.
+def _ranges(listed: DataFrame, key: str, n_ranges: int) -> list[Column]:
+    """Conditions on an integer `key` that share out the listed rows about evenly, and reach no further than they do."""
+    cuts = F.percentile_approx(key, [part / n_ranges for part in range(n_ranges)], max(100 * n_ranges, 10_000))
+    lowest, inner, highest = listed.agg(F.min(key), cuts, F.max(key)).first()
+    starts = sorted({lowest, *inner[1:]}) if inner else []
+    ends = [start - 1 for start in starts[1:]] + [highest]
+    return [F.col(key).between(start, end) for start, end in zip(starts, ends)] or [F.lit(False)]
+
+
+def listed_by_range(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, DataFrame]]:
+    """Pick out the rows whose `keys` are in `listed`, and about 1% of the others, without shuffling any row.
 
-    A list too long to broadcast is summed up in at most `max_broadcast_bytes`. Beyond that size the filter lets
-    more unlisted rows through, but never loses a listed one.
+    A list too long to broadcast is cut into ranges of its first key, an integer, so that each range's summary has at
+    most the bytes of the setting `MAX_SUMMARY_BYTES`. Summaries are broadcast whatever the session's limit, so use the
+    ranges one after the other. The result has, for each range, the rows picked and its part of the list.
     """
-    listed, n_words = listed.select(key), 5
-    if fits_broadcast(listed):
-        return rows.join(F.broadcast(listed), key, "left_semi")
-    n_blocks = min(listed.count() // IDS_PER_BLOCK + 1, max_broadcast_bytes // (8 * (n_words + 1)))
-    summary = F.broadcast(_summary(listed, key, n_blocks, n_words))
-    probed = rows.select("*", _block(key, n_blocks)).join(summary, "_block")
-    return probed.filter(~_is_unlisted(key, n_words)).select(*rows.columns)
+    keys, n_words = list(keys), 5
+    if fits_broadcast(listed.select(keys)):
+        return [(rows.join(F.broadcast(listed.select(keys)), keys, "left_semi"), listed)]
+    most_blocks = int(rows.sparkSession.conf.get(MAX_SUMMARY_BYTES, str(64 * 2**20))) // (8 * (n_words + 1))
+    all_blocks = listed.count() // IDS_PER_BLOCK + 1
+    ranges = _ranges(listed, keys[0], math.ceil(all_blocks / max(most_blocks, 1)))
+    n_blocks, hashed, parts = math.ceil(all_blocks / len(ranges)), F.xxhash64(*keys).alias("_key"), []
+    for in_range in ranges:
+        summary = F.broadcast(_summary(listed.filter(in_range).select(hashed), "_key", n_blocks, n_words))
+        probed = rows.filter(in_range).select("*", hashed).select("*", _block("_key", n_blocks)).join(summary, "_block")
+        parts.append((probed.filter(~_is_unlisted("_key", n_words)).select(*rows.columns), listed.filter(in_range)))
+    return parts
 
 
 def block_ids_approximately(
