@@ -45,6 +45,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     learning.train_detector,
     learning.train_error_types,
     learning.train_ratings,
+    learning.score_detector,
     catalogue.save_query,
     catalogue.follow,
 )

@@ -55,3 +55,10 @@ def difference_clues(original: str, rendering: str) -> Column:
 
     texts = (F.coalesce(name, F.lit("")) for name in (original, rendering))
     return let(F.array(*(F.regexp_extract_all(text, F.lit(_WORD), 0) for text in texts)), clues)
+
+
+def surface_mismatch(source: Column, translation: Column) -> Column:
+    """A baseline detector: true if the texts hold different numbers, or only one has its plain 'not' or 'nicht'."""
+    before, after = (F.regexp_extract_all(text, F.lit("[0-9]+"), 0) for text in (source, translation))
+    same_numbers = F.sort_array(F.array_distinct(before)) == F.sort_array(F.array_distinct(after))
+    return ~same_numbers | (source.contains(" not ") != translation.contains(" nicht "))

@@ -9,6 +9,11 @@ from pairsmith.functions.text import WHITE_SPACE, strip
 from pairsmith.schemas import RATINGS, SCORES
 
 _SCORE = f"[{SCORES[0]}-{SCORES[-1]}]"
+_INTEGER = "[+-]?[0-9]+"
+_INTEGER_ON_SCALE = rf"\+?0*{_SCORE}"
+
+# Why a judge's reply may give no ratings.
+REPLY_FAULTS = ("empty", "wrong_count", "not_integer", "out_of_range")
 
 
 def on_scale(score: Column) -> Column:
@@ -20,7 +25,7 @@ def _all_match(tokens: Column, pattern: str) -> Column:
     return F.forall(tokens, lambda token: token.rlike(rf"\A{pattern}\z"))
 
 
-def _outcome(verdict: str, scores: Column | None = None) -> Column:
+def _outcome(verdict: Column | str, scores: Column | None = None) -> Column:
     return F.struct(F.lit(verdict).alias("verdict"), F.lit(scores).cast("array<int>").alias("scores"))
 
 
@@ -35,19 +40,46 @@ def _tokens(reply: Column) -> Column:
     return F.transform(pieces, strip)
 
 
-def response_ratings(response: Column | str) -> Column:
-    """Read a judge's response into a struct of `verdict` and `scores`, which is null unless 'ok'."""
+def _verdict(tokens: Column) -> Column:
+    return (
+        F.when(F.size(tokens) == 0, "empty")
+        .when(F.size(tokens) != len(RATINGS), "wrong_count")
+        .when(_all_match(tokens, _INTEGER_ON_SCALE), "ok")
+        .when(_all_match(tokens, _INTEGER), "out_of_range")
+        .otherwise("not_integer")
+    )
+
+
+def reply_ratings(reply: Column) -> Column:
+    """Read a judge's stripped reply into a struct of `verdict` and `scores`, which is null unless 'ok'."""
 
     def validate(tokens: Column) -> Column:
-        return (
-            F.when(F.size(tokens) == 0, _outcome("empty"))
-            .when(F.size(tokens) != len(RATINGS), _outcome("wrong_count"))
-            .when(~_all_match(tokens, "[+-]?[0-9]+"), _outcome("not_integer"))
-            .when(~_all_match(tokens, rf"\+?0*{_SCORE}"), _outcome("out_of_range"))
-            .otherwise(_outcome("ok", tokens))
+        return let(_verdict(tokens), lambda verdict: _outcome(verdict, F.when(verdict == "ok", tokens)))
+
+    return let(let(reply, _tokens), validate)
+
+
+def response_ratings(response: Column | str) -> Column:
+    """`reply_ratings` for the text of a judge's response."""
+    return reply_ratings(response_text(response)["text"])
+
+
+def reply_fault(reply: Column) -> Column:
+    """For a reply without ratings, a struct of it, the `reason`, its `n_values`, and the first `bad_value` if any."""
+
+    def explain(tokens: Column) -> Column:
+        def first_unlike(pattern: str) -> Column:
+            return F.get(F.filter(tokens, lambda token: ~token.rlike(rf"\A{pattern}\z")), 0)
+
+        culprit = F.coalesce(first_unlike(_INTEGER), first_unlike(_INTEGER_ON_SCALE))
+        return F.struct(
+            reply.alias("reply"),
+            _verdict(tokens).alias("reason"),
+            F.size(tokens).alias("n_values"),
+            F.when(F.size(tokens) == len(RATINGS), culprit).alias("bad_value"),
         )
 
-    return let(let(response_text(response)["text"], _tokens), validate)
+    return let(_tokens(reply), explain)
 
 
 def written_ratings() -> Column:
@@ -67,6 +99,11 @@ def written_ratings() -> Column:
     return let(F.array(*map(strip, RATINGS)), validate)
 
 
+def written_score(rating: str) -> Column:
+    """One rating's score as its digit, from an integer or from a file's '2' or '2.0'; null for anything else."""
+    return F.nullif(F.regexp_extract(strip(F.col(rating).cast("string")), rf"\A({_SCORE})(?:\.0)?\z", 1), F.lit(""))
+
+
 def rating_columns(scores: Column) -> dict[str, Column]:
     """The five rating columns, by name, from an array of scores."""
     return {rating: F.get(scores, position) for position, rating in enumerate(RATINGS)}

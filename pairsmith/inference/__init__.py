@@ -1,6 +1,7 @@
 """The models that jobs send their requests to: a live client, a replayed call log, or either with a journal."""
 
-from pairsmith.inference.client import BadRequest, Request, RetryPolicy
+from pairsmith.inference.attempt_log import AttemptLog
+from pairsmith.inference.client import BadRequest, Request, RetryPolicy, ServiceError
 from pairsmith.inference.hosted import HostedClient
 from pairsmith.inference.journal import JournaledModel
 from pairsmith.inference.live import LiveModel
@@ -8,6 +9,7 @@ from pairsmith.inference.model import Model
 from pairsmith.inference.replay import ReplayModel
 
 __all__ = [
+    "AttemptLog",
     "BadRequest",
     "HostedClient",
     "JournaledModel",
@@ -16,4 +18,5 @@ __all__ = [
     "ReplayModel",
     "Request",
     "RetryPolicy",
+    "ServiceError",
 ]

@@ -5,6 +5,7 @@ import sys
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from http import HTTPStatus
 
 from pyspark import cloudpickle
@@ -13,6 +14,16 @@ from pairsmith.tasks import FIRST_WAIT_SECONDS, JITTER_SECONDS, MAX_ATTEMPTS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What is noted of each attempt. Times are in UTC.
+CALL_FIELDS = "started_at timestamp_ntz, latency_ms int, outcome string, error string"
+
+_OUTCOMES = {
+    HTTPStatus.BAD_REQUEST: "bad_request",
+    HTTPStatus.REQUEST_TIMEOUT: "timeout",
+    HTTPStatus.TOO_MANY_REQUESTS: "rate_limit",
+}
+_OUTCOMES_BY_NAME = {"Timeout": "timeout", "Connection": "connection", "URLError": "connection"}
+
 
 @dataclass(frozen=True)
 class Request:
@@ -31,6 +42,14 @@ class Request:
 Client = Callable[[Request], str]
 
 
+class ServiceError(Exception):
+    """The service answered with an error's `status_code`."""
+
+    def __init__(self, message: str, status_code: int):
+        super().__init__(message)
+        self.status_code = status_code
+
+
 class BadRequest(Exception):
     """The service refused the request itself, so that trying again is useless.
 
@@ -58,15 +77,35 @@ STANDARD_RETRIES = RetryPolicy()
 IMMEDIATE_RETRIES = RetryPolicy(first_wait_seconds=0.0, jitter_seconds=0.0)
 
 
-def send(client: Client, request: Request, retry: RetryPolicy) -> dict[str, str | int]:
-    """The request's `status`, `attempts`, and `response` or last `error`. A failure never raises."""
+def outcome_of(error: Exception) -> str | None:
+    """What a call log calls the failure; None if it is of no known kind. Only 'bad_request' is final."""
+    status = getattr(error, "status_code", None)
+    if isinstance(status, int) and (status in _OUTCOMES or status >= HTTPStatus.INTERNAL_SERVER_ERROR):
+        return _OUTCOMES.get(status, "server_error")
+    # Client libraries have exception classes of their own, and `urllib` wraps the cause as its `reason`.
+    kinds = " ".join(kind.__name__ for cause in (error, getattr(error, "reason", None)) for kind in type(cause).__mro__)
+    return next((outcome for word, outcome in _OUTCOMES_BY_NAME.items() if word in kinds), None)
+
+
+def send(
+    client: Client, request: Request, retry: RetryPolicy, note: Callable[[dict], None] | None = None
+) -> dict[str, str | int]:
+    """The request's `status`, `attempts`, and `response` or last `error`. A failure never raises.
+
+    `note` is given every attempt's `CALL_FIELDS`.
+    """
     for attempt, wait in enumerate(retry.waits(), start=1):
         if wait:
             time.sleep(wait)
+        started_at, start = datetime.now(timezone.utc).replace(tzinfo=None), time.monotonic()
         try:
-            return {"status": "ok", "attempts": attempt, "response": client(request)}
+            result, outcome, message = {"response": client(request)}, "ok", None
         except Exception as error:
-            failure = {"attempts": attempt, "error": f"{type(error).__name__}: {error}".removesuffix(": ")}
-            if getattr(error, "status_code", None) == HTTPStatus.BAD_REQUEST:
-                return {"status": "bad_request", **failure}
-    return {"status": "exhausted", **failure}
+            outcome, message = outcome_of(error), str(error)
+            result = {"error": f"{type(error).__name__}: {message}".removesuffix(": ")}
+        if note:
+            latency_ms = int(1000 * (time.monotonic() - start))
+            note({"started_at": started_at, "latency_ms": latency_ms, "outcome": outcome, "error": message})
+        if outcome in ("ok", "bad_request"):
+            return {"status": outcome, "attempts": attempt, **result}
+    return {"status": "exhausted", "attempts": attempt, **result}

@@ -9,7 +9,7 @@ from http import HTTPStatus
 
 from pyspark import cloudpickle
 
-from pairsmith.inference.client import BadRequest, Request
+from pairsmith.inference.client import BadRequest, Request, ServiceError
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,4 +46,4 @@ class HostedClient:
         except urllib.error.HTTPError as error:
             if error.code == HTTPStatus.BAD_REQUEST:
                 raise BadRequest(error.reason) from error
-            raise
+            raise ServiceError(f"{error.code} {error.reason}", error.code) from error

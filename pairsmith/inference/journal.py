@@ -1,14 +1,21 @@
 """Makes any model's work survive a stop, so that a restart pays only for what is left."""
 
-import math
+from collections import Counter, deque
 from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import suppress
+from math import ceil
+from threading import Lock
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.inference.model import ANSWER_FIELDS, GIVEN_UP, Model, no_answer
-from pairsmith.sources.filesystem import Location, literal_path
-from pairsmith.sources.scratch import materialize, scratch_path
+from pairsmith.operators.columns import count_in_passing
+from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.scratch import scratch_path, scratch_scope
 from pairsmith.sources.store import Store
 from pairsmith.tasks import Task
 
@@ -28,14 +35,15 @@ class _Commits:
         names = store.names(self._prefix)
         self._next_no = int(names[-1].split("-")[3]) + 1 if names else 0
         self._names = names[max((at for at, name in enumerate(names) if name.endswith("-snapshot")), default=0) :]
+        self._lock = Lock()
 
-    def add(self, entries: DataFrame, kind: str = "commit") -> DataFrame:
-        """Store the entries, and read them back."""
-        name = f"{self._prefix}{self._next_no:08d}-{kind}"
+    def add(self, entries: DataFrame, kind: str = "commit") -> None:
+        """Store the entries. Several threads may do so at once."""
+        with self._lock:
+            name = f"{self._prefix}{self._next_no:08d}-{kind}"
+            self._next_no += 1
         self._store.put(name, entries)
-        self._next_no += 1
         self._names.append(name)
-        return self._store.get([name], _ENTRY)
 
     def compact(self) -> None:
         if len(self._names) >= COMMITS_PER_SNAPSHOT:
@@ -48,74 +56,124 @@ class _Commits:
         return entries.groupBy(_KEYS).agg(F.max_by(F.struct(*_ANSWER, "run_no"), "run_no").alias("answer"))
 
 
+class _Instalment(NamedTuple):
+    """Of the open requests in some stored files, every `n_parts`-th from the one numbered `part`."""
+
+    files: list[str]
+    part: int
+    n_parts: int
+
+
+class _StoredRequests:
+    """The one stored copy of a task's rows. Only those that are to be sent still have their `request`."""
+
+    def __init__(self, rows: DataFrame, rows_per_file: int | None):
+        self._folder = scratch_path(rows.sparkSession, "requests")
+        rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(self._folder)
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self.rows = self._read("")
+
+    def _read(self, *names: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(literal_path(f"{self._folder}/{n}") for n in names))
+
+    def instalments(self, most_requests: int, n_lanes: int) -> Iterator[_Instalment]:
+        """All open requests in parts of about `most_requests`, or in smaller ones if that gives every lane a part."""
+        per_file = self.rows.filter(F.isnotnull("request")).groupBy("_metadata.file_name").count().toArrow()
+        sizes = sorted(zip(*per_file.to_pydict().values()))
+        size = min(most_requests, ceil(sum(n for _, n in sizes) / n_lanes))
+        files, n_open = [], 0
+        for name, n in sizes:
+            files, n_open = [*files, name], n_open + n
+            if n_open >= size or name == sizes[-1][0]:
+                n_parts = max(round(n_open / size), 1)
+                yield from (_Instalment(files, part, n_parts) for part in range(n_parts))
+                files, n_open = [], 0
+
+    def open_requests(self, instalment: _Instalment | None = None) -> DataFrame:
+        rows = self.rows
+        if instalment:
+            files, part, n_parts = instalment
+            rows = self._read(*files).filter(F.col("_metadata.row_index") % n_parts == part)
+        needed = (*_KEYS, "file_id", "request", "is_resent")
+        return rows.filter(F.isnotnull("request")).select([name for name in needed if name in self._schema.names])
+
+
+def _until_empty(shared: deque) -> Iterator:
+    """Take entries from a queue that other threads take from too."""
+    with suppress(IndexError):
+        while True:
+            yield shared.popleft()
+
+
 class JournaledModel:
     """One run of `model` that keeps its answers in `store` and sends no request that is answered there.
 
     Entries are found by the model's identity and the request's content, so a request is sent afresh if the
     model, the row or the prompt has changed. A failure is stored like an answer, with its last error. Only
     with `resend` are the requests that an earlier run gave up tried again.
-    """
 
-    needs_journal = False
+    Each of the model's lanes takes the next instalment of requests as soon as it has stored its last. So a request that
+    waits for a retry holds up no other lane, while no more requests are in flight than the model allows. `counts` has
+    the requests `sent`, `resent` and left `pending` so far.
+    """
 
     def __init__(self, model: Model, store: Store, resend: bool = False):
         self._model = model
         self._store = store
         self._resend = resend
-        self.identity = model.identity
         self.run_no = store.begin_run()
-        self.requests_sent = 0
-        self.requests_resent = 0
-        self.requests_pending = 0
-
-    def requests_per_commit(self, spark: SparkSession) -> int | None:
-        return self._model.requests_per_commit(spark)
+        self.counts: Counter[str] = Counter()
 
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
-        """See `Model`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
-        content_hash = F.xxhash64(F.lit(self.identity), F.lit(task.digest()), F.to_json("request"))
-        hashed = requests.withColumn("request_hash", F.when(F.isnotnull("request"), content_hash))
-        keyed = materialize(hashed, "requests")
-        commits, before = _Commits(self._store, task), F.col("status")
-        unanswered = (
-            keyed.filter(F.isnotnull("request_hash"))
-            .select(*_KEYS, "request")
-            .join(commits.latest().select(*_KEYS, "answer.status"), _KEYS, "left")
-            .filter(before.isNull() | (before.isin(*GIVEN_UP) & F.lit(self._resend)))
-            .select(*_KEYS, "request", before.isNotNull().alias("is_resent"))
-        )
-        for instalment in self._instalments(unanswered):
-            self._commit(self._model.answer(instalment, task), commits)
+        """See `Answerer`. Sends what is left at once; the answer also has the `run_no` that obtained it."""
+        commits, lanes = _Commits(self._store, task), self._model.lanes(requests.sparkSession)
+        per_commit = lanes[0].requests_per_commit(requests.sparkSession)
+        stored = _StoredRequests(self._mark_open(requests, task, commits), per_commit)
+        if per_commit is None:
+            self.counts += self._commit(self._model.answer(stored.open_requests(), task), commits)
+        else:
+            pending = deque(stored.instalments(per_commit, len(lanes)))
+
+            def work_off(lane: Model) -> Counter[str]:
+                counts: Counter[str] = Counter()
+                for instalment in _until_empty(pending):
+                    with scratch_scope(requests.sparkSession):
+                        counts += self._commit(lane.answer(stored.open_requests(instalment), task), commits)
+                return counts
+
+            with ThreadPoolExecutor(len(lanes)) as pool:
+                running = [pool.submit(inheritable_thread_target(self._store.spark)(work_off), lane) for lane in lanes]
+                try:
+                    wait(running, return_when=FIRST_EXCEPTION)
+                finally:
+                    # After a failure or an interrupt, the other lanes store what they have begun and then end.
+                    pending.clear()
+            self.counts = sum((lane.result() for lane in running), self.counts)
         commits.compact()
 
         missing = F.when(F.isnull("request_hash"), no_answer("skipped")).otherwise(no_answer("pending"))
         return (
-            keyed.drop("request")
+            stored.rows.drop("request", "is_resent")
             .join(commits.latest(), _KEYS, "left")
             .withColumn("answer", F.coalesce("answer", missing.withField("run_no", F.lit(None))))
             .drop("request_hash")
         )
 
-    def _instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Write the requests down, and deal their files into groups of about one commit's size."""
-        spark = requests.sparkSession
-        if (per_commit := self.requests_per_commit(spark)) is None:
-            yield requests
-            return
-        folder = scratch_path(spark, "open-requests")
-        requests.write.option("maxRecordsPerFile", per_commit).parquet(folder)
-        names = [name for name in Location(spark, folder).names() if name.startswith("part-")]
-        files = [literal_path(f"{folder}/{name}") for name in names]
-        reader = spark.read.schema(requests.schema)
-        n_groups = math.ceil(reader.parquet(literal_path(folder)).count() / per_commit)
-        for group in range(n_groups):
-            yield reader.parquet(*files[group::n_groups])
-
-    def _commit(self, answered: DataFrame, commits: _Commits) -> None:
+    def _mark_open(self, requests: DataFrame, task: Task, commits: _Commits) -> DataFrame:
+        """Add `request_hash` and `is_resent`, and clear every `request` that need not be sent."""
+        content_hash = F.xxhash64(F.lit(self._model.identity), F.lit(task.digest()), F.to_json("request"))
+        before = F.col("_status_before")
+        is_open = before.isNull() | (before.isin(*GIVEN_UP) & F.lit(self._resend))
+        return (
+            requests.withColumn("request_hash", F.when(F.isnotnull("request"), content_hash))
+            .join(commits.latest().select(*_KEYS, F.col("answer.status").alias("_status_before")), _KEYS, "left")
+            .withColumns({"request": F.when(is_open, F.col("request")), "is_resent": before.isNotNull()})
+            .drop("_status_before")
+        )
+
+    def _commit(self, answered: DataFrame, commits: _Commits) -> Counter[str]:
         answers = answered.select(*_KEYS, *(f"answer.{name}" for name in _ANSWER), "is_resent")
-        stored = commits.add(answers.withColumn("run_no", F.lit(self.run_no)))
-        counts = F.count("*"), F.count_if("is_resent"), F.count_if(F.col("status") == "pending")
-        sent, resent, pending = stored.agg(*counts).first()
-        self.requests_sent += sent
-        self.requests_resent += resent
-        self.requests_pending += pending
+        kinds = {"sent": True, "resent": F.col("is_resent"), "pending": F.col("status") == "pending"}
+        entries, counts = count_in_passing(answers.withColumn("run_no", F.lit(self.run_no)), **kinds)
+        commits.add(entries)
+        return Counter(counts())

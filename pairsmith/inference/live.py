@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from pairsmith.inference.client import STANDARD_RETRIES, Client, Request, RetryPolicy, send
+from pairsmith.inference.attempt_log import AttemptLog
+from pairsmith.inference.client import CALL_FIELDS, STANDARD_RETRIES, Client, Request, RetryPolicy, send
 from pairsmith.inference.model import ANSWER_FIELDS
+from pairsmith.sources.scratch import materialize
 from pairsmith.tasks import Task
 
+# Each lane keeps one Spark job running. With more tasks than this, a lane has several.
+MOST_LANES = 32
+
 
 def _name_of(connect: Callable) -> str:
     if isinstance(connect, partial):
@@ -34,6 +39,8 @@ class LiveModel:
 
     A model is known by its `namespace`, the name of `connect`, and the strings that a `partial` binds to it.
     If two models are alike in all of these, give them different namespaces.
+
+    With a `log`, the requests are sent as soon as they are handed over, and every attempt is added to it.
     """
 
     connect: Callable[[], Client]
@@ -43,6 +50,7 @@ class LiveModel:
     namespace: str = ""
     needs_journal: bool = True
     commit_every: int = 500
+    log: AttemptLog | None = None
 
     @property
     def identity(self) -> str:
@@ -55,17 +63,31 @@ class LiveModel:
         """`commit_every` requests for each thread, so a stop costs about the same time on any size of cluster."""
         return self._n_tasks(spark) * self.threads * self.commit_every
 
+    def lanes(self, spark: SparkSession) -> list["LiveModel"]:
+        """See `Model`. The tasks are shared out, one to a lane as far as possible."""
+        n_tasks = self._n_tasks(spark)
+        n_lanes = min(n_tasks, MOST_LANES)
+        return [replace(self, partitions=len(range(lane, n_tasks, n_lanes))) for lane in range(n_lanes)]
+
+    def logging_to(self, log: AttemptLog) -> "LiveModel":
+        return replace(self, log=log)
+
     def answer(self, requests: DataFrame, task: Task) -> DataFrame:
         """See `Model`. The answer also has the `request_key`. Only the request ever leaves the JVM."""
         request = F.col("request")
         content = F.struct(task.messages(request).alias("messages"), request.alias("rows"))
-        return (
+        answered = (
             requests.repartition(self._n_tasks(requests.sparkSession), "row_id")
             .withColumn("_key", self._request_key(task))
             .withColumn("answer", self._calls(task)("_key", F.to_json(content)))
             .withColumn("answer", F.col("answer").withField("request_key", F.col("_key")))
-            .drop("request", "_key")
         )
+        if self.log is None:
+            return answered.drop("request", "_key")
+        stored = materialize(answered.withColumn("_n_rows", F.size(request)).drop("request", "_key"), "calls")
+        file_id = F.col("file_id") if "file_id" in stored.columns else F.lit(None).alias("file_id")
+        self.log.add(stored.select("row_id", file_id, F.col("_n_rows").alias("n_rows"), "answer.*"), task)
+        return stored.withColumn("answer", F.col("answer").dropFields("calls")).drop("_n_rows")
 
     def _request_key(self, task: Task) -> Column:
         """The same whenever this row makes this request, and different between rows and between passes."""
@@ -75,16 +97,20 @@ class LiveModel:
     def _calls(self, task: Task) -> Callable[..., Column]:
         connect, retry, threads = self.connect, self.retry, self.threads
         settings = (task.name, task.pass_no, task.temperature, task.max_output_tokens)
-        answer_type = to_arrow_type(StructType.fromDDL(ANSWER_FIELDS))
+        is_logged = self.log is not None
+        fields = f"{ANSWER_FIELDS}, calls array<struct<{CALL_FIELDS}>>" if is_logged else ANSWER_FIELDS
+        answer_type = to_arrow_type(StructType.fromDDL(fields))
 
-        @F.arrow_udf(ANSWER_FIELDS)
+        @F.arrow_udf(fields)
         def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             client = connect()
 
             def answer_one(key: str | None, request: str) -> dict:
                 if key is None:
                     return {"status": "skipped", "attempts": 0}
-                return send(client, Request(key, *settings, **json.loads(request)), retry)
+                calls: list[dict] = []
+                note = calls.append if is_logged else None
+                return {**send(client, Request(key, *settings, **json.loads(request)), retry, note), "calls": calls}
 
             with ThreadPoolExecutor(threads) as pool:
                 each = pool.map if threads > 1 else map

@@ -1,10 +1,12 @@
 """What a job needs from a model."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.inference.attempt_log import AttemptLog
 from pairsmith.tasks import Task
 
 ANSWER_FIELDS = "status string, attempts int, response string, error string, call_id bigint"
@@ -12,9 +14,23 @@ ANSWER_FIELDS = "status string, attempts int, response string, error string, cal
 GIVEN_UP = ("exhausted", "open", "no_call")
 
 
-class Model(Protocol):
+class Answerer(Protocol):
     """Answers a whole table of requests at once, so that it is free to do so by a join or by calls."""
 
+    def answer(self, requests: DataFrame, task: Task) -> DataFrame:
+        """Replace the column `request` by `answer`, keeping every row and every other column.
+
+        `row_id` identifies a request, and `Task` describes its form. An answer has the number of `attempts`,
+        a `response` if it succeeded or else the last `error`, the `call_id` if it comes from a log, and a `status`:
+        'ok', 'bad_request', one of `GIVEN_UP`, 'skipped' for a null request, or 'pending' if the model stopped
+        before it had an answer.
+        """
+        ...
+
+
+class Model(Answerer, Protocol):
+    """An `Answerer` that a job can also journal and log."""
+
     # False for a model that never stops early and whose answers cost nothing to get again.
     needs_journal: bool
     # Names the model. Stored answers are reused only under the same identity.
@@ -24,14 +40,12 @@ class Model(Protocol):
         """How many requests a journal may send before it stores their answers; None for all at once."""
         ...
 
-    def answer(self, requests: DataFrame, task: Task) -> DataFrame:
-        """Replace the column `request` by `answer`, keeping every row and every other column.
+    def lanes(self, spark: SparkSession) -> Sequence["Model"]:
+        """Shares of this model that may answer side by side, and together load the service no more than it does."""
+        ...
 
-        `row_id` identifies a request, and `Task` describes its form. An answer has the number of `attempts`,
-        a `response` if it succeeded or else the last `error`, the `call_id` if it comes from a log, and a `status`:
-        'ok', 'bad_request', one of `GIVEN_UP`, 'skipped' for a null request, or 'pending' if the model stopped
-        before it had an answer.
-        """
+    def logging_to(self, log: AttemptLog) -> "Model":
+        """This model, adding every call that it makes to `log`."""
         ...
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.inference.attempt_log import AttemptLog
 from pairsmith.inference.model import no_answer
 from pairsmith.operators.call_log import closing_calls, is_final, successful_response
 from pairsmith.tasks import MAX_ATTEMPTS, Task
@@ -32,6 +33,13 @@ class ReplayModel:
     def requests_per_commit(self, spark: SparkSession) -> None:
         """One join answers any number of requests, so they are never dealt out in parts."""
 
+    def lanes(self, spark: SparkSession) -> list["ReplayModel"]:
+        return [self]
+
+    def logging_to(self, log: AttemptLog) -> "ReplayModel":
+        """A replay makes no calls, so it adds none."""
+        return self
+
     def _logged(self, task: Task) -> DataFrame:
         """The answer for each `row_id` that has a call."""
         calls = self.calls.filter((F.col("task") == task.name) & F.col("attempt").between(1, self.max_attempts))

@@ -7,14 +7,21 @@ retries, refusals and repairs and always ends the same. Their replies are of no
 import json
 import sys
 from collections import Counter
+from collections.abc import Iterable
+from http import HTTPStatus
 
 from pyspark import cloudpickle
 
-from pairsmith.inference.client import BadRequest, Request
+from pairsmith.inference.client import BadRequest, Request, ServiceError
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _message(texts: Iterable[str]) -> str:
+    content = [{"text": text} for text in texts]
+    return json.dumps({"output": [{"type": "message", "role": "assistant", "content": content}]})
+
+
 class FlakyTranslator:
     """Answers 'EN: ' and the text as it came, unless the service refuses it, is down, or stumbles twice."""
 
@@ -38,8 +45,7 @@ class TaggingInjector:
     """Appends the error type to each translation, unless it refuses or, before any repair, says nothing."""
 
     def __call__(self, request: Request) -> str:
-        content = [{"text": self._rewrite(row, is_repair=request.pass_no is not None)} for row in request.rows]
-        return json.dumps({"output": [{"type": "message", "role": "assistant", "content": content}]})
+        return _message(self._rewrite(row, is_repair=request.pass_no is not None) for row in request.rows)
 
     @staticmethod
     def _rewrite(row: dict[str, str], is_repair: bool) -> str:
@@ -71,3 +77,36 @@ class CountingAnnotator:
         if source % 13 == 0:
             return "unsure"
         return "\t".join(str(1 + (source + place * back) % 5) for place in range(1, 6))
+
+
+class BatchMeasurer:
+    """Appends its batch's total length to each translation, which shows who shared a request. Some stay blank."""
+
+    def __call__(self, request: Request) -> str:
+        texts = [row["mt_de"] for row in request.rows]
+        total = sum(map(len, texts))
+        if total % 7 == 0:
+            raise BadRequest("refused")
+        return _message(" " if place == total % 7 else f"{text}#{total}" for place, text in enumerate(texts, start=1))
+
+
+class UnreliableService:
+    """Echoes the German texts of any task, after or instead of each kind of error. Errors name their attempt."""
+
+    def __init__(self):
+        self._attempts = Counter()
+
+    def __call__(self, request: Request) -> str:
+        self._attempts[request.key] += 1
+        attempt = self._attempts[request.key]
+        length = len(request.rows[0]["src_en" if request.task == "judge" else "mt_de"])
+        if length % 31 == 0:
+            raise ServiceError(f"server_error {attempt}", HTTPStatus.SERVICE_UNAVAILABLE)
+        if length % 5 == 0 and attempt == 1:
+            raise ServiceError(f"rate_limit {attempt}", HTTPStatus.TOO_MANY_REQUESTS)
+        if length % 7 == 0 and attempt <= 2:
+            raise TimeoutError(f"timeout {attempt}")
+        del self._attempts[request.key]
+        if length % 19 == 0:
+            raise BadRequest(f"bad_request {attempt}")
+        return _message(row["mt_de"] for row in request.rows)

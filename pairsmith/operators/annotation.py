@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
-from pairsmith.functions.ratings import rating_columns, response_ratings
+from pairsmith.functions.ratings import rating_columns, reply_fault, reply_ratings
 from pairsmith.functions.responses import response_text
 from pairsmith.functions.text import all_present, is_missing
-from pairsmith.inference.model import Model
+from pairsmith.inference.model import Answerer
 from pairsmith.schemas import RATINGS
 from pairsmith.tasks import BACKTRANSLATE, JUDGE, Task
 
@@ -35,13 +35,13 @@ def judge_requests(rows: DataFrame, prompts: Prompts) -> DataFrame:
     return _rendered(rows, JUDGE.with_instruction(prompts.judge))
 
 
-def ask_per_row(rows: DataFrame, model: Model, task: Task, only: Column | bool = True) -> DataFrame:
+def ask_per_row(rows: DataFrame, model: Answerer, task: Task, only: Column | bool = True) -> DataFrame:
     """Add the `answer` to one request per row. Rows with a null value, or outside `only`, are skipped."""
     return model.answer(rows.withColumn("request", F.when(F.lit(only), task.row_request())), task)
 
 
 def back_translate(
-    rows: DataFrame, model: Model, prompts: Prompts = DEFAULT_PROMPTS, only: Column | bool = True
+    rows: DataFrame, model: Answerer, prompts: Prompts = DEFAULT_PROMPTS, only: Column | bool = True
 ) -> DataFrame:
     """Add `bt_en` ('' unless it succeeded), `bt_call`, and a `status` of 'ok', 'failed' or 'skipped'."""
     answered = ask_per_row(rows, model, BACKTRANSLATE.with_instruction(prompts.backtranslate), only)
@@ -55,25 +55,28 @@ def back_translate(
 
 
 def judge_translations(
-    rows: DataFrame, model: Model, prompts: Prompts = DEFAULT_PROMPTS, only: Column | bool = True
+    rows: DataFrame, model: Answerer, prompts: Prompts = DEFAULT_PROMPTS, only: Column | bool = True
 ) -> DataFrame:
     """Add the ratings, `judge_call`, and a `status` of 'rated', 'unparsed' or 'failed'.
 
-    A reply that cannot be parsed is not asked for again: at temperature 0 it would be the same.
+    A reply that cannot be parsed is not asked for again: at temperature 0 it would be the same. It is kept, with what
+    is wrong with it, in `bad_reply`.
     """
     answered = ask_per_row(rows, model, JUDGE.with_instruction(prompts.judge), only)
-    scores = F.col("_scores")
+    reply, scores, succeeded = F.col("_reply"), F.col("_scores"), F.col("answer.status") == "ok"
     replied = F.when(scores.isNull(), "unparsed").otherwise("rated")
     added = {
         **rating_columns(scores),
-        "status": F.when(F.col("answer.status") == "ok", replied).otherwise("failed"),
+        "status": F.when(succeeded, replied).otherwise("failed"),
+        "bad_reply": F.when(succeeded & scores.isNull(), reply_fault(reply)),
         "judge_call": F.col("answer").dropFields("response"),
     }
-    parsed = answered.withColumn("_scores", response_ratings("answer.response")["scores"])
-    return parsed.withColumns(added).drop("answer", "_scores")
+    read = answered.withColumn("_reply", response_text("answer.response")["text"])
+    parsed = read.withColumn("_scores", reply_ratings(reply)["scores"])
+    return parsed.withColumns(added).drop("answer", "_reply", "_scores")
 
 
-def annotate_dataset(rows: DataFrame, model: Model, prompts: Prompts = DEFAULT_PROMPTS) -> DataFrame:
+def annotate_dataset(rows: DataFrame, model: Answerer, prompts: Prompts = DEFAULT_PROMPTS) -> DataFrame:
     """Back-translate and then judge every row. If either step fails, `bt_en` is '' and the ratings null."""
     translated = back_translate(rows, model, prompts, only=F.isnotnull("src_en"))
     judged = judge_translations(translated, model, prompts, only=F.col("status") == "ok")

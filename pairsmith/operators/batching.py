@@ -59,7 +59,7 @@ def assign_batches(
 
 
 def gather_batches(rows: DataFrame, columns: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """One row per batch: its first `row_id`, its whole rows as `members`, and their `columns` as the `request`."""
+    """One row per batch: its first row's IDs, its whole rows as `members`, and their `columns` as the `request`."""
     member = F.struct(*rows.columns)
     if size == 1:
         batches = rows.select("row_id", F.array(member).alias("members"))
@@ -68,7 +68,8 @@ def gather_batches(rows: DataFrame, columns: Sequence[str], size: int = BATCH_SI
         grouped = assign_batches(rows, size).groupBy("file_id", "batch_no")
         batches = grouped.agg(F.min("row_id").alias("row_id"), in_order.alias("members"))
     request = F.transform("members", lambda row: F.struct(*(row[name].alias(name) for name in columns)))
-    return batches.select("row_id", "members", request.alias("request"))
+    file_id = [F.col("members")[0]["file_id"].alias("file_id")] if "file_id" in rows.columns else []
+    return batches.select("row_id", *file_id, "members", request.alias("request"))
 
 
 def align_outputs(batches: DataFrame, texts: Column, output: str, *carried: str) -> DataFrame:

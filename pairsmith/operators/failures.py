@@ -40,3 +40,8 @@ def annotation_failures(rows: DataFrame) -> DataFrame:
         F.when(reached_judge, rating).otherwise(translation),
         F.lit("unparsed"),
     )
+
+
+def unparsed_replies(rows: DataFrame) -> DataFrame:
+    """The judged rows whose reply gave no ratings: their texts, the `reply`, `reason`, `n_values` and `bad_value`."""
+    return rows.filter(F.col("status") == "unparsed").select("row_id", *JUDGE.shown, "bad_reply.*")

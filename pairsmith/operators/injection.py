@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.functions.responses import assistant_texts
 from pairsmith.functions.text import all_present, is_blank, strip
-from pairsmith.inference.model import Model
+from pairsmith.inference.model import Answerer
 from pairsmith.operators.batching import BATCH_SIZE, align_outputs, assign_batches, gather_batches
 from pairsmith.operators.columns import filter_blank, filter_filled
 from pairsmith.tasks import INJECT, REINJECT, Task
@@ -30,7 +30,7 @@ def injection_batches(rows: DataFrame, rows_per_request: int = BATCH_SIZE) -> Da
 
 def rewrites(
     rows: DataFrame,
-    model: Model,
+    model: Answerer,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     task: Task = INJECT,
@@ -48,7 +48,7 @@ def rewrites(
 
 def inject_errors(
     rows: DataFrame,
-    model: Model,
+    model: Answerer,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     task: Task = INJECT,
@@ -65,7 +65,7 @@ def merge_repairs(rows: DataFrame, retried: DataFrame) -> DataFrame:
 
 def reinject_errors(
     rows: DataFrame,
-    model: Model,
+    model: Answerer,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     pass_no: int = 1,

@@ -46,10 +46,10 @@ def _fit(examples: DataFrame, learner: Estimator, n_features: int) -> list[Trans
         vectors.unpersist()
 
 
-def labelled_examples(rows: DataFrame) -> DataFrame:
+def labelled_examples(rows: DataFrame, label: str = "target_err") -> DataFrame:
     """The rows with a known label and two real texts, with `is_error`."""
-    usable = rows.filter(F.col("target_err").isin(*LABELS) & ~is_blank("src_en") & ~is_blank("mt_de"))
-    return usable.withColumn("is_error", F.col("target_err") != CLEAN_LABEL)
+    usable = rows.filter(F.col(label).isin(*LABELS) & ~is_blank("src_en") & ~is_blank("mt_de"))
+    return usable.withColumn("is_error", F.col(label) != CLEAN_LABEL)
 
 
 def _pair_clues(rows: DataFrame) -> DataFrame:

@@ -1,22 +1,27 @@
 """Jobs that back-translate and rate translations, together or as separate stages.
 
 With a `work` folder, running one of them again after a stop sends only what has no stored answer. After an
-outage, `resend` also sends the requests that were given up. Rows are written in the order of the input.
+outage, `resend` also sends the requests that were given up. With a `call_log` folder, every attempt is added to it.
+
+Rows are written in the order of the input. Replies that gave no ratings are kept beside them, for a person to review.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
+from pairsmith.functions.ratings import REPLY_FAULTS
 from pairsmith.inference import Model
 from pairsmith.operators import annotation
 from pairsmith.operators.columns import cast_text, head_rows
-from pairsmith.operators.failures import annotation_failures
-from pairsmith.plans.job import JobResult, check_output, count_where, failure_report, finish, run_model
+from pairsmith.operators.failures import annotation_failures, unparsed_replies
+from pairsmith.plans.job import JobResult, check_output, failure_report, finish, run_model, with_call_log
 from pairsmith.schemas import JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, RATINGS
-from pairsmith.sources.tables import load_rows, save_stage
+from pairsmith.sources.filesystem import literal_path
+from pairsmith.sources.publishing import published_together
+from pairsmith.sources.tables import load_rows, save_rows, save_stage
 
 
 def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
@@ -24,16 +29,44 @@ def _load_pairs(spark: SparkSession, source: str, limit: int) -> DataFrame:
     return cast_text(head_rows(pairs, limit), JUDGE_INPUT_COLUMNS)
 
 
-def _report(job: str, rows: DataFrame, run: dict[str, int]) -> JobResult:
+def _outcomes() -> dict[str, Column]:
     status = F.col("status")
-    counts = count_where(
-        rows,
-        rows_written=True,
-        failed_rows=status.isin("failed", "skipped"),
-        unparseable_replies=status == "unparsed",
-        unrated_rows=status != "rated",
-    )
-    return finish(job, rows, **counts, failures=failure_report(annotation_failures(rows)), **run)
+    return {
+        "rows_written": F.lit(True),
+        "failed_rows": status.isin("failed", "skipped"),
+        "unparseable_replies": status == "unparsed",
+        "unrated_rows": status != "rated",
+    }
+
+
+def _report(job: str, rows: DataFrame, **facts: object) -> JobResult:
+    return finish(job, rows, **facts, failures=failure_report(annotation_failures(rows)))
+
+
+def unparsed_location(output: str) -> str:
+    """Where the replies that gave no ratings are kept for the judged table at `output`."""
+    return f"{str(output).rstrip('/')}.unparsed.parquet"
+
+
+def read_unparsed(spark: SparkSession, output: str) -> DataFrame:
+    """The `unparsed_replies` of the run that wrote the judged table at `output`."""
+    return spark.read.parquet(literal_path(unparsed_location(output)))
+
+
+def check_judged_output(spark: SparkSession, output: str, *others: str | None) -> None:
+    """`check_output` for both of the places that `save_judged` writes."""
+    for place in (output, unparsed_location(output)):
+        check_output(spark, place, *others)
+
+
+def save_judged(rows: DataFrame, output: str) -> dict:
+    """Publish a judged table together with its unparsed replies, and count the outcomes."""
+    faults = {reason: F.col("bad_reply.reason") == reason for reason in REPLY_FAULTS}
+    with published_together(rows.sparkSession):
+        counts = save_stage(rows, JUDGED_COLUMNS, output, **_outcomes(), **faults)
+        save_rows(unparsed_replies(rows), unparsed_location(output))
+    per_reason = {reason: counts.pop(reason) for reason in REPLY_FAULTS}
+    return {**counts, "unparseable_per_reason": per_reason}
 
 
 def annotate(
@@ -45,13 +78,13 @@ def annotate(
     prompts: Prompts = DEFAULT_PROMPTS,
     limit: int = 0,
     resend: bool = False,
+    call_log: str | None = None,
 ) -> JobResult:
     """Back-translate and rate the first `limit` rows, or all for 0, of headerless source/German/label files."""
-    check_output(spark, output, source, work)
+    check_judged_output(spark, output, source, work, call_log)
     stage = partial(annotation.annotate_dataset, _load_pairs(spark, source, limit), prompts=prompts)
-    rows, run = run_model(spark, model, work, stage, resend)
-    save_stage(rows, JUDGED_COLUMNS, output)
-    return _report("annotate", rows, run)
+    rows, run = run_model(spark, with_call_log(spark, model, call_log), work, stage, resend)
+    return _report("annotate", rows, **save_judged(rows, output), **run)
 
 
 def back_translate(
@@ -63,14 +96,14 @@ def back_translate(
     prompts: Prompts = DEFAULT_PROMPTS,
     limit: int = 0,
     resend: bool = False,
+    call_log: str | None = None,
 ) -> JobResult:
     """Back-translate only. The output is a judged table without ratings, ready for `judge`."""
-    check_output(spark, output, source, work)
+    check_output(spark, output, source, work, call_log)
     unrated = _load_pairs(spark, source, limit).withColumns({name: F.lit(None).cast("int") for name in RATINGS})
     stage = partial(annotation.back_translate, unrated, prompts=prompts)
-    rows, run = run_model(spark, model, work, stage, resend)
-    save_stage(rows, JUDGED_COLUMNS, output)
-    return _report("back_translate", rows, run)
+    rows, run = run_model(spark, with_call_log(spark, model, call_log), work, stage, resend)
+    return _report("back_translate", rows, **save_stage(rows, JUDGED_COLUMNS, output, **_outcomes()), **run)
 
 
 def judge(
@@ -81,17 +114,17 @@ def judge(
     work: str | None = None,
     prompts: Prompts = DEFAULT_PROMPTS,
     resend: bool = False,
+    call_log: str | None = None,
 ) -> JobResult:
     """Rate the rows of a judged table that have a back-translation but no ratings.
 
     The output is the whole table, its other rows unchanged. The result has just the rows that were sent.
     """
-    check_output(spark, output, source, work)
+    check_judged_output(spark, output, source, work, call_log)
     table = load_rows(spark, source, JUDGED_COLUMNS)
     waiting = table.filter(annotation.awaits_ratings())
     stage = partial(annotation.judge_translations, waiting, prompts=prompts)
-    rows, run = run_model(spark, model, work, stage, resend)
+    rows, run = run_model(spark, with_call_log(spark, model, call_log), work, stage, resend)
     others = table.filter(~annotation.awaits_ratings())
-    rated = rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes))
-    save_stage(others.union(rated), JUDGED_COLUMNS, output)
-    return _report("judge", rows, run)
+    rated = rows.select(*(F.col(name).cast(kind) for name, kind in others.dtypes), "status", "bad_reply")
+    return _report("judge", rows, **save_judged(rated.unionByName(others, allowMissingColumns=True), output), **run)

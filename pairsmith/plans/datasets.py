@@ -11,7 +11,7 @@ from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.blocking import assign_splits, block_ids
 from pairsmith.operators.columns import order_by_group
 from pairsmith.plans.injection import two_passes
-from pairsmith.plans.job import JobResult, check_output, finish, label_report, save_dataset
+from pairsmith.plans.job import JobResult, check_output, finish, label_report, save_dataset, with_call_log
 from pairsmith.schemas import PAIR_COLUMNS
 from pairsmith.sources.publishing import published_together
 from pairsmith.sources.scratch import materialize
@@ -106,16 +106,17 @@ def build_train_set(
     work: str,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
+    call_log: str | None = None,
 ) -> JobResult:
     """Run the whole build: inject errors, repair blanks, add the clean rows and block evaluation IDs.
 
     All inputs are checked before the model is called. A restart skips the stages stored in `work`.
     """
-    check_output(spark, output, source, clean, blocklist, work)
+    check_output(spark, output, source, clean, blocklist, work, call_log)
     ids = read_id_list(spark, blocklist)
     pairs, clean_pairs = load_rows(spark, source, PAIR_COLUMNS), open_input(spark, clean, PAIR_COLUMNS)
     store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
-    repaired, counts = two_passes(store, pairs, model, prompts, rows_per_request)
+    repaired, counts = two_passes(store, pairs, with_call_log(spark, model, call_log), prompts, rows_per_request)
     repaired = order_by_group(repaired, F.col("passes") != 1)
     rows = materialize(block_ids(_assembled_in_order(repaired, clean_pairs.rows), ids), "unblocked")
     n_clean, written = clean_pairs.count_rows(), save_dataset(rows, output)

@@ -1,4 +1,8 @@
-"""Jobs that inject errors and repair blank injections."""
+"""Jobs that inject errors and repair blank injections.
+
+A batch holds consecutive rows of one file, and the part files that a job wrote count as one. So the jobs can hand over
+through TSV as well as through Parquet. With a `call_log` folder, every attempt of the model is added to it.
+"""
 
 from functools import partial, reduce
 from itertools import count
@@ -29,10 +33,11 @@ from pairsmith.plans.job import (
     label_report,
     run_model,
     stored_model_stage,
+    with_call_log,
 )
-from pairsmith.schemas import INJECTED_COLUMNS, PAIR_COLUMNS, TABLES
+from pairsmith.schemas import INJECTED_COLUMNS, PAIR_COLUMNS, ROW_ORDER, TABLES
 from pairsmith.sources.store import KeyedTable, Store, settings_digest
-from pairsmith.sources.tables import load_rows, save_stage
+from pairsmith.sources.tables import load_rows, open_input, save_stage
 from pairsmith.tasks import REINJECT
 
 
@@ -45,20 +50,22 @@ def inject(
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     resend: bool = False,
+    as_one_file: bool = False,
+    call_log: str | None = None,
 ) -> JobResult:
     """Have the model rewrite each translation with its requested error type.
 
     With a `work` folder, running again after a stop sends only the batches that have no stored answer,
-    and with `resend` also those that were given up.
+    and with `resend` also those that were given up. With `as_one_file`, batches run on from file to file, so that it
+    does not matter how the dataset is cut.
     """
-    check_output(spark, output, source, work)
-    pairs = load_rows(spark, source, PAIR_COLUMNS)
+    check_output(spark, output, source, work, call_log)
+    pairs, count_loaded = open_input(spark, source, PAIR_COLUMNS, as_one_file=as_one_file)
     stage = partial(inject_errors, pairs, prompts=prompts, rows_per_request=rows_per_request)
-    rows, run = run_model(spark, model, work, stage, resend)
-    save_stage(rows, INJECTED_COLUMNS, output)
-    counts = count_where(rows, rows_written=True, failed_rows=is_blank(INJECTED))
+    rows, run = run_model(spark, with_call_log(spark, model, call_log), work, stage, resend)
+    counts = save_stage(rows, INJECTED_COLUMNS, output, rows_written=True, failed_rows=is_blank(INJECTED))
     failures = failure_report(injection_failures(rows))
-    return finish("inject", rows, rows_loaded=pairs.count(), **counts, failures=failures, **run)
+    return finish("inject", rows, rows_loaded=count_loaded(), **counts, failures=failures, **run)
 
 
 def reinject(
@@ -71,21 +78,23 @@ def reinject(
     rows_per_request: int = BATCH_SIZE,
     pass_no: int = 1,
     resend: bool = False,
+    as_one_file: bool = False,
+    call_log: str | None = None,
 ) -> JobResult:
     """Send the rows whose injection is blank through the model once more, and keep the others as they are.
 
     The rows that were filled are written first, and then the others. Give each further pass the next `pass_no`,
-    or the service may take its requests for repeats.
+    or the service may take its requests for repeats. The other options are those of `inject`.
     """
-    check_output(spark, output, source, work)
-    injected = order_by_group(load_rows(spark, source, INJECTED_COLUMNS), is_blank(INJECTED))
+    check_output(spark, output, source, work, call_log)
+    loaded, count_loaded = open_input(spark, source, INJECTED_COLUMNS, as_one_file=as_one_file)
+    injected = order_by_group(loaded, is_blank(INJECTED))
     stage = partial(reinject_errors, injected, prompts=prompts, rows_per_request=rows_per_request, pass_no=pass_no)
-    rows, run = run_model(spark, model, work, stage, resend)
-    save_stage(rows, INJECTED_COLUMNS, output)
-    found = count_where(injected, rows_loaded=True, blank_rows_found=is_blank(INJECTED))
-    counts = count_where(rows, rows_written=True, failed_rows=is_blank(INJECTED))
+    rows, run = run_model(spark, with_call_log(spark, model, call_log), work, stage, resend)
+    kinds = {"blank_rows_found": F.col(ROW_ORDER)[0] == 1, "rows_written": True, "failed_rows": is_blank(INJECTED)}
+    counts = save_stage(rows, INJECTED_COLUMNS, output, **kinds)
     failures = failure_report(injection_failures(rows, REINJECT))
-    return finish("reinject", rows, **found, **counts, failures=failures, **run)
+    return finish("reinject", rows, rows_loaded=count_loaded(), **counts, failures=failures, **run)
 
 
 def two_passes(
@@ -113,9 +122,11 @@ def inject_and_repair(
     work: str,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = 1,
+    call_log: str | None = None,
 ) -> JobResult:
     """Inject with one row per request, so that no reply can be misaligned, and repair the blanks once."""
-    check_output(spark, output, source, work)
+    check_output(spark, output, source, work, call_log)
+    model = with_call_log(spark, model, call_log)
     pairs = load_rows(spark, source, PAIR_COLUMNS)
     store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     rows, counts = two_passes(store, pairs, model, prompts, rows_per_request)
@@ -131,13 +142,15 @@ def repair_until_filled(
     work: str,
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
+    call_log: str | None = None,
 ) -> JobResult:
     """Repeat the repair pass until one fills no row, and note for each row its `filled_in_pass`.
 
     A pass reads only what the pass before it stored, so the work shrinks with the blanks, and a restart
     goes on after the last finished pass.
     """
-    check_output(spark, output, source, work)
+    check_output(spark, output, source, work, call_log)
+    model = with_call_log(spark, model, call_log)
     injected = load_rows(spark, source, INJECTED_COLUMNS)
     store = Store(spark, work).tie_to(source, model.identity, prompts, rows_per_request)
     blanks = filter_blank(injected, INJECTED).withColumn(INJECTED, F.lit(""))
@@ -179,13 +192,14 @@ def repair_table(
     prompts: Prompts = DEFAULT_PROMPTS,
     rows_per_request: int = BATCH_SIZE,
     pass_no: int = 1,
+    call_log: str | None = None,
 ) -> JobResult:
     """Run a repair pass on the stored table at `location`, writing only the rows that it repaired.
 
     The table starts as `source`. Its rows come back with a `merge_state` of 'updated', 'still_blank' or
     'kept'. Running the same pass with the same model again sends nothing and changes nothing.
     """
-    table = injected_table(spark, location)
+    table, model = injected_table(spark, location), with_call_log(spark, model, call_log)
     table.create(load_rows(spark, source, INJECTED_COLUMNS).withColumn("repaired", F.lit(False)))
     table.store.tie_to(source)
     blanks = filter_blank(table.read(), INJECTED)

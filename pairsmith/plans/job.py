@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.inference import JournaledModel, Model
+from pairsmith.inference import AttemptLog, JournaledModel, Model
+from pairsmith.inference.model import Answerer
 from pairsmith.operators.audit import LABEL, label_distribution
 from pairsmith.operators.failures import FAILURE_KIND
 from pairsmith.schemas import LABELS, PAIR_COLUMNS
@@ -19,7 +20,7 @@ from pairsmith.sources.scratch import materialize, scratch_path
 from pairsmith.sources.store import Store
 from pairsmith.sources.tables import save_stage
 
-ModelStage = Callable[[Model], DataFrame]
+ModelStage = Callable[[Answerer], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,11 @@ def check_output(spark: SparkSession, output: str, *others: str | None) -> None:
     check_replaceable(spark, output)
 
 
+def with_call_log(spark: SparkSession, model: Model, call_log: str | None) -> Model:
+    """The model, adding every attempt that it makes to the folder `call_log`, if one is given."""
+    return model if call_log is None else model.logging_to(AttemptLog(spark, call_log))
+
+
 def _ask(
     spark: SparkSession, model: Model, work: str | None, stage: ModelStage, resend: bool = False
 ) -> tuple[DataFrame, dict]:
@@ -109,9 +115,9 @@ def _ask(
         return stage(model), {}
     journal = JournaledModel(model, Store(spark, work or scratch_path(spark, "journal")), resend)
     rows = stage(journal)
-    if journal.requests_pending:
-        raise RunStopped(f"Run {journal.run_no} stopped with {journal.requests_pending} requests unanswered")
-    sent = {"requests_sent": journal.requests_sent, "requests_resent": journal.requests_resent}
+    if n_pending := journal.counts["pending"]:
+        raise RunStopped(f"Run {journal.run_no} stopped with {n_pending} requests unanswered")
+    sent = {"requests_sent": journal.counts["sent"], "requests_resent": journal.counts["resent"]}
     return rows, {"run_no": journal.run_no, **sent}
 
 

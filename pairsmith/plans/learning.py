@@ -1,19 +1,22 @@
-"""Jobs that train a learner, save it, and measure it on rows that it has not seen."""
+"""Jobs that train a learner, save it, and measure it, or any other detector, on rows that it has not seen."""
 
 from collections.abc import Callable
+from os import PathLike
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.functions.clues import surface_mismatch
 from pairsmith.operators import learning
 from pairsmith.operators.blocking import block_ids, keep_ids
-from pairsmith.plans.job import JobResult, count_where, finish, label_report
-from pairsmith.schemas import PAIR_COLUMNS, RATINGS
+from pairsmith.operators.detection import Detector, detection_scores, flag_errors
+from pairsmith.plans.job import JobResult, check_output, count_where, finish, label_report
+from pairsmith.schemas import JUDGED_COLUMNS, PAIR_COLUMNS, RATINGS
 from pairsmith.sources.filesystem import Location
 from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tables import load_rated_rows, load_rows, read_id_list
+from pairsmith.sources.tables import load_rated_rows, load_rows, open_input, read_id_list, save_rows
 
 
 def _train(fit: Callable[[DataFrame], PipelineModel], examples: DataFrame, model_output: str) -> PipelineModel:
@@ -68,3 +71,21 @@ def train_ratings(spark: SparkSession, dataset: str, model_output: str) -> JobRe
     squared_error = F.when(F.col("row_use") == "test", (F.col("estimate") - F.col("score")) ** 2)
     errors = rows.agg(*(F.avg(F.when(F.col("rating") == name, squared_error)).alias(name) for name in RATINGS))
     return finish("train_ratings", rows, mean_squared_test_error=errors.first().asDict())
+
+
+def score_detector(spark: SparkSession, dataset: str, output: str, detector: Detector | str | None = None) -> JobResult:
+    """Measure an error detector on a judged dataset: overall, per label, and per level of each rating.
+
+    The detector is the location of a model from train-detector or, from Python, any function of the two text columns.
+    Without one, a baseline rule on numbers and negation is measured. Rows with a blank text or an unknown label are
+    left out.
+    """
+    check_output(spark, output, dataset)
+    judged, count_loaded = open_input(spark, dataset, [name for name in JUDGED_COLUMNS if name != "bt_en"])
+    if isinstance(detector, str | PathLike):
+        detector = PipelineModel.load(str(detector))
+    flagged = flag_errors(learning.labelled_examples(judged, "label"), detector or surface_mismatch)
+    rows = materialize(detection_scores(flagged).orderBy("dimension", "level"), "detector-scores")
+    save_rows(rows, output)
+    n_scored = rows.filter("dimension = 'all'").agg(F.zeroifnull(F.sum(F.expr("tp + fn + fp + tn")))).first()[0]
+    return finish("score_detector", rows, rows_scored=n_scored, rows_left_out=count_loaded() - n_scored)

@@ -11,9 +11,10 @@ from pairsmith.operators.annotation import annotate_dataset
 from pairsmith.operators.batching import BATCH_SIZE
 from pairsmith.operators.failures import annotation_failures, injection_failures
 from pairsmith.operators.injection import inject_errors
+from pairsmith.plans.annotation import check_judged_output, save_judged
 from pairsmith.plans.datasets import assemble, block, save_splits, saved_splits, split_dataset
 from pairsmith.plans.injection import inject, reinject
-from pairsmith.plans.job import JobResult, check_output, count_where, failure_report, finish, label_report, run_model
+from pairsmith.plans.job import JobResult, check_output, failure_report, finish, label_report, run_model
 from pairsmith.schemas import INJECTED_COLUMNS, JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, PAIR_COLUMNS
 from pairsmith.sources.filesystem import literal_path
 from pairsmith.sources.publishing import published_together
@@ -82,19 +83,19 @@ def build_release(
     leaves an earlier release whole. The rows that come back are read from the released files.
     """
     train, held_out, judged = (f"{folder}/{part}" for part in ("train", "eval", "judged"))
-    for output in (train, held_out, judged):
-        check_output(spark, output, injected, clean, blocklist, work)
+    for check, output in ((check_output, train), (check_output, held_out), (check_judged_output, judged)):
+        check(spark, output, injected, clean, blocklist, work)
     dataset = split_dataset(spark, injected, clean, blocklist)
     annotated, run = run_model(spark, model, work, partial(annotate_dataset, _pairs_to_rate(dataset), prompts=prompts))
     with published_together(spark):
         save_splits(dataset, train, held_out)
-        save_stage(annotated, JUDGED_COLUMNS, judged)
+        outcomes = save_judged(annotated, judged)
     parts = [
         saved_splits(dataset, train, held_out).withColumnsRenamed({"split": "part", "target_err": "label"}),
         saved_rows(annotated.select(*JUDGED_COLUMNS), judged).withColumn("part", F.lit("judged")),
     ]
-    rows, status = _unite(parts).select("part", "rid", *JUDGED_COLUMNS), F.col("status")
-    counts = count_where(annotated, failed_rows=status == "failed", unparseable_replies=status == "unparsed")
+    rows = _unite(parts).select("part", "rid", *JUDGED_COLUMNS)
+    counts = {name: outcomes[name] for name in ("failed_rows", "unparseable_replies", "unparseable_per_reason")}
     labels = label_report(rows, "label", by=("part",))
     return finish("build_release", rows, rows_per_part_and_label=labels, **counts, **run)
 

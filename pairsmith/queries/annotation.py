@@ -34,19 +34,41 @@ def _replay(spark: SparkSession, folder: str, until: datetime | None = None) ->
     return ReplayModel(read_table(spark, folder, "model_calls"), until)
 
 
+def _judged_path(spark: SparkSession) -> str:
+    """Within a scratch folder, which then also holds what is stored beside the table."""
+    return f"{scratch_path(spark, 'annotation')}/judged"
+
+
 def annotate_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Every row with its back-translation and its five ratings."""
-    source, output = table_path(folder, "judge_pairs"), scratch_path(spark, "judged")
+    source, output = table_path(folder, "judge_pairs"), _judged_path(spark)
     return jobs.annotate(spark, source, output, _replay(spark, folder)).rows.select("row_id", *JUDGED_COLUMNS)
 
 
 ANNOTATE_DATASET_SQL = f"SELECT row_id, src_en, mt_de, bt_en, label, {RATINGS_FROM_SCORES} FROM {_ANNOTATED}"
 
 
+def unparsed_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The judge's replies that gave no ratings, with the reason, as an annotation run stores them for review."""
+    output = _judged_path(spark)
+    jobs.annotate(spark, table_path(folder, "judge_pairs"), output, _replay(spark, folder))
+    return jobs.read_unparsed(spark, output)
+
+
+UNPARSED_REPLIES_SQL = f"""
+    SELECT row_id, src_en, mt_de, b.reply AS bt_en, j.reply, j.verdict AS reason,
+           if(j.verdict = 'empty', 0, len(j.tokens))::INT AS n_values,
+           CASE j.verdict WHEN 'not_integer' THEN [t FOR t IN j.tokens IF t NOT SIMILAR TO '[+-]?[0-9]+'][1]
+                WHEN 'out_of_range' THEN [t FOR t IN j.tokens IF coalesce(try_cast(t AS INT), 0) NOT BETWEEN 1 AND 5][1]
+           END AS bad_value
+    FROM judge_pairs JOIN {deciding("backtranslate")} b USING (row_id) JOIN {deciding("judge")} j USING (row_id)
+    WHERE src_en IS NOT NULL AND mt_de IS NOT NULL AND b.outcome = 'ok' AND j.outcome = 'ok' AND j.verdict <> 'ok'"""
+
+
 def resume_annotation(spark: SparkSession, folder: str, stop: datetime = FIRST_RUN_STOP) -> DataFrame:
     """Annotation that is stopped at `stop` and started again, with the step at which each row was taken up."""
     source = table_path(folder, "judge_pairs")
-    output, work = scratch_path(spark, "judged"), scratch_path(spark, "work")
+    output, work = _judged_path(spark), scratch_path(spark, "work")
     with suppress(RunStopped):
         jobs.annotate(spark, source, output, _replay(spark, folder, stop), work)
     restarted = jobs.annotate(spark, source, output, _replay(spark, folder), work)
@@ -71,7 +93,7 @@ RESUME_ANNOTATION_SQL = f"""
 def recover_annotation(spark: SparkSession, folder: str) -> DataFrame:
     """Annotation, and then a run that gives the requests which were given up another six attempts."""
     source, calls = table_path(folder, "judge_pairs"), read_table(spark, folder, "model_calls")
-    output, work = scratch_path(spark, "judged"), scratch_path(spark, "work")
+    output, work = _judged_path(spark), scratch_path(spark, "work")
     jobs.annotate(spark, source, output, ReplayModel(calls), work)
     again = jobs.annotate(spark, source, output, ReplayModel(calls, max_attempts=2 * MAX_ATTEMPTS), work, resend=True)
     translated, judged = (F.col(f"{step}_call.run_no").eqNullSafe(again.report["run_no"]) for step in ("bt", "judge"))
@@ -107,7 +129,7 @@ BACK_TRANSLATE_SQL = f"""
 
 def judge_translations(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings for the rows that have a back-translation but were not rated yet."""
-    source, output = table_path(folder, "rated_pairs"), scratch_path(spark, "judged")
+    source, output = table_path(folder, "rated_pairs"), _judged_path(spark)
     return jobs.judge(spark, source, output, _replay(spark, folder)).rows.select("row_id", "status", *RATINGS)
 
 

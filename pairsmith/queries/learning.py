@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairsmith.functions.clues import surface_mismatch
 from pairsmith.plans import learning
+from pairsmith.queries.sql_parts import blank
+from pairsmith.schemas import LABELS, RATINGS
 from pairsmith.sources.scratch import scratch_path
 from pairsmith.sources.tables import table_path
 
@@ -24,3 +27,28 @@ def learn_error_types(spark: SparkSession, folder: str) -> DataFrame:
 def learn_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each rating for each judged row, including those that the judge failed on."""
     return learning.train_ratings(spark, table_path(folder, "rated_pairs"), scratch_path(spark, "rater")).rows
+
+
+def score_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a rule on numbers and negation finds the rated rows' errors: overall, per label and per rating level."""
+    output = scratch_path(spark, "detector-scores")
+    return learning.score_detector(spark, table_path(folder, "rated_pairs"), output, surface_mismatch).rows
+
+
+_RATING_LEVELS = ", ".join(f"if({name} BETWEEN 1 AND 5, {name}::VARCHAR, 'unrated') AS {name}" for name in RATINGS)
+SCORE_DETECTOR_SQL = f"""
+    WITH flags AS (
+        SELECT '' AS "all", label, {_RATING_LEVELS}, label <> 'NOT' AS is_error,
+               list_sort(list_distinct(regexp_extract_all(src_en, '[0-9]+')))
+                   <> list_sort(list_distinct(regexp_extract_all(mt_de, '[0-9]+')))
+               OR contains(src_en, ' not ') <> contains(mt_de, ' nicht ') AS flagged
+        FROM rated_pairs WHERE label IN {LABELS} AND NOT {blank("src_en")} AND NOT {blank("mt_de")}
+    ), counts AS (
+        SELECT dimension, level, count(*) FILTER (is_error AND flagged) AS tp,
+               count(*) FILTER (is_error AND NOT flagged) AS fn, count(*) FILTER (flagged AND NOT is_error) AS fp,
+               count(*) FILTER (NOT is_error AND NOT flagged) AS tn
+        FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE (is_error, flagged)) INTO NAME dimension VALUE level) GROUP BY ALL
+    )
+    SELECT *, tp / nullif(tp + fn, 0) AS recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1,
+           (tp * tn - fp * fn) / nullif(sqrt((tp + fp)::DOUBLE * (tp + fn) * (tn + fp) * (tn + fn)), 0) AS mcc
+    FROM counts"""

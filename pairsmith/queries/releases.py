@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
-from pairsmith.inference import LiveModel, ReplayModel
+from pairsmith.inference import AttemptLog, LiveModel, ReplayModel
 from pairsmith.inference.client import IMMEDIATE_RETRIES
-from pairsmith.inference.stand_ins import CountingAnnotator
-from pairsmith.plans import releases
+from pairsmith.inference.stand_ins import CountingAnnotator, UnreliableService
+from pairsmith.plans import annotation, injection, releases
 from pairsmith.queries.datasets import PUBLISH_SPLITS_SQL
 from pairsmith.queries.sql_parts import CALLS, IS_LISTED, RATINGS_FROM_SCORES, batched, rewritten, stripped
 from pairsmith.schemas import INJECTED_COLUMNS
@@ -92,3 +92,32 @@ FAILURE_REASONS_SQL = f"""
            END AS reason,
            call_id, if(call_id IS NULL, NULL, nullif(coalesce(outcome, 'unknown'), 'ok')) AS last_error
     FROM requests r LEFT JOIN closing c ON c.task = r.task AND c.row_id = first_id WHERE reason IS NOT NULL"""
+
+
+def log_model_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """A rehearsal of injection and annotation against a stand-in that often fails: every attempt, as they log it."""
+    model, run = LiveModel(UnreliableService, IMMEDIATE_RETRIES, needs_journal=False), scratch_path(spark, "logged-run")
+    log = AttemptLog(spark, f"{run}/calls")
+    injection.inject(spark, table_path(folder, "error_pairs"), f"{run}/injected", model, call_log=log.location)
+    annotation.annotate(spark, table_path(folder, "judge_pairs"), f"{run}/judged", model, call_log=log.location)
+    calls = log.added_calls()
+    return calls.select("task", "row_id", "attempt", "file_id", "n_rows", "outcome", "error", "call_id", "request_key")
+
+
+# All columns of `log_model_attempts` but the two that only identify a call and its request.
+LOGGED_ATTEMPTS_SQL = f"""
+    WITH pairs AS (FROM judge_pairs WHERE src_en IS NOT NULL AND mt_de IS NOT NULL), requests AS (
+        SELECT 'inject' AS task, row_id, file_id, batch_size::INT AS n_rows, length(mt_de) AS n
+        FROM {batched("error_pairs")} WHERE slot = 0
+        UNION ALL SELECT 'backtranslate', row_id, file_id, 1, length(mt_de) FROM pairs
+        UNION ALL SELECT 'judge', row_id, file_id, 1, length(src_en) FROM pairs
+        WHERE length(mt_de) % 31 <> 0 AND length(mt_de) % 19 <> 0
+    )
+    SELECT task, row_id, attempt::INT AS attempt, file_id, n_rows,
+           CASE WHEN n % 31 = 0 THEN 'server_error' WHEN n % 5 = 0 AND attempt = 1 THEN 'rate_limit'
+                WHEN n % 7 = 0 AND attempt <= 2 THEN 'timeout' WHEN n % 19 = 0 THEN 'bad_request' ELSE 'ok'
+           END AS outcome,
+           nullif(outcome, 'ok') || ' ' || attempt AS error
+    FROM (SELECT *, unnest(generate_series(1, CASE WHEN n % 31 = 0 THEN 6 WHEN n % 7 = 0 THEN 3
+                                                   WHEN n % 5 = 0 THEN 2 ELSE 1 END)) AS attempt
+          FROM requests)"""

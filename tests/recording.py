@@ -49,6 +49,9 @@ class CrashingModel:
         self.needs_journal, self.requests_per_commit = model.needs_journal, model.requests_per_commit
         self.identity = model.identity
 
+    def lanes(self, spark):
+        return [self]
+
     def answer(self, requests, task):
         self._left -= 1
         if not self._left:
