@@ -17,7 +17,7 @@ class AttemptLog:
     """A folder of Parquet files with the columns of `model_calls` and the `error` message, which is only added to.
 
     The call-log reports, the streams and `ReplayModel` read it as it is. One process adds to it at a time. Attempts
-    are logged when their answers are stored, so those of a task that was lost before then are known only to the service.
+    are logged when their answers are stored, so only the service knows those of a task that was lost before.
     """
 
     def __init__(self, spark: SparkSession, location: str):

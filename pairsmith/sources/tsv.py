@@ -105,8 +105,9 @@ def cells(records: DataFrame) -> TsvContent:
 
 
 def _read(
-    spark: SparkSession, source: TsvSource, names: Sequence[str] | None, columns: Sequence[str], na_values: Sequence[str]
+    spark: SparkSession, source: TsvSource, columns: Sequence[str], na_values: Sequence[str], headed: bool
 ) -> TsvContent:
+    names = None if headed else columns
     if isinstance(source, DataFrame):
         return bind_columns(split_texts(source, names), columns, na_values)
     files = TsvFiles(InputFiles(spark, source), names)
@@ -121,14 +122,14 @@ def read_tsv(
 
     Every file is either read whole or rejected, also one that cannot be opened. The rows are a scan of the files.
     """
-    return _read(spark, source, None, columns, na_values)
+    return _read(spark, source, columns, na_values, headed=True)
 
 
 def read_tsv_headerless(
     spark: SparkSession, source: TsvSource, names: Sequence[str], na_values: Sequence[str] = ()
 ) -> TsvContent:
     """Like `read_tsv`, for files without a header, whose fields are named by position."""
-    return _read(spark, source, names, names, na_values)
+    return _read(spark, source, names, na_values, headed=False)
 
 
 def type_ratings(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tests.helpers import bag, write_text_tsv, written_tsv
 
 def test_a_callers_detector_on_a_judged_file(spark, tmp_path):
     cases = [("hit", "NUM", "2"), ("hit", "NUM", "2.0"), ("miss", "SEN", "7"), ("unsure", "SEN", "")]
-    cases += [("hit", "NOT", "2"), ("miss", "NOT", "2"), ("miss", "NOT", "2"), ("hit", "num", "2"), ("\xa0", "NUM", "2")]
+    cases += [("hit", "NOT", "2"), ("miss", "NOT", "2"), ("miss", "NOT", "2")]
+    cases += [("hit", "num", "2"), ("\xa0", "NUM", "2")]
     records = [("en", text, "", label, "1", severity, "1", "1", "1") for text, label, severity in cases]
 
     @F.pandas_udf("boolean")

@@ -106,7 +106,8 @@ def test_many_damaged_long_files_cost_no_further_pass(spark, tmp_path):
 
 
 def test_the_manifest_counts_and_numbers_the_records(spark, tmp_path):
-    texts = {"a b.tsv": "v\n1\n2", "a!.tsv": "v\n3", "part-00000": "v\n4\n\n5\n", "part-00001": "v", "part-00002": "v\n6"}
+    texts = {"a b.tsv": "v\n1\n2", "a!.tsv": "v\n3"}
+    texts |= {"part-00000": "v\n4\n\n5\n", "part-00001": "v", "part-00002": "v\n6"}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     manifest = TsvFiles(InputFiles(spark, tmp_path)).manifest.orderBy("file_id")
