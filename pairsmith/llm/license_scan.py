@@ -8,6 +8,7 @@ close relatives apart and shows exactly what was changed.
 import re
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pairsmith.llm.frames import decodable_text, id_and_text
 from pairsmith.llm.license_templates import CUES, EQUIVALENTS, TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-# Matching runs that lie further apart than this belong to different passages.
-_LONGEST_INSERTION = 12
+# Of two readings that the tolerance allows, one more word of the template outweighs this many added ones.
+_ADDED_PER_AGREEING = 4
 # A template goes on to the comparison of words if it saves this share of what it saves on its own text.
 _WINNING_SAVING = 0.2
 
@@ -87,18 +88,20 @@ class _Wording:
         self.size = _measurer(own)
         self.full_saving = plain_size(own) - self.size(own)
 
-    def align(self, block: SequenceMatcher, bytes_saved: int) -> _Match | None:
-        """The differences within the passage of a block that holds the longest run of the template's words."""
+    def align(self, block: SequenceMatcher, bytes_saved: int, allowed: float) -> _Match | None:
+        """The passage around the longest run of the template's words, if it lacks and adds at most `allowed` each."""
         block.set_seq1(self.words)
         words, runs = block.b, block.get_matching_blocks()[:-1]
-        if not runs:
+        longest = max(range(len(runs)), key=lambda number: runs[number].size, default=0)
+        agreeing, readings = [0, *accumulate(run.size for run in runs)], []
+        for first, last in product(range(longest + 1), range(longest, len(runs))):
+            n_agreeing = agreeing[last + 1] - agreeing[first]
+            n_added = runs[last].b + runs[last].size - runs[first].b - n_agreeing
+            if max(len(self.words) - n_agreeing, n_added) <= allowed:
+                readings.append((_ADDED_PER_AGREEING * n_agreeing - n_added, first, last))
+        if not readings:
             return None
-        first = last = max(range(len(runs)), key=lambda number: runs[number].size)
-        gaps = [after.b - before.b - before.size for before, after in zip(runs, runs[1:])]
-        while first and gaps[first - 1] <= _LONGEST_INSERTION:
-            first -= 1
-        while last < len(gaps) and gaps[last] <= _LONGEST_INSERTION:
-            last += 1
+        _, first, last = max(readings)
         missing, added, done, end = [], [], 0, runs[first].b
         for run in runs[first : last + 1]:
             missing += self.words[done : run.a]
@@ -137,8 +140,7 @@ class _Scanner:
             if saved < _WINNING_SAVING * wording.full_saving:
                 break
             allowed = self._tolerance * max(len(wording.words) - self._exact_words, 0)
-            match = wording.align(matcher, saved)
-            if match and max(len(match.missing_words), len(match.added_words)) <= allowed:
+            if match := wording.align(matcher, saved, allowed):
                 confirmed.append(match)
         return max(confirmed, key=_Match.merit, default=None)
 
@@ -184,8 +186,9 @@ def scan_licenses(
     exact. Of overlapping matches the one that agrees in most words wins, then the one that ranks first by
     compression. The whole text is searched for `cues`, and there is no shuffle.
 
-    Null and empty texts, like all without a notice, give no row. Repeated rows each give their findings, and
-    `doc_id` is only carried and may be null. Other columns are left out, and no rows give no rows.
+    Null and empty texts, like all without a notice, give no row. A text of any length takes time in proportion to
+    it. Repeated rows each give their findings, and `doc_id` is only carried and may be null. Other columns are left
+    out, and no rows give no rows.
     """
     cue_pattern = "|".join(r"\W+".join(map(re.escape, cue.split())) for cue in cues)
     if not templates or not cues:

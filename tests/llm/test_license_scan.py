@@ -1,13 +1,16 @@
 """License notices within other text. The altered notices are made up for the tests."""
 
+import random
+import re
 import textwrap
 
 import pytest
 
 from pairsmith.llm.license_scan import scan_licenses
 from pairsmith.llm.license_templates import TEMPLATES, Template
+from pairsmith.llm.queries import license_notices
 from tests.helpers import bag
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import corpus_folder, documents, huge_text, odd_rows, prose
 
 MIT_GRANT = next(text for _, text in TEMPLATES if text.startswith("Permission is hereby"))
 
@@ -49,3 +52,36 @@ def test_own_templates_and_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="House"):
         scan_licenses(docs, own)
+
+
+@pytest.mark.parametrize(("tolerance", "allowed"), [(0.25, 18), (0.4, 30)])
+def test_the_tolerance_alone_limits_an_insertion(spark, tolerance, allowed):
+    added = [f"extra{n}" for n in range(40)]
+    rows = [(n, MIT_GRANT.replace("limitation", f"limitation {' '.join(added[:n])}")) for n in range(40)]
+    found = scan_licenses(documents(spark, rows), tolerance=tolerance).orderBy("doc_id").collect()
+    assert [(row.license, row.added_words, row.missing_words) for row in found] == [
+        ("MIT", added[:n], []) for n in range(allowed + 1)
+    ]
+
+
+def test_query_against_trying_every_template_at_every_place(spark, tmp_path):
+    rng, rows, expected = random.Random(0), [], []
+    for doc_id in range(80):
+        parts = [f"{prose(rng.random(), rng.randrange(1, 60))} {rng.choice(TEMPLATES).text}" for _ in range(doc_id % 4)]
+        rows.append((doc_id, text := " ".join(parts)))
+        places = [
+            (found.start(), found.end(), license)
+            for license, wording in TEMPLATES
+            for found in re.finditer(r"\W+".join(re.findall(r"\w+", wording)), text)
+        ]
+        for start, end, license in places:
+            if not any(a < end and start < b and b - a > end - start for a, b, _ in places):
+                expected.append((doc_id, license, start, end))
+    found = license_notices(spark, corpus_folder(tmp_path, rows))
+    assert bag(found.select("doc_id", "license", "start", "end")) == bag(expected)
+
+
+def test_a_tie_goes_to_the_first_template_even_at_the_end_of_a_huge_text(spark):
+    twins = [Template(name, "For use within this house only.") for name in ("First", "Second")]
+    docs = documents(spark, [(1, f"{huge_text()} {twins[0].text}")])
+    assert bag(scan_licenses(docs, twins, cues=["this house"]).select("license")) == bag([("First",)])
