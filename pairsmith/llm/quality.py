@@ -40,18 +40,37 @@ class FourierMap(NamedTuple):
         return np.sqrt(2 / len(self.phases)) * np.cos((statistics - self.centre) @ self.frequencies + self.phases)
 
 
+class Support(NamedTuple):
+    """The range of each statistic among the good training texts, and the `spread` by which the kernel measures it."""
+
+    lowest: np.ndarray
+    highest: np.ndarray
+    spread: np.ndarray
+
+    def __call__(self, statistics: np.ndarray) -> np.ndarray:
+        """The most that the kernel can be between each text and a good one: 1 within the ranges, and less outside."""
+        outside = (statistics - statistics.clip(self.lowest, self.highest)) / self.spread
+        return np.exp(-np.mean(outside**2, axis=1) / 2)
+
+
 class QualityModel(NamedTuple):
-    """Ridge `weights` around the mean label `prior`, and the rising curve through `knots` and `levels`."""
+    """Ridge `weights` around the mean label `prior`, and the rising curve through `knots` and `levels`.
+
+    Far from all training texts a ridge score falls back to the prior, which would pass any new kind of junk. So the
+    probability is multiplied by the text's `support`, if the model has one.
+    """
 
     features: FourierMap
     weights: np.ndarray
     prior: float
     knots: np.ndarray
     levels: np.ndarray
+    support: Support | None = None
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         ridge_scores = np.concatenate([self.features(part) @ self.weights for part in _parts(statistics)])
-        return np.interp(self.prior + ridge_scores, self.knots, self.levels)
+        calibrated = np.interp(self.prior + ridge_scores, self.knots, self.levels)
+        return calibrated * self.support(statistics) if self.support else calibrated
 
 
 def _parts(matrix: np.ndarray) -> list[np.ndarray]:
@@ -122,11 +141,14 @@ def fit_quality(
     with scratch_scope(docs.sparkSession):
         examples = stored(measured.join(binary_labels(labels, column), "doc_id").drop("doc_id"), "quality-examples")
         moments = [F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop)]
-        prior, centre, spread = examples.agg(F.avg("label"), *moments).first()
+        good = [F.when(F.col("label") == 1, value) for value in values]
+        extremes = [F.array(*map(extreme, good)) for extreme in (F.min, F.max)]
+        prior, centre, spread, *ranges = examples.agg(F.avg("label"), *moments, *extremes).first()
         if prior is None:
             unused = FourierMap.draw(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), 1, seed)
             return QualityModel(unused, np.zeros(1), 0.5, np.zeros(1), np.full(1, 0.5))
-        features = FourierMap.draw(np.array(centre), np.maximum(spread, _LEAST_SPREAD), n_features, seed)
+        spread = np.maximum(spread, _LEAST_SPREAD)
+        features = FourierMap.draw(np.array(centre), spread, n_features, seed)
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
             parts = (np.column_stack([features(statistics), marks - prior]) for statistics, marks in _examples(batch))
@@ -136,13 +158,15 @@ def fit_quality(
         inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(n_features))
         weights = inverse @ equations[:, -1]
         curve = isotonic_curve(_calibration_bins(examples, features, inverse, weights, prior))
-    return QualityModel(features, weights, prior, *curve)
+    support = Support(*map(np.array, ranges), spread) if 0 < prior < 1 else None
+    return QualityModel(features, weights, prior, *curve, support)
 
 
 def quality_score(model: QualityModel) -> Column:
     """The probability that the row's `text` is of good quality. It needs no shuffle and reads no other column.
 
-    Equal texts get equal scores. Null and '' are scored like any text, with all statistics at 0.
+    Equal texts get equal scores. Null and '' are scored like any text, with all statistics at 0. A text of any length
+    is measured whole, which takes about 17 times its size in memory.
     """
 
     @F.arrow_udf("double")

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from pairsmith.llm.quality import FourierMap, fit_quality, isotonic_curve, quality_score
+from pairsmith.llm.stages import read_corpus_table
 from pairsmith.llm.text_statistics import STATISTICS, text_statistics
 from tests.helpers import frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -43,6 +44,32 @@ def test_held_out_rows_and_the_ridge_solution(spark):
     assert model.weights == pytest.approx(mapped.T @ dual, abs=1e-8)
 
 
+def test_scores_against_refitting_without_each_row(spark):
+    texts = [example(n)[0] for n in range(120)]
+    labels = np.array([example(n)[1] ^ (n % 7 == 0) for n in range(80)])
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality(docs, frame(spark, LABELS, enumerate(labels.tolist())), n_features=64)
+    statistics = text_statistics(pa.array(texts))
+    mapped, prior, known = model.features(statistics), labels.mean(), statistics[:80]
+
+    def ridge_scores(rows):
+        equations = mapped[rows].T @ mapped[rows] + 0.1 * np.eye(64)
+        return prior + mapped @ np.linalg.solve(equations, mapped[rows].T @ (labels[rows] - prior))
+
+    left_out = np.array([ridge_scores(np.delete(np.arange(80), n))[n] for n in range(80)]).clip(-1, 2).round(3)
+    bins = [(step, (left_out == step).sum(), labels[left_out == step].sum()) for step in np.unique(left_out)]
+    nearest_good = statistics.clip(known[labels == 1].min(axis=0), known[labels == 1].max(axis=0))
+    distances = (((statistics - nearest_good) / np.maximum(known.std(axis=0), 0.02)) ** 2).mean(axis=1)
+    expected = np.interp(ridge_scores(np.arange(80)), *isotonic_curve(bins)) * np.exp(-distances / 2)
+    assert dict(scores(docs, model)) == pytest.approx(dict(enumerate(expected)), abs=1e-6)
+
+
+def test_junk_of_a_kind_that_no_label_shows_is_rejected(spark, data_root):
+    model = fit_quality(*(read_corpus_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")))
+    junk = ["", None, "#" * 3000, "1 " * 500, "$$$ " * 400, "x" * 70_000, "x" * 20_000_000]
+    assert max(score for _, score in scores(documents(spark, enumerate(junk)), model)) < 0.1
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_without_two_classes(spark, labels, expected):
     docs = documents(spark, [(1, "a"), (2, None), (3, "b c")])
