@@ -1,14 +1,15 @@
 """Finding benchmark items in a corpus, copied or reworded.
 
-The text around every passage of the corpus is checked against each item's own words: by their longest common
-subsequence, and by whether the answer is given. An index of the items' words skips only those places where too few
-of them stand for that check to pass. A leak is also rated by cosine in a latent semantic space.
-The benchmark goes to the tasks in blocks of bounded size, and the corpus is never shuffled.
+Passages of the corpus and of the items are mapped into a latent semantic space, and those whose cosine is high enough
+are candidates. The text around a candidate is then checked against the item's own words: by their longest common
+subsequence, and by whether the answer is given. Very short items are too faint in that space; their candidates come
+from an index of words, which loses none. The benchmark goes to the tasks in blocks of bounded size, and the corpus is
+never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -23,76 +24,97 @@ from pairsmith.llm.latent_space import (
     PASSAGE_WORDS,
     STRIP_WORDS,
     add_vectors,
+    as_strips,
     distinct_terms,
     first_strips,
     fit_space,
-    strips_of,
     summarise_corpus,
     unit_rows,
 )
 from pairsmith.llm.words import bounds_of, owners, plain_words, ranges, slices, word_hashes
 
-_LEAKS = "doc_id bigint, item_id bigint, cosine double, lcs_share double, answer_share double"
+_LEAKS = "doc_id bigint, item_id bigint, lcs_share double, answer_share double, cosine double"
 _LEAK_ROWS = pa.schema(
-    {"doc_id": "int64", "item_id": "int64", "cosine": "double", "lcs_share": "double", "answer_share": "double"}
+    {"doc_id": "int64", "item_id": "int64", "lcs_share": "double", "answer_share": "double", "cosine": "double"}
 )
 _SHARES_AT_ONCE = 2**18
+_PASSAGES_AT_ONCE = 512
+_TERM_SLOTS = 1024
 _ROUNDING = 1e-6
 
+# A place worth checking: the number of the text, that of the item, the passage's first strip, and the query.
+_Candidate = tuple[int, int, int, int]
+
 
 @dataclass(frozen=True)
 class Search:
     """How leaks are found. A share counts words by their IDF, so that stop words prove little.
 
-    The text around a passage is a leak if `copy_share` of the item stands there in order; or `paraphrase_share` does,
-    together with `answer_share` of the answer. An item of fewer than `min_words` words could occur by chance, and is
-    never a leak. A leak's cosine is taken in a space of `rank` dimensions, which is fitted on the benchmark and about
-    `sample_passages` passages of the corpus. It decides nothing, since even a copy of a short item has a low one.
+    A text leaks an item if it holds it word for word. It also does if, within a span of about one and a half times the
+    item's length, `copy_share` of the item stands in order; or `paraphrase_share` does, with `answer_share` of the
+    answer nearby. What is found of the item's distinct words must then have a total IDF of `min_evidence`, which chance
+    brings about at one in exp(`min_evidence`) places. An item of fewer than `phrase_words` words counts only word for
+    word, and with its whole answer or, if it has none, when the phrase is as unlikely as that.
+
+    A passage is a candidate if its cosine with a part of an item is at least `least_projection` times the ratio of
+    their vectors' lengths, which is the cosine that a copy would have. The space has `rank` dimensions, and is fitted
+    on the benchmark and about `sample_passages` passages of the corpus. Items of fewer than `latent_words` words take
+    the word index instead; a very large value gives every item that exact way.
 
-    One pass over the corpus searches for about `block_bytes` of the benchmark. Two more passes, which count the
-    terms and draw the sample, serve `blocks_per_summary` such blocks.
+    A block has about `block_bytes` of the benchmark, and a space of its own. Three passes over the corpus, to count the
+    terms, to draw the sample and to search, serve `blocks_per_pass` blocks.
     """
 
     rank: int = 192
     sample_passages: int = 30_000
+    least_projection: float = 0.35
+    latent_words: int = 12
     copy_share: float = 0.7
     paraphrase_share: float = 0.45
     answer_share: float = 0.5
-    min_words: int = 6
+    min_evidence: float = 20.0
+    phrase_words: int = 6
     block_bytes: int = 2**19
-    blocks_per_summary: int = 64
+    blocks_per_pass: int = 16
 
 
 class _Items(NamedTuple):
-    """A block of the benchmark as term numbers. Query `i` starts at word `offsets[i]` of item `item_of[i]`."""
+    """A block of the benchmark as term numbers. Query `i` starts at word `offsets[i]` of item `item_of[i]`.
+
+    An item's question is its first `n_asking` words: all of them, unless its last quarter stands in for the answer.
+    """
 
     terms: pd.Index
     ids: list[int | None]
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    n_asking: list[int]
     queries: np.ndarray
-    item_of: list[int]
+    item_of: np.ndarray
     offsets: list[int]
 
 
-def _read_items(block: list, min_words: int) -> _Items:
+def _read_items(block: list) -> _Items:
     texts = pa.array([item.text for item in block] + [item.answer for item in block])
     hashes, bounds = word_hashes(texts, plain_words)
     codes, terms = pd.factorize(hashes, sort=True)
     coded = np.split(codes, bounds[1:-1])
-    words = coded[: len(block)]
-    answers = [answer if len(answer) else own[3 * len(own) // 4 :] for own, answer in zip(words, coded[len(block) :])]
-    queries, item_of, offsets = [], [], []
-    for item, own in enumerate(words):
-        if len(own) >= max(min_words, 1):
-            last = max(len(own) - PASSAGE_WORDS, 0)
-            for offset in np.linspace(0, last, -(-len(own) // PASSAGE_WORDS)).astype(int).tolist():
-                part = own[offset : offset + PASSAGE_WORDS]
-                queries.append(np.pad(part, (0, PASSAGE_WORDS - len(part)), constant_values=-1))
-                item_of.append(item)
-                offsets.append(offset)
-    ids = [item.item_id for item in block]
-    return _Items(pd.Index(terms), ids, words, answers, distinct_terms(np.array(queries, np.int32)), item_of, offsets)
+    ids, words, answers, n_asking, queries, item_of, offsets = ([] for _ in range(7))
+    for item, own, answer in zip(block, coded, coded[len(block) :]):
+        if not len(own):
+            continue
+        last = max(len(own) - PASSAGE_WORDS, 0)
+        for offset in np.linspace(0, last, -(-len(own) // PASSAGE_WORDS)).astype(int).tolist():
+            part = own[offset : offset + PASSAGE_WORDS]
+            queries.append(np.pad(part, (0, PASSAGE_WORDS - len(part)), constant_values=-1))
+            item_of.append(len(ids))
+            offsets.append(offset)
+        ids.append(item.item_id)
+        words.append(own)
+        n_asking.append(len(own) if len(answer) else 3 * len(own) // 4)
+        answers.append(answer if len(answer) else own[n_asking[-1] :])
+    asked = distinct_terms(np.array(queries, np.int32))
+    return _Items(pd.Index(terms), ids, words, answers, n_asking, asked, np.array(item_of), offsets)
 
 
 def _benchmark_blocks(benchmark: DataFrame, search: Search) -> Iterator[_Items]:
@@ -102,20 +124,22 @@ def _benchmark_blocks(benchmark: DataFrame, search: Search) -> Iterator[_Items]:
     block, size = [], 0
     for item in items.orderBy(items.columns).toLocalIterator():
         if size >= search.block_bytes:
-            yield _read_items(block, search.min_words)
+            yield _read_items(block)
             block, size = [], 0
         block.append(item)
         size += len(f"{item.text} {item.answer}".encode())
     if block:
-        yield _read_items(block, search.min_words)
+        yield _read_items(block)
 
 
-def common_subsequence(words: np.ndarray, weights: np.ndarray, others: np.ndarray) -> float:
-    """The weight of the heaviest subsequence of `words` that is also one of `others`."""
-    best = np.zeros(len(others) + 1)
-    for word, weight in zip(words, weights):
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], (best[:-1] + weight) * (others == word)))
-    return float(best[-1])
+def common_subsequences(words: np.ndarray, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per window and prefix of `words`, from the empty one, the weight of their heaviest common subsequence."""
+    best, totals = np.zeros((len(windows), windows.shape[1] + 1)), np.zeros((len(windows), len(words) + 1))
+    for number, (word, weight) in enumerate(zip(words, weights), start=1):
+        extended = (best[:, :-1] + weight) * (windows == word)
+        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1)
+        totals[:, number] = best[:, -1]
+    return totals
 
 
 def _reach(words: np.ndarray, answer: np.ndarray) -> tuple[int, int]:
@@ -125,14 +149,14 @@ def _reach(words: np.ndarray, answer: np.ndarray) -> tuple[int, int]:
 
 
 class _WordIndex:
-    """Finds every passage around which `least_share` of an item may stand, in any order.
+    """Finds every passage around which `least_share` of one of the `chosen` items may stand, in any order.
 
     An item's commonest words, up to half of that share, are taken to stand everywhere, and so need no entries.
     """
 
-    def __init__(self, items: _Items, idf: np.ndarray, least_share: float):
-        entries, self._needed = [], np.empty(len(items.words))
-        for item, words in enumerate(items.words):
+    def __init__(self, items: _Items, idf: np.ndarray, least_share: float, chosen: np.ndarray):
+        entries, self._needed, self._chosen = [], np.empty(len(chosen)), chosen.tolist()
+        for item, words in enumerate(items.words[number] for number in chosen):
             terms, counts = np.unique(words, return_counts=True)
             order = np.argsort(idf[terms])
             terms, counts, shares = terms[order], counts[order], idf[terms[order]] / idf[words].sum()
@@ -146,7 +170,7 @@ class _WordIndex:
         self._n_entries = np.diff(self._entries)
         self._queries = bounds_of(np.bincount(items.item_of, minlength=len(items.words)))
         before, after = np.array(list(map(_reach, items.words, items.answers))).T
-        self._widths = -(-(before + after) // STRIP_WORDS) + 1
+        self._widths = -(-(before + after)[chosen] // STRIP_WORDS) + 1
         self._strips_ahead = (after[items.item_of] - items.offsets - 1) // STRIP_WORDS
 
     def _present(self, strips: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -167,72 +191,154 @@ class _WordIndex:
         )
         return (gained - lost).reshape(-1, n_ends + 1).cumsum(axis=1)[:, :-1]
 
-    def candidates(self, strips: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first strip, query) for every passage and query that may make a leak."""
+    def candidates(self, strips: np.ndarray, bounds: np.ndarray) -> Iterator[_Candidate]:
         text_of = np.full(len(strips), -1)
         text_of[first_strips(bounds)] = owners(bounds)[first_strips(bounds)]
         step, n_ends = max(_SHARES_AT_ONCE // len(self._needed), 64), len(strips) + self._strips_ahead.max()
         for start in range(0, n_ends, step):
             is_enough = self._present(strips, start, min(start + step, n_ends)) >= self._needed[:, None]
             for cell in np.flatnonzero(is_enough).tolist():
-                item, end = divmod(cell, is_enough.shape[1])
+                item, end = self._chosen[cell // is_enough.shape[1]], cell % is_enough.shape[1]
                 for query in range(self._queries[item], self._queries[item + 1]):
                     strip = start + end - int(self._strips_ahead[query])
                     if 0 <= strip < len(strips) and text_of[strip] >= 0:
                         yield int(text_of[strip]), item, strip, query
 
 
+class _CosineSearch:
+    """Finds the passages that lie close to a query of one of the `chosen` items in the latent space.
+
+    Frequent words dominate that space, so the many passages that are close only through them are then passed over:
+    those whose shared words have less than half of `least_projection` of the query's IDF.
+    """
+
+    def __init__(
+        self, items: _Items, idf: np.ndarray, vectors: np.ndarray, least_projection: float, chosen: np.ndarray
+    ):
+        self._idf, self._vectors, self._item_of = idf.astype(np.float32), vectors, items.item_of
+        self._numbers = np.flatnonzero(np.isin(items.item_of, chosen))
+        terms = items.queries[self._numbers]
+        self._queries = add_vectors(terms, vectors)
+        # The threshold on the cosine, multiplied by both vectors' lengths.
+        self._least_products = least_projection * (self._queries**2).sum(axis=1)
+        self._least_shared = least_projection / 2 * idf[terms].sum(axis=1)
+        self._may_have = np.zeros((len(terms), _TERM_SLOTS), bool)
+        np.put_along_axis(self._may_have, terms % _TERM_SLOTS, True, axis=1)
+
+    def candidates(self, strips: np.ndarray, bounds: np.ndarray) -> Iterator[_Candidate]:
+        terms, text_of, firsts = distinct_terms(strips), owners(bounds), first_strips(bounds)
+        for some in np.split(firsts, range(_PASSAGES_AT_ONCE, len(firsts), _PASSAGES_AT_ONCE)):
+            halves = add_vectors(terms[some[0] : some[-1] + 2], self._vectors) @ self._queries.T
+            is_close = halves[some - some[0]] + halves[some - some[0] + 1] > self._least_products
+            passage, query = np.divmod(np.flatnonzero(is_close), len(self._queries))
+            own = np.hstack((terms[some[passage]], terms[some[passage] + 1]))
+            shared = (self._idf[own] * self._may_have[query[:, None], own % _TERM_SLOTS]).sum(axis=1)
+            is_kept = shared >= self._least_shared[query]
+            strip, query = some[passage[is_kept]], self._numbers[query[is_kept]]
+            yield from zip(*(part.tolist() for part in (text_of[strip], self._item_of[query], strip, query)))
+
+
+class _Check:
+    """Applies the rule of `Search` for one item."""
+
+    def __init__(self, words: np.ndarray, answer: np.ndarray, n_asking: int, idf: np.ndarray, search: Search):
+        self._words, self._answer, self._n_asking, self._search = words, answer, n_asking, search
+        self._weights, self._answer_weights = (idf[own] / idf[own].sum() for own in (words, answer))
+        self._has_answer = n_asking == len(words)
+        self._evidence = idf[np.unique(words)].sum()
+        self._answer_evidence = idf[np.setdiff1d(answer, words)].sum()
+        # A word of the answer counts only if it stands there more often than the question would bring it.
+        self._in_question = (answer[:, None] == words[:n_asking]).sum(axis=1)
+        self._span, self._answer_reach = len(words) * 3 // 2 + 4, len(answer) + PASSAGE_WORDS
+
+    def _is_leak(self, share: np.ndarray, asked: np.ndarray, answered: np.ndarray, is_copy: np.ndarray) -> np.ndarray:
+        """From the shares of the item, of its question and of its answer, and whether it stands word for word."""
+        search, n_words = self._search, len(self._words)
+        if n_words < search.phrase_words:
+            # An IDF is the rarity of a word anywhere in a strip, and a phrase fixes its place too.
+            is_unlikely = self._evidence + (n_words - 1) * np.log(STRIP_WORDS) >= search.min_evidence
+            return is_copy & (answered == 1 if self._has_answer else is_unlikely)
+        is_paraphrase = (np.minimum(share, asked) >= search.paraphrase_share) & (answered >= search.answer_share)
+        evidence = share * self._evidence + answered * self._answer_evidence
+        return is_copy | (((share >= search.copy_share) | is_paraphrase) & (evidence >= search.min_evidence))
+
+    def __call__(self, text: np.ndarray, first: int, stop: int) -> tuple[float, ...]:
+        """The best (LCS share, answer share) of the leaks that start from word `first` to `stop`; () if none."""
+        origin = max(first - self._answer_reach, 0)
+        near = np.append(text[origin : stop + self._span + self._answer_reach], -1)
+        is_own = near[:, None] == self._words
+        starts = first - origin + np.flatnonzero(is_own[first - origin : stop - origin].any(axis=1))
+
+        def counts(matches: np.ndarray, reach: int) -> np.ndarray:
+            before = np.cumsum(matches, axis=0) - matches
+            at_start, at_end = before.take([starts - reach, starts + self._span + reach], axis=0, mode="clip")
+            return at_end - at_start
+
+        is_given = counts(near[:, None] == self._answer, self._answer_reach) > self._in_question
+        answered = (is_given @ self._answer_weights).round(9)
+        windows = near.take(starts[:, None] + np.arange(self._span), mode="clip")
+        is_copy = (windows[:, : len(self._words)] == self._words).all(axis=1)
+        # No common subsequence weighs more than the words that are there at all.
+        hopeful = self._is_leak(((counts(is_own, 0) > 0) @ self._weights).round(9), 1.0, answered, is_copy)
+        if not hopeful.any():
+            return ()
+        if (hopeful & is_copy & (answered == answered.max())).any():
+            return 1.0, float(answered.max())
+        totals = common_subsequences(self._words, self._weights, windows[hopeful])
+        share, asked = totals[:, -1].round(9), totals[:, self._n_asking] / self._weights[: self._n_asking or 1].sum()
+        is_leak = self._is_leak(share, asked.round(9), answered[hopeful], is_copy[hopeful])
+        return max(zip(share[is_leak].tolist(), answered[hopeful][is_leak].tolist()), default=())
+
+
 class _Searcher:
     """Searches texts for the items of one block."""
 
     def __init__(self, items: _Items, idf: np.ndarray, vectors: np.ndarray, search: Search):
-        self._items, self._idf, self._vectors, self._search = items, idf, vectors, search
+        self._items, self._vectors = items, vectors
         self._queries = unit_rows(add_vectors(items.queries, vectors))
-        self._index = _WordIndex(items, idf, min(search.paraphrase_share, search.copy_share))
-        self._is_near = np.zeros(len(idf), bool)
-
-    def _is_leak(self, lcs_share: float, answer_share: float) -> bool:
-        is_paraphrase = lcs_share >= self._search.paraphrase_share and answer_share >= self._search.answer_share
-        return lcs_share >= self._search.copy_share or is_paraphrase
-
-    def _cosine(self, passage: np.ndarray, query: int) -> float:
-        vector = self._vectors[distinct_terms(passage).ravel()].sum(axis=0, keepdims=True)
-        return min(float(unit_rows(vector)[0] @ self._queries[query]), 1.0)
+        self._checks = [_Check(*item, idf, search) for item in zip(items.words, items.answers, items.n_asking)]
+        is_short, self._finders = np.array(list(map(len, items.words))) < search.latent_words, []
+        if not is_short.all():
+            self._finders.append(_CosineSearch(items, idf, vectors, search.least_projection, np.flatnonzero(~is_short)))
+        if is_short.any():
+            least_share = min(search.paraphrase_share, search.copy_share)
+            self._finders.append(_WordIndex(items, idf, least_share, np.flatnonzero(is_short)))
 
     def _check(self, strips: np.ndarray, item: int, places: list[tuple[int, int]]) -> tuple[float, ...]:
-        """The best (LCS share, answer share, cosine) of the leaks among a text's (first strip, query); () if none."""
-        words, answer = self._items.words[item], self._items.answers[item]
-        weights, answer_weights = (self._idf[own] / self._idf[own].sum() for own in (words, answer))
-        (before, after), text, hopeful, best = _reach(words, answer), strips.ravel(), [], ()
-        for strip, query in places:
-            start = strip * STRIP_WORDS - self._items.offsets[query]
-            near = text[max(start - before, 0) : start + after]
-            self._is_near[near] = True
-            present, answered = self._is_near[words], self._is_near[answer]
-            self._is_near[near] = False
-            # No common subsequence weighs more than the words that are there at all.
-            at_most = round(float(weights @ present), 9), round(float(answer_weights @ answered), 9)
-            if self._is_leak(*at_most):
-                hopeful.append(((*at_most, self._cosine(strips[strip : strip + 2], query)), present, near))
-        for at_most, present, near in sorted(hopeful, key=lambda place: place[0], reverse=True):
-            if at_most <= best:
-                break
-            lcs_share = round(common_subsequence(words[present], weights[present], near), 9)
-            if self._is_leak(lcs_share, at_most[1]):
-                best = max(best, (lcs_share, *at_most[1:]))
+        """The best (LCS share, answer share, cosine) of the leaks around a text's (first strip, query); () if none."""
+        before, after = _reach(self._items.words[item], self._items.answers[item])
+        stretches: list[tuple[int, int, list[tuple[int, int]]]] = []
+        starts = (strip * STRIP_WORDS - self._items.offsets[query] for strip, query in places)
+        for start, place in sorted(zip(starts, places)):
+            is_near = stretches and start - stretches[-1][0] < 2 * (before + after)
+            first, _, members = stretches.pop() if is_near else (max(start - before, 0), None, [])
+            stretches.append((first, start + after, [*members, place]))
+        best = ()
+        for first, stop, members in stretches:
+            if shares := self._checks[item](strips.ravel(), first, stop):
+                at, queries = np.array(members).T
+                passages = self._vectors[distinct_terms(np.hstack((strips[at], strips[at + 1])))].sum(axis=1)
+                cosine = (unit_rows(passages) * self._queries[queries]).sum(axis=1).max()
+                best = max(best, (*shares, min(float(cosine), 1.0)))
         return best
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids, leaks = batch["doc_id"].to_pylist(), []
-            for rows in slices(batch["text"]):
-                strips, bounds = strips_of(batch["text"][rows], self._items.terms)
-                for (row, item), own in groupby(sorted(self._index.candidates(strips, bounds)), lambda at: at[:2]):
-                    places = [(strip - int(bounds[row]), query) for *_, strip, query in own]
-                    if best := self._check(strips[bounds[row] : bounds[row + 1]], item, places):
-                        *shares, cosine = best
-                        leaks.append((doc_ids[rows.start + row], self._items.ids[item], cosine, *shares))
-            yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK_ROWS)))
+    def leaks(self, hashes: np.ndarray, word_bounds: np.ndarray) -> Iterator[tuple]:
+        """For texts given by their words' hashes: the text's number, `item_id`, and the best leak's three measures."""
+        strips, bounds = as_strips(hashes, word_bounds, self._items.terms)
+        candidates = sorted(candidate for finder in self._finders for candidate in finder.candidates(strips, bounds))
+        for (row, item), own in groupby(candidates, lambda candidate: candidate[:2]):
+            places = [(strip - int(bounds[row]), query) for *_, strip, query in own]
+            if best := self._check(strips[bounds[row] : bounds[row + 1]], item, places):
+                yield row, self._items.ids[item], *best
+
+
+def _search(searchers: list[_Searcher], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids, leaks = batch["doc_id"].to_pylist(), []
+        for rows in slices(batch["text"]):
+            words = word_hashes(batch["text"][rows], plain_words)
+            leaks += [(doc_ids[rows.start + row], *leak) for own in searchers for row, *leak in own.leaks(*words)]
+        yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK_ROWS)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -241,19 +347,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     `benchmark` has `item_id`, `text` and perhaps `answer`. Where an item has no answer, its last quarter stands in.
     Case and punctuation do not count. There is no limit on the candidates of a passage or an item.
 
-    Null and empty texts match nothing, on either side. Rows that share an ID, null included, are reported
-    together, and items with equal texts each get their row. Other columns are left out, and if either table is
-    empty, so is the result.
+    Null and empty texts match nothing, on either side. A text of any length is searched whole, which takes about 15
+    times its size in memory. Rows that share an ID, null included, are reported together, and items with equal texts
+    each get their row. Other columns are left out, and if either table is empty, so is the result.
     """
     texts = id_and_text(docs).withColumn("text", decodable_text())
     found = [docs.sparkSession.createDataFrame(_LEAK_ROWS.empty_table())]
     pending = (items for items in _benchmark_blocks(benchmark, search) if len(items.queries))
-    while blocks := list(islice(pending, max(search.blocks_per_summary, 1))):
+    while blocks := list(islice(pending, max(search.blocks_per_pass, 1))):
         terms = reduce(pd.Index.union, (items.terms for items in blocks))
         corpus = summarise_corpus(texts, terms, search.sample_passages)
-        for items in blocks:
-            space = fit_space(corpus, items.terms, items.queries, search.rank)
-            found.append(stored(texts.mapInArrow(_Searcher(items, *space, search), _LEAKS), "leaks"))
+        spaces = (fit_space(corpus, items.terms, items.queries, search.rank) for items in blocks)
+        searchers = [_Searcher(items, *space, search) for items, space in zip(blocks, spaces)]
+        found.append(stored(texts.mapInArrow(partial(_search, searchers), _LEAKS), "leaks"))
     best = F.max(F.struct("lcs_share", "answer_share", "cosine")).alias("best")
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
