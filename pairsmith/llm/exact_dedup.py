@@ -54,8 +54,8 @@ class DigestIndex:
         rows, the largest `doc_id` stays. Adding a delivery again, as after a stop, gives the same result.
         Only digests are shuffled; they are counted on the map side, and frequent ones are salted.
 
-        Null and '' are the same text. A null `doc_id` loses to any other, and of rows that tie in ID and text
-        exactly one is kept. Other columns are left out, and no rows give no rows.
+        Null and '' are the same text, and one of any length is hashed whole. A null `doc_id` loses to any other, and of
+        rows that tie in ID and text exactly one is kept. Other columns are left out, and no rows give no rows.
         """
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         rows = stored(id_and_text(docs).select("doc_id", digest), "digests")
@@ -66,7 +66,8 @@ class DigestIndex:
 
         owners = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         among_ties = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id"))
-        return lookup_join(rows, owners, ["digest"], "inner", identity=["doc_id"]).select(
+        sizes = groups.select("digest", F.col("group_size").alias("count"))
+        return lookup_join(rows, owners, ["digest"], "inner", identity=["doc_id"], counts=sizes).select(
             "doc_id",
             "keep_id",
             "group_size",

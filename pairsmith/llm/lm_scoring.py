@@ -93,8 +93,9 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     `score` is the text's log10 probability, with each token's probability averaged over the model's samples.
     `base_score` is that under an add-one unigram model, for comparison. In both, unknown words are one outcome.
 
-    A null or empty text is the end token alone. Every row is scored, repeated ones alike, and `doc_id` is only
-    carried and may be null. Other columns are left out, and no rows give no rows.
+    A null or empty text is the end token alone, and a very long one is a block of its own, scored whole. Every row is
+    scored, repeated ones alike, and `doc_id` is only carried and may be null. Other columns are left out, and no rows
+    give no rows.
     """
     summary, result_path = model.summary, scratch_path(docs.sparkSession, "lm-scores")
     with scratch_scope(docs.sparkSession):

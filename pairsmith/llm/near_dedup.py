@@ -152,9 +152,10 @@ def _components(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` (the smallest ID that links lead to) and `kept`.
 
-    A to Z count as lower case. A text with fewer words than a shingle is one shingle. A row without words or
-    without an ID is linked with nothing and is kept. Rows that share an ID are one node, with the links of
-    all their texts, and each gets a result. Other columns are left out, and no rows give no rows.
+    A to Z count as lower case. A text with fewer words than a shingle is one shingle, and one of any length is compared
+    whole, within one task. A row without words or without an ID is linked with nothing and is kept. Rows that share an
+    ID are one node, with the links of all their texts, and each gets a result. Other columns are left out, and no rows
+    give no rows.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)

@@ -121,9 +121,9 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, rule: Pac
     Each partition packs as it reads, and only the windows still open at its end are shuffled. The placement is
     stored before it is used, so it cannot change when a task runs again.
 
-    A null or empty text is `end_id` alone. Every row is packed, repeated ones too, and `doc_id` is only carried
-    and may be null. Of equally good windows the longest unchanged one wins. Other columns are left out, and no
-    rows give no rows.
+    A null or empty text is `end_id` alone, and one of any length is tokenized whole and then cut. Every row is packed,
+    repeated ones too, and `doc_id` is only carried and may be null. Of equally good windows the longest unchanged one
+    wins. Other columns are left out, and no rows give no rows.
     """
     ending = np.array(end_id, ID_TYPE).tobytes()
 

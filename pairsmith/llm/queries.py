@@ -13,6 +13,7 @@ from pairsmith.llm.byte_pairs import BytePairEncoder
 from pairsmith.llm.certified_packing import Repacking, pack_best_fit
 from pairsmith.llm.decontamination import find_leaks
 from pairsmith.llm.exact_dedup import DIGESTS_PER_BUCKET, DigestIndex
+from pairsmith.llm.frames import stored
 from pairsmith.llm.license_scan import scan_licenses
 from pairsmith.llm.line_dedup import remove_repeated_blocks
 from pairsmith.llm.lm_scoring import score_documents
@@ -25,6 +26,7 @@ from pairsmith.llm.stages import pack_for_training, read_corpus_table
 from pairsmith.llm.substring_dedup import remove_repeated_windows
 from pairsmith.llm.tokenizing import tokenizer_file
 from pairsmith.llm.toxicity import fit_toxicity, toxicity_score
+from pairsmith.operators.skew import salted_join
 from pairsmith.sources.scratch import scratch_path
 
 _WORDS_SQL = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
@@ -58,10 +60,18 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with the one that stays for its text, when all are delivered to a new digest index."""
+    """Every document with the one that stays for its text, when a new digest index gets them in two deliveries.
+
+    The higher IDs come first, so the largest ID of each text stays.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     n_buckets = max(ceil(docs.count() / DIGESTS_PER_BUCKET), spark.sparkContext.defaultParallelism)
-    return DigestIndex(spark, scratch_path(spark, "digest-index"), n_buckets).add(docs)
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"), n_buckets)
+    is_high = (F.col("doc_id") > F.lit(docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0])).eqNullSafe(True)
+    verdicts = stored(index.add(docs.filter(is_high)).union(index.add(docs.filter(~is_high))), "verdicts")
+    sizes = stored(verdicts.groupBy("text_sha256").count(), "group-sizes")
+    counted = salted_join(verdicts, sizes, ["text_sha256"], "inner", identity=["doc_id"], counts=sizes)
+    return counted.withColumn("group_size", F.col("count")).drop("count")
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

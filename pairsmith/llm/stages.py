@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences, each a function of (session, documents, folder of tables).
 
 All but packing give back exactly the `DOCUMENT_COLUMNS`. Any other column of the input is left out, whatever its
-name; nulls in `lang`, `source` and `n_chars` pass through; and an empty input gives an empty output.
+name; nulls in `lang`, `source` and `n_chars` pass through; and an empty input gives an empty output. No stage
+shortens or splits a long text, so a task needs memory for about 20 times the longest one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -76,9 +76,9 @@ def remove_repeated_windows(
     key there. Shards keep their size as the corpus grows, so the chance that a window is taken for another stays
     near 1e-13. The text is shuffled once, and a passage in a third of all documents is counted once per party.
 
-    A null text comes back as '', and a text of fewer than `window` words unchanged. Every row counts, so
-    repeated rows remove each other. `doc_id` is only carried and may be null. Other columns are left out,
-    and no rows give no rows.
+    A null text comes back as '', and a text of fewer than `window` words unchanged. A text longer than a party is
+    still hashed whole, in one task. Every row counts, so repeated rows remove each other. `doc_id` is only carried and
+    may be null. Other columns are left out, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")

@@ -129,7 +129,8 @@ def fit_toxicity(
 def toxicity_score(model: ToxicityModel) -> Column:
     """The probability that the row's `text` is toxic. It needs no shuffle and reads no other column.
 
-    Equal texts get equal scores. Null and '' consist of the end symbol alone, which speaks for neither class.
+    Equal texts get equal scores. Null and '' consist of the end symbol alone, which speaks for neither class. A text of
+    any length is scored whole, within one task.
     """
 
     @F.arrow_udf("double")

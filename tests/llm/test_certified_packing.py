@@ -145,7 +145,8 @@ def test_every_function_is_dual_feasible(capacity):
 
 def test_chunks_give_the_tokenizers_own_ids(encoder, ids_of, supplied_tables):
     rng = random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0'.,s1²ªéß×ÿĀя中\N{GRINNING FACE}", "  ", "'ll", "<|endoftext|>", "the"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0'.,s1²ªéß×ÿĀя中\N{GRINNING FACE}"]
+    parts += ["  ", "'ll", "<|endoftext|>", "the"]
     texts = ["".join(rng.choices([*parts, " ", " "], k=rng.randrange(12))) for _ in range(20_000)]
     texts += [" " * 50_000 + "x", " " + "ab" * 5000, *(text or "" for _, text in odd_rows(0))]
     texts += [row["text"] or "" for row in table_rows(supplied_tables, "documents")]

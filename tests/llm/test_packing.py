@@ -1,6 +1,7 @@
 """Packing as an exact round trip: the pieces give back what the tokenizer makes of each whole text."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from pairsmith.llm.packing import Packing, assemble_sequences, pack_documents
+from pairsmith.llm.queries import packed_pieces
 from pairsmith.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from tests.helpers import bag
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import corpus_folder, documents, odd_rows, prose
 
 WORD_BPE = "word_bpe_49k.json"
 AWKWARD = ["It's  é ́x ΟΔΟΣ İ", " a<|endoftext|>b <|startoftext|> ", "1,5\x85€ 'll ' s", "a\x0bb\x1fc"]
@@ -92,3 +94,30 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(encoder):
     texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(20_000)]
     for number, ids in encoder([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]):
         assert ids.tolist() == tokenizer.encode(texts[number], add_special_tokens=False).ids
+
+
+def test_closed_sequences_against_a_plain_loop_with_ties(spark, encoder):
+    lengths, windows, closed = random.Random(1).choices(range(1, 9), k=300), [], []
+    for doc_id, length in enumerate(lengths):
+        fullest_first = sorted(windows, key=lambda window: -sum(lengths[n] for n in window))
+        window = next((own for own in fullest_first if sum(lengths[n] for n in own) + length <= 10), [])
+        if not window and len(windows) == 3:
+            closed.append(fullest_first[0])
+        window.append(doc_id)
+        if sum(lengths[n] for n in window) == 10:
+            closed.append(window)
+        windows = [own for own in [*(other for other in windows if other is not window), window] if own not in closed]
+    docs = documents(spark, ((n, "a " * (length - 1)) for n, length in enumerate(lengths)), 1)
+    pieces = pack_documents(docs.sortWithinPartitions("doc_id"), encoder, 1, Packing(10, n_open=3, max_padding=10))
+    sequences = [row.doc_ids for row in assemble_sequences(pieces, 0, 10).orderBy("sequence_id").collect()]
+    assert sequences[: len(closed)] == closed and len(sequences) <= len(closed) + len(windows)
+
+
+def test_the_querys_checksums_are_those_of_the_tokenizers_ids(spark, tmp_path):
+    rows, tokenizer = [(n, prose(n, 40 * n)) for n in range(30)], Tokenizer.from_file(tokenizer_file(WORD_BPE))
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for _, text in rows]
+    pieces = packed_pieces(spark, corpus_folder(tmp_path, rows)).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids))
+    for doc_id, start, length, checksum, doc_tokens, _, offset in pieces:
+        assert (checksum, doc_tokens) == (zlib.crc32(ids[doc_id][start : start + length]), len(ids[doc_id]))
+        assert offset + length <= 2048

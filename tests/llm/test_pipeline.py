@@ -1,5 +1,8 @@
 """The stages one by one and together, and the queries that SQL can state. The junk texts are made up."""
 
+import shutil
+import zlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pairsmith.llm import queries
 from pairsmith.llm.stages import DOCUMENT_COLUMNS, read_corpus_table
-from tests.helpers import bag, write_parquet
-from tests.llm.corpus import CLASHING, odd_rows, prose
+from tests.helpers import bag, table_rows, write_parquet
+from tests.llm.corpus import CLASHING, corpus_folder, huge_text, odd_rows, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -88,3 +91,45 @@ def test_every_verbatim_leak_in_the_supplied_documents_is_retrieved(spark, data_
     ).fetchall()
     found = bag(queries.benchmark_leaks(spark, str(folder)).select("doc_id", "item_id"))
     assert bag(verbatim) <= found and len(found) <= 1.05 * len(verbatim)
+
+
+@pytest.mark.parametrize(
+    ("query", "fold", "n_folds"),
+    [(queries.quality_scores, 1, 3), (queries.toxicity_scores, 2, 4), (queries.language_model_scores, 2, 7)],
+)
+def test_nothing_is_learned_from_the_held_out_fold(spark, tmp_path, data_root, query, fold, n_folds):
+    def is_held_out(row):
+        return zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold
+
+    source = data_root / "sf0.001"
+    if query is queries.language_model_scores:
+        docs = [row | {"text": "other words"} if is_held_out(row) else row for row in table_rows(source, "documents")]
+        write_parquet(tmp_path / "documents.parquet", DOCUMENTS, docs)
+    else:
+        shutil.copy(source / "documents.parquet", tmp_path)
+        labels = [
+            (row["doc_id"], row["quality"] ^ is_held_out(row), row["toxic"] ^ is_held_out(row))
+            for row in table_rows(source, "labels")
+        ]
+        write_parquet(tmp_path / "labels.parquet", "doc_id bigint, quality int, toxic int", labels)
+    before, after = (query(spark, str(folder)).orderBy("doc_id").collect() for folder in (source, tmp_path))
+    for row, again in zip(before, after, strict=True):
+        assert row.held_out == is_held_out(row)
+        assert again.score == pytest.approx(row.score) or (row.held_out and query is queries.language_model_scores)
+
+
+@pytest.mark.parametrize(
+    ("query", "condition"),
+    [
+        (queries.exact_duplicates, "count_if(kept) = 2"),
+        (queries.without_repeated_passages, "sum(n_removed) = 6000000 AND sum(n_words) = 6000001"),
+        (queries.near_duplicates, "count_if(kept) = 1 AND max(n_shingles) = min(n_shingles) + 1"),
+        (queries.packed_pieces, "sum(length) = 2 * min(doc_tokens) + 1"),
+        (queries.toxicity_scores, "count(score) = 2"),
+        (queries.language_model_scores, "sum(n_tokens) = 6000003"),
+    ],
+)
+def test_two_huge_texts_that_differ_in_their_last_word(spark, tmp_path, query, condition):
+    write_parquet(tmp_path / "labels.parquet", "doc_id bigint, quality int, toxic int", [(1, 1, 0)])
+    folder = corpus_folder(tmp_path, [(1, huge_text()), (2, f"{huge_text()} more")])
+    assert query(spark, folder).selectExpr(condition).first()[0]

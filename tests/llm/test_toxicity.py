@@ -1,12 +1,14 @@
 """Toxicity scores on held-out rows. The insults are made up for the tests."""
 
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pairsmith.llm.kneser_ney import DISCOUNT, ClassModels, symbols
+from pairsmith.llm.kneser_ney import DISCOUNT, ClassModels, _toxic_shares, symbols
 from pairsmith.llm.toxicity import fit_toxicity, toxicity_score
 from tests.helpers import frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -79,3 +81,32 @@ def test_a_word_seen_once_says_next_to_nothing():
     models = estimate([example(n) for n in range(200) if n % 5], [*toxic, "rare"])
     rare, insult = models.log_ratios(pa.array(["rare", "blorf"]))
     assert abs(rare) < 0.1 and insult > 1.5
+
+
+def test_two_different_classes_against_dictionaries():
+    def bigrams(text):
+        return list(itertools.pairwise(["end", *text.split(), "end"]))
+
+    rng = random.Random(0)
+    texts = [[" ".join(rng.choices(letters, k=9)) for _ in range(60)] for letters in ("abcdefgh", "abcdxxxy")]
+    counts = [Counter(pair for text in own for pair in bigrams(text)) for own in texts]
+    shared, words = counts[0] + counts[1], [*"abcdefghxy", "end", "new"]
+    overall = (len(counts[1]) + 1) / (len(counts[0]) + len(counts[1]) + 2)
+    continued = [Counter(word for _, word in own) for own in (*counts, shared)]
+    shares = {word: _toxic_shares(np.array([own[word] for own in continued[:2]]), overall) for word in words}
+    shares |= {pair: _toxic_shares(np.array([own[pair] for own in counts]), shares[pair[1]]) for pair in shared}
+
+    def probability(is_toxic, context, word):
+        def part(count, key):
+            return count * (shares[key] / overall if is_toxic else (1 - shares[key]) / (1 - overall))
+
+        spare = DISCOUNT * (len(words) - 1) / len(words)
+        alone = {own: part(max(continued[2][own] - DISCOUNT, 0) + spare, own) for own in words}
+        after = {pair[1]: part(count - DISCOUNT, pair) for pair, count in shared.items() if pair[0] == context}
+        reserved = DISCOUNT * max(len(after), 1)
+        return (after.get(word, 0) + reserved * alone[word] / sum(alone.values())) / (sum(after.values()) + reserved)
+
+    tested = ["a x x b", "e f g", "new a new y", ""]
+    ratios = [[np.log(probability(1, *pair) / probability(0, *pair)) for pair in bigrams(text)] for text in tested]
+    assert estimate(*texts).log_ratios(pa.array(tested)) == pytest.approx(list(map(np.mean, ratios)), abs=1e-5)
+    assert np.mean(ratios[0]) > 0.5 > 0 > np.mean(ratios[1])
