@@ -1,16 +1,16 @@
 """Removing runs of lines that recur across the corpus, such as menus, footers and quoted blocks.
 
-`remove_repeated_blocks` compares overlapping chunks, from each line that is not blank to the next such line. They
-cover every block of two or more such lines, whatever stands around it. Lines end at LF.
-
-`remove_repeated_chunks` compares fewer chunks, but misses short blocks and the ends of long ones. It cuts a text
-after every line at which a rolling hash of the line hashes is lower than at both neighbouring lines. A cut thus
-depends only on the few lines around it. These chunks have at least two lines, and three on average.
+Lines end at LF, and blank ones only fill the room between the others. A text is cut into *chunks* after every line at
+which a rolling hash of the line hashes is lower than at both neighbouring lines. A cut thus depends only on the few
+lines around it, so a long block is cut alike wherever it stands. Chunks have at least two lines, and three on average.
+Repeated chunks are removed. What they leave, short blocks and the ends of long ones, is taken by *pairs* of successive
+lines.
 
+Chunks and pairs travel as hashes and places, and only those whose hash recurs are fetched and compared by their bytes.
 Everything here is a built-in expression; no Python runs on the executors.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,7 @@ from pairsmith.functions.text import is_blank
 from pairsmith.llm.frames import stored, whole_text
 from pairsmith.operators.skew import salted_join
 
-
-def _lines() -> Column:
-    return F.split(whole_text(), "\n")
+_SPAN = ["first_line", "n_lines", "is_pair", "hash"]
 
 
 def _origin() -> Column:
@@ -53,108 +51,115 @@ def _chunk_edges(rolling: Column) -> Column:
     return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolling, edge_after)), F.array(F.size(rolling)))
 
 
-def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """The chunks with at least two lines that are not blank: `origin`, `first_line`, `n_lines` and `chunk`."""
-    lines = F.col("lines")
-
-    def spans(edges: Column) -> Column:
-        def span(start: Column, number: Column) -> Column:
-            return F.struct(start.alias("first_line"), (F.get(edges, number + 1) - start).alias("n_lines"))
+def line_spans(docs: DataFrame, window: int = 2, with_pairs: bool = True) -> DataFrame:
+    """Every chunk and pair of lines: its `origin`, `first_line`, `n_lines`, `is_pair`, and a `hash` of its lines."""
+    hashes, filled = F.col("hashes"), F.col("filled")
 
-        return F.transform(F.slice(edges, 1, F.size(edges) - 1), span)
+    def span(first: Column, last: Column, is_pair: bool) -> Column:
+        """From one line that is not blank to a later one, both numbered among those."""
+        start = F.get(filled, first)
+        n_lines = F.when(last > first, F.get(filled, last) - start + 1)
+        content = F.xxhash64(F.slice(hashes, start + 1, n_lines), F.lit(is_pair))
+        return F.struct(*(part.alias(name) for part, name in zip((start, n_lines, F.lit(is_pair), content), _SPAN)))
 
-    def with_text(span: Column) -> Column:
-        def joined(own: Column) -> Column:
-            return F.when(F.size(F.filter(own, lambda line: ~is_blank(line))) > 1, F.array_join(own, "\n"))
+    def chunks(edges: Column) -> Column:
+        return F.transform(edges, lambda edge, number: span(edge, F.get(edges, number + 1) - 1, False))
 
-        return span.withField("chunk", let(F.slice(lines, span.first_line + 1, span.n_lines), joined))
+    own_hashes = F.transform(filled, lambda line_no: F.get(hashes, line_no))
+    spans = let(let(let(own_hashes, lambda own: _rolling_hashes(own, window)), _chunk_edges), chunks)
+    if with_pairs:
+        spans = F.concat(spans, F.transform(filled, lambda _, number: span(number, number + 1, True)))
 
-    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
-    chunks = F.transform(let(let(rolling, _chunk_edges), spans), with_text)
-    split = docs.select(_origin().alias("origin"), before_filters(_lines()).alias("lines"))
-    return split.select("origin", F.inline_outer(chunks)).filter(F.isnotnull("chunk"))
+    def measured(lines: Column) -> Column:
+        not_blank = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~is_blank(line), line_no)))
+        return F.struct(F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"), not_blank.alias("filled"))
 
+    hashed = docs.select(_origin().alias("origin"), F.inline(F.array(let(F.split(whole_text(), "\n"), measured))))
+    return hashed.select("origin", F.inline_outer(spans)).filter(F.isnotnull("n_lines"))
 
-def line_pairs(docs: DataFrame) -> DataFrame:
-    """Like `line_chunks`, but with a chunk from each line that is not blank to the next such line."""
-    lines = F.col("lines")
 
-    def pairs(filled: Column) -> Column:
-        def pair(start: Column, number: Column) -> Column:
-            n_lines = F.get(filled, number + 1) - start + 1
-            chunk = F.array_join(F.slice(lines, start + 1, n_lines), "\n")
-            return F.struct(start.alias("first_line"), n_lines.alias("n_lines"), chunk.alias("chunk"))
+def _join_by_hash(spans: DataFrame, lookup: DataFrame, how: str, counts: DataFrame) -> DataFrame:
+    return salted_join(spans, lookup, ["hash"], how, identity=["origin", "first_line"], counts=counts)
 
-        return F.transform(filled, pair)
 
-    filled = F.array_compact(F.transform(lines, lambda line, line_no: F.when(~is_blank(line), line_no)))
-    split = docs.select(_origin().alias("origin"), before_filters(_lines()).alias("lines"))
-    return split.select("origin", F.inline_outer(let(filled, pairs))).filter(F.isnotnull("chunk"))
+def _by_document(spans: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """A row per `origin` with its spans in order. These grow with the corpus, so they are never broadcast."""
+    in_order = F.sort_array(F.collect_set(F.struct(columns))).alias(name)
+    return stored(spans.groupBy("origin").agg(in_order), name).hint("merge")
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """Every occurrence of a chunk but its first: `origin`, `first_line`, `n_lines`, and the `source_id` that keeps it.
+def _suspects(marked: DataFrame, is_pair: bool) -> DataFrame:
+    """The chunks, or the pairs, whose hash recurs, each with its `bytes`."""
 
-    Chunks are counted by hash. Those whose hash recurs are then matched on their bytes, so a collision of
-    hashes removes nothing. Both counts are made on the map side first, and frequent chunks are salted.
-    """
-    place = F.struct("origin", "first_line")
-    chunks = chunks.withColumn("chunk_hash", F.xxhash64("chunk"))
-    recurring = stored(chunks.groupBy("chunk_hash").count().filter("count > 1"), "chunk-hashes")
-    join = partial(salted_join, keys=["chunk_hash"], identity=["origin", "first_line"], counts=recurring)
-    suspects = stored(join(chunks, recurring.select("chunk_hash"), how="left_semi"), "chunk-suspects")
-    firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
-    spellings = firsts.groupBy("chunk_hash").agg(F.collect_list(F.struct("chunk", "first")).alias("spellings"))
-    same_bytes = F.filter("spellings", lambda spelling: spelling.chunk == F.col("chunk"))[0]
-    return (
-        join(suspects, spellings, how="inner")
-        .withColumn("first", same_bytes["first"])
-        .filter(place != F.col("first"))
-        .select("origin", "first_line", "n_lines", F.col("first.origin.doc_id").alias("source_id"))
-    )
-
-
-def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
-    """Give every row back without the blocks of lines that also start earlier, and with `n_lines_removed`.
+    def with_bytes(lines: Column) -> Column:
+        def text_of(span: Column) -> Column:
+            return span.withField("bytes", F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n"))
 
-    A block has at least two lines, of which the first and the last are not blank. So a single repeated line stays,
-    as does the first occurrence of every line that is not blank. Order, nulls, repeated rows and other columns are
-    treated as in `remove_repeated_chunks`.
-    """
-    return _without(docs, repeated_chunks(line_pairs(docs)))
+        return F.transform(F.filter("suspects", lambda span: span.is_pair == is_pair), text_of)
 
+    spans = F.inline_outer(let(_stored_lines(), with_bytes))
+    return marked.filter(F.isnotnull("suspects")).select("origin", spans).filter(F.isnotnull("hash"))
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Give every row back with the repeated chunks cut out of its `text`, and with `n_lines_removed`.
 
-    The first occurrence of a chunk stays: that in the smallest `doc_id`, null first, and there the earliest.
-    The rolling hash spans `window` lines. A single repeated line is never removed. A text that loses nothing
-    is unchanged, null and '' included, and a later copy of a text of several lines becomes ''.
+def _later_copies(suspects: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every occurrence of some bytes but the first, so a collision of hashes removes nothing.
 
-    Rows that are equal in ID and text count as one document, and each gets its result. Other columns pass
-    through, except that one named `n_lines_removed` is replaced. No rows give no rows.
+    The first occurrences are found on the map side first, and frequent spans are salted.
     """
-    return _without(docs, repeated_chunks(line_chunks(docs, window)))
+    place = F.struct("origin", "first_line")
+    firsts = suspects.groupBy("hash", "bytes").agg(F.min(place).alias("first"))
+    spellings = firsts.groupBy("hash").agg(F.collect_list(F.struct("bytes", "first")).alias("spellings"))
+    first = F.filter("spellings", lambda spelling: spelling.bytes == F.col("bytes"))[0]["first"]
+    later = _join_by_hash(suspects, spellings, "inner", counts).filter(place != first)
+    return stored(later.select("origin", "first_line", "n_lines"), "later-copies")
 
 
-def _without(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """`docs` with the chunks cut out. Chunks may overlap, but none may lie within another."""
-    span = F.struct("first_line", "n_lines")
-    by_document = chunks.groupBy("origin").agg(F.sort_array(F.collect_set(span)).alias("cuts"))
-    # The removals grow with the corpus, so they are never broadcast.
-    removals = stored(by_document, "chunk-removals").hint("merge")
+def _cut_out() -> Column:
+    """The struct `row` without the lines of its `cuts`. These may overlap, but none lies within another."""
     cuts = F.col("cuts")
     starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda cut: cut.first_line + cut.n_lines))
 
     def remaining(lines: Column) -> Column:
         ends = F.concat(cuts.first_line, F.array(F.size(lines)))
         between = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, F.greatest(end, start) - start))
-        return F.array_join(F.flatten(between), "\n")
-
-    text = F.col("row.text").cast("string")
-    left = F.when(cuts.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
-    newly_cut = F.zip_with(cuts, starts, lambda cut, start: cut.n_lines - F.greatest(start - cut.first_line, F.lit(0)))
-    n_removed = F.coalesce(F.aggregate(F.array_compact(newly_cut), F.lit(0), lambda total, n: total + n), F.lit(0))
-    rows = docs.select(_origin().alias("origin"), F.struct("*").alias("row")).join(removals, "origin", "left")
-    changed = F.col("row").withField("text", left).withField("n_lines_removed", n_removed.cast("bigint"))
-    return rows.select(changed.alias("row")).select("row.*")
+        return let(F.flatten(between), lambda left: _result(F.array_join(left, "\n"), F.size(lines) - F.size(left)))
+
+    return F.when(cuts.isNull(), _result()).otherwise(let(_stored_lines(), remaining))
+
+
+def _stored_lines() -> Column:
+    return F.split(F.col("row.text").cast("string"), "\n")
+
+
+def _result(text: Column | None = None, n_removed: Column | int = 0) -> Column:
+    left = F.col("row.text").cast("string") if text is None else text
+    return F.col("row").withField("text", left).withField("n_lines_removed", F.lit(n_removed).cast("bigint"))
+
+
+def remove_repeated_blocks(docs: DataFrame, window: int = 2, take_leftovers: bool = True) -> DataFrame:
+    """Give every row back without the blocks of lines that also start earlier, and with `n_lines_removed`.
+
+    A block has at least two lines, of which the first and the last are not blank, so a single repeated line stays. So
+    does a block's first occurrence: that in the smallest `doc_id`, null first, and there the earliest. The rolling hash
+    spans `window` lines. Without `take_leftovers`, only whole chunks are removed, which costs less.
+
+    A text that loses nothing is unchanged, null and '' included, and a later copy of a text of several lines becomes
+    ''. A text of any length is handled whole, as one row. Rows that are equal in ID and text count as one document, and
+    each gets its result. Other columns pass through, except that one named `n_lines_removed` is replaced. No rows give
+    no rows.
+    """
+    spans = stored(line_spans(docs, window, take_leftovers), "line-spans")
+    counts = stored(spans.groupBy("hash").count().filter("count > 1"), "span-counts")
+    suspects = _by_document(_join_by_hash(spans, counts.select("hash"), "left_semi", counts), _SPAN, "suspects")
+    rows = docs.select(_origin().alias("origin"), F.struct("*").alias("row"))
+    marked = stored(rows.join(suspects, "origin", "left"), "marked-documents")
+
+    repeats = _later_copies(_suspects(marked, is_pair=False), counts)
+    if take_leftovers:
+        inner_pairs = F.explode(F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 2))
+        settled = repeats.select("origin", inner_pairs.alias("first_line")).hint("merge")
+        leftovers = _suspects(marked, is_pair=True).join(settled, ["origin", "first_line"], "left_anti")
+        repeats = repeats.union(_later_copies(stored(leftovers, "leftover-pairs"), counts))
+    cuts = _by_document(repeats, ["first_line", "n_lines"], "cuts")
+    changed = marked.filter(F.isnotnull("suspects")).join(cuts, "origin", "left").select(before_filters(_cut_out()))
+    return marked.filter(F.isnull("suspects")).select(_result().alias("row")).union(changed).select("row.*")

@@ -8,50 +8,51 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pairsmith.llm import line_dedup
-from pairsmith.llm.line_dedup import line_chunks, remove_repeated_blocks, remove_repeated_chunks
+from pairsmith.llm.line_dedup import line_spans, remove_repeated_blocks
+from pairsmith.llm.queries import without_repeated_lines
 from pairsmith.llm.stages import cut_repeated_lines
-from tests.helpers import bag, physical_plan
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose
+from tests.helpers import bag, executed_plans, physical_plan
+from tests.llm.corpus import CLASHING, corpus_folder, documents, huge_text, odd_rows, prose
 
 FOOTER = [f"footer line {number}" for number in range(24)]
 
 
-def chunks_of(text, window):
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+def chunks_of(lines, window):
+    """The numbers of each chunk's lines."""
+    filled = [n for n, line in enumerate(lines) if line.strip()]
+    hashes = [xxhash.xxh64_intdigest(lines[n].encode(), 42) for n in filled]
     rolling = []
-    for end in range(len(lines)):
+    for end in range(len(filled)):
         value = 0
         for back, own in enumerate(hashes[end::-1][:window]):
             value ^= (own << back | own >> (64 - back)) % 2**64
         rolling.append(value - 2**64 * (value >= 2**63))
-    cuts = [n + 1 for n in range(1, len(lines) - 2) if rolling[n - 1] > rolling[n] < rolling[n + 1]]
-    return [tuple(lines[start:end]) for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    cuts = [n + 1 for n in range(1, len(filled) - 2) if rolling[n - 1] > rolling[n] < rolling[n + 1]]
+    edges = itertools.pairwise([0, *cuts, len(filled)])
+    return [range(filled[start], filled[end - 1] + 1) for start, end in edges if end - start > 1]
 
 
 def cleaned(rows, window):
     seen = set()
     for doc_id, text in sorted(rows):
-        kept, n_removed = [], 0
-        for chunk in chunks_of(text or "", window):
-            if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1:
-                n_removed += len(chunk)
-            else:
-                kept += chunk
+        lines, gone = (text or "").split("\n"), set()
+        for numbers in chunks_of(lines, window):
+            if (chunk := tuple(lines[n] for n in numbers)) in seen:
+                gone.update(numbers)
             seen.add(chunk)
-        yield doc_id, text and "\n".join(kept), n_removed
+        yield doc_id, text and "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
 
 
-def result(docs, window=2):
-    return remove_repeated_chunks(docs, window).select("doc_id", "text", "n_lines_removed")
+def result(docs, **options):
+    return remove_repeated_blocks(docs, **options).select("doc_id", "text", "n_lines_removed")
 
 
 @pytest.mark.parametrize("window", [1, 3])
-def test_against_a_plain_loop(spark, no_broadcast, window):
+def test_chunks_against_a_plain_loop(spark, no_broadcast, window):
     rng = random.Random(window)
     texts = ["\n".join(rng.choices(["a", "b", "a\r", "", " ", "é"], k=rng.randrange(30))) for _ in range(60)]
     rows = [*enumerate([*texts, texts[5], "same\n" * 3000, "\n".join(FOOTER * 200)]), *odd_rows(100)]
-    assert bag(result(documents(spark, rows), window)) == bag(cleaned(rows, window))
+    assert bag(result(documents(spark, rows), window=window, take_leftovers=False)) == bag(cleaned(rows, window))
 
 
 def short_blocks():
@@ -82,38 +83,50 @@ def without_blocks(rows):
         yield doc_id, text and "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
 
 
-def test_blocks_against_comparing_runs_of_every_length(spark, no_broadcast):
+def test_blocks_against_comparing_runs_of_every_length(spark, tmp_path, no_broadcast):
     rng = random.Random(0)
     texts = ["\n".join(rng.choices([*"abcdefghijklé ", "a\r", ""], k=rng.randrange(30))) for _ in range(80)]
     rows = [*enumerate([*texts, texts[5], "same\n" * 50, "\n".join(FOOTER * 3)]), *odd_rows(100)]
-    found = remove_repeated_blocks(documents(spark, rows)).select("doc_id", "text", "n_lines_removed")
+    found = without_repeated_lines(spark, corpus_folder(tmp_path, rows))
     assert bag(found) == bag(without_blocks(rows))
 
 
-def test_a_shifted_block_is_found_and_single_lines_stay(spark):
+@pytest.mark.parametrize("take_leftovers", [False, True])
+def test_a_shifted_block_is_found_and_single_lines_stay(spark, take_leftovers):
     rows = [(n, "\n".join([*(prose((n * 100 + line), 5) for line in range(n)), *FOOTER])) for n in range(1, 7)]
     rows += [(7, f"one\n{FOOTER[9]}\ntwo"), (8, FOOTER[9]), (9, FOOTER[9]), (10, rows[0][1])]
-    found = {row.doc_id: row for row in result(documents(spark, rows)).collect()}
+    found = {row.doc_id: row for row in result(documents(spark, rows), take_leftovers=take_leftovers).collect()}
     assert all(found[n].n_lines_removed >= 18 and found[n].text.startswith(prose(n * 100, 5)) for n in range(2, 7))
     assert [found[n].text for n in (1, 7, 8, 9, 10)] == [*(rows[n - 1][1] for n in (1, 7, 8, 9)), ""]
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
-    real = F.xxhash64
-    monkeypatch.setattr(line_dedup.F, "xxhash64", lambda *of: F.length("chunk") if str(of[0]) == "chunk" else real(*of))
+    monkeypatch.setattr(line_dedup, "line_spans", lambda *given: line_spans(*given).withColumn("hash", F.lit(0)))
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]
     assert bag(result(documents(spark, rows))) == bag([(1, "a\nb", 0), (2, "c\nd", 0), (3, "", 2)])
 
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
     docs = documents(spark, [(None, "a\nb"), (None, "a\nb"), (1, "a\nb"), (1, "a\nb"), (1, "c\nd")])
-    cut = remove_repeated_chunks(docs.withColumn("n_lines_removed", F.lit("old")))
+    cut = remove_repeated_blocks(docs.withColumn("n_lines_removed", F.lit("old")))
     assert cut.columns == [*docs.columns, "n_lines_removed"]
     expected = [(None, "a\nb", 0)] * 2 + [(1, "", 2)] * 2 + [(1, "c\nd", 0)]
     assert bag(cut) == bag((doc_id, text, *["extra"] * len(CLASHING), n) for doc_id, text, n in expected)
 
 
 def test_no_rows_and_no_python(spark):
-    assert result(documents(spark, [])).count() == 0
-    plan = physical_plan(line_chunks(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
+    with executed_plans(spark) as plans:
+        assert result(documents(spark, [])).count() == 0
+    assert not any("Python" in plan or "InArrow" in plan for plan in plans)
+    plan = physical_plan(line_spans(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Python" not in plan and "Exchange" not in plan and plan.count("split(") == 1
+
+
+def test_a_huge_text_of_whose_lines_only_the_repeated_ones_are_fetched(spark, monkeypatch):
+    fetched, suspects = [], line_dedup._suspects
+    monkeypatch.setattr(line_dedup, "_suspects", lambda *a, **k: fetched.append(suspects(*a, **k)) or fetched[-1])
+    text, footer = huge_text(), "\n".join(FOOTER)
+    body = "\n".join(text[start : start + 200] for start in range(0, len(text), 200))
+    found = result(documents(spark, [(1, footer), (2, f"{body}\n{footer}")]))
+    assert bag(found) == bag([(1, footer, 0), (2, body, len(FOOTER))])
+    assert all(row.bytes in footer for spans in fetched for row in spans.collect())
