@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pairsmith.llm.frames import count_parts, id_and_text, store_at, stored
 from pairsmith.llm.parcels import FAN_OUT, PARCELS, Post, Received, pack, pack_keyed, unpack, unpack_keyed
-from pairsmith.llm.seating import Prior, draw_tables, draw_weights
+from pairsmith.llm.seating import MAX_DISCOUNT, Prior, draw_tables, draw_weights
 from pairsmith.llm.words import lower_words, pair_hashes, second_of_pairs, slices, with_ends, word_hashes
 from pairsmith.sources.scratch import scratch_path, scratch_scope
 
@@ -46,8 +46,8 @@ class Settings:
     fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
-        if not all(0 < discount < 1 and concentration > 0 for discount, concentration in (self.contexts, self.parent)):
-            raise ValueError("A discount must lie between 0 and 1, and a concentration must be positive")
+        if not all(0 < own.discount <= MAX_DISCOUNT and own.concentration > 0 for own in (self.contexts, self.parent)):
+            raise ValueError(f"A discount must lie between 0 and {MAX_DISCOUNT}, and a concentration must be positive")
         if self.burn_in < 0 or self.n_samples < 1:
             raise ValueError("At least one sample is needed, and burn_in cannot be negative")
 

@@ -10,21 +10,28 @@ Given both, c customers sit at t tables with probability proportional to S(c, t)
 the generalised Stirling number S adds up the weights of all seatings with t tables (Teh, 2006).
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from pairsmith.llm.words import bounds_of, sums
 
-# Up to this many customers, tables are drawn from the exact distribution. Beyond it they are drawn from its
-# saddle-point form, which costs the same for any number and is off by under a quarter of a standard deviation.
-EXACT_CUSTOMERS = 256
+# Up to this discount, the chances of all table counts are right to within a millionth in total.
+MAX_DISCOUNT = 0.9
 
+# Up to this many customers the Stirling numbers come from their recurrence, and beyond it from a contour integral,
+# whose cost does not grow with the square of the number. The distribution is the same.
+_TABULATED_CUSTOMERS = 256
 _CELLS_AT_ONCE = 2**17
+# The nodes on the upper half of a contour, in units of the integrand's width.
+_NODES = np.arange(0, 16, 0.3)
+# Keeps a contour this many units of its exponent away from the integrand's singular points.
+_CLEARANCE = 3
 
 
 class Prior(NamedTuple):
-    """The parameters of the restaurants at one level: 0 < `discount` < 1, and `concentration` > 0."""
+    """The parameters of the restaurants at one level: 0 < `discount` <= `MAX_DISCOUNT`, and `concentration` > 0."""
 
     discount: float
     concentration: float
@@ -48,28 +55,84 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     return table
 
 
-def _draw_for_crowds(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator):
-    """One table, and a beta-binomial number of further ones with the mean and variance at the saddle point.
+def _likely_tables(customers: np.ndarray, pull: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Roughly the mean and the standard deviation of the tables, from the saddle point x of their total weight.
 
-    The saddle point x in (0, 1) solves customers = pull * x * (1 - x) ** (discount - 1). It is found as a log-odds.
+    It lies in (0, 1) and solves customers = pull * x * (1 - x) ** (discount - 1). It is found as a log-odds.
     """
     target = np.log((customers - 1) / pull)
     odds = np.maximum(target, target / (1 - discount))
     for _ in range(20):
         log_x, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
         odds -= (log_x + (discount - 1) * log_rest - target) / (1 - discount * np.exp(log_x))
-    mean = -pull / discount * np.expm1(discount * log_rest)
-    dispersion = 1 - (customers - 1) * np.exp(log_rest) / (1 - discount * np.exp(log_x)) / mean
-    trials = np.minimum(np.ceil(mean / np.maximum(1 - dispersion, 1e-9)), customers - 1)
-    chance = np.minimum(mean / trials, 1 - 1e-12)
-    firmness = trials / np.maximum(dispersion / (1 - chance) - 1, 1e-6)
-    return 1 + random.binomial(trials.astype(np.int64), random.beta(chance * firmness, (1 - chance) * firmness))
+    further = -pull / discount * np.expm1(discount * log_rest)
+    variance = further - (customers - 1) * np.exp(log_rest) / (1 - discount * np.exp(log_x))
+    return 1 + further, np.sqrt(np.maximum(variance, 0))
+
+
+def _log_of_rest(part: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """log(rest) for complex numbers with part + rest = 1, without loss of digits where the part is tiny."""
+    small = np.where(abs(part) < 0.5, part, 0)
+    size = np.where(abs(part) < 0.5, np.log1p(abs(small) ** 2 - 2 * small.real) / 2, np.log(abs(rest)))
+    return size + 1j * np.angle(rest)
+
+
+def _contour(customers: np.ndarray, tables: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per dish and node z: log u, with u = 1 - (1 - z) ** d, and the logarithm of the node's weight.
+
+    S(c, t) * d ** t * (t - 1)! is proportional to the integral of u ** (t - 1) * (1 - z) ** (d - 1) / z ** c around 0.
+    The path is the parabola that follows the steepest descent from the saddle point for about `tables`, so that little
+    cancels and the trapezoidal rule converges exponentially.
+    """
+
+    def slope(z: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        of_u = discount / rest / np.expm1(discount * np.log1p(z / rest))
+        return (tables - 1) * of_u + _CLEARANCE / rest - (customers + _CLEARANCE) / z
+
+    odds = np.zeros(len(customers))
+    for step in 32 * 0.5 ** np.arange(40):
+        z, rest = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(odds))
+        odds -= step * np.sign(slope(z, rest))
+    gap = 0.01 * z * rest
+    left, middle, right = (slope(z + shift, rest - shift) for shift in (-gap, 0, gap))
+    second, third = (right - left) / (2 * gap), (right - 2 * middle + left) / gap**2
+    width, bend = second[:, None] ** -0.5, (third / (6 * second**2))[:, None]
+    offsets = (1j * width + bend * _NODES) * _NODES
+    z, rest = z[:, None] + offsets, rest[:, None] - offsets
+    log_rest = _log_of_rest(z, rest)
+    log_u = _log_of_rest(np.exp(discount * log_rest), -np.expm1(discount * log_rest))
+    directions = (width - 2j * bend * _NODES) * np.where(_NODES > 0, 2, 1)
+    return log_u, (discount - 1) * log_rest - customers[:, None] * _log_of_rest(rest, z) + np.log(directions)
+
+
+def table_odds(
+    customers: np.ndarray, pull: np.ndarray, discount: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For crowded dishes, some at a time: their numbers, a row of table counts for each, and those counts' odds.
+
+    A row reaches so many standard deviations to either side that the odds beyond it are lost in rounding.
+    """
+    mean, spread = _likely_tables(customers, pull, discount)
+    lowest, highest = (np.clip(mean + side * (9 * spread + 20), 1, customers).astype(np.int64) for side in (-1, 1))
+    log_u, log_weights = _contour(customers, mean, discount)
+    widths = np.ceil(1.25 ** np.ceil(np.log(highest - lowest + 1) / np.log(1.25))).astype(np.int64)
+    for width in np.unique(widths):
+        alike, step = np.flatnonzero(widths == width), _CELLS_AT_ONCE // (width * len(_NODES)) + 1
+        for dishes in np.split(alike, range(step, len(alike), step)):
+            tables, scale = lowest[dishes, None] + np.arange(width), log_u[dishes, :1].real
+            first = log_weights[dishes] + (tables[:, :1] - 1) * log_u[dishes]
+            terms = np.repeat(np.exp(log_u[dishes] - scale)[:, :, None], width, axis=2)
+            terms[:, :, 0] = np.exp(first - first[:, :1].real)
+            logs = np.cumsum(np.log(pull[dishes, None] / discount / np.maximum(tables - 1, 1)) + scale, axis=1)
+            logs[tables > customers[dishes, None]] = -np.inf
+            integrals = np.cumprod(terms, axis=2, out=terms).real.sum(axis=1)
+            yield dishes, tables, np.exp(logs - logs.max(axis=1, keepdims=True)) * np.maximum(integrals, 0)
 
 
 def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Reseat each dish's `customers`, and give its number of tables. `pull` is appetite times weight."""
     tables, pull = np.minimum(customers, 1), np.maximum(pull, 1e-100)
-    few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    few = np.flatnonzero((customers > 1) & (customers <= _TABULATED_CUSTOMERS))
     few = few[np.argsort(customers[few], kind="stable")]
     sizes, firsts = np.unique(customers[few], return_index=True)
     stirling = log_stirling(int(sizes.max(initial=1)), discount)
@@ -78,8 +141,10 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
             logs = stirling[size, 1 : size + 1, None] + np.outer(np.arange(size), np.log(pull[dishes]))
             cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
             tables[dishes] = 1 + (cumulative < cumulative[-1] * random.random(len(dishes))).sum(axis=0)
-    many = customers > EXACT_CUSTOMERS
-    tables[many] = _draw_for_crowds(customers[many], pull[many], discount, random)
+    many = np.flatnonzero(customers > _TABULATED_CUSTOMERS)
+    for dishes, counts, odds in table_odds(customers[many], pull[many], discount):
+        cumulative = odds.cumsum(axis=1).T
+        tables[many[dishes]] = counts[:, 0] + (cumulative < cumulative[-1] * random.random(len(dishes))).sum(axis=0)
     return tables
 
 

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from math import log10, prod
 
@@ -11,7 +11,7 @@ import pytest
 
 from pairsmith.llm.lm_scoring import score_documents
 from pairsmith.llm.pitman_yor import Settings, fit_pitman_yor
-from pairsmith.llm.seating import EXACT_CUSTOMERS, Prior, draw_tables, draw_weights, log_stirling
+from pairsmith.llm.seating import MAX_DISCOUNT, Prior, draw_tables, draw_weights, log_stirling, table_odds
 from tests.helpers import bag
 from tests.llm.corpus import documents, lower_words, odd_rows
 
@@ -40,16 +40,30 @@ def test_tables_follow_the_enumerated_seatings():
     assert set(drawn[1::4]) == {0} and set(drawn[2::4]) == {1} and set(drawn[3::4]) == {1, 2, 3}
 
 
-@pytest.mark.parametrize("discount", [0.3, 0.8])
-@pytest.mark.parametrize("pull", [0.01, 2.0, 60.0, 150.0, 2000.0, 1e7])
-def test_crowds_get_nearly_the_exact_mean_and_spread(discount, pull):
-    crowd = EXACT_CUSTOMERS + 1
-    tables = np.arange(crowd + 1)
-    logs = log_stirling(crowd, discount)[crowd] + tables * np.log(pull)
-    exact = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
-    drawn = draw_tables(np.full(20_000, crowd), np.full(20_000, pull), discount, np.random.default_rng(0))
-    mean, spread = exact @ tables, np.sqrt(exact @ (tables - exact @ tables) ** 2)
-    assert [drawn.mean(), drawn.std()] == pytest.approx([mean, spread], abs=spread / 4)
+def chances(logs):
+    return np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.3, 0.8, MAX_DISCOUNT])
+@pytest.mark.parametrize("crowd", [257, 2000])
+def test_crowds_are_seated_by_the_exact_distribution(discount, crowd):
+    stirlings, pulls = log_stirling(crowd, discount)[crowd], np.append(10 ** np.arange(-3, 8, 0.05), 1e-100)
+    for dishes, counts, odds in table_odds(np.full(len(pulls), crowd), pulls, discount):
+        for pull, tables, own in zip(pulls[dishes], counts, odds):
+            found = np.bincount(tables, own / own.sum(), crowd + 1)[: crowd + 1]
+            assert abs(found - chances(stirlings + np.arange(crowd + 1) * np.log(pull))).sum() < 1e-6
+    drawn = draw_tables(np.full(2000, crowd), np.full(2000, 150.0), discount, np.random.default_rng(0))
+    exact = chances(stirlings + np.arange(crowd + 1) * np.log(150))
+    assert abs(np.cumsum(np.bincount(drawn, minlength=crowd + 1) / 2000 - exact)).max() < 0.04
+
+
+@pytest.mark.parametrize("crowd", [10**6, 10**9, 10**12])
+def test_huge_crowds_against_the_closed_form_for_a_discount_of_one_half(crowd):
+    pulls = 10.0 ** np.arange(-2, 7)
+    for dishes, counts, odds in table_odds(np.full(len(pulls), crowd), pulls, 0.5):
+        for pull, tables, own in zip(pulls[dishes], counts[:, :-1].astype(float), odds):
+            ratios = 4 * pull * (crowd - tables) / (tables * (2 * crowd - tables - 1))
+            assert abs(own / own.sum() - chances(np.cumsum(np.log([1, *ratios])))).sum() < 1e-6
 
 
 def test_the_chain_over_both_levels_reaches_the_posterior():
@@ -130,3 +144,43 @@ def test_a_corpus_without_any_repeated_bigram(spark):
     in_parent = QUICK.parent.predict(1, 1, 3, 3, 1 / 4)
     expected = 3 * log10(QUICK.contexts.predict(1, 1, 1, 1, in_parent))
     assert score_documents(docs, fit_pitman_yor(docs, QUICK)).first().score == pytest.approx(expected)
+
+
+class Restaurant:
+    """Seats and unseats one customer at a time. `parent` is another restaurant, or the base's probability."""
+
+    def __init__(self, prior, parent, rng):
+        self.prior, self.parent, self.rng, self.tables = prior, parent, rng, defaultdict(list)
+
+    def weights(self, dish):
+        """Those of the dish's tables, and last that of a new one."""
+        above = self.parent if isinstance(self.parent, float) else self.parent.probability(dish)
+        fresh = self.prior.concentration + self.prior.discount * sum(map(len, self.tables.values()))
+        return [*(size - self.prior.discount for size in self.tables[dish]), fresh * above]
+
+    def probability(self, dish):
+        return sum(self.weights(dish)) / (self.prior.concentration + sum(map(sum, self.tables.values())))
+
+    def move(self, dish, change):
+        sizes, weights = self.tables[dish], self.weights(dish) if change > 0 else self.tables[dish]
+        (at,) = self.rng.choices(range(len(weights)), weights)
+        self.tables[dish] = list(filter(None, (size + change * (n == at) for n, size in enumerate([*sizes, 0]))))
+        if len(self.tables[dish]) != len(sizes) and not isinstance(self.parent, float):
+            self.parent.move(dish, change)
+
+
+def test_scores_against_a_sequential_sampler(spark):
+    rng, settings = random.Random(0), Settings(burn_in=6, n_samples=6)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(25)) for _ in range(70)]
+    bigrams = [list(itertools.pairwise([None, *text.split(), None])) for text in texts]
+    training = list(itertools.chain(*bigrams[:40]))
+    parent = Restaurant(settings.parent, 1 / (len({dish for _, dish in training}) + 1), rng)
+    restaurants = defaultdict(lambda: Restaurant(settings.contexts, parent, rng))
+    samples = []
+    for changes in [(1,), *[(-1, 1)] * 30]:
+        for (context, dish), change in itertools.product(training, changes):
+            restaurants[context].move(dish, change)
+        samples.append([[restaurants[context].probability(dish) for context, dish in own] for own in bigrams])
+    model = fit_pitman_yor(documents(spark, enumerate(texts[:40])), settings)
+    found = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(np.log10(np.mean(samples[10:], axis=0)).sum(axis=1), rel=0.02)
