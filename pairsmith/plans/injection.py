@@ -194,7 +194,7 @@ def repair_table(
     pass_no: int = 1,
     call_log: str | None = None,
 ) -> JobResult:
-    """Run a repair pass on the stored table at `location`, writing only the rows that it repaired.
+    """Run a repair pass on the stored table at `location`, changing only the rows that it repaired.
 
     The table starts as `source`. Its rows come back with a `merge_state` of 'updated', 'still_blank' or
     'kept'. Running the same pass with the same model again sends nothing and changes nothing.

@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from pairsmith.sources.filesystem import Location, literal_path
 from pairsmith.sources.input_files import InputFiles
+from pairsmith.sources.scratch import materialize, scratch_scope
 
 PART = "hash_part"
+# The session's setting for the number of parts of a new `KeyedTable`. By default its first rows decide.
+TABLE_PARTS = "spark.pairsmith.tableParts"
 ROWS_PER_PART = 1_000_000
 
 _LEAST_PARTS = 8
-_VERSION = "_version"
-_DELETED = "_deleted"
+# False on the one filler row of each part, which keeps a part that has lost all its rows from being absent.
+_IS_ROW = "_is_row"
 
 
 def settings_digest(*settings: object) -> str:
@@ -117,14 +120,11 @@ class Store:
 
 
 class KeyedTable:
-    """A stored table with one row per key, kept as a snapshot and the sets of changes made since.
+    """A Parquet table with one row per key, partitioned by a hash of `parted_by`, which by default are the keys.
 
-    A change writes only the changed rows, so its cost does not grow with the table. Of the rows with
-    one key, the highest in `precedence` counts, and then the one written last; making a change twice
-    therefore changes nothing. One process writes at a time, while any number may read.
-
-    With `parted_by`, snapshots are divided by a hash of that column, which must not change for a key. Looking up
-    a few of its values then reads only their parts.
+    A change is an anti join and a union on the parts that it touches. Those parts are written anew as one table of the
+    store, and a part's newest copy counts. Of the rows with one key, the highest in `precedence` stays, and then the
+    one written last; making a change twice therefore changes nothing. One process writes at a time.
     """
 
     def __init__(
@@ -133,98 +133,77 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
-        compact_after: int = 100,
-        parted_by: str | None = None,
+        parted_by: Sequence[str] | None = None,
     ):
         self.store = store
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._precedence = precedence
-        self._compact_after = compact_after
-        self._parted_by = parted_by
-
-    def _state(self) -> tuple[list[str], list[str], int]:
-        """The newest snapshot if there is one, the change sets after it, and the version they add up to."""
-        versions = self.store.names("version-")
-        snapshot = [name for name in versions if name.endswith("-snapshot")][-1:]
-        changes = versions[versions.index(snapshot[0]) + 1 :] if snapshot else versions
-        return snapshot, changes, int(versions[-1].split("-")[1]) if versions else 0
+        self._parted_by = list(parted_by or keys)
+
+    def _newest_copies(self) -> dict[int, str]:
+        """For each part, the name of the store's table that holds it now."""
+        copies: dict[int, str] = {}
+        names = self.store.names("parts-")
+        n_parts = self.store.setting("parts", int) if names else 0
+        while names and len(copies) < n_parts:
+            name = names.pop()
+            folders = Location(self.store.spark, self.store.paths(name)[1]).names()
+            copies = {int(own.removeprefix(f"{PART}=")): name for own in folders if own.startswith(PART)} | copies
+        return copies
+
+    def _read(self, copies: dict[int, str], parts: Sequence[int]) -> DataFrame:
+        folders = [f"{self.store.paths(copies[part])[1]}/{PART}={part}" for part in parts if part in copies]
+        if not folders:
+            return self.store.get([], self._schema)
+        stored = self.store.spark.read.schema(f"{self._schema}, {_IS_ROW} boolean").parquet(*map(literal_path, folders))
+        return stored.filter(_IS_ROW).drop(_IS_ROW)
 
     def _part(self, rows: DataFrame) -> Column:
-        """Each row's part. The number of parts is fixed by the size of the first snapshot."""
-        n_parts = self.store.setting("parts", lambda: max(rows.count() // ROWS_PER_PART, _LEAST_PARTS))
-        return F.pmod(F.xxhash64(self._parted_by), F.lit(n_parts)).alias(PART)
+        def choose() -> int:
+            wanted = self.store.spark.conf.get(TABLE_PARTS, None)
+            return int(wanted or max(rows.count() // ROWS_PER_PART, _LEAST_PARTS))
 
-    def _put(self, version: int, kind: str, rows: DataFrame) -> None:
-        if kind == "snapshot" and self._parted_by:
-            # Unlike repartitioning, this lets several tasks write the part of a very frequent value.
-            rows = rows.select("*", self._part(rows)).hint("rebalance", PART)
-        self.store.put(f"version-{version:012d}-{kind}", rows)
+        return F.pmod(F.xxhash64(*self._parted_by), F.lit(self.store.setting("parts", choose))).alias(PART)
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self._fields]
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._part(rows))).first()[0]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given `near`, only the parts that its values of `parted_by` belong to."""
+        copies = self._newest_copies()
+        return self._read(copies, list(copies) if near is None else self._parts_of(near))
 
     def create(self, rows: DataFrame) -> None:
         """Write the starting rows, unless an earlier run did."""
-        self._put(0, "snapshot", rows.select(self._typed_columns()))
+        if not self.store.names("parts-"):
+            self.upsert(rows)
 
     def upsert(self, rows: DataFrame, delete_where: Column | bool = False) -> None:
-        """Insert or replace `rows` by key. Those for which `delete_where` is true remove their key."""
-        _, changes, version = self._state()
-        marks = [F.lit(version + 1).cast("bigint").alias(_VERSION), F.lit(delete_where).alias(_DELETED)]
-        self._put(version + 1, "changes", rows.select(*self._typed_columns(), *marks))
-        if len(changes) + 1 >= self._compact_after:
-            self.compact()
-
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with these keys."""
-        blanks = {name: F.lit(None) for name in self._fields.names if name not in self._keys}
-        self.upsert(keys.select(self._keys).withColumns(blanks), delete_where=True)
-
-    def _snapshot(self, names: list[str], near: DataFrame | None) -> DataFrame:
-        if not (names and self._parted_by):
-            return self.store.get(names, self._schema)
-        rows = self.store.get(names, f"{self._schema}, {PART} bigint")
-        if near is not None:
-            parts = near.agg(F.collect_set(self._part(rows))).first()[0]
-            rows = rows.filter(F.col(PART).isin(parts))
-        return rows.drop(PART)
+        """Insert or replace `rows`, which have distinct keys. Those for which `delete_where` is true remove their key.
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; given `near`, at least those that share a value of `parted_by` with its rows.
-
-        Only rows whose key has changed since the snapshot are regrouped.
+        Copies that this run wrote are removed one change after they ceased to count, so that readers can finish.
         """
-        snapshot_names, change_names, _ = self._state()
-        snapshot = self._snapshot(snapshot_names, near)
-        if not change_names:
-            return snapshot
-        changes = self.store.get(change_names, f"{self._schema}, {_VERSION} bigint, {_DELETED} boolean")
-        if not snapshot_names:
-            return self._winners(changes)
-        changed_keys = changes.select(self._keys)
+        typed = (F.col(field.name).cast(field.dataType) for field in self._fields)
+        stays = ~F.lit(delete_where).eqNullSafe(True)
+        copies, earlier = self._newest_copies(), self.store.names("parts-")
+        with scratch_scope(self.store.spark):
+            changes = materialize(rows.select(*typed, stays.alias(_IS_ROW)), "changes")
+            parts = self._parts_of(changes)
+            merged = self._merge(self._read(copies, parts).withColumn(_IS_ROW, F.lit(True)), changes)
+            fillers = changes.sparkSession.range(1).select(F.explode(F.lit(parts).cast("array<bigint>")).alias(PART))
+            whole = merged.select("*", self._part(changes)).unionByName(fillers, allowMissingColumns=True)
+            number = int(earlier[-1].removeprefix("parts-")) + 1 if earlier else 0
+            # Unlike repartitioning, this lets several tasks write the part of a very frequent value.
+            self.store.put(f"parts-{number:012d}", whole.fillna({_IS_ROW: False}).hint("rebalance", PART))
+        self.store.retire([name for name in earlier if name not in copies.values()])
+
+    def _merge(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        key, changed_keys = F.struct(*self._keys), changes.select(F.struct(*self._keys).alias("_key"))
         if self._precedence:
-            contested = snapshot.join(changed_keys, self._keys, "left_semi")
-            changes = changes.unionByName(contested, allowMissingColumns=True)
-        return self._winners(changes).unionByName(snapshot.join(changed_keys, self._keys, "left_anti"))
-
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        values = [name for name in self._fields.names if name not in self._keys]
-        winner = F.max_by(F.struct(*values, _DELETED), F.struct(*self._precedence, _VERSION))
-        winners = candidates.groupBy(self._keys).agg(winner.alias("winner")).select(*self._keys, "winner.*")
-        return winners.filter(~F.col(_DELETED).eqNullSafe(True)).select(self._fields.names)
-
-    def superseded(self) -> list[str]:
-        """The versions before the snapshot before the newest. A reader has one whole compaction to finish with them."""
-        versions = self.store.names("version-")
-        snapshots = [at for at, name in enumerate(versions) if name.endswith("-snapshot")]
-        return versions[: snapshots[-2]] if len(snapshots) > 1 else []
-
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot, and remove the superseded versions that this run wrote.
-
-        Those of earlier runs stay; `superseded` and `Store.paths` name them for whoever looks after the storage.
-        """
-        self._put(self._state()[2], "snapshot", self.read())
-        self.store.retire(self.superseded())
+            rivals = current.join(changed_keys, key == F.col("_key"), "left_semi").withColumn("_is_new", F.lit(False))
+            winner = F.max_by(F.struct(*changes.columns), F.struct(*self._precedence, "_is_new")).alias("winner")
+            contest = changes.withColumn("_is_new", F.lit(True)).union(rivals)
+            changes = contest.groupBy(self._keys).agg(winner).select("winner.*")
+        return changes.filter(_IS_ROW).union(current.join(changed_keys, key == F.col("_key"), "left_anti"))

@@ -33,7 +33,7 @@ def grow_train_set(
 
 def train_table(spark: SparkSession, location: str) -> KeyedTable:
     """The table that `delete_listed_rows` keeps."""
-    return KeyedTable(Store(spark, location), TABLES["labelled_pairs"], ["row_id"], parted_by="rid")
+    return KeyedTable(Store(spark, location), TABLES["labelled_pairs"], ["row_id"], parted_by=["rid"])
 
 
 def delete_listed_rows(
@@ -44,7 +44,7 @@ def delete_listed_rows(
     table.create(starting_rows)
 
     def delete(mentions: DataFrame, _: int) -> None:
-        table.delete(keep_ids(table.read(near=mentions), mentions.distinct()))
+        table.upsert(keep_ids(table.read(near=mentions), mentions.distinct()), delete_where=True)
 
     run_stream(id_mentions(lines), table.store, delete, interval)
     return table.read()
@@ -57,7 +57,7 @@ def audit_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def keep_audit(rows: DataFrame, location: str, interval: str | None = None) -> DataFrame:
-    """Keep the counts of rows, labels and missing values per file. A batch writes the totals it changed."""
+    """Keep the counts of rows, labels and missing values per file. A batch merges the totals it changed."""
     table = audit_table(rows.sparkSession, location)
     run_stream(audit_rows(rows), table.store, lambda totals, _: table.upsert(totals), interval)
     return table.read()

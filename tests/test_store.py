@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pairsmith.session import session_settings
 from pairsmith.sources.filesystem import Location
 from pairsmith.sources.scratch import materialize, scratch_path, scratch_scope
-from pairsmith.sources.store import KeyedTable, Store
+from pairsmith.sources.store import TABLE_PARTS, KeyedTable, Store
 from tests.helpers import bag, frame
 
 SCHEMA = "key int, value int"
@@ -17,15 +18,15 @@ SCHEMA = "key int, value int"
 @pytest.mark.parametrize("starts_filled", [True, False])
 def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, starts_filled):
     rng = random.Random(2)
-    table, expected = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], compact_after=3), {}
+    table, expected = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"]), {}
     if starts_filled:
         expected = dict.fromkeys(range(5), 0)
         table.create(frame(spark, SCHEMA, expected.items()))
     assert bag(table.read()) == bag(expected.items())
     for step in range(1, 8):
-        changes = dict.fromkeys(rng.sample(range(8), 3), rng.choice([step, None]))
+        changes = dict.fromkeys(rng.sample([None, *range(7)], 3), rng.choice([step, None]))
         if step % 3 == 2:
-            table.delete(frame(spark, SCHEMA, changes.items()))
+            table.upsert(frame(spark, SCHEMA, changes.items()), delete_where=True)
             expected = {key: value for key, value in expected.items() if key not in changes}
         else:
             table.upsert(frame(spark, SCHEMA, changes.items()))
@@ -36,7 +37,6 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, starts_filled):
 def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
     table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], precedence=["value"])
     table.upsert(frame(spark, SCHEMA, [(1, 5), (2, 5), (3, 5)]))
-    table.compact()
     table.upsert(frame(spark, SCHEMA, [(1, 4), (2, 6)]))
     assert bag(table.read()) == bag([(1, 5), (2, 6), (3, 5)])
 
@@ -56,32 +56,28 @@ def test_a_stop_during_a_change_leaves_the_table_as_it_was(spark, tmp_path, monk
 
 
 def test_a_few_values_read_only_their_parts(spark, tmp_path):
-    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by="value")
+    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by=["value"])
     table.create(frame(spark, SCHEMA, [(key, key // 2) for key in range(400)]))
     wanted = frame(spark, "value int", [(7,)])
-    reopened = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by="value")
+    reopened = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], parted_by=["value"])
     near = reopened.read(near=wanted)
     assert near.select(F.input_file_name()).distinct().count() == 1 < len(table.read().inputFiles())
-    reopened.delete(near.join(wanted, "value"))
-    reopened.compact()
+    untouched = set(table.read().inputFiles()) - set(near.inputFiles())
+    reopened.upsert(near.join(wanted, "value"), delete_where=True)
+    assert untouched < set(table.read().inputFiles())
     assert bag(table.read()) == bag((key, key // 2) for key in range(400) if key not in (14, 15))
 
 
-def test_compaction_retires_only_what_this_run_wrote(spark, tmp_path):
-    KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"]).create(frame(spark, SCHEMA, [(0, 0)]))
-    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"], compact_after=1)
-    for key in (1, 2, 3):
+def test_only_what_this_run_wrote_is_removed_and_readers_can_finish(spark, tmp_path):
+    with session_settings(spark, {TABLE_PARTS: 1}):
+        KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"]).create(frame(spark, SCHEMA, [(0, 0)]))
+    table = KeyedTable(Store(spark, tmp_path), SCHEMA, ["key"])
+    for key in (1, 2, 3, 4):
         read_before = table.read()
         table.upsert(frame(spark, SCHEMA, [(key, 0)]))
         assert read_before.count() == key
-    assert [name.removeprefix("version-").lstrip("0") for name in table.store.names()] == [
-        "-snapshot",
-        "2-snapshot",
-        "3-changes",
-        "3-snapshot",
-    ]
-    assert len(list((tmp_path / "tables").iterdir())) == 4 == table.read().count()
-    assert table.superseded() == table.store.names()[:1]
+    assert [int(name.removeprefix("parts-")) for name in table.store.names()] == [0, 3, 4]
+    assert len(list((tmp_path / "tables").iterdir())) == 3 and table.read().count() == 5
 
 
 def test_folder_listing(spark, tmp_path):
