@@ -1,15 +1,24 @@
-"""Removing long passages that occur more than once, wherever in a document they stand."""
+"""Removing long passages that occur more than once, wherever in a document they stand.
+
+Every window of words becomes a row with its Rabin-Karp hash and its place, and Spark finds the hashes with more than
+one place. Those rows are several times the size of the text, so they are made for one range of hashes at a time.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.llm.frames import count_parts, id_and_text
-from pairsmith.llm.parcels import FAN_OUT, PARCELS, Post, Received
-from pairsmith.llm.words import Words, exact_words, rabin_karp, ranges, slices, word_hashes
+from pairsmith.llm.frames import count_parts, id_and_text, stored
+from pairsmith.llm.words import Words, bounds_of, exact_words, mix, owners, rabin_karp, ranges, slices, word_hashes
 
 _SECOND_BASE = 0xD1342543DE82EF95
+_TEXT_BYTES_AT_ONCE = 2**22
+_WINDOWS_PER_BATCH = 2**15
+_HASH = ["key", "check"]
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 _CUT_TEXTS = pa.schema(
     {
@@ -21,30 +30,57 @@ _CUT_TEXTS = pa.schema(
 )
 
 
-class _Windows:
-    """The windows of a party's texts: where each starts, and which of the distinct `keys` it has."""
-
-    def __init__(self, texts: pa.ChunkedArray, window: int, post: Post):
-        hashes, self.bounds = word_hashes(texts, exact_words)
-        self.starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - window + 1, 0))
-        ends = self.starts + window
-        self.keys, self.key_of = np.unique(rabin_karp(hashes, self.starts, ends), return_inverse=True)
-        shards = post.shard_of(rabin_karp(hashes, self.starts, ends, _SECOND_BASE))
-        self.shards = np.zeros(len(self.keys), shards.dtype)
-        np.maximum.at(self.shards, self.key_of, shards)
-        self.counts = np.bincount(self.key_of)
-
+def _hash_windows(texts: pa.RecordBatch, window: int, hash_range: int, n_ranges: int) -> pa.Table:
+    """The windows in one range: a hash of 96 bits as `key` and `check`, the text's `row_no`, and the word at `start`.
 
-def _count(parcels: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and tell each party which of its windows occur more than once."""
-    received = Received(parcels, np.add)
-    return received.reply(received.values[0] > 1)
-
-
-def _intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """The maximal intervals that windows with these ascending starts cover."""
-    if not len(starts):
+    Windows that already repeat among these texts get a salted key, and only one of them also keeps the true one. So a
+    passage that stands in a third of all documents is spread over all tasks.
+    """
+    hashes, bounds = word_hashes(texts["text"], exact_words)
+    n_windows = np.maximum(np.diff(bounds) - window + 1, 0)
+    firsts, text_no = ranges(bounds[:-1], n_windows), owners(bounds_of(n_windows))
+    checks = mix(rabin_karp(hashes, firsts, firsts + window, _SECOND_BASE))
+    own = np.flatnonzero((checks >> 32) * np.uint64(n_ranges) >> 32 == hash_range)
+    keys = rabin_karp(hashes, firsts[own], firsts[own] + window)
+    _, witnesses, key_no, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    repeats = np.flatnonzero(counts[key_no] > 1)
+    salt = mix(np.asarray(texts["row_no"][:1]).view(np.uint64) + 1)
+    own = own[np.append(witnesses, repeats)]
+    return pa.table(
+        {
+            "key": np.append(keys[witnesses], keys[repeats] ^ salt).view(np.int64),
+            "check": checks[own].astype(np.int32),
+            "row_no": texts["row_no"].take(text_no[own]),
+            "start": (firsts[own] - bounds[text_no[own]]).astype(np.int32),
+        }
+    )
+
+
+def _repeated_windows(texts: DataFrame, window: int, hash_range: int, n_ranges: int, n_tasks: int) -> DataFrame:
+    """Per `row_no` and `block` of 64 words, a `mask` of those at which a repeated window of the range starts."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+                yield from _hash_windows(batch[rows], window, hash_range, n_ranges).to_batches(_WINDOWS_PER_BATCH)
+
+    windows = texts.select("row_no", "text").mapInArrow(hashed, "key bigint, check int, row_no bigint, start int")
+    # Both sides of the join read this one shuffle, and a task holds only its own share of the hashes.
+    windows = windows.repartition(n_tasks, *_HASH)
+    has_two_places = (F.min("row_no") < F.max("row_no")) | (F.min("start") < F.max("start"))
+    repeated = windows.groupBy(_HASH).agg(has_two_places.alias("is_repeated")).filter("is_repeated")
+    places = windows.join(repeated.hint("shuffle_hash"), _HASH)
+    mask = F.bit_or(F.expr("shiftleft(1L, start % 64)")).alias("mask")
+    return stored(places.groupBy("row_no", F.shiftright("start", 6).alias("block")).agg(mask), "repeated-windows")
+
+
+def _intervals(marks: pa.StructArray | None, window: int) -> list[tuple[int, int]]:
+    """The maximal intervals of words that the marked windows cover."""
+    if not marks:
         return []
+    blocks, masks = map(np.asarray, marks.flatten())
+    mark_no, bit = np.divmod(np.flatnonzero(np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little")), 64)
+    starts = np.sort(64 * blocks[mark_no] + bit)
     gaps = np.flatnonzero(np.diff(starts) > window)
     return list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, -1)] + window).tolist()))
 
@@ -63,47 +99,32 @@ def _cut(words: Words, row: int, intervals: list[tuple[int, int]]) -> dict:
     }
 
 
-def remove_repeated_windows(
-    docs: DataFrame, window: int = 50, party_bytes: int = 4 * 2**20, fan_out: int = FAN_OUT
-) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = 50, n_ranges: int = 3, task_bytes: int = 2**23) -> DataFrame:
     """Cut out every word that lies in a run of `window` words which also occurs anywhere else.
 
     All occurrences go, the first one and those within one document too. Gives for each row its `doc_id`, the
     `text` that is left, the input's `n_words`, `n_removed`, and the `removed` intervals of word numbers.
 
-    Documents are spread over parties of about `party_bytes` by a hash, so a task that runs again finds the
-    same rows. Every window has two Rabin-Karp hashes: one picks the shard that counts it, and the other is its
-    key there. Shards keep their size as the corpus grows, so the chance that a window is taken for another stays
-    near 1e-13. The text is shuffled once, and a passage in a third of all documents is counted once per party.
+    The windows are counted in `n_ranges` passes; more of them need less disk at a time. A task counts as many windows
+    as `task_bytes` of text have. Neither changes the result. The text is stored once and shuffled once.
 
-    A null text comes back as '', and a text of fewer than `window` words unchanged. A text longer than a party is
-    still hashed whole, in one task. Every row counts, so repeated rows remove each other. `doc_id` is only carried and
-    may be null. Other columns are left out, and no rows give no rows.
+    A null text comes back as '', and a text of fewer than `window` words unchanged. A text of any length is hashed
+    whole, in one task. Every row counts, so repeated rows remove each other. `doc_id` is only carried and may be null.
+    Other columns are left out, and no rows give no rows.
     """
-    if window < 1:
-        raise ValueError("A window must have at least one word")
-    n_parts = max(count_parts(docs, party_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    post = Post(n_parts, fan_out)
-
-    def submit(party: pa.Table) -> pa.Table:
-        windows = _Windows(party["text"], window, post)
-        return post.send(party["party"][0].as_py(), windows.keys, windows.counts, shards=windows.shards)
-
-    def clean(party: pa.Table, replies: pa.Table) -> pa.Table:
-        windows = _Windows(party["text"], window, post)
-        repeated = windows.starts
-        if replies.num_rows:
-            repeated = repeated[post.read(replies, windows.keys, windows.shards)[0].astype(bool)[windows.key_of]]
-        by_text = np.split(repeated, np.searchsorted(repeated, windows.bounds[1:-1]))
-        results = []
-        for rows in slices(party["text"]):
-            words = exact_words(party["text"][rows])
-            for row, (starts, first) in enumerate(zip(by_text[rows], windows.bounds[rows])):
-                results.append(_cut(words, row, _intervals(starts - first, window)))
-        cut = pa.Table.from_pylist(results, _CUT_TEXTS)
-        return cut.set_column(0, "text", cut["text"].cast(pa.string(), safe=False)).add_column(0, "doc_id", party[0])
-
-    parties = id_and_text(docs).withColumn("party", F.pmod(F.xxhash64("doc_id", "text"), n_parts)).groupBy("party")
-    submitted = parties.applyInArrow(submit, PARCELS)
-    replies = post.round_trip(submitted, lambda shards: shards.applyInArrow(_count, PARCELS), np.add)
-    return parties.cogroup(replies.groupBy("party")).applyInArrow(clean, _RESULT)
+    if min(window, n_ranges) < 1:
+        raise ValueError("A window must have at least one word, and there must be a range of hashes")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            words = exact_words(part["text"])
+            results = [_cut(words, row, _intervals(marks.values, window)) for row, marks in enumerate(part["marks"])]
+            cut = pa.RecordBatch.from_pylist(results, _CUT_TEXTS)
+            yield cut.set_column(0, "text", cut["text"].view(pa.string())).add_column(0, "doc_id", part["doc_id"])
+
+    texts = stored(id_and_text(docs).withColumn("row_no", F.monotonically_increasing_id()), "numbered-texts")
+    n_tasks = max(count_parts(texts, n_ranges * task_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    found = [_repeated_windows(texts, window, hash_range, n_ranges, n_tasks) for hash_range in range(n_ranges)]
+    marks = F.collect_list(F.struct("block", "mask")).alias("marks")
+    marked = reduce(DataFrame.union, found).groupBy("row_no").agg(marks)
+    return texts.join(marked.hint("merge"), "row_no", "left").mapInArrow(clean, _RESULT)

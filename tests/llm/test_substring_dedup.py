@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from pairsmith.llm.substring_dedup import remove_repeated_windows
-from tests.helpers import bag
+from tests.helpers import bag, executed_plans, shuffled_columns
 from tests.llm.corpus import documents, odd_rows, prose, words
 
 
@@ -21,14 +21,14 @@ def brute_force(rows, window):
         yield doc_id, len(own), len(gone), tuple(word for n, word in enumerate(own) if n not in gone)
 
 
-@pytest.mark.parametrize(("window", "fan_out"), [(1, 100), (6, 4), (35, 100)])
-def test_against_brute_force(spark, window, fan_out):
+@pytest.mark.parametrize(("window", "n_ranges"), [(1, 1), (6, 4), (35, 3)])
+def test_against_brute_force(spark, window, n_ranges):
     rng, passage = random.Random(window), prose("shared", 60).split()
     rows = [(n, " ".join(rng.choices("abA", k=rng.randrange(40)))) for n in range(30)]
     rows += [(n, f"{prose(n, 20)} {' '.join(passage[: n - 7])}\t{prose(-n - 1000, n % 3)}") for n in range(38, 46)]
     rows += [(50, "\n".join(passage)), (51, "again " * 36), (None, prose(7, 40)), *[(52, prose(8, 40))] * 2]
     rows += odd_rows(60)
-    found = remove_repeated_windows(documents(spark, rows), window, party_bytes=50_000, fan_out=fan_out).collect()
+    found = remove_repeated_windows(documents(spark, rows), window, n_ranges, task_bytes=20_000).collect()
     results = [(row.doc_id, row.n_words, row.n_removed, tuple(words(row.text))) for row in found]
     assert bag(results) == bag(brute_force(rows, window))
 
@@ -39,10 +39,11 @@ def test_intervals_are_maximal_and_the_rest_keeps_its_spacing(spark):
     assert found.collect() == [(" x\ty  z ", [(1, 7), (9, 12)]), ("", [(0, 3)]), ("", [])]
 
 
-def test_the_text_is_shuffled_once(spark):
-    found = remove_repeated_windows(spark.range(50).selectExpr("id AS doc_id", "repeat(id || ' ', 60) AS text"))
-    found.collect()
-    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+def test_the_text_and_each_range_of_windows_are_shuffled_once(spark):
+    with executed_plans(spark) as plans:
+        remove_repeated_windows(spark.range(50).selectExpr("id AS doc_id", "repeat(id || ' ', 60) AS text")).collect()
+    assert ["ReusedExchange" in plan for plan in plans if "check" in shuffled_columns([plan])] == [True] * 3
+    assert sum("text" in shuffled_columns([plan]) for plan in plans) == 1
 
 
 def test_no_rows(spark):
