@@ -1,7 +1,7 @@
 """Makes any model's work survive a stop, so that a restart pays only for what is left."""
 
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import suppress
 from math import ceil
@@ -132,23 +132,7 @@ class JournaledModel:
         if per_commit is None:
             self.counts += self._commit(self._model.answer(stored.open_requests(), task), commits)
         else:
-            pending = deque(stored.instalments(per_commit, len(lanes)))
-
-            def work_off(lane: Model) -> Counter[str]:
-                counts: Counter[str] = Counter()
-                for instalment in _until_empty(pending):
-                    with scratch_scope(requests.sparkSession):
-                        counts += self._commit(lane.answer(stored.open_requests(instalment), task), commits)
-                return counts
-
-            with ThreadPoolExecutor(len(lanes)) as pool:
-                running = [pool.submit(inheritable_thread_target(self._store.spark)(work_off), lane) for lane in lanes]
-                try:
-                    wait(running, return_when=FIRST_EXCEPTION)
-                finally:
-                    # After a failure or an interrupt, the other lanes store what they have begun and then end.
-                    pending.clear()
-            self.counts = sum((lane.result() for lane in running), self.counts)
+            self._work_off(stored, lanes, task, commits)
         commits.compact()
 
         missing = F.when(F.isnull("request_hash"), no_answer("skipped")).otherwise(no_answer("pending"))
@@ -159,6 +143,26 @@ class JournaledModel:
             .drop("request_hash")
         )
 
+    def _work_off(self, stored: _StoredRequests, lanes: Sequence[Model], task: Task, commits: _Commits) -> None:
+        spark = self._store.spark
+        pending = deque(stored.instalments(lanes[0].requests_per_commit(spark), len(lanes)))
+
+        def run(lane: Model) -> Counter[str]:
+            counts: Counter[str] = Counter()
+            for instalment in _until_empty(pending):
+                with scratch_scope(spark):
+                    counts += self._commit(lane.answer(stored.open_requests(instalment), task), commits)
+            return counts
+
+        with ThreadPoolExecutor(len(lanes)) as pool:
+            running = [pool.submit(inheritable_thread_target(spark)(run), lane) for lane in lanes]
+            try:
+                wait(running, return_when=FIRST_EXCEPTION)
+            finally:
+                # After a failure or an interrupt, the other lanes store what they have begun and then end.
+                pending.clear()
+        self.counts = sum((lane.result() for lane in running), self.counts)
+
     def _mark_open(self, requests: DataFrame, task: Task, commits: _Commits) -> DataFrame:
         """Add `request_hash` and `is_resent`, and clear every `request` that need not be sent."""
         content_hash = F.xxhash64(F.lit(self._model.identity), F.lit(task.digest()), F.to_json("request"))

@@ -2,7 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from hashlib import sha256
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ _PASSED_OVER = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 _BYTE_ORDER_MARK_BYTES = 3
+_NAMES = pa.struct({"path_no": pa.int32(), **dict.fromkeys(("path", "file_path", "scan_path"), pa.string())})
 
 
 def is_archive(path: Column | str = "_metadata.file_path") -> Column:
@@ -104,23 +105,30 @@ class InputFiles:
         """A number that changes when a file is added, removed or rewritten. No content is read."""
         return self._statuses.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
-    def listing(self) -> DataFrame:
-        """Every file: `file_id` from 0 in order of path and name, the given `path`, `file_path` and `scan_path`.
-
-        A folder's names go from Spark's own listing straight to the tasks.
-        """
+    def _names(self) -> DataFrame:
+        """A row per given path and file in it. A folder's names go from Spark's own listing straight to the tasks."""
         spark, jvm = self.spark, self.spark._jvm
-        schema = pa.schema({"path_no": "int32", **dict.fromkeys(("path", "file_path", "scan_path"), "string")})
-        parts = [spark.createDataFrame(pa.Table.from_struct_array(pa.array(self._named, pa.struct(schema))))]
+        named = pa.Table.from_struct_array(pa.array(self._named, _NAMES))
+        parts = [spark.createDataFrame(named)] if self._named else []
         for (number, path, _), names in zip(self._folders, self._names_by_folder):
             strings = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(names)
             listed = spark._jsparkSession.createDataset(strings, jvm.org.apache.spark.sql.Encoders.STRING())
             uri = F.regexp_replace("value", r"\A(\w+:)///", "$1/")
             parts.append(DataFrame(listed, spark).select(F.lit(number), F.lit(path), uri, uri))
+        return reduce(DataFrame.union, parts).toDF(*_NAMES.names)
+
+    def listing(self, *facts: DataFrame) -> DataFrame:
+        """Every file: `file_id` from 0 in order of path and name, the given `path`, `file_path` and `scan_path`.
+
+        It also gets the columns of the `facts`, which are tables with at most one row per `scan_path`. These narrow
+        rows, a few per file, are brought together in one task, where the files are numbered.
+        """
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts, self._names())
+        added, same_file = rows.columns[len(_NAMES) :], Window.partitionBy("scan_path")
+        known = rows.repartition(1).withColumns({own: F.first(own, ignorenulls=True).over(same_file) for own in added})
         name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-        # The window has one narrow row per file.
         file_id = (F.row_number().over(Window.orderBy("path_no", name)) - 1).cast("bigint")
-        return reduce(DataFrame.union, parts).select(file_id.alias("file_id"), *schema.names[1:])
+        return known.filter(F.isnotnull("path")).select(file_id.alias("file_id"), *_NAMES.names[1:], *added)
 
     def texts(self, where: Column, lenient: bool = False) -> DataFrame:
         """The `scan_path` and whole `file_text` of the files whose `_metadata` meets `where`.

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pairsmith.sources.filesystem import Location, literal_path
 
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def materialize_with_totals(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the named aggregates of the rows, taken during the write. Without rows they may be None."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())), purpose)
+    return stored, dict.fromkeys(aggregates) | seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the scratch folders that were made within it, and nothing else.

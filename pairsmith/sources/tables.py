@@ -104,7 +104,7 @@ def open_input(
     texts = TsvFiles(files, None if headed else columns, one_series=as_one_file)
     in_series = {"file_id": F.col("series_id"), "record_no": F.col("records_before") + F.col("record_no")}
     records = texts.data_records(["series_id", "records_before"]).withColumns(in_series)
-    return Input(_accepted(texts.verdicts(), records, columns, whole), texts.count_records)
+    return Input(_accepted(texts.verdicts(), records, columns, whole), lambda: texts.n_records)
 
 
 def load_rows(spark: SparkSession, path: str, columns: Sequence[str], **options: bool) -> DataFrame:

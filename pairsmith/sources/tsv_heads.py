@@ -85,7 +85,7 @@ def split_heads(
     Damage after those records changes nothing, except that a short file must be readable to its end. Given `n_files`,
     only so many of the first files are opened.
     """
-    listing, wanted = files.listing().drop("path"), F.lit(True)
+    listing, wanted = files.listing(files.sizes()).drop("path"), F.lit(True)
     if n_files is not None:
         first = listing.filter(F.col("file_id") < n_files).toArrow()
         listing = files.spark.createDataFrame(first)
@@ -94,8 +94,7 @@ def split_heads(
     texts = _long_heads(files, wanted & is_long, n_records + 1).unionByName(
         files.texts(wanted & ~is_long, lenient=True), allowMissingColumns=True
     )
-    sized = listing.join(files.sizes(), "scan_path", "left")
-    records = sized.join(split_texts(texts, n_records=n_records).hint("merge"), "scan_path", "left")
+    records = listing.join(split_texts(texts, n_records=n_records).hint("merge"), "scan_path", "left")
     gave_nothing, bytes_read = F.isnull("record_no"), F.col("bytes_read")
     problem = (
         F.when(F.isnull("size"), "no_header")

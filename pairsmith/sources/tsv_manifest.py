@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pairsmith.functions import tsv
 from pairsmith.operators.skew import lookup_join
 from pairsmith.sources.input_files import InputFiles, falls_short, is_archive
-from pairsmith.sources.scratch import materialize
+from pairsmith.sources.scratch import materialize, materialize_with_totals
 from pairsmith.sources.tsv_heads import read_heads
 from pairsmith.sources.tsv_lines import chain_splits, join_lines, sum_up_files
 from pairsmith.sources.tsv_records import WHOLE_FILE_BYTES, judge_texts, max_record_bytes
@@ -20,6 +20,13 @@ from pairsmith.sources.tsv_records import WHOLE_FILE_BYTES, judge_texts, max_rec
 FILE_IDENTITY = ("file_id", "path", "file_path")
 
 
+def _in_series(files: DataFrame, one_series: bool) -> DataFrame:
+    series = F.lit("") if one_series else F.regexp_replace("file_path", r"/part-\d[^/]*\z", "/")
+    so_far = Window.partitionBy("path", series).orderBy("file_id")
+    before = F.sum("n_records").over(so_far) - F.col("n_records")
+    return files.withColumns({"series_id": F.min("file_id").over(so_far), "records_before": before})
+
+
 class TsvFiles:
     """TSV files with a header, or given `names`, without one. A damaged file fails nothing; it gets a `problem`.
 
@@ -36,58 +43,55 @@ class TsvFiles:
         one_series: bool = False,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
-        self._files, self._names = files, names
+        self._files, self._names, self._whole_file_bytes = files, names, whole_file_bytes
         self._is_long = F.col("_metadata.file_size") > whole_file_bytes
-        self._splits = None
-        verdicts = judge_texts(files.texts(~self._is_long, lenient=True), names)
-        verdicts = verdicts.withColumn("n_records", F.size("rows").cast("bigint") - 1).drop("rows")
-        long_files = files.sizes().filter(F.col("size") > whole_file_bytes)
+        self._splits: DataFrame | None = None
+        self._failed: list[str] = []
+        short = judge_texts(files.texts(~self._is_long, lenient=True), names)
+        counted = short.withColumn("n_records", F.zeroifnull(F.size("rows")).cast("bigint") - 1).drop("rows")
+        listing = files.listing(files.sizes(), counted, *self._survey_long_files())
+        self.manifest, summary = materialize_with_totals(
+            _in_series(self._judge(listing), one_series),
+            "tsv-manifest",
+            n_records=F.sum("n_records"),
+            failed=F.collect_set(F.when(F.col("problem") == "read_error", F.col("scan_path"))),
+        )
+        self.n_records, self._failed = summary["n_records"] or 0, summary["failed"] or []
+
+    def _survey_long_files(self) -> list[DataFrame]:
+        """Tables of facts about the long files, if there are any."""
+        files, long_files = self._files, self._files.sizes().filter(F.col("size") > self._whole_file_bytes)
         long_bytes, has_archives = long_files.agg(F.sum("size"), F.some(is_archive("scan_path"))).first()
-        if long_bytes:
-            self._split_bytes = files.split_bytes(long_bytes)
-            lines = files.lines(self._is_long, self._split_bytes, lenient=True)
-            self._splits = materialize(chain_splits(lines), "tsv-splits")
-            verdicts = verdicts.unionByName(self._judge_long(long_files, has_archives))
-        self.manifest = materialize(self._list(verdicts, one_series), "tsv-manifest")
-
-    def _judge_long(self, long_files: DataFrame, has_archives: bool) -> DataFrame:
-        files, header = self._files, F.col("header")
-        facts = long_files.join(sum_up_files(self._splits, max_record_bytes(files.spark)), "scan_path", "left")
+        if not long_bytes:
+            return []
+        if has_archives:
+            self._failed = files.unreadable(self._is_long & is_archive())
+        self._split_bytes = files.split_bytes(long_bytes)
+        lines = files.lines(self._is_long, self._split_bytes, lenient=True)
+        self._splits = materialize(chain_splits(lines), "tsv-splits")
+        totals = sum_up_files(self._splits, max_record_bytes(files.spark))
         if self._names:
-            facts = facts.withColumn("header", F.lit(list(self._names)))
-        else:
-            first_record = tsv.fields(F.get(tsv.records(F.col("file_text")), 0)).alias("header")
-            headers = read_heads(files, self._is_long, 1).select("scan_path", first_record)
-            facts = facts.join(headers, "scan_path", "left")
-        broken = F.col("scan_path").isin(files.unreadable(self._is_long & is_archive()) if has_archives else [])
-        failed = F.when(is_archive("scan_path"), broken).otherwise(falls_short(F.col("bytes_read"), F.col("size")))
-        problem = F.coalesce(F.when(failed, "read_error"), "problem", tsv.shape_problem(header, F.col("widest")))
-        n_records = F.col("n_records") - (0 if self._names else 1)
-        return facts.select("scan_path", header, problem.alias("problem"), n_records.alias("n_records"))
-
-    def _list(self, verdicts: DataFrame, one_series: bool) -> DataFrame:
-        """The manifest. A file without a verdict is empty, or else its read has failed."""
-        files, is_empty = self._files, F.isnull("size")
-        found = files.sizes().join(verdicts.withColumn("is_judged", F.lit(True)).hint("merge"), "scan_path", "left")
-        if_empty = None if self._names else "no_header"
-        problem = F.when(is_empty, if_empty).when(F.isnull("is_judged"), "read_error").otherwise(F.col("problem"))
-        judged = files.listing().join(found, "scan_path", "left").withColumn("problem", problem)
-        series = F.lit("") if one_series else F.regexp_replace("file_path", r"/part-\d[^/]*\z", "/")
-        so_far, n_records = Window.partitionBy("path", series).orderBy("file_id"), F.col("n_records")
-        return judged.withColumn("n_records", F.zeroifnull(F.when(F.isnull("problem"), n_records))).select(
-            *FILE_IDENTITY,
-            "scan_path",
-            F.lit(list(self._names)).alias("header") if self._names else "header",
-            "problem",
-            n_records,
-            F.min("file_id").over(so_far).alias("series_id"),
-            (F.sum(n_records).over(so_far) - n_records).alias("records_before"),
-        )
+            return [totals]
+        header = tsv.fields(F.get(tsv.records(F.col("file_text")), 0)).alias("header")
+        headers = read_heads(files, self._is_long, 1).select("scan_path", header)
+        return [totals.withColumn("n_records", F.col("n_records") - 1), headers]
+
+    def _judge(self, listing: DataFrame) -> DataFrame:
+        """Settle `header`, `problem` and `n_records`. A short file that gave no text is empty, or its read failed."""
+        header, size = F.lit(list(self._names)) if self._names else F.col("header"), F.col("size")
+        failed, widest = size.isNotNull() & F.isnull("n_records"), F.lit(0)
+        if self._splits is not None:
+            cut_short = falls_short(F.col("bytes_read"), size)
+            if_long = F.when(is_archive("scan_path"), F.col("scan_path").isin(self._failed)).otherwise(cut_short)
+            failed, widest = F.when(size > self._whole_file_bytes, if_long).otherwise(failed), F.col("widest")
+        problem = F.coalesce(F.when(failed, "read_error"), "problem", tsv.shape_problem(header, widest))
+        n_records = F.zeroifnull(F.when(problem.isNull(), F.col("n_records")))
+        settled = {"header": header, "problem": problem, "n_records": n_records}
+        return listing.withColumns(settled).select(*FILE_IDENTITY, "scan_path", *settled)
 
     def _scan(self) -> DataFrame:
         """The text of each record. Files whose read has failed are left out by name, so that any new failure shows."""
-        failed = self.manifest.filter(F.col("problem") == "read_error").select("scan_path").toArrow()[0].to_pylist()
-        is_readable = ~F.col("_metadata.file_path").isin(failed)
+        is_readable = ~F.col("_metadata.file_path").isin(self._failed)
         texts = self._files.texts(is_readable & ~self._is_long)
         records = texts.select("scan_path", F.posexplode(tsv.records(F.col("file_text"))).alias("position", "record"))
         if self._splits is None:
@@ -105,10 +109,6 @@ class TsvFiles:
         joined = lookup_join(records, sound, ["scan_path"], "inner", ["record_no"], counts=sizes)
         return joined.select(*columns, "header", "problem", "record_no", "fields")
 
-    def count_records(self) -> int:
-        """The number of data records in the sound files."""
-        return self.manifest.agg(F.zeroifnull(F.sum("n_records"))).first()[0]
-
     def verdicts(self) -> DataFrame:
         """The row that every file has in the record table."""
         opening = F.lit(0).cast("bigint").alias("record_no"), F.col("header").alias("fields")
