@@ -1,12 +1,12 @@
 """The job that turns a stored crawl into the source corpus."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators import corpus
 from pairsmith.plans.job import JobResult, check_output, finish
 from pairsmith.schemas import CORPUS_COLUMNS
-from pairsmith.sources.scratch import materialize
+from pairsmith.sources.scratch import materialize_with_totals
 from pairsmith.sources.tables import load_table, save_rows
 
 
@@ -16,10 +16,13 @@ def build_corpus(
     """Follow each section's listing pages to their articles, and write each link's title and text."""
     check_output(spark, output, sections, fetches)
     crawl = load_table(spark, sections, "crawl_sections"), load_table(spark, fetches, "crawl_pages")
-    rows = materialize(corpus.build_corpus(*crawl, layouts), "corpus")
+
+    def summary(source: str) -> Column:
+        own = F.col("source") == source
+        counts = F.count_if(own).alias("n_rows"), F.count_if(own & ~F.col("page_found")).alias("n_pages_failed")
+        return F.struct(F.lit(source).alias("source"), *counts)
+
+    per_source = F.array(*map(summary, sorted(layouts)))
+    rows, totals = materialize_with_totals(corpus.build_corpus(*crawl, layouts), "corpus", sources=per_source)
     save_rows(rows.select(*CORPUS_COLUMNS), output)
-    per_source = rows.groupBy("source").agg(
-        F.count("*").alias("n_rows"), F.count_if(~F.col("page_found")).alias("n_pages_failed")
-    )
-    sources = [line.asDict() for line in per_source.orderBy("source").take(len(layouts))]
-    return finish("build_corpus", rows, sources=sources)
+    return finish("build_corpus", rows, sources=[line.asDict() for line in totals["sources"] or [] if line.n_rows])
