@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsmith.llm.frames import count_parts, id_and_text, stored
@@ -18,7 +18,6 @@ from pairsmith.llm.words import Words, bounds_of, exact_words, mix, owners, rabi
 _SECOND_BASE = 0xD1342543DE82EF95
 _TEXT_BYTES_AT_ONCE = 2**22
 _WINDOWS_PER_BATCH = 2**15
-_HASH = ["key", "check"]
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 _CUT_TEXTS = pa.schema(
     {
@@ -65,11 +64,10 @@ def _repeated_windows(texts: DataFrame, window: int, hash_range: int, n_ranges:
                 yield from _hash_windows(batch[rows], window, hash_range, n_ranges).to_batches(_WINDOWS_PER_BATCH)
 
     windows = texts.select("row_no", "text").mapInArrow(hashed, "key bigint, check int, row_no bigint, start int")
-    # Both sides of the join read this one shuffle, and a task holds only its own share of the hashes.
-    windows = windows.repartition(n_tasks, *_HASH)
-    has_two_places = (F.min("row_no") < F.max("row_no")) | (F.min("start") < F.max("start"))
-    repeated = windows.groupBy(_HASH).agg(has_two_places.alias("is_repeated")).filter("is_repeated")
-    places = windows.join(repeated.hint("shuffle_hash"), _HASH)
+    places = windows.repartition(n_tasks, "key")
+    # Sorting by one number is much faster than by two, so only the windows whose key recurs are counted by both.
+    for same_hash in (Window.partitionBy("key"), Window.partitionBy("key", "check")):
+        places = places.withColumn("n_places", F.count("*").over(same_hash)).filter("n_places > 1")
     mask = F.bit_or(F.expr("shiftleft(1L, start % 64)")).alias("mask")
     return stored(places.groupBy("row_no", F.shiftright("start", 6).alias("block")).agg(mask), "repeated-windows")
 

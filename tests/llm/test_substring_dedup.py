@@ -42,7 +42,7 @@ def test_intervals_are_maximal_and_the_rest_keeps_its_spacing(spark):
 def test_the_text_and_each_range_of_windows_are_shuffled_once(spark):
     with executed_plans(spark) as plans:
         remove_repeated_windows(spark.range(50).selectExpr("id AS doc_id", "repeat(id || ' ', 60) AS text")).collect()
-    assert ["ReusedExchange" in plan for plan in plans if "check" in shuffled_columns([plan])] == [True] * 3
+    assert ["Join" in plan for plan in plans if "check" in shuffled_columns([plan])] == [False] * 3
     assert sum("text" in shuffled_columns([plan]) for plan in plans) == 1
 
 
