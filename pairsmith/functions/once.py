@@ -1,7 +1,9 @@
-"""Ways to keep Spark from evaluating a costly expression once for each use of its value."""
+"""Ways to keep a costly expression from being built or evaluated once for each of its uses."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def before_filters(value: Column) -> Column:
     """`value` as a top-level column that later filters read, where they would otherwise recompute it."""
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the expression that `build` makes from names and constants, for the next pass or the next batch of a stream.
+
+    A large one takes thousands of calls into the JVM. Given a column, `build` runs every time.
+    """
+    kept = cache(lambda _jvm, *arguments: build(*arguments))
+
+    @wraps(build)
+    def expression(*arguments: object) -> Column:
+        if any(isinstance(argument, Column) for argument in arguments):
+            return build(*arguments)
+        return kept(SparkContext._gateway, *arguments)
+
+    return expression

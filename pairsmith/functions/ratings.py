@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsmith.functions.once import let
+from pairsmith.functions.once import built_once, let
 from pairsmith.functions.responses import response_text
 from pairsmith.functions.text import WHITE_SPACE, strip
 from pairsmith.schemas import RATINGS, SCORES
@@ -50,7 +50,8 @@ def _verdict(tokens: Column) -> Column:
     )
 
 
-def reply_ratings(reply: Column) -> Column:
+@built_once
+def reply_ratings(reply: Column | str) -> Column:
     """Read a judge's stripped reply into a struct of `verdict` and `scores`, which is null unless 'ok'."""
 
     def validate(tokens: Column) -> Column:
@@ -64,8 +65,10 @@ def response_ratings(response: Column | str) -> Column:
     return reply_ratings(response_text(response)["text"])
 
 
-def reply_fault(reply: Column) -> Column:
+@built_once
+def reply_fault(column: str) -> Column:
     """For a reply without ratings, a struct of it, the `reason`, its `n_values`, and the first `bad_value` if any."""
+    reply = F.col(column)
 
     def explain(tokens: Column) -> Column:
         def first_unlike(pattern: str) -> Column:

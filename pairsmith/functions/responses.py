@@ -8,7 +8,7 @@ Only strings count as texts, and of a repeated key the last value counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsmith.functions.once import let
+from pairsmith.functions.once import built_once, let
 from pairsmith.functions.text import strip
 
 _RESPONSES = (
@@ -18,6 +18,7 @@ _RESPONSES = (
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+@built_once
 def _parse(response: Column | str) -> Column:
     """The response as a struct, or null unless it is exactly one JSON object."""
 
@@ -48,6 +49,7 @@ def _content_texts(items: Column) -> Column:
     return F.coalesce(F.filter(texts, lambda text: text != ""), F.array())
 
 
+@built_once
 def assistant_texts(response: Column | str) -> Column:
     """The stripped texts of the assistant's messages, as an array that is never null.
 
@@ -57,6 +59,7 @@ def assistant_texts(response: Column | str) -> Column:
     return F.transform(_content_texts(replies), strip)
 
 
+@built_once
 def response_text(response: Column | str) -> Column:
     """The response as one stripped string: a struct of `taken_from` and `text`, neither ever null."""
 

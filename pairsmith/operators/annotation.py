@@ -63,16 +63,16 @@ def judge_translations(
     is wrong with it, in `bad_reply`.
     """
     answered = ask_per_row(rows, model, JUDGE.with_instruction(prompts.judge), only)
-    reply, scores, succeeded = F.col("_reply"), F.col("_scores"), F.col("answer.status") == "ok"
+    scores, succeeded = F.col("_scores"), F.col("answer.status") == "ok"
     replied = F.when(scores.isNull(), "unparsed").otherwise("rated")
     added = {
         **rating_columns(scores),
         "status": F.when(succeeded, replied).otherwise("failed"),
-        "bad_reply": F.when(succeeded & scores.isNull(), reply_fault(reply)),
+        "bad_reply": F.when(succeeded & scores.isNull(), reply_fault("_reply")),
         "judge_call": F.col("answer").dropFields("response"),
     }
     read = answered.withColumn("_reply", response_text("answer.response")["text"])
-    parsed = read.withColumn("_scores", reply_ratings(reply)["scores"])
+    parsed = read.withColumn("_scores", reply_ratings("_reply")["scores"])
     return parsed.withColumns(added).drop("answer", "_reply", "_scores")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions import tsv
-from pairsmith.functions.once import let
+from pairsmith.functions.once import built_once, let
 
 # A file up to this size is split in one piece, and a longer one line by line, by many tasks. The result is the same.
 WHOLE_FILE_BYTES = 2**20
@@ -36,14 +36,9 @@ def max_record_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_RECORD_BYTES, str(2**30)))
 
 
-def judge_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
-    """One row per file, in which `header`, `problem` and `rows`, the header and then the records, replace `file_text`.
-
-    A null text means that the file is absent. Given `names`, the files have no header and these name the fields by
-    position. Given `n_records`, whatever follows that many data records is ignored, damage included.
-    """
-    identity = [name for name in files.columns if name != "file_text"]
-    text, most_bytes = F.col("file_text"), max_record_bytes(files.sparkSession)
+@built_once
+def _verdict(names: tuple[str, ...] | None, n_records: int | None, most_bytes: int) -> Column:
+    text = F.col("file_text")
 
     def judged(records: Column, rows: Column) -> Column:
         is_utf8 = F.is_valid_utf8(text)
@@ -64,8 +59,19 @@ def judge_texts(files: DataFrame, names: Sequence[str] | None = None, n_records:
         return let(F.transform(records, tsv.fields), lambda rows: judged(records, rows))
 
     wanted = tsv.records(text) if n_records is None else F.slice(tsv.records(text), 1, n_records + (not names))
+    return let(wanted, parsed)
+
+
+def judge_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
+    """One row per file, in which `header`, `problem` and `rows`, the header and then the records, replace `file_text`.
+
+    A null text means that the file is absent. Given `names`, the files have no header and these name the fields by
+    position. Given `n_records`, whatever follows that many data records is ignored, damage included.
+    """
+    identity = [name for name in files.columns if name != "file_text"]
+    verdict = _verdict(names and tuple(names), n_records, max_record_bytes(files.sparkSession))
     # As a generator's output, the parts are computed once however they are filtered later.
-    return files.select(*identity, F.inline(F.array(let(wanted, parsed))))
+    return files.select(*identity, F.inline(F.array(verdict)))
 
 
 def split_texts(files: DataFrame, names: Sequence[str] | None = None, n_records: int | None = None) -> DataFrame:
