@@ -138,7 +138,7 @@ def pack_best_fit(docs: DataFrame, encoder: Encoder, end_id: int, rule: Repackin
     with their `ids_crc32`, and its `sequence_id` and `offset`. Sequence IDs are unique but not consecutive, and
     `assemble_sequences` takes these pieces. Every step is stored, so no place changes when a task runs again.
 
-    A null or empty text is `end_id` alone. A text is tokenized whole, however long, which takes about 15 times its
+    A null or empty text is `end_id` alone. A text is tokenized whole, however long, which takes about 20 times its
     size in memory. Every row is packed, repeated ones too, and `doc_id` is only carried and may be null. Pieces of
     equal length are placed in the order of reading. Other columns are left out, and no rows give no rows.
     """

@@ -154,7 +154,7 @@ def collapse_runs(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame
 
     A null text counts as '', and has no words and no runs. Repeated rows each get their result, and `doc_id` is only
     carried and may be null. Other columns are left out, and no rows give no rows. A text is searched in one piece,
-    however long, so no period is too long to be found; that takes about 150 bytes of memory for each of its words.
+    however long, so no period is too long to be found; that takes about 200 bytes of memory for each of its words.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
