@@ -41,9 +41,12 @@ def _fit(examples: DataFrame, learner: Estimator, n_features: int) -> list[Trans
     # The learner reads its input more than once, and the clues cost more than a pass of training.
     vectors = hashing.transform(examples).select("features", "_target").persist()
     try:
-        return [hashing, learner.fit(vectors)]
+        model = learner.fit(vectors)
     finally:
         vectors.unpersist()
+    # The training summary holds the session, which cannot be sent to a task once it has used an `Observation`.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return [hashing, model]
 
 
 def labelled_examples(rows: DataFrame, label: str = "target_err") -> DataFrame:

@@ -10,7 +10,7 @@ from pairsmith.operators import learning
 from pairsmith.plans.learning import train_detector, train_error_types, train_ratings
 from pairsmith.queries.learning import learn_error_detector, learn_error_types, learn_ratings
 from pairsmith.schemas import JUDGED_COLUMNS, LABELS, PAIR_COLUMNS, RATINGS
-from pairsmith.sources.tables import table_path
+from pairsmith.sources.tables import read_table, save_stage, table_path
 from tests.helpers import bag, frame, table_rows, write_text_tsv
 
 # A correct and a deliberately wrong translation, both made up for the tests.
@@ -111,3 +111,9 @@ def test_without_rated_rows_the_estimate_is_the_middle(spark, tmp_path):
     assert [row.estimate for row in train_ratings(spark, dataset, tmp_path / "model").rows.collect()] == [3.0] * 5
     with pytest.raises(FileExistsError):
         train_ratings(spark, dataset, tmp_path / "model")
+
+
+def test_a_model_can_be_applied_after_a_write_has_counted_its_rows(spark, tmp_path, supplied_tables):
+    examples = learning.labelled_examples(read_table(spark, supplied_tables, "labelled_pairs"))
+    counts = save_stage(examples, ["rid"], tmp_path / "out", n_rows=True)
+    assert len(learning.detect_errors(learning.fit_detector(examples), examples).collect()) == counts["n_rows"]
