@@ -2,7 +2,8 @@
 
 An output is written to a hidden folder beside its place, and renamed into that place once the write has ended well.
 So a write that fails, or a job that is stopped, leaves the earlier output as it was. An output that is replaced is not
-deleted, but kept under a hidden name, for its owner to remove or to put back.
+deleted, but kept under a hidden name, for its owner to remove or to put back. Only a process that is killed between the
+two renames leaves the place empty; `earlier_outputs` then names the last output.
 """
 
 import re
