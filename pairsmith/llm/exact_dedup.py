@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.llm.frames import id_and_text, stored
@@ -52,25 +52,30 @@ class DigestIndex:
         Gives `doc_id`, `keep_id`, `group_size` (the delivery's rows with this text), `kept` and `text_sha256`.
         Texts are equal if their bytes are. A text that the index has keeps its earlier owner; of a new text's
         rows, the largest `doc_id` stays. Adding a delivery again, as after a stop, gives the same result.
-        Only digests are shuffled; they are counted on the map side, and frequent ones are salted.
+        Only digests are shuffled; they are counted on the map side, and frequent ones are salted by a stored row
+        number, so that even rows equal in every column are spread over many tasks.
 
         Null and '' are the same text, and one of any length is hashed whole. A null `doc_id` loses to any other, and of
         rows that tie in ID and text exactly one is kept. Other columns are left out, and no rows give no rows.
         """
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        rows = stored(id_and_text(docs).select("doc_id", digest), "digests")
-        counted = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        rows = stored(id_and_text(docs).select("doc_id", digest, row_no), "digests")
+        counted = rows.groupBy("digest").agg(
+            F.max("doc_id").alias("keep_id"),
+            F.coalesce(F.max_by("row_no", "doc_id"), F.min("row_no")).alias("best_row"),
+            F.count("*").alias("group_size"),
+        )
         groups = stored(counted, "digest-groups")
         new = self.unseen(groups.select("digest", "keep_id"))
         new.repartition(self.n_buckets, "digest").write.insertInto(self._table)
 
         owners = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
-        among_ties = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("doc_id"))
         sizes = groups.select("digest", F.col("group_size").alias("count"))
-        return lookup_join(rows, owners, ["digest"], "inner", identity=["doc_id"], counts=sizes).select(
+        return lookup_join(rows, owners, ["digest"], "inner", identity=["row_no"], counts=sizes).select(
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (among_ties == 1)).alias("kept"),
+            (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row_no") == F.col("best_row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )

@@ -3,9 +3,10 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairsmith.llm.exact_dedup import DigestIndex
-from tests.helpers import bag, physical_plan
+from tests.helpers import bag, physical_plan, settings
 from tests.llm.corpus import documents, odd_rows
 
 
@@ -35,6 +36,16 @@ def test_one_of_tied_rows_stays(spark, tmp_path):
     assert bag(result) == bag([(2, 2, True), (2, 2, False), (None, 2, False), (None, None, True), (None, None, False)])
 
 
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(NULL)"])
+def test_a_mass_of_tied_rows_is_spread_over_tasks(spark, tmp_path, no_broadcast, doc_id):
+    copies = spark.range(300_000).selectExpr(f"{doc_id} AS doc_id", "'same' AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = DigestIndex(spark, tmp_path, 4).add(copies).selectExpr("kept", "spark_partition_id() AS task")
+        tasks = placed.groupBy("task").agg(F.count("*").alias("n_rows"), F.count_if("kept").alias("n_kept")).collect()
+    assert sum(task.n_rows for task in tasks) == 300_000 and sum(task.n_kept for task in tasks) == 1
+    assert max(task.n_rows for task in tasks) < 150_000
+
+
 def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, tmp_path, 8)
     plan = physical_plan(index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest")))
