@@ -14,7 +14,7 @@ from pairsmith.inference import HostedClient, LiveModel, Model, ReplayModel
 from pairsmith.inference.hosted import KEY_VARIABLE
 from pairsmith.operators.corpus import Layout, Layouts
 from pairsmith.plans import annotation, corpus, datasets, injection, inspection, learning, releases
-from pairsmith.plans.job import ReportTable, JobResult
+from pairsmith.plans.job import JobResult, ReportTable
 from pairsmith.queries import catalogue
 from pairsmith.session import open_session
 from pairsmith.sources.scratch import scratch_scope
@@ -69,6 +69,7 @@ def _add_model_options(command: argparse.ArgumentParser) -> None:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
+    option = f"--{name.replace('_', '-')}"
     if name == "model":
         _add_model_options(command)
     elif name == "prompts":
@@ -79,10 +80,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif default is parameter.empty:
         command.add_argument(name, nargs="+" if parameter.kind is parameter.VAR_POSITIONAL else None)
     elif default is False:
-        command.add_argument(f"--{name}", action="store_true")
+        command.add_argument(option, action="store_true")
     else:
         kind = str if default is None else type(default)
-        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
+        command.add_argument(option, type=kind, default=default, help=f"default: {default}")
 
 
 def _parser() -> argparse.ArgumentParser:
