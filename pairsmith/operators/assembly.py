@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.operators.columns import cast_text, require_columns, select_contract
-from pairsmith.schemas import PAIR_COLUMNS, ROW_ORDER
+from pairsmith.schemas import OUTPUT_PART, PAIR_COLUMNS, ROW_ORDER
 
 
 def promote_injected(injected: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def assemble_dataset(injected: DataFrame, clean: DataFrame) -> DataFrame:
 
     Nothing is filtered or deduplicated: a blank injection stays under its error label.
     """
-    ids = [name for name in ("row_id", ROW_ORDER) if name in injected.columns and name in clean.columns]
+    ids = [name for name in ("row_id", ROW_ORDER, OUTPUT_PART) if name in injected.columns and name in clean.columns]
 
     def tagged(rows: DataFrame, origin: str) -> DataFrame:
         pairs = cast_text(select_contract(rows, [*ids, *PAIR_COLUMNS]), PAIR_COLUMNS)

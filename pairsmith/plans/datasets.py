@@ -1,8 +1,9 @@
 """Jobs that assemble, split and release datasets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from pairsmith.functions.prompts import DEFAULT_PROMPTS, Prompts
 from pairsmith.inference import Model
@@ -12,11 +13,19 @@ from pairsmith.operators.blocking import assign_splits, block_ids
 from pairsmith.operators.columns import order_by_group
 from pairsmith.plans.injection import two_passes
 from pairsmith.plans.job import JobResult, check_output, finish, label_report, save_dataset, with_call_log
-from pairsmith.schemas import PAIR_COLUMNS
+from pairsmith.schemas import OUTPUT_PART, PAIR_COLUMNS
 from pairsmith.sources.publishing import published_together
 from pairsmith.sources.scratch import materialize
 from pairsmith.sources.store import Store
-from pairsmith.sources.tables import load_rows, open_input, read_id_list, save_stage, saved_rows
+from pairsmith.sources.tables import (
+    PlacedInput,
+    load_rows,
+    open_input,
+    open_placed,
+    read_id_list,
+    save_stage,
+    saved_rows,
+)
 
 # Assembly drops the correct translation, so its input need not have one.
 _CORRUPTED_COLUMNS = ("rid", "src_en", "target_err", "mt_de_injected")
@@ -31,31 +40,38 @@ def _assembled_in_order(injected: DataFrame, clean: DataFrame) -> DataFrame:
 def assemble(spark: SparkSession, injected: str, clean: str, output: str) -> JobResult:
     """Write corrupted and then untouched rows as one labelled four-column dataset."""
     check_output(spark, output, injected, clean)
-    rows = _assembled_in_order(load_rows(spark, injected, _CORRUPTED_COLUMNS), load_rows(spark, clean, PAIR_COLUMNS))
-    was_injected = F.col("origin") == "injected"
-    return finish("assemble", rows, **save_dataset(rows, output, injected_rows=was_injected, clean_rows=~was_injected))
+    corrupted, untouched = open_placed(spark, injected, _CORRUPTED_COLUMNS), open_placed(spark, clean, PAIR_COLUMNS)
+    rows, was_injected = _assembled_in_order(corrupted.rows, untouched.rows), F.col("origin") == "injected"
+    if OUTPUT_PART in rows.columns:
+        rows = rows.withColumn(OUTPUT_PART, F.col(OUTPUT_PART) + F.when(was_injected, 0).otherwise(corrupted.n_parts))
+    n_parts = corrupted.n_parts + untouched.n_parts
+    counts = save_dataset(rows, output, n_parts, injected_rows=was_injected, clean_rows=~was_injected)
+    return finish("assemble", rows.drop(OUTPUT_PART), **counts)
+
+
+def _stored_ids(spark: SparkSession, blocklist: str) -> DataFrame:
+    """The list as it is now, so that the output, the report and the rows that come back agree even if it grows."""
+    return materialize(read_id_list(spark, blocklist), "listed-ids")
+
+
+def _save_unblocked(job: str, loaded: PlacedInput, ids: DataFrame, columns: Sequence[str], output: str) -> JobResult:
+    kept = block_ids(loaded.rows, ids)
+    counts = save_stage(kept, columns, output, loaded.n_parts, rows_kept=True)
+    return finish(job, kept.drop(OUTPUT_PART), rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
 
 
 def block(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
     """Write the dataset's four columns without the rows whose ID is on the evaluation list."""
     check_output(spark, output, dataset, blocklist)
-    ids, loaded = read_id_list(spark, blocklist), open_input(spark, dataset, PAIR_COLUMNS)
-    kept = materialize(block_ids(loaded.rows, ids), "unblocked")
-    counts = save_stage(kept, PAIR_COLUMNS, output, rows_kept=True)
-    return finish("block", kept, rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
+    ids = _stored_ids(spark, blocklist)
+    return _save_unblocked("block", open_placed(spark, dataset, PAIR_COLUMNS), ids, PAIR_COLUMNS, output)
 
 
 def block_files(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
     """Drop the evaluation rows from any files that have a `rid`, keeping all columns and the records' order."""
     check_output(spark, output, dataset, blocklist)
-    ids, loaded = read_id_list(spark, blocklist), open_input(spark, dataset, ["rid"], whole=True)
-    # A header may repeat a name, which Parquet does not allow, so the fields are stored under their numbers.
-    record, named = F.col("record"), loaded.rows.schema["record"].dataType
-    numbered = StructType([StructField(str(number), field.dataType) for number, field in enumerate(named)])
-    stored = materialize(block_ids(loaded.rows.withColumn("record", record.cast(numbered)), ids), "unblocked")
-    kept = stored.withColumn("record", record.cast(named))
-    counts = save_stage(kept, ["record.*"], output, rows_kept=True)
-    return finish("block_files", kept, rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
+    ids = _stored_ids(spark, blocklist)
+    return _save_unblocked("block_files", open_placed(spark, dataset, ["rid"], whole=True), ids, ["record.*"], output)
 
 
 def split_dataset(spark: SparkSession, injected: str, clean: str, blocklist: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from pairsmith.operators import audit
 from pairsmith.plans.job import JobResult, ReportTable, check_output, finish
-from pairsmith.schemas import PAIR_COLUMNS
+from pairsmith.schemas import OUTPUT_PART, PAIR_COLUMNS
 from pairsmith.sources.filesystem import Location
 from pairsmith.sources.input_files import InputFiles
 from pairsmith.sources.publishing import published_together
 from pairsmith.sources.scratch import materialize
-from pairsmith.sources.tables import load_head, load_rows, save_stage
+from pairsmith.sources.tables import load_head, open_placed, save_stage
 from pairsmith.sources.tsv import cells
 from pairsmith.sources.tsv_heads import split_heads
 from pairsmith.sources.tsv_manifest import TsvFiles
@@ -72,11 +72,11 @@ def validate(spark: SparkSession, dataset: str, output: str, quarantine: str) ->
     """Write the sound rows unchanged with all their columns, and the others with their problems to a quarantine."""
     check_output(spark, output, dataset, quarantine)
     check_output(spark, quarantine, dataset, output)
-    rows = audit.validate_rows(load_rows(spark, dataset, PAIR_COLUMNS, whole=True))
-    is_valid = F.col("is_valid")
+    loaded = open_placed(spark, dataset, PAIR_COLUMNS, whole=True)
+    rows, is_valid = audit.validate_rows(loaded.rows), F.col("is_valid")
     set_aside = rows.filter(~is_valid).withColumn("record", F.col("record").dropFields("row_id", "problems"))
     with published_together(spark):
-        valid = save_stage(rows.filter(is_valid), ["record.*"], output, valid_rows=True)
+        valid = save_stage(rows.filter(is_valid), ["record.*"], output, loaded.n_parts, valid_rows=True)
         columns = ["row_id", "record.*", "problems"]
-        problems = save_stage(set_aside, columns, quarantine, quarantined_rows=True, **audit.row_rules())
-    return finish("validate", rows, **valid, **problems)
+        problems = save_stage(set_aside, columns, quarantine, loaded.n_parts, quarantined_rows=True, **audit.row_rules())
+    return finish("validate", rows.drop(OUTPUT_PART), **valid, **problems)

@@ -69,14 +69,14 @@ def label_report(rows: DataFrame, label: str = "target_err", by: tuple[str, ...]
     return ReportTable(materialize(label_distribution(rows, label, by), "label-counts"))
 
 
-def save_dataset(rows: DataFrame, output: str, **conditions: Column) -> dict:
+def save_dataset(rows: DataFrame, output: str, n_parts: int = 0, **conditions: Column) -> dict:
     """Save a labelled dataset, and report `rows_written`, `rows_per_label` and the rows that meet each condition.
 
     All are counted during the write. Only if some labels are not among the known ones are those rows looked up.
     """
     label = F.col(LABEL)
     known, is_stray = {name: label == name for name in LABELS}, ~label.isin(*LABELS)
-    counts = save_stage(rows, PAIR_COLUMNS, output, **conditions, rows_written=True, **known, strays=is_stray)
+    counts = save_stage(rows, PAIR_COLUMNS, output, n_parts, **conditions, rows_written=True, **known, strays=is_stray)
     seen = pa.table({LABEL: LABELS, "n_rows": [counts.pop(name) for name in LABELS]})
     per_label = rows.sparkSession.createDataFrame(seen).filter("n_rows > 0")
     if counts.pop("strays"):

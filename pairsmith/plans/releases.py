@@ -16,9 +16,8 @@ from pairsmith.plans.datasets import assemble, block, save_splits, saved_splits,
 from pairsmith.plans.injection import inject, reinject
 from pairsmith.plans.job import JobResult, check_output, failure_report, finish, label_report, run_model
 from pairsmith.schemas import INJECTED_COLUMNS, JUDGE_INPUT_COLUMNS, JUDGED_COLUMNS, PAIR_COLUMNS
-from pairsmith.sources.filesystem import literal_path
 from pairsmith.sources.publishing import published_together
-from pairsmith.sources.tables import load_numbered, load_rows, save_rows, save_stage, saved_rows
+from pairsmith.sources.tables import load_numbered, load_rows, save_hand_over, save_rows, saved_rows
 
 _unite = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -35,8 +34,8 @@ def chain_stages(
 ) -> JobResult:
     """Run injection, repair, assembly and blocking as jobs of their own, each from the table of the one before.
 
-    Every stage leaves a Parquet table in `folder`, which carries the rows' identity onward, and headed TSV files
-    under the stage's name. The rows that come back are read from those files.
+    Every stage leaves a Parquet table in `folder`, whose columns carry the rows' identity and order onward, and headed
+    TSV files in that order under the stage's name. The rows that come back are read from those files.
     """
     tables = {stage: f"{folder}/{stage}.parquet" for stage in ("injected", "repaired", "assembled", "train")}
     stages = {
@@ -53,8 +52,9 @@ def chain_stages(
             check_output(spark, output, source, clean, blocklist, work)
     reports, records = {}, []
     for stage, (columns, job) in stages.items():
-        reports[stage] = job(tables[stage]).report
-        save_stage(spark.read.parquet(literal_path(tables[stage])), columns, f"{folder}/{stage}")
+        result = job(f"{folder}/{stage}")
+        save_hand_over(result.rows, columns, tables[stage])
+        reports[stage] = result.report
         records.append(load_numbered(spark, f"{folder}/{stage}").select(F.lit(stage).alias("stage"), "*"))
     return finish("chain_stages", _unite(records), **reports)
 

@@ -26,6 +26,8 @@ JUDGED_COLUMNS = ("src_en", "mt_de", "bt_en", "label", *RATINGS)
 # which may be missing or repeated and is always handled as text.
 # A stage that changes the rows' order notes it in `row_order`, an array that sorts as the rows do.
 ROW_ORDER = "row_order"
+# Rows whose place is known from their input carry the number of the part file that they will be written to.
+OUTPUT_PART = "output_part"
 ROW_IDENTITY = ("row_id", "file_id", "origin", "origin_row_id", ROW_ORDER)
 _ROW_IDS = "row_id bigint, file_id bigint"
 _PAIRS = f"{_ROW_IDS}, rid string, src_en string, mt_de string, target_err string"

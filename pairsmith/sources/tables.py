@@ -1,6 +1,7 @@
 """The inputs and outputs of jobs: Parquet tables, TSV files and ID lists."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pairsmith.operators.blocking import listed_ids
 from pairsmith.operators.columns import count_in_passing, require_columns, row_order, select_contract
 from pairsmith.operators.skew import lookup_join
-from pairsmith.schemas import JUDGED_COLUMNS, ROW_IDENTITY, ROW_ORDER, TABLES
+from pairsmith.schemas import JUDGED_COLUMNS, OUTPUT_PART, ROW_IDENTITY, ROW_ORDER, TABLES
 from pairsmith.sources.filesystem import literal_path
 from pairsmith.sources.input_files import InputFiles
 from pairsmith.sources.publishing import write_whole
@@ -21,6 +22,8 @@ from pairsmith.sources.tsv_manifest import TsvFiles
 # A `row_id` holds the file's number above this many bits for the record's number.
 _RECORD_BITS = 40
 _REJECTS_IN_MESSAGE = 5
+# Spark pads the numbers of part files to five digits, so any more would not sort by name.
+_MOST_PART_FILES = 100_000
 
 
 class Input(NamedTuple):
@@ -30,6 +33,14 @@ class Input(NamedTuple):
     count_rows: Callable[[], int]
 
 
+class PlacedInput(NamedTuple):
+    """An `Input` whose rows, unless `n_parts` is 0, have an `output_part` that rises with them from 0."""
+
+    rows: DataFrame
+    count_rows: Callable[[], int]
+    n_parts: int
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the one with this name."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -78,8 +89,18 @@ def _accepted(verdicts: DataFrame, records: DataFrame, columns: Sequence[str], w
         named = "; ".join(f"{bad.file_path} ({bad.reason})" for bad in examples)
         raise ValueError(f"Unusable input files: {rejected.count()}, all listed in {listing}. They begin with {named}")
     further = {"record": whole_record(verdicts)} if whole else {}
+    placed = [OUTPUT_PART] if OUTPUT_PART in records.columns else []
     rows = bind_columns(records.withColumns(further), columns).rows
-    return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *further)
+    return rows.select(_row_id(F.col("record_no")), "file_id", *columns, *further, *placed)
+
+
+def _load_tsv(texts: TsvFiles, columns: Sequence[str], whole: bool, n_parts: int = 0) -> DataFrame:
+    records = texts.data_records(["series_id", "records_before", "all_records_before"])
+    if n_parts:
+        position, per_part = F.col("all_records_before") + F.col("record_no") - 1, texts.n_records // n_parts + 1
+        records = records.withColumn(OUTPUT_PART, F.call_function("div", position, F.lit(per_part)).cast("int"))
+    in_series = {"file_id": F.col("series_id"), "record_no": F.col("records_before") + F.col("record_no")}
+    return _accepted(texts.verdicts(), records.withColumns(in_series), columns, whole)
 
 
 def open_input(
@@ -102,9 +123,22 @@ def open_input(
         rows = _load_parquet(files, columns, whole)
         return Input(rows.withColumn("file_id", F.lit(0).cast("bigint")) if as_one_file else rows, rows.count)
     texts = TsvFiles(files, None if headed else columns, one_series=as_one_file)
-    in_series = {"file_id": F.col("series_id"), "record_no": F.col("records_before") + F.col("record_no")}
-    records = texts.data_records(["series_id", "records_before"]).withColumns(in_series)
-    return Input(_accepted(texts.verdicts(), records, columns, whole), lambda: texts.n_records)
+    return Input(_load_tsv(texts, columns, whole), lambda: texts.n_records)
+
+
+def open_placed(spark: SparkSession, path: str, columns: Sequence[str], whole: bool = False) -> PlacedInput:
+    """`open_input` for a job that writes rows in the order in which it reads them.
+
+    The manifest of TSV files tells each record's place among all, so they are shared out evenly over output parts of
+    about a split's size, however uneven the files are. The rows of a Parquet table get no parts.
+    """
+    files = InputFiles(spark, path)
+    if _holds_parquet(files, path):
+        rows = _load_parquet(files, columns, whole)
+        return PlacedInput(rows, rows.count, 0)
+    texts = TsvFiles(files)
+    n_parts = ceil(texts.n_bytes / files.split_bytes(texts.n_bytes))
+    return PlacedInput(_load_tsv(texts, columns, whole, n_parts), lambda: texts.n_records, n_parts)
 
 
 def load_rows(spark: SparkSession, path: str, columns: Sequence[str], **options: bool) -> DataFrame:
@@ -171,21 +205,47 @@ def save_rows(rows: DataFrame, path: str) -> None:
         write_tsv(rows, path)
 
 
-def save_stage(rows: DataFrame, columns: Sequence[str], path: str, **conditions: Column | bool) -> dict[str, int]:
+def _with_identity(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    own = rows.select(*columns).columns
+    return [*(name for name in ROW_IDENTITY if name in rows.columns and name not in own), *columns]
+
+
+def _in_order(rows: DataFrame, n_parts: int) -> DataFrame:
+    if not n_parts or OUTPUT_PART not in rows.columns:
+        return rows.orderBy(row_order(rows))
+    per_file = ceil(n_parts / _MOST_PART_FILES)
+    file_no = F.floor(F.col(OUTPUT_PART) / per_file).cast("int")
+    return rows.repartitionById(ceil(n_parts / per_file), file_no).sortWithinPartitions(row_order(rows))
+
+
+def save_stage(
+    rows: DataFrame, columns: Sequence[str], path: str, n_parts: int = 0, **conditions: Column | bool
+) -> dict[str, int]:
     """Save `columns` in the rows' order, which no partitioning changes. `record.*` stands for a whole record.
 
     A Parquet table also keeps the rows' IDs and order, so the next stage meets the same rows again. The result is the
     number of rows that meet each named condition, counted while they are written.
+
+    Rows from `open_placed`, given with their `n_parts`, are read once. Others are read twice, as the sort samples them.
     """
     if _named_parquet(path):
-        own = rows.select(*columns).columns
-        columns = [*(name for name in ROW_IDENTITY if name in rows.columns and name not in own), *columns]
-    # Counted after the sort, which reads its input twice.
-    ordered, counts = count_in_passing(rows.orderBy(row_order(rows)), **conditions)
+        columns = _with_identity(rows, columns)
+    ordered, counts = count_in_passing(_in_order(rows, n_parts), **conditions)
     save_rows(ordered.select(*columns), path)
     return counts()
 
 
+def save_hand_over(rows: DataFrame, columns: Sequence[str], table: str) -> None:
+    """Save a Parquet `table` in which the next stage meets the rows with the same IDs and order as after `save_stage`.
+
+    Rows that have both IDs carry all of that in their columns, and are not sorted.
+    """
+    if {"row_id", "file_id"} <= set(rows.columns):
+        save_rows(rows.select(*_with_identity(rows, columns)), table)
+    else:
+        save_stage(rows, columns, table)
+
+
 def saved_rows(rows: DataFrame, path: str) -> DataFrame:
     """What the files hold after `save_rows(rows, path)`."""
     if _named_parquet(path):

@@ -24,16 +24,18 @@ def _in_series(files: DataFrame, one_series: bool) -> DataFrame:
     series = F.lit("") if one_series else F.regexp_replace("file_path", r"/part-\d[^/]*\z", "/")
     so_far = Window.partitionBy("path", series).orderBy("file_id")
     before = F.sum("n_records").over(so_far) - F.col("n_records")
-    return files.withColumns({"series_id": F.min("file_id").over(so_far), "records_before": before})
+    before_in_all = F.sum("n_records").over(Window.orderBy("file_id")) - F.col("n_records")
+    counted = files.withColumn("all_records_before", before_in_all)
+    return counted.withColumns({"series_id": F.min("file_id").over(so_far), "records_before": before})
 
 
 class TsvFiles:
     """TSV files with a header, or given `names`, without one. A damaged file fails nothing; it gets a `problem`.
 
-    The `manifest` has the `FILE_IDENTITY` of `InputFiles.listing`, and each file's `header`, `problem` and
+    The `manifest` has the `FILE_IDENTITY` of `InputFiles.listing`, and each file's `size`, `header`, `problem` and
     `n_records`. The part files of a folder are one *series*, since it is chance where a write cuts them; any other file
     is a series of its own, unless `one_series` joins all. A file's `series_id` is the first `file_id` of its series,
-    and `records_before` counts that series' earlier records.
+    `records_before` counts that series' earlier records, and `all_records_before` those of all earlier files.
     """
 
     def __init__(
@@ -54,9 +56,11 @@ class TsvFiles:
             _in_series(self._judge(listing), one_series),
             "tsv-manifest",
             n_records=F.sum("n_records"),
+            n_bytes=F.sum("size"),
             failed=F.collect_set(F.when(F.col("problem") == "read_error", F.col("scan_path"))),
         )
-        self.n_records, self._failed = summary["n_records"] or 0, summary["failed"] or []
+        self.n_records, self.n_bytes = summary["n_records"] or 0, summary["n_bytes"] or 0
+        self._failed = summary["failed"] or []
 
     def _survey_long_files(self) -> list[DataFrame]:
         """Tables of facts about the long files, if there are any."""
@@ -87,7 +91,7 @@ class TsvFiles:
         problem = F.coalesce(F.when(failed, "read_error"), "problem", tsv.shape_problem(header, widest))
         n_records = F.zeroifnull(F.when(problem.isNull(), F.col("n_records")))
         settled = {"header": header, "problem": problem, "n_records": n_records}
-        return listing.withColumns(settled).select(*FILE_IDENTITY, "scan_path", *settled)
+        return listing.withColumns(settled).select(*FILE_IDENTITY, "scan_path", "size", *settled)
 
     def _scan(self) -> DataFrame:
         """The text of each record. Files whose read has failed are left out by name, so that any new failure shows."""

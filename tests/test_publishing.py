@@ -70,12 +70,12 @@ def test_a_row_whose_only_field_is_empty_survives(spark, tmp_path):
     assert bag(saved_rows(rows, tmp_path / "out")) == bag((value,) for value in expected)
 
 
-def test_blocking_keeps_a_lone_empty_id_and_copies_the_text_once(spark, tmp_path):
+def test_blocking_keeps_a_lone_empty_id_and_makes_no_copy_of_the_text(spark, tmp_path):
     dataset = write_text_tsv(tmp_path / "in.tsv", ["rid"], ["1"], [""], ["2"])
     with executed_plans(spark) as plans:
         result = datasets.block_files(spark, dataset, write_text_tsv(tmp_path / "ids", ["2"]), tmp_path / "out")
     assert result.report["rows_kept"] == 2 and records_in_order(tmp_path / "out") == [("1",), ("",)]
-    assert sum(bool(written_columns([plan]) & {"fields", "record"}) for plan in plans) == 1
+    assert not written_columns(plans) & {"fields", "record"}
 
 
 @pytest.mark.parametrize(("label", "n_plans"), [("NOT", 1), (None, 1), ("stray", 2)])
