@@ -180,9 +180,13 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """`docs` with all its columns, and of each group of near copies only the smallest `doc_id`.
 
-    Rows that share an ID stay or go together, and of rows that are equal in ID and text one stays.
+    Rows that share an ID stay or go together, and of rows that are equal in ID and text one stays. Such repeats are
+    thinned on the map side, and the rows of a frequent or null ID are spread by their texts.
     """
-    dropped = near_duplicate_groups(docs, rule).filter("NOT kept").select("doc_id")
-    # A merge join leaves the rows partitioned by ID, so dropping the repeats needs no second shuffle.
-    kept = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs, rule)
+    verdicts = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("count"))
+    notable = stored(verdicts.filter("NOT kept OR count > 1"), "dropped-or-repeated")
+    distinct = docs if notable.filter("count > 1").isEmpty() else docs.dropDuplicates(["doc_id", "text"])
+    rows = distinct.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    dropped = notable.filter("NOT kept").select("doc_id")
+    return lookup_join(rows, dropped, ["doc_id"], "left_anti", identity=["text_hash"], counts=notable).select("row.*")

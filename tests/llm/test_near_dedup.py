@@ -10,7 +10,7 @@ import pytest
 from pairsmith.llm.components import connected_components
 from pairsmith.llm.minmax_hash import linked_sets, shingle_sets, signatures
 from pairsmith.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, settings
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose
 
 
@@ -85,5 +85,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept.select("doc_id")) == bag([(3,), (None,), (5,), (6,)])
 
 
+def test_a_mass_of_rows_without_an_id_is_spread_over_tasks(spark, no_broadcast):
+    rows = [(None, f"text {n}") for n in range(3000)] + [(1, "a b"), (2, "A B")] * 500
+    docs = documents(spark, rows).withColumnRenamed("score", "_salt")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = drop_near_duplicates(docs)
+        per_task = bag(kept.selectExpr("spark_partition_id()"))
+    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(rows[:3001])
+    assert max(per_task.values()) < 1500
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
