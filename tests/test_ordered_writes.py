@@ -83,7 +83,8 @@ def test_assembly_of_files_and_a_table(spark, tmp_path, small_splits):
     corrupted, untouched = pairs(600, "NUM"), pairs(50, "NOT")
     injected = deliver(tmp_path / "injected", INJECTED_COLUMNS, [(*row, row[2]) for row in corrupted])
     backwards = [(n, 1, *row) for n, row in enumerate(untouched)][::-1]
-    datasets.assemble(spark, injected, write_parquet(tmp_path / "t.parquet", "clean_pairs", backwards), tmp_path / "out")
+    clean = write_parquet(tmp_path / "clean.parquet", "clean_pairs", backwards)
+    datasets.assemble(spark, injected, clean, tmp_path / "out")
     assert records_in_order(tmp_path / "out") == corrupted + untouched
 
 
