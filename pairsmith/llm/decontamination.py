@@ -58,15 +58,15 @@ class Search:
 
     A passage is a candidate if its cosine with a part of an item is at least `least_projection` times the ratio of
     their vectors' lengths, which is the cosine that a copy would have. The space has `rank` dimensions, and is fitted
-    on the benchmark and about `sample_passages` passages of the corpus. Items of fewer than `latent_words` words take
-    the word index instead; a very large value gives every item that exact way.
+    on the benchmark and every passage of the corpus, unless the caller asks for about `sample_passages` of them. Items
+    of fewer than `latent_words` words take the word index instead; a very large value gives every item that exact way.
 
     A block has about `block_bytes` of the benchmark, and a space of its own. Three passes over the corpus, to count the
-    terms, to draw the sample and to search, serve `blocks_per_pass` blocks.
+    terms, to store the passages and to search, serve `blocks_per_pass` blocks.
     """
 
     rank: int = 192
-    sample_passages: int = 30_000
+    sample_passages: int | None = None
     least_projection: float = 0.35
     latent_words: int = 12
     copy_share: float = 0.7

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.llm.frames import stored, sum_matrices
+from pairsmith.llm.frames import stored, sum_matrices, sum_stripes
 from pairsmith.llm.words import bounds_of, plain_words, ranges, slices, word_hashes
 from pairsmith.sources.scratch import scratch_scope
 
@@ -24,6 +24,11 @@ PASSAGE_WORDS = 2 * STRIP_WORDS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _PASSAGES_AT_ONCE = 2048
+_PASSAGES_PER_ROW = 32
+_PASSAGES_PER_TASK = 2**20
+# A task holds a square matrix of doubles for so many terms: 128 MiB.
+_FREQUENT_TERMS = 4096
+_STRIPE_TERMS = 32
 
 
 def strips_of(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray]:
@@ -81,66 +86,179 @@ def inverse_frequencies(texts: DataFrame, terms: pd.Index) -> tuple[np.ndarray,
 
 
 class CorpusSummary(NamedTuple):
-    """All that `fit_space` needs of a corpus: the `idf` of its `terms`, and a `sample` of about `n_passages`."""
+    """All that `fit_space` needs of a corpus: the `idf` of its `terms`, and its `passages`, about `n_passages`."""
 
     terms: pd.Index
     idf: np.ndarray
-    sample: DataFrame
+    passages: DataFrame
     n_passages: int
 
 
-def summarise_corpus(texts: DataFrame, terms: pd.Index, sample_passages: int) -> CorpusSummary:
-    """Count the terms in the whole corpus and store a repeatable sample of its texts, in one pass each."""
+def summarise_corpus(texts: DataFrame, terms: pd.Index, sample_passages: int | None = None) -> CorpusSummary:
+    """Count the terms in the whole corpus and store all its passages as term numbers, in one pass each.
+
+    A caller who gives `sample_passages` gets only about so many, from a repeatable draw of the texts.
+    """
     idf, n_strips = inverse_frequencies(texts, terms)
-    n_passages = max(min(sample_passages, n_strips), 1)
-    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < n_passages / max(n_strips, 1) * 2**40
-    sample = stored(texts.filter(is_drawn).select("text").hint("rebalance"), "corpus-sample")
-    return CorpusSummary(terms, idf, sample, n_passages)
+    n_passages = max(n_strips, 1)
+    if sample_passages is not None and sample_passages < n_strips:
+        n_passages = max(sample_passages, 1)
+        texts = texts.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < n_passages / n_strips * 2**40)
+    # Every task of the SVD sends out a whole matrix, so small files share a task.
+    n_tasks = max(-(-n_passages // _PASSAGES_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism)
+    return CorpusSummary(terms, idf, stored(_passages(texts, terms), "passages").coalesce(n_tasks), n_passages)
 
 
 def _passages(texts: DataFrame, terms: pd.Index) -> DataFrame:
+    """Rows of successive strips. The rows of a long text overlap by one strip, so each passage is in exactly one."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 strips, bounds = strips_of(batch["text"][rows], terms)
-                strips, firsts = distinct_terms(strips), first_strips(bounds)
-                yield from _passage_table(np.hstack((strips[firsts], strips[firsts + 1]))).to_batches()
-
-    return texts.mapInArrow(cut, "terms array<int>")
-
+                n_rows = -(-(np.diff(bounds) - 1) // _PASSAGES_PER_ROW)
+                starts = bounds[:-1].repeat(n_rows) + _PASSAGES_PER_ROW * ranges(np.zeros_like(n_rows), n_rows)
+                lengths = np.minimum(bounds[1:].repeat(n_rows) - starts, _PASSAGES_PER_ROW + 1)
+                yield from _passage_table(distinct_terms(strips)[ranges(starts, lengths)], lengths).to_batches()
+
+    return texts.select("text").mapInArrow(cut, "terms array<int>")
+
+
+def _passage_table(strips: np.ndarray, n_strips: np.ndarray) -> pa.Table:
+    return pa.table({"terms": pa.ListArray.from_arrays(bounds_of(n_strips) * STRIP_WORDS, strips.ravel())})
+
+
+def _scaled_strips(
+    batch: pa.RecordBatch, columns: np.ndarray, idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A batch's strips, some at a time, and for every two in a row their passage's weight over its squared length."""
+    whole = np.asarray(batch["terms"].flatten()).reshape(-1, STRIP_WORDS)
+    n_strips = np.asarray(batch["terms"].value_lengths()) // STRIP_WORDS
+    weights = np.asarray(batch["weight"]).repeat(n_strips)
+    # No passage starts at a row's last strip.
+    weights[np.cumsum(n_strips) - 1] = 0
+    for start in range(0, len(whole) - 1, _PASSAGES_AT_ONCE):
+        strips = columns[whole[start : start + _PASSAGES_AT_ONCE + 1]]
+        terms, strip_of = _occurrences(strips)
+        cells, counts = np.unique(terms * len(strips) + strip_of, return_counts=True)
+        term, strip = np.divmod(cells, len(strips))
+        values, goes_on = counts * idf[term], np.flatnonzero(np.diff(cells) == 1)
+        own = np.bincount(strip, values**2, len(strips))
+        shared = np.bincount(strip[goes_on], values[goes_on] * values[goes_on + 1], len(strips))
+        squares = own[:-1] + own[1:] + 2 * shared[:-1]
+        yield strips, weights[start : start + len(squares)] / np.maximum(squares, 1e-12)
+
+
+def _occurrences(strips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the strips end to end, and the strip of each."""
+    places = np.flatnonzero(strips >= 0)
+    return strips.ravel()[places], places // STRIP_WORDS
+
+
+def _has_any(strips: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
+    """For every two strips in a row, whether they hold one of the chosen terms."""
+    in_strip = is_chosen[strips].any(axis=1)
+    return in_strip[:-1] | in_strip[1:]
+
+
+def _frequent_gram(passages: DataFrame, columns: np.ndarray, idf: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """A.T @ A, without the IDF, over the passages whose terms are all `frequent`: stripes of rows, to the diagonal."""
+    ranks = pd.Index(frequent).get_indexer(np.arange(len(idf)))
+    is_rare = np.append(ranks[:-1] < 0, False)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        half = np.zeros((len(frequent), len(frequent)))
+        for batch in batches:
+            for strips, scales in _scaled_strips(batch, columns, idf):
+                scales = np.pad(scales * ~_has_any(strips, is_rare), 1)
+                terms, strip = _occurrences(ranks[strips])
+                bounds, following = bounds_of(np.bincount(strip, minlength=len(scales))), np.arange(len(terms)) + 1
+                # Two terms of one strip share two passages, and those of neighbouring strips share one.
+                within, across = scales[strip] + scales[strip + 1], scales[strip + 1]
+                np.add.at(half.ravel(), terms * (len(half) + 1), within / 2)
+                for starts, stops, values in (
+                    (following, bounds[strip + 1], within),
+                    (bounds[strip + 1], bounds[strip + 2], across),
+                ):
+                    cells = (terms * len(half)).repeat(stops - starts) + terms[ranges(starts, stops - starts)]
+                    np.add.at(half.ravel(), cells, values.repeat(stops - starts))
+        for start in range(0, len(half), _STRIPE_TERMS):
+            stop = start + _STRIPE_TERMS
+            yield start, half[start:stop, :stop] + half[:stop, start:stop].T
+
+    return sum_stripes(passages, count_pairs)
+
+
+def _frequent_product(gram: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The matrix of `_frequent_gram` times `vectors`."""
 
-def _passage_table(passages: np.ndarray) -> pa.Table:
-    return pa.table({"terms": pa.ListArray.from_arrays(np.arange(len(passages) + 1) * PASSAGE_WORDS, passages.ravel())})
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(vectors.shape)
+        for start, cells in zip(batch["stripe"].to_pylist(), batch["cells"]):
+            stop = min(start + _STRIPE_TERMS, len(vectors))
+            stripe = np.frombuffer(cells.as_py()).reshape(-1, stop)
+            total[start:stop] += stripe @ vectors[:stop]
+            total[:start] += stripe[:, :start].T @ vectors[start:stop]
+        return total
 
+    return sum_matrices(gram, product, vectors.shape)
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A.T @ A @ basis, where a row of A is a passage's TF-IDF vector with the squared length `weight`."""
-    vectors = (idf[:, None] * basis).astype(np.float32)
 
-    def product(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(vectors.shape[::-1])
-        for start in range(0, len(batch), _PASSAGES_AT_ONCE):
-            part = batch.slice(start, _PASSAGES_AT_ONCE)
-            rows = np.asarray(part["terms"].flatten()).reshape(-1, PASSAGE_WORDS)
-            squares = ((rows[:, :, None] == rows[:, None, :]).sum(axis=2) * idf[rows] ** 2).sum(axis=1)
-            images = add_vectors(rows, vectors).T * (np.asarray(part["weight"]) / np.maximum(squares, 1e-12))
-            row_of, present = np.nonzero(rows >= 0)[0], rows[rows >= 0].astype(np.intp)
-            for line, image in zip(total, images):
-                line += np.bincount(present, image[row_of], len(idf))
-        return (total * idf).T
+def _add_runs(numbers: np.ndarray, lengths: np.ndarray, vectors: np.ndarray, total: np.ndarray) -> None:
+    """Add to each row of `total` the `vectors` of its run of `numbers`. Runs of one length are added together."""
+    starts = bounds_of(lengths)
+    for length in np.unique(lengths[lengths > 0]):
+        runs = np.flatnonzero(lengths == length)
+        total[runs] += vectors.take(numbers[starts[runs] + np.arange(length)[:, None]], axis=0).sum(axis=0)
 
-    return sum_matrices(passages, product, basis.shape)
 
+def _rare_product(
+    passages: DataFrame, columns: np.ndarray, idf: np.ndarray, rare: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """A.T @ A @ vectors, without the IDF, over the passages that have a `rare` term."""
+    is_rare, vectors = np.isin(np.arange(len(idf)), rare), np.ascontiguousarray(vectors, np.float32)
 
-def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The largest singular values of the passages' TF-IDF matrix, and their right singular vectors as columns.
-
-    `passages` has `terms` and `weight`. Each step is one pass over them, and only term-sized matrices are fetched.
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(vectors.shape)
+        for strips, scales in _scaled_strips(batch, columns, idf):
+            scales = np.pad(scales * _has_any(strips, is_rare), 1)
+            needed = np.flatnonzero(scales[:-1] + scales[1:])
+            terms, strip = _occurrences(strips[needed])
+            halves = np.zeros((len(needed) + 1, vectors.shape[1]), np.float32)
+            _add_runs(terms, np.bincount(strip), vectors, halves)
+            images = (halves[:-1] + halves[1:]) * scales[needed + 1, None]
+            # A strip also belongs to the passage before its own.
+            images[1:] += images[:-1].copy()
+            _add_runs(strip[np.argsort(terms)], np.bincount(terms), images, total)
+        return total
+
+    return sum_matrices(passages, product, vectors.shape)
+
+
+def randomised_svd(
+    passages: DataFrame, idf: np.ndarray, rank: int, seed: int = 0, columns: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest singular values of the passages' TF-IDF matrix A, and their right singular vectors as columns.
+
+    `passages` has `terms`, two or more strips of which every two in a row are a passage, and `weight`, the squared
+    length of their rows in A. If the terms are not numbered as in `idf`, `columns` has each one's place there, or -1.
+
+    Passages of frequent terms alone are added up once, to a stored part of A.T @ A. Those with a rarer term would make
+    it too large, and are multiplied anew in each step. Only term-sized matrices are fetched.
     """
+    if columns is None:
+        columns = np.append(np.arange(len(idf) - 1), -1)
+    frequent, rare = np.split(np.argsort(idf[:-1], kind="stable"), [_FREQUENT_TERMS])
     product = np.random.default_rng(seed).normal(size=(len(idf), min(rank + _OVERSAMPLING, len(idf))))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(product)[0]
-        product = _gram_product(passages, idf, basis)
+    with scratch_scope(passages.sparkSession):
+        gram = stored(_frequent_gram(passages, columns, idf, frequent), "gram")
+        for _ in range(_POWER_STEPS + 1):
+            basis = np.linalg.qr(product)[0]
+            vectors, product = idf[:, None] * basis, np.zeros(basis.shape)
+            product[frequent] = _frequent_product(gram, vectors[frequent])
+            if len(rare):
+                product += _rare_product(passages, columns, idf, rare, vectors)
+            product *= idf[:, None]
     squares, rotation = np.linalg.eigh(basis.T @ product)
     return np.sqrt(squares[::-1][:rank].clip(0)), basis @ rotation[:, ::-1][:, :rank]
 
@@ -148,13 +266,13 @@ def randomised_svd(passages: DataFrame, idf: np.ndarray, rank: int, seed: int =
 def fit_space(corpus: CorpusSummary, terms: pd.Index, queries: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """For some of a summary's terms: the IDF of each, and its latent vector with the IDF multiplied in.
 
-    The space is fitted on the `queries`, which are passages, and on the passages of the corpus's sample, which
-    together weigh at most as much as the queries. The corpus itself is not read.
+    The space is fitted on the `queries`, which are passages, and on all the summary's passages, which together weigh
+    at most as much as the queries. The texts are not read again.
     """
-    spark = corpus.sample.sparkSession
-    idf = np.append(corpus.idf[corpus.terms.get_indexer(terms)], 0)
-    weighted = _passages(corpus.sample, terms).withColumn("weight", F.lit(min(len(queries) / corpus.n_passages, 1.0)))
-    asked = spark.createDataFrame(_passage_table(queries)).withColumn("weight", F.lit(1.0))
-    with scratch_scope(spark):
-        _, directions = randomised_svd(stored(weighted.union(asked), "passages"), idf, rank)
+    places = np.append(corpus.terms.get_indexer(terms), -1)
+    idf, columns = corpus.idf[places], np.append(terms.get_indexer(corpus.terms), -1)
+    weighted = corpus.passages.withColumn("weight", F.lit(min(len(queries) / corpus.n_passages, 1.0)))
+    asked = weighted.sparkSession.createDataFrame(_passage_table(places[queries].astype(np.int32), [2] * len(queries)))
+    passages = weighted.union(asked.coalesce(1).withColumn("weight", F.lit(1.0)))
+    _, directions = randomised_svd(passages, idf, rank, columns=columns)
     return idf, (idf[:, None] * directions).astype(np.float32)

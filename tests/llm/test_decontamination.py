@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from pairsmith.llm.decontamination import Search, common_subsequences, drop_leaks, find_leaks
-from pairsmith.llm.latent_space import PASSAGE_WORDS, fit_space, randomised_svd
+from pairsmith.llm.latent_space import PASSAGE_WORDS, fit_space, randomised_svd, summarise_corpus
+from pairsmith.llm.words import plain_words, word_hashes
 from tests.helpers import bag, frame
 from tests.llm.corpus import VOCABULARY, documents, edited, huge_text, odd_rows, prose
 
@@ -164,3 +166,35 @@ def test_randomised_svd_against_the_dense_one(spark):
     found_values, found = randomised_svd(spark.createDataFrame(table).repartition(3), idf, rank=8)
     assert found_values == pytest.approx(values[:8], rel=1e-3)
     assert found @ found.T == pytest.approx(directions[:8].T @ directions[:8], abs=0.01)
+
+
+def terms_of(words):
+    return pd.Index(word_hashes(pa.array([" ".join(words)]), plain_words)[0])
+
+
+def test_every_text_of_a_large_corpus_shapes_the_space(spark):
+    lone = [f"lone{n}" for n in range(40)]
+    docs = documents(spark, [(n, "filler " * 48_000 + word) for n, word in enumerate(lone)])
+    terms, queries = terms_of(["asked", *lone, *(f"absent{n}" for n in range(200))]), np.full((1, PASSAGE_WORDS), -1)
+    queries[0, 0] = 0
+    idf, vectors = fit_space(summarise_corpus(docs, terms, Search().sample_passages), terms, queries, rank=41)
+    assert np.linalg.norm(vectors[:-1], axis=1) / idf[:-1] == pytest.approx([1] * 41 + [0] * 200, abs=1e-5)
+
+
+@pytest.mark.parametrize("n_frequent", [1, 50, 60])
+def test_the_space_against_the_dense_svd_of_all_passages(spark, monkeypatch, n_frequent):
+    monkeypatch.setattr("pairsmith.llm.latent_space._FREQUENT_TERMS", n_frequent)
+    known = list(dict.fromkeys(VOCABULARY))[:90]
+    own = random.Random(0).sample(known, 60)
+    texts = [prose(n, length) for n, length in enumerate([0, 1, 16, 17, 32, 33, 528, 529, 545, 1100, 40_000])]
+    queries = np.array([random.Random(n).sample(range(-1, 60), PASSAGE_WORDS) for n in range(3)])
+    corpus = summarise_corpus(documents(spark, enumerate(texts)), terms_of(known))
+    idf, vectors = fit_space(corpus, terms_of(own), queries, rank=45)
+
+    cut = [[set(words[at : at + 16]) for at in range(0, max(len(words), 32), 16)] for words in map(str.split, texts)]
+    counts = [[(word in a) + (word in b) for word in own] for strips in cut for a, b in itertools.pairwise(strips)]
+    weights = np.array([3 / sum(map(len, cut))] * len(counts) + [1] * 3)
+    dense = np.array(counts + [[term in query for term in range(60)] for query in queries]) * idf[:-1]
+    dense *= np.sqrt(weights / (dense**2).sum(axis=1).clip(1e-12))[:, None]
+    directions, found = np.linalg.svd(dense, full_matrices=False)[2][:45], vectors[:-1] / idf[:-1, None]
+    assert abs(directions @ found) == pytest.approx(np.eye(45), abs=1e-4)
