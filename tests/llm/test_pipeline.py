@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pairsmith.llm import queries
+from pairsmith.llm.latent_space import STRIP_WORDS, randomised_svd
 from pairsmith.llm.stages import DOCUMENT_COLUMNS, read_corpus_table
 from tests.helpers import bag, table_rows, write_parquet
 from tests.llm.corpus import CLASHING, corpus_folder, huge_text, odd_rows, prose
@@ -47,6 +48,21 @@ def test_each_stage_takes_effect(spark, planted):
     assert tokens[71] < 0.75 * tokens[70]
 
 
+def test_leaks_are_dropped_by_a_space_fitted_on_every_passage(spark, tmp_path, monkeypatch):
+    fitted_on = []
+
+    def counting(passages, *arguments, **options):
+        fitted_on.append(passages.agg(F.sum(F.size("terms") / STRIP_WORDS - 1)).first()[0])
+        return randomised_svd(passages, *arguments, **options)
+
+    monkeypatch.setattr("pairsmith.llm.latent_space.randomised_svd", counting)
+    folder = write_corpus(tmp_path, [*((n, prose(n, 1001 * STRIP_WORDS)) for n in GOOD), (74, ITEM)])
+    stage = dict(corpus_pipeline.STAGES)["benchmark_decontamination"]
+    kept = stage(spark, read_corpus_table(spark, folder, "documents"), folder)
+    assert bag(kept.select("doc_id")) == bag((n,) for n in GOOD)
+    assert fitted_on == [1000 * len(GOOD) + 2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, odd, name, stage):
     docs = read_corpus_table(spark, odd, "documents").withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
