@@ -54,8 +54,12 @@ def _stored_ids(spark: SparkSession, blocklist: str) -> DataFrame:
     return materialize(read_id_list(spark, blocklist), "listed-ids")
 
 
-def _save_unblocked(job: str, loaded: PlacedInput, ids: DataFrame, columns: Sequence[str], output: str) -> JobResult:
+def _save_unblocked(
+    job: str, loaded: PlacedInput, ids: DataFrame, columns: Sequence[str], output: str, store: bool = False
+) -> JobResult:
     kept = block_ids(loaded.rows, ids)
+    if store:
+        kept = materialize(kept, "unblocked")
     counts = save_stage(kept, columns, output, loaded.n_parts, rows_kept=True)
     return finish(job, kept.drop(OUTPUT_PART), rows_loaded=loaded.count_rows(), listed_ids=ids.count(), **counts)
 
@@ -63,8 +67,9 @@ def _save_unblocked(job: str, loaded: PlacedInput, ids: DataFrame, columns: Sequ
 def block(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
     """Write the dataset's four columns without the rows whose ID is on the evaluation list."""
     check_output(spark, output, dataset, blocklist)
-    ids = _stored_ids(spark, blocklist)
-    return _save_unblocked("block", open_placed(spark, dataset, PAIR_COLUMNS), ids, PAIR_COLUMNS, output)
+    ids, loaded = _stored_ids(spark, blocklist), open_placed(spark, dataset, PAIR_COLUMNS)
+    # Rows without output parts are sorted, and the sort's sample and the result would each read the join again.
+    return _save_unblocked("block", loaded, ids, PAIR_COLUMNS, output, store=not loaded.n_parts)
 
 
 def block_files(spark: SparkSession, dataset: str, blocklist: str, output: str) -> JobResult:
